@@ -65,7 +65,8 @@ def traffic_gaps(traffic: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     answered = F.array(*[F.when(F.isnotnull(name), name) for name in ("views", "clones")])
     previous = F.lag("day").over(Window.partitionBy("repo", "feed").orderBy("day"))
     return (
-        traffic.select("repo", utc_day("fetched_at").alias("day"), F.explode(answered).alias("feed"))
+        traffic.withColumn("feed", F.explode(answered))
+        .select("repo", "feed", utc_day("fetched_at").alias("day"))
         .dropna(subset="feed")
         .distinct()
         .select(

@@ -43,6 +43,7 @@ def unstable_commits(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFram
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
+    dated = sightings.dropna(subset="committed_at")
 
     def is_due(poll: Column) -> Column:
         return in_look_back(F.col("committed_at"), poll, days)
@@ -52,7 +53,7 @@ def unstable_commits(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFram
         "vanished": F.exists("polls", lambda poll: (poll > F.col("last_seen")) & is_due(poll)),
     }
     return (
-        salted_join(sightings.dropna(subset="committed_at"), polls, ["repo"], ["sha"])
+        salted_join(dated, polls, ["repo"], ["sha"], count_in=commits)
         .withColumns(missed)
         .where(F.col("late") | F.col("vanished"))
         .drop("polls")

@@ -17,14 +17,14 @@ def lineage_groups(commits: DataFrame) -> DataFrame:
     A commit links each of its repos to just one of them, so one that is in a million forks
     gives a million links, not their square. A group is named after its first member.
     """
-    holdings = commits.select("sha", "repo").distinct()
     shared = (
-        holdings.groupBy("sha")
-        .agg(F.min("repo").alias("a"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        commits.groupBy("sha")
+        .agg(F.min("repo").alias("a"), F.max("repo").alias("last_holder"))
+        .where(F.col("a") != F.col("last_holder"))
+        .select("sha", "a")
     )
     links = (
-        salted_join(holdings, shared, ["sha"], ["repo"])
+        commits.join(materialize(shared, "shared-commits"), "sha")
         .where(F.col("a") != F.col("repo"))
         .select("a", F.col("repo").alias("b"))
         .distinct()

@@ -77,19 +77,24 @@ class TrafficBackfill:
         return _newest(runs if max_runs is None else runs.orderBy("fetched_at").limit(max_runs))
 
     def _log_entries(self, batches: dict[Dataset, DataFrame]) -> DataFrame:
-        entries = []
-        for dataset, batch in batches.items():
-            history = self.store.read(dataset)
-            effects = reading_effects(history, batch, dataset)
-            per_run = effects.groupBy("fetched_at").agg(
-                F.count_if(F.col("change") == INSERT).alias("inserted"),
-                F.count_if(F.col("change") == UPDATE).alias("changed"),
-                F.count_if(F.col("change") == UNCHANGED).alias("unchanged"),
-            )
-            opening_balance = history.agg(F.count("*").alias("inserted"))
-            entries.append(stack([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name)))
+        entries = stack(
+            _effects_per_run(self.store.read(dataset), batch, dataset)
+            for dataset, batch in batches.items()
+        )
         size = F.sum("inserted").over(Window.partitionBy("dataset").orderBy("fetched_at"))
-        return stack(entries).withColumn("history_rows", size).dropna(subset="fetched_at")
+        return entries.withColumn("history_rows", size).dropna(subset="fetched_at")
+
+
+def _effects_per_run(history: DataFrame, batch: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row per run, and one without a time that counts the history's rows as inserted."""
+    effects = reading_effects(history, batch, dataset)
+    per_run = effects.groupBy("fetched_at").agg(
+        F.count_if(F.col("change") == INSERT).alias("inserted"),
+        F.count_if(F.col("change") == UPDATE).alias("changed"),
+        F.count_if(F.col("change") == UNCHANGED).alias("unchanged"),
+    )
+    opening_balance = history.agg(F.count("*").alias("inserted"))
+    return stack([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name))
 
 
 def _newest(rows: DataFrame) -> int | None:

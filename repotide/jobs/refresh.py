@@ -1,11 +1,12 @@
 """Fold polls into the stored histories."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 
-from repotide import datasets
+from repotide import datasets, feeds
 from repotide.datasets import Dataset
-from repotide.operators.derive import PollRules, derive_dataset
-from repotide.runtime import in_parallel
+from repotide.operators.derive import PollRules, daily_commits, derive_dataset
+from repotide.runtime import cached, in_parallel
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
 
@@ -25,4 +26,9 @@ def refresh_histories(
     def refresh(dataset: Dataset) -> None:
         store.upsert(dataset, derive_dataset(polls, dataset, rules))
 
-    in_parallel(store.spark, refresh, datasets.choose(chosen))
+    chosen = datasets.choose(chosen)
+    with ExitStack() as shared:
+        if datasets.COMMITS in chosen and datasets.GENERAL in chosen and not rules.whole_days:
+            # Both start from these counts, so the largest feed is read and shuffled only once.
+            shared.enter_context(cached(daily_commits(polls[feeds.COMMITS], rules.look_back_days)))
+        in_parallel(store.spark, refresh, chosen)

@@ -5,6 +5,8 @@ other but seldom both. Labels are never compared in pairs: each telling word bel
 used label that it points to, and all other labels are scored against the owners of their words.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from repotide.operators.spread import salted_join
 from repotide.operators.upsert import keep_last
 from repotide.runtime import materialize
 
-# A count is telling if it lies this many standard deviations above chance.
-MIN_SURPRISE = 4.0
-MIN_ISSUES = 15
+MIN_ISSUES = 10
+# The words of a title come in phrases, so their sum varies this much more than chance would.
+PHRASE_FACTOR = 1.25
 MIN_AFFINITY = 0.7
 MAX_SHARED_REPOS = 0.25
 
@@ -58,8 +60,8 @@ def _label_uses(issues: DataFrame) -> DataFrame:
 def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
     """Each term's best synonym among the more used terms, so that links form no cycle."""
     counts = materialize(_word_counts(uses), "label-words")
-    is_telling = _surprise(F.col("hits"), F.col("uses") * F.col("chance")) >= MIN_SURPRISE
-    owned = keep_last(counts.where(is_telling), ["word"], ["uses", "term"])
+    telling = _beyond_chance(counts.select("term").distinct().count())
+    owned = keep_last(counts.where(_surprise() >= telling), ["word"], ["uses", "term"])
     owners = owned.groupBy(F.col("term").alias("owner"), F.col("uses").alias("owner_uses")).agg(
         F.sum("chance").alias("chance"), F.sum(F.col("hits") / F.col("uses")).alias("owner_rate")
     )
@@ -74,7 +76,7 @@ def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
         salted_join(scores, owners, ["owner"], ["term"])
         .withColumn("affinity", F.try_divide(excess, F.col("owner_rate") - F.col("chance")))
         .where(F.struct("uses", "term") < F.struct("owner_uses", "owner"))
-        .where(_surprise(F.col("hits"), F.col("uses") * F.col("chance")) >= MIN_SURPRISE)
+        .where(_surprise() >= telling * PHRASE_FACTOR)
         .where(F.col("affinity") >= min_affinity)
         .select("term", "owner", "affinity")
     )
@@ -106,6 +108,11 @@ def _seldom_together(links: DataFrame, uses: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(observed: Column, expected: Column) -> Column:
-    """A count's excess in standard deviations. Roots keep this fair for rare words."""
-    return 2 * (F.sqrt(observed) - F.sqrt(expected))
+def _surprise() -> Column:
+    """The excess of ``hits`` in standard deviations. Roots keep this fair for rare words."""
+    return 2 * (F.sqrt("hits") - F.sqrt(F.col("uses") * F.col("chance")))
+
+
+def _beyond_chance(n_terms: int) -> float:
+    """About the largest surprise that luck gives any of so many terms."""
+    return max(2.0, math.sqrt(2 * math.log(n_terms + 1)))

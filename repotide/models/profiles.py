@@ -19,7 +19,7 @@ def activity_profiles(
     """
     sums = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in ACTIVITY]
     totals = materialize(stack([commits, views, clones]).groupBy("repo").agg(*sums), "profiles")
-    if totals.isEmpty():
+    if totals.select(*ACTIVITY).distinct().limit(2).count() < 2:
         return totals.withColumn("cluster", F.lit(0))
     points = totals.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIVITY))))
     model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01).fit(points)

@@ -16,33 +16,43 @@ def estimate_daily_visits(traffic: DataFrame, days: int = LOOK_BACK_DAYS) -> Dat
     that cover it; one that does not list the site counts as 0. Subtracting successive totals
     would need a poll every day and would magnify the service's later corrections.
     """
-    answers = traffic.dropna(subset="referrers").withColumn("poll_day", utc_day("fetched_at"))
-    weighted = answers.select(*POLL_KEY, "poll_day", "referrers", _views_by_age(days))
-    snapshots = keep_last(weighted, ["repo", "poll_day"], ["fetched_at"])
-    all_views = F.aggregate("day_views", F.lit(0.0), lambda so_far, views: so_far + views)
+    snapshots = keep_last(_snapshots(traffic, days), ["repo", "poll_day"], ["fetched_at"])
     day_share = F.coalesce(F.try_divide("views", "all_views"), F.lit(1 / days))
+    # Each snapshot gains an entry without a site, whose rows count the snapshots of a day.
+    entries = F.array_append("referrers", F.lit(None))
+    same_day = Window.partitionBy("repo", "date")
+    n_snapshots = F.max(F.when(F.isnull("site"), F.col("n"))).over(same_day)
     return (
         # One snapshot per repo and day is left, so all that follows needs no further shuffle.
         snapshots.repartition("repo")
-        .withColumn("all_views", all_views)
-        .select("*", F.posexplode("day_views").alias("age", "views"))
-        .select("repo", F.date_sub("poll_day", "age").alias("date"), day_share.alias("share"), "referrers")
-        .withColumn("n_snapshots", F.count("*").over(Window.partitionBy("repo", "date")))
-        .where(F.col("share") > 0)
-        .select("*", F.inline("referrers"))
-        .where(F.col("referrer").isNotNull() & (F.col("count") > 0))
-        .groupBy("date", "repo", F.col("referrer").alias("site"), "n_snapshots")
-        .agg((F.sum(F.col("count") * F.col("share")) / F.col("n_snapshots")).alias("visits"))
-        .select("date", "repo", "site", "visits", "n_snapshots")
+        .select("*", entries.alias("entries"), F.posexplode("day_views").alias("age", "views"))
+        .withColumns({"date": F.date_sub("poll_day", "age"), "share": day_share})
+        .select("date", "repo", "share", F.inline("entries"))
+        .where(F.isnull("referrer") | (F.col("share") > 0))
+        .groupBy("date", "repo", F.col("referrer").alias("site"))
+        .agg(F.sum(F.col("count") * F.col("share")).alias("visits"), F.count("*").alias("n"))
+        .withColumns({"visits": F.col("visits") / n_snapshots, "n_snapshots": n_snapshots})
+        .dropna(subset="site")
+        .drop("n")
     )
 
 
-def _views_by_age(days: int) -> Column:
-    """The views on the poll day and each day before it. A day's last entry counts."""
+def _snapshots(traffic: DataFrame, days: int) -> DataFrame:
+    """Usable referrers, with the views of the poll day and of each day before it."""
 
-    def views_on(age: Column) -> Column:
-        day = F.date_sub("poll_day", age)
-        entries = F.filter("views", lambda entry: utc_day(entry["timestamp"]) == day)
-        return F.greatest(F.try_element_at(entries, F.lit(-1))["count"], F.lit(0))
+    def is_usable(entry: Column) -> Column:
+        return entry["referrer"].isNotNull() & (entry["count"] > 0)
 
-    return F.transform(F.lit(list(range(days))), views_on).alias("day_views")
+    ages = F.transform("views.timestamp", lambda instant: F.datediff("poll_day", utc_day(instant)))
+    # The lists are reversed, so that the last entry of a day is the one that is found.
+    entry_of = [F.array_position("ages", age).cast("int") - 1 for age in range(days)]
+    day_views = [F.greatest(F.get("counts", index), F.lit(0)) for index in entry_of]
+    return (
+        traffic.dropna(subset="referrers")
+        .withColumn("poll_day", utc_day("fetched_at"))
+        .withColumns({"ages": F.reverse(ages), "counts": F.reverse("views.count")})
+        .withColumn("day_views", F.array(*day_views))
+        .withColumn("all_views", F.aggregate("day_views", F.lit(0.0), lambda a, b: a + b))
+        .withColumn("referrers", F.filter("referrers", is_usable))
+        .select(*POLL_KEY, "poll_day", "referrers", "day_views", "all_views")
+    )

@@ -15,9 +15,7 @@ from repotide.datasets import Dataset
 from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import in_look_back, utc_day
 from repotide.functions.fields import CLOSED, OPEN, committed_at, label_of
-from repotide.functions.numbers import total
 from repotide.operators.scope import scope_to_repos, tracked_polls
-from repotide.operators.upsert import stack
 from repotide.sources.tables import Polls
 
 
@@ -61,8 +59,8 @@ def daily_commits(
 
 def recent_activity(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Each poll's distinct commits in its look-back."""
-    recent = trailing_window(commits, days)
-    return recent.groupBy(*POLL_KEY).agg(F.count_distinct("sha").alias("recent_activity"))
+    per_poll = daily_commits(commits, days).groupBy(*POLL_KEY)
+    return per_poll.agg(F.sum("commits").alias("recent_activity"))
 
 
 def pull_counts(pulls: DataFrame) -> DataFrame:
@@ -78,19 +76,14 @@ def repo_summary(
     catalog: DataFrame, pulls: DataFrame, commits: DataFrame, days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
     """The gauges of each poll in ``catalog``. A poll without pulls or commits counts 0."""
-    entries = catalog.select(
-        *POLL_KEY, "open_issues_count", "stargazers_count", F.lit(True).alias("listed")
+    entries = catalog.groupBy(*POLL_KEY).agg(
+        F.max("open_issues_count").alias("open_issues"), F.max("stargazers_count").alias("stars")
     )
+    # All three sides are already partitioned by poll, so the joins add no shuffle.
     return (
-        stack([entries, pull_counts(pulls), recent_activity(commits, days)])
-        .groupBy(*POLL_KEY)
-        .agg(
-            F.max("listed").alias("listed"),
-            F.max("open_issues_count").alias("open_issues"),
-            F.max("stargazers_count").alias("stars"),
-            *[total(name).alias(name) for name in ("open_prs", "closed_prs", "recent_activity")],
-        )
-        .where("listed")
+        entries.join(pull_counts(pulls), POLL_KEY, "left")
+        .join(recent_activity(commits, days), POLL_KEY, "left")
+        .fillna(0, ["open_prs", "closed_prs", "recent_activity"])
         .withColumn("date", utc_day("fetched_at"))
         .select(*datasets.GENERAL.schema.names, "fetched_at")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.numbers import percent, total
-from repotide.operators.spread import top_per_group, with_running_total
+from repotide.operators.spread import with_running_total
 
 TOP_SITES = 10
 ROOT = "Repositories"
@@ -106,9 +106,11 @@ def referrer_totals(history: DataFrame, latest_only: bool = False) -> DataFrame:
 
 def top_sites(totals: DataFrame, k: int = TOP_SITES) -> DataFrame:
     """The ``k`` sites with most views, and each one's percentage of those ``k``."""
-    top = top_per_group(totals, [], [F.desc("views"), "site"], k)
+    order = [F.desc("views"), "site"]
+    top = totals.orderBy(*order).limit(k)
+    place = F.row_number().over(Window.orderBy(*order))
     share = percent(F.col("views"), F.sum("views").over(Window.partitionBy()))
-    return top.select("place", *totals.columns, share.alias("share_pct"))
+    return top.select(place.alias("place"), *totals.columns, share.alias("share_pct"))
 
 
 def top_referrers(history: DataFrame, k: int = TOP_SITES, latest_only: bool = False) -> DataFrame:
@@ -128,14 +130,12 @@ def label_hierarchy(history: DataFrame) -> DataFrame:
     A node's ``value`` is the sum of its children's. Its ``category`` is the label below it if
     there is only one.
     """
+    category = F.when(F.min("leaf") == F.max("leaf"), F.min("leaf")).otherwise(MIXED)
     nodes = (
         label_counts(history)
         .withColumn("leaf", F.col("label"))
         .rollup("repo", "label")
-        .agg(
-            F.sum("n_issues").alias("value"),
-            F.when(F.min("leaf") == F.max("leaf"), F.min("leaf")).otherwise(MIXED).alias("category"),
-        )
+        .agg(F.sum("n_issues").alias("value"), category.alias("category"))
     )
     root = F.lit(ROOT)
     parent = (

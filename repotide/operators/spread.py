@@ -20,16 +20,20 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    *,
+    count_in: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key, splitting the keys that are hot.
 
     Adaptive execution cannot split a join whose lookup side was just aggregated by the join
     key. Here the rows of a hot key are salted by ``spread_by``, and only that key's lookup rows
-    are copied to each salt. ``how`` is an inner or left kind of join.
+    are copied to each salt. ``how`` is an inner or left kind of join. If ``rows`` is costly to
+    compute, hot keys can be found in the table that it is reduced from, ``count_in``.
     """
     hot_keys = F.broadcast(
-        rows.groupBy(*on)
+        (rows if count_in is None else count_in)
+        .groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *on)
@@ -57,7 +61,8 @@ def with_running_total(
     ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges")
     piece = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(*piece)
         .agg(F.sum(value).alias("_subtotal"))
@@ -71,7 +76,7 @@ def with_running_total(
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group, or of all rows, numbered as ``place`` from 1.
+    """The first ``k`` rows of each group, numbered as ``place`` from 1.
 
     Each task keeps only its own first ``k`` per group before the shuffle.
     """

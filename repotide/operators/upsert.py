@@ -26,6 +26,8 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     order += [name for name in rows.columns if name not in key + order]
     if not order:
         return rows.distinct()
+    if len(order) == 1:
+        return rows.groupBy(*key).agg(F.max(order[0]).alias(order[0])).select(*rows.columns)
     last_first = Window.partitionBy(*key).orderBy(*[F.desc(f"`{name}`") for name in order])
     return rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1").drop("_age")
 

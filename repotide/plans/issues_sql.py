@@ -63,7 +63,8 @@ ORDER BY date DESC
 
 LABEL_PAIRS = """
 WITH labelled AS (
-    SELECT *, count(*) OVER (PARTITION BY label) AS uses FROM hist_labels WHERE label != 'unlabeled'
+    SELECT *, count(*) OVER (PARTITION BY label) AS uses
+    FROM (SELECT DISTINCT * FROM hist_labels WHERE label != 'unlabeled')
 )
 SELECT a.label AS label_a, b.label AS label_b, count(*) AS n_issues,
     count(DISTINCT repo) AS n_repos,

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide import datasets, feeds
 from repotide.analytics import audits, commits, lineage, repos
 from repotide.operators.scope import scope_decisions
-from repotide.plans.refresh import merged_history
-from repotide.plans.workspace import EXCLUDED_REPOS
+from repotide.plans.workspace import EXCLUDED_REPOS, merged_history
 from repotide.runtime import scratch_folder
 from repotide.sources.tables import read_table, read_tables
 from repotide.storage.tables import save_table
@@ -51,7 +50,8 @@ def lost_traffic_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved 14-day commit gauge agrees with the daily commit history."""
-    return audits.reconcile_gauges(*read_tables(spark, data_dir, datasets.GENERAL, datasets.COMMITS))
+    histories = read_tables(spark, data_dir, datasets.GENERAL, datasets.COMMITS)
+    return audits.reconcile_gauges(*histories)
 
 
 def repo_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,13 @@ from repotide.jobs.maintenance import history_inventory, sync_labels
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.changes import change_feed
 from repotide.operators.derive import PollRules, derive_dataset, derive_datasets
-from repotide.operators.upsert import stack, upsert_history
-from repotide.plans.workspace import EXCLUDED_REPOS, working_histories
+from repotide.operators.upsert import stack
+from repotide.plans.workspace import (
+    EXCLUDED_REPOS,
+    as_item_and_value,
+    merged_history,
+    working_histories,
+)
 from repotide.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from repotide.sources.tables import read_polls, read_table
 
@@ -71,7 +76,7 @@ def commit_history_whole_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit history with look-backs that start at midnight, beside the default's counts."""
     commits = datasets.COMMITS
     corrected = _refreshed(spark, data_dir, commits, PollRules(whole_days=True))
-    default = merged_history(spark, data_dir, commits).withColumnRenamed("commits", "default_commits")
+    default = merged_history(spark, data_dir, commits).toDF(*commits.key, "default_commits")
     return corrected.join(default, list(commits.key), "left")
 
 
@@ -96,19 +101,6 @@ def view_history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(read_table(spark, data_dir, views), batch, views)
 
 
-def merged_history(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """A saved history with all polls folded in, without storing it."""
-    batch = derive_dataset(read_polls(spark, data_dir, [dataset]), dataset)
-    return upsert_history(read_table(spark, data_dir, dataset), batch, dataset.key)
-
-
-def as_item_and_value(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Rename a dataset's own text and number columns, so that datasets can be listed together."""
-    common_names = {STRING: "item", LONG: "value"}
-    own = [field for field in dataset.schema if field.name not in ("date", "repo")]
-    return rows.withColumnsRenamed({field.name: common_names[field.dataType] for field in own})
-
-
 def _refreshed(
     spark: SparkSession, data_dir: str, dataset: Dataset, rules: PollRules = PollRules()
 ) -> DataFrame:

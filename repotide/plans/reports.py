@@ -9,8 +9,7 @@ from repotide.jobs import main, report
 from repotide.jobs.report import build_reports, reports_of
 from repotide.operators import reports
 from repotide.operators.upsert import stack
-from repotide.plans.refresh import merged_history
-from repotide.plans.workspace import csv_histories, saved_histories
+from repotide.plans.workspace import csv_histories, merged_history, saved_histories
 from repotide.runtime import scratch_folder
 from repotide.sources.tables import read_table
 from repotide.storage.histories import CsvHistories
@@ -27,7 +26,8 @@ _POINTS = {
 
 def fetch_and_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all polls into six CSV histories and rebuild the five reports; their points."""
-    store = CsvHistories(spark, scratch_folder(spark, "histories"), saved_histories(spark, data_dir))
+    saved = saved_histories(spark, data_dir)
+    store = CsvHistories(spark, scratch_folder(spark, "histories"), seed=saved)
     folder = scratch_folder(spark, "reports")
     main.run(store, folder, fetch=True, poll_folder=data_dir)
     return _chart_points(spark, folder)

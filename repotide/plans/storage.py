@@ -10,9 +10,9 @@ from repotide.jobs.maintenance import copy_histories, purge_untracked, stored_po
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.derive import daily_traffic
 from repotide.operators.upsert import stack
-from repotide.plans.refresh import as_item_and_value
 from repotide.plans.workspace import (
     EXCLUDED_REPOS,
+    as_item_and_value,
     csv_histories,
     saved_histories,
     working_histories,

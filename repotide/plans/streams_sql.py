@@ -25,7 +25,7 @@ GROUP BY ALL
 
 LABEL_COUNTS_WITH_NEW = f"""
 SELECT repo, label, count(DISTINCT issue_nr) AS n_issues,
-    n_issues - count(*) FILTER (is_saved) AS n_new
+    n_issues - count(DISTINCT issue_nr) FILTER (is_saved) AS n_new
 FROM (
     SELECT repo, label, issue_nr, true AS is_saved FROM hist_labels WHERE label IS NOT NULL
     UNION ALL SELECT repo, {LABELS_OF_ROW}, number, false FROM issue_polls WHERE state = 'open'

@@ -68,7 +68,8 @@ WITH steps AS (
     FROM hist_commits WHERE commits > 0
 ),
 runs AS (
-    SELECT repo, count(*) AS days, min(date) AS first_day, max(date) AS last_day, max(pause) AS pause
+    SELECT repo, count(*) AS days, min(date) AS first_day, max(date) AS last_day,
+        max(pause) AS pause
     FROM (SELECT *, sum(pause) OVER (PARTITION BY repo ORDER BY date) AS run FROM steps)
     GROUP BY repo, run
 )

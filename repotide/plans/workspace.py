@@ -1,13 +1,16 @@
-"""Where the ready-made queries find their input and keep their output."""
+"""What the ready-made queries share: where they find their input and keep their output."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from repotide import datasets
 from repotide.datasets import Dataset
 from repotide.jobs.maintenance import copy_histories
+from repotide.operators.derive import derive_dataset
+from repotide.operators.upsert import upsert_history
 from repotide.runtime import scratch_folder
+from repotide.schemas import LONG, STRING
+from repotide.sources.tables import read_polls, read_table
 from repotide.storage.histories import CsvHistories, ParquetHistories
 
 # The names that the queries with an exclusion list leave out.
@@ -27,10 +30,21 @@ def working_histories(
     return ParquetHistories(spark, folder, saved_histories(spark, data_dir), period)
 
 
-def csv_histories(
-    spark: SparkSession, data_dir: str, chosen: Iterable[Dataset] = datasets.ALL
-) -> CsvHistories:
-    """A writable CSV copy of the chosen saved histories."""
-    store = CsvHistories(spark, scratch_folder(spark, "histories"))
-    copy_histories(saved_histories(spark, data_dir), store, chosen)
-    return store
+def csv_histories(spark: SparkSession, data_dir: str, chosen: Iterable[Dataset]) -> CsvHistories:
+    """A CSV copy of the chosen saved histories, opened as a later job would find it."""
+    folder = scratch_folder(spark, "histories")
+    copy_histories(saved_histories(spark, data_dir), CsvHistories(spark, folder), chosen)
+    return CsvHistories(spark, folder)
+
+
+def merged_history(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A saved history with all polls folded in, without storing it."""
+    batch = derive_dataset(read_polls(spark, data_dir, [dataset]), dataset)
+    return upsert_history(read_table(spark, data_dir, dataset), batch, dataset.key)
+
+
+def as_item_and_value(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Rename a dataset's own text and number columns, so that datasets can be listed together."""
+    common_names = {STRING: "item", LONG: "value"}
+    own = [field for field in dataset.schema if field.name not in ("date", "repo")]
+    return rows.withColumnsRenamed({field.name: common_names[field.dataType] for field in own})

@@ -3,16 +3,16 @@
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The fully qualified paths that match ``pattern``, in name order."""
-    file_system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The fully qualified paths below ``folder`` that match ``pattern``, in name order."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as ``glob`` would spell it."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return file_system.makeQualified(location).toString()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -22,5 +22,5 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

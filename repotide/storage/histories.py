@@ -12,9 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from repotide.datasets import Dataset
 from repotide.functions.dates import month_of
-from repotide.operators.upsert import latest_rows, order_history, overlay, stored_order
+from repotide.operators.upsert import latest_rows, order_history, overlay, stack, stored_order
 from repotide.runtime import cached
-from repotide.schemas import STRING, empty_frame
+from repotide.schemas import STRING, empty_frame, record
 from repotide.sources import csv
 from repotide.storage import files
 from repotide.storage.versions import WHOLE, VersionedFolder
@@ -40,18 +40,17 @@ class HistoryStore(ABC):
         self.spark = spark
         self.folder = folder
         self.seed = seed
+        self._last_written: dict[str, tuple[str, StructType]] = {}
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The history as stored now; raises ``UnreadableHistory`` if it is damaged."""
-        plain = f"{self.folder}/{dataset.table}.{self.extension}"
-        try:
-            if current := self.versions(dataset).current():
-                return self._read_versions(dataset, current)
-            if files.exists(self.spark, plain):
-                return self._read_files(dataset, plain)
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableHistory(f"cannot read {dataset.table} in {self.folder}") from error
-        return self.seed.read(dataset) if self.seed else empty_frame(self.spark, dataset.schema)
+        if self.has_written(dataset):
+            paths = self._stored_paths(dataset)
+        else:
+            paths = files.glob(self.spark, self.folder, f"{dataset.table}.{self.extension}")
+            if self.seed and not paths:
+                return self.seed.read(dataset)
+        return self._open(dataset, paths, max(paths, default=None))
 
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
         """Make ``rows`` the whole history. Its files, in name order, are in key order."""
@@ -59,32 +58,53 @@ class HistoryStore(ABC):
 
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
         """Merge a batch into the history; the last write wins. An empty one writes nothing."""
-        history = _ready_for_upsert(dataset, self.read(dataset))
+        history = self.read(dataset)
         with cached(latest_rows(batch, dataset.key)) as latest:
             if not latest.isEmpty():
-                self._publish(dataset, overlay(history, latest, dataset.key))
+                self._publish(dataset, _merged(dataset, history, latest))
 
     def has_written(self, dataset: Dataset) -> bool:
-        """Whether this store ever wrote the history."""
+        """Whether the history has a complete version in this store's folder."""
         return bool(self.versions(dataset).current())
 
     def versions(self, dataset: Dataset) -> VersionedFolder:
         """The folder that holds the dataset's versions."""
         return VersionedFolder(self.spark, f"{self.folder}/{dataset.table}")
 
-    def superseded(self, dataset: Dataset) -> list[str]:
-        """Folders that no new reader will open, for the operator's retention rules."""
-        return self.versions(dataset).superseded()
-
     def _publish(self, dataset: Dataset, ordered: DataFrame, tag: str = WHOLE) -> None:
-        self.versions(dataset).publish(partial(self._write, dataset, ordered), tag)
+        version = self.versions(dataset).publish(partial(self._write, dataset, ordered), tag)
+        self._last_written[dataset.table] = (version, _typed(dataset, ordered.schema))
+
+    def _stored_paths(self, dataset: Dataset) -> list[str]:
+        return self.versions(dataset).current()
+
+    def _open(self, dataset: Dataset, paths: list[str], newest: str | None) -> DataFrame:
+        """Scan ``paths`` with the columns of the history's ``newest`` path, declared ones first."""
+        stored = self._stored_schema(dataset, newest) if newest else None
+        if not stored or not paths:
+            return empty_frame(self.spark, stored or dataset.schema)
+        declared = [field for field in dataset.schema if field.name in stored.names]
+        if not declared:
+            raise UnreadableHistory(f"{newest} has none of the columns of {dataset.table}")
+        others = [field for field in stored if field.name not in dataset.schema.names]
+        return self._scan(stored, paths).select(*[f"`{f.name}`" for f in declared + others])
+
+    def _stored_schema(self, dataset: Dataset, path: str) -> StructType:
+        version, schema = self._last_written.get(dataset.table, (None, None))
+        if version and path.startswith(version):
+            return schema
+        try:
+            return self._inspect(dataset, path)
+        except (PySparkException, Py4JJavaError) as error:
+            raise UnreadableHistory(f"{path} cannot be read as {self.extension}") from error
 
-    def _read_versions(self, dataset: Dataset, current: list[str]) -> DataFrame:
-        return self._read_files(dataset, current[-1])
+    @abstractmethod
+    def _inspect(self, dataset: Dataset, path: str) -> StructType:
+        """Check files that this store did not just write, and return their columns."""
 
     @abstractmethod
-    def _read_files(self, dataset: Dataset, path: str) -> DataFrame:
-        """Read one file or directory."""
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        """Read files that have these columns."""
 
     @abstractmethod
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
@@ -96,15 +116,16 @@ class CsvHistories(HistoryStore):
 
     extension = "csv"
 
-    def _read_files(self, dataset: Dataset, path: str) -> DataFrame:
+    def _inspect(self, dataset: Dataset, path: str) -> StructType:
         header = csv.read_header(self.spark, path)
-        if not header:
-            return empty_frame(self.spark, dataset.schema)
-        schema = _declared_first(dataset, [StructField(name, STRING) for name in header], path)
-        in_file_order = StructType([schema[name] for name in header])
-        if bad_rows := csv.count_bad_rows(self.spark, path, in_file_order):
-            raise UnreadableHistory(f"{path} has {bad_rows} damaged rows")
-        return csv.read_csv(self.spark, path, in_file_order).to(schema)
+        schema = _typed(dataset, [StructField(name, STRING) for name in header])
+        if header and (bad_rows := csv.count_bad_rows(self.spark, path, schema)):
+            raise UnreadableHistory(f"{path} has {bad_rows} damaged row(s)")
+        return schema
+
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        (path,) = paths
+        return csv.read_csv(self.spark, path, schema)
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
         csv.write_csv(ordered, path)
@@ -132,7 +153,7 @@ class ParquetHistories(HistoryStore):
         self.period = period
 
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
-        if self.period and dataset.date_column:
+        if self.period_folders(dataset):
             self.upsert_periods(dataset, batch)
         else:
             super().upsert(dataset, batch)
@@ -140,70 +161,53 @@ class ParquetHistories(HistoryStore):
     def upsert_periods(self, dataset: Dataset, batch: DataFrame) -> list[str]:
         """Upsert into a dated history and return the periods that the batch touched."""
         with cached(latest_rows(batch, dataset.key)) as latest:
-            touched = self.periods_of(dataset, latest)
-            if self._is_split(dataset):
-                history, tag = self.read_periods(dataset, touched), _SOME_PERIODS
-            else:
-                history, tag = self.read(dataset), WHOLE
-            if touched:
-                merged = overlay(_ready_for_upsert(dataset, history), latest, dataset.key)
-                self._publish(dataset, merged, tag)
+            touched = self._periods_of(dataset, latest)
+            if touched and self.period_folders(dataset):
+                merged = _merged(dataset, self.read_periods(dataset, touched), latest)
+                self._publish(dataset, merged, _SOME_PERIODS)
+            elif touched:
+                self._publish(dataset, _merged(dataset, self.read(dataset), latest))
         return touched
 
-    def periods_of(self, dataset: Dataset, rows: DataFrame) -> list[str]:
-        """The periods in which ``rows`` fall, in order. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self._period(dataset)).distinct().collect())
-
     def read_periods(self, dataset: Dataset, periods: Collection[str]) -> DataFrame:
         """The rows of some periods, without listing the files of the others."""
-        if not self._is_split(dataset):
-            return self.read(dataset).where(self._period(dataset).isin(list(periods)))
-        folders = self.period_folders(dataset)
-        schema = self._stored_schema(dataset, max(folders.values()))
-        chosen = [path for period, path in folders.items() if period in periods]
-        return self._scan(schema, chosen)
+        if folders := self.period_folders(dataset):
+            chosen = [path for period, path in folders.items() if period in periods]
+            return self._open(dataset, chosen, max(folders.values()))
+        return self.read(dataset).where(self._period(dataset).isin(list(periods)))
 
     def replace_periods(self, dataset: Dataset, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the periods in which they fall."""
-        if self._is_split(dataset):
+        if self.period_folders(dataset):
             self._publish(dataset, order_history(rows, dataset.key), _SOME_PERIODS)
         else:
-            is_replaced = self._period(dataset).isin(self.periods_of(dataset, rows))
-            self.replace(dataset, self.read(dataset).where(~is_replaced).unionByName(rows))
+            is_replaced = self._period(dataset).isin(self._periods_of(dataset, rows))
+            self.replace(dataset, stack([self.read(dataset).where(~is_replaced), rows]))
 
     def period_folders(self, dataset: Dataset) -> dict[str, str]:
-        """Each stored period's folder: that of the newest version which holds it."""
-        return {
-            path.rpartition("=")[2]: path
-            for version in self.versions(dataset).current()
-            for path in files.glob(self.spark, f"{version}/*=*")
-        }
-
-    def _is_split(self, dataset: Dataset) -> bool:
-        whole = self.versions(dataset).current()[:1]
-        return any(files.glob(self.spark, f"{version}/{self.period}=*") for version in whole)
+        """The folder of each period; none if the history is not yet split by this period."""
+        prefix = f"{self.period}="
+        partitions = self.versions(dataset).partitions().items()
+        return {name[len(prefix) :]: path for name, path in partitions if name.startswith(prefix)}
 
     def _period(self, dataset: Dataset) -> Column:
         date = F.col(dataset.date_column)
         first_day = month_of(date) if self.period == "month" else date
         return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
-    def _read_versions(self, dataset: Dataset, current: list[str]) -> DataFrame:
-        if folders := list(self.period_folders(dataset).values()):
-            return self._scan(self._stored_schema(dataset, max(folders)), folders)
-        if files.glob(self.spark, f"{current[-1]}/*.parquet"):
-            return self._read_files(dataset, current[-1])
-        return empty_frame(self.spark, dataset.schema)
+    def _periods_of(self, dataset: Dataset, rows: DataFrame) -> list[str]:
+        """The periods in which ``rows`` fall, in order. The calendar bounds their number."""
+        return sorted(row[0] for row in rows.select(self._period(dataset)).distinct().collect())
 
-    def _read_files(self, dataset: Dataset, path: str) -> DataFrame:
-        return self._scan(self._stored_schema(dataset, path), [path])
+    def _stored_paths(self, dataset: Dataset) -> list[str]:
+        versions = self.versions(dataset)
+        unsplit = (path for path in versions.current() if files.glob(self.spark, path, "part-*"))
+        return list(versions.partitions().values() or unsplit)
 
-    def _stored_schema(self, dataset: Dataset, path: str) -> StructType:
-        return _declared_first(dataset, self.spark.read.parquet(path).schema, path)
+    def _inspect(self, dataset: Dataset, path: str) -> StructType:
+        return _typed(dataset, self.spark.read.parquet(path).schema)
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
@@ -215,21 +219,17 @@ class ParquetHistories(HistoryStore):
             ordered.write.parquet(path)
 
 
-def _declared_first(dataset: Dataset, stored: Iterable[StructField], path: str) -> StructType:
-    """The stored columns: the declared ones with their declared types, then all others."""
-    others = {field.name: field for field in stored}
-    declared = [field for field in dataset.schema if others.pop(field.name, None)]
-    if not declared:
-        raise UnreadableHistory(f"{path} has none of the columns of {dataset.table}")
-    return StructType([*declared, *others.values()])
+def _typed(dataset: Dataset, stored: Iterable[StructField]) -> StructType:
+    """The stored columns, with the declared type for each that has one."""
+    declared = {field.name: field.dataType for field in dataset.schema}
+    return record(**{field.name: declared.get(field.name, field.dataType) for field in stored})
 
 
-def _ready_for_upsert(dataset: Dataset, history: DataFrame) -> DataFrame:
-    """Add declared columns that are not stored yet. Without its key, rows would collapse."""
+def _merged(dataset: Dataset, history: DataFrame, latest: DataFrame) -> DataFrame:
     absent = [name for name in dataset.schema.names if name not in history.columns]
     if set(absent) & set(dataset.key):
+        # Saved rows that differ only in the absent key would be merged into one.
         raise UnreadableHistory(f"{dataset.table} lacks the columns {', '.join(absent)}")
-    if not absent:
-        return history
-    declared = empty_frame(history.sparkSession, dataset.schema)
-    return declared.unionByName(history, allowMissingColumns=True)
+    if absent:
+        history = stack([empty_frame(history.sparkSession, dataset.schema), history])
+    return overlay(history, latest, dataset.key)

@@ -5,7 +5,9 @@ job may replace the very data that it reads, and nothing depends on renames, whi
 stores cannot do atomically. A folder has one writer at a time.
 """
 
+import posixpath
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +21,7 @@ class VersionedFolder:
     """The folders ``<path>/version=<n>``.
 
     Each complete version has a tag. One tagged ``WHOLE`` replaces all before it; any other
-    adds to them.
+    adds to them, and replaces just the partitions (``<column>=<value>`` folders) that it holds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,26 +37,40 @@ class VersionedFolder:
             in_force.append(version)
         return in_force
 
+    def partitions(self) -> dict[str, str]:
+        """By name, the folder in force for each partition."""
+        return {posixpath.basename(path): path for path in self._partition_folders()}
+
     def has(self, tag: str) -> bool:
         """Whether a version with this tag was ever completed."""
         return any(found == tag for _, found in self._complete())
 
-    def publish(self, write: Callable[[str], None], tag: str = WHOLE) -> None:
-        """Let ``write`` fill the next version's folder, and mark it once that succeeded."""
+    def publish(self, write: Callable[[str], None], tag: str = WHOLE) -> str:
+        """Let ``write`` fill the next version's folder, then mark and return that folder."""
         taken = [int(version.rpartition("=")[2]) for version in self._started()]
         version = f"{self.path}/version={max(taken, default=0) + 1:08d}"
         write(version)
         files.create_marker(self.spark, f"{version}{_MARKER}{tag}")
+        return files.qualified(self.spark, version)
 
     def superseded(self) -> list[str]:
-        """Replaced and abandoned versions, which no new reader will open."""
+        """Replaced and abandoned folders, which no new reader will open.
+
+        They are never deleted here, because only their owner knows when old readers are done.
+        """
         in_force = self.current()
         newest = max(in_force, default="")
-        return [v for v in self._started() if v < newest and v not in in_force]
+        versions = {path for path in self._started() if path < newest} - set(in_force)
+        partitions = set(self._partition_folders()) - set(self.partitions().values())
+        return sorted(versions | partitions)
 
     def _started(self) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/version=*")
+        return files.glob(self.spark, self.path, "version=*")
 
     def _complete(self) -> list[list[str]]:
-        markers = files.glob(self.spark, f"{self.path}/version=*{_MARKER}*")
+        markers = files.glob(self.spark, self.path, f"version=*{_MARKER}*")
         return [marker.rsplit(_MARKER, 1) for marker in markers]
+
+    def _partition_folders(self) -> list[str]:
+        found = (files.glob(self.spark, version, "*=*") for version in self.current())
+        return list(chain.from_iterable(found))

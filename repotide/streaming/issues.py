@@ -25,7 +25,7 @@ class LabelCountsStream(StreamJob):
         super().__init__(spark, folder)
         self.history = Table(spark, f"{folder}/labels", extended(LABELS.schema, is_new=BOOLEAN))
         if saved is not None:
-            labelled = saved.dropna(subset="label")
+            labelled = saved.select(*LABELS.key).dropna(subset="label").distinct()
             self.history.append(labelled.withColumn("is_new", F.lit(False)), "saved")
 
     def transform(self, issues: DataFrame) -> DataFrame:

@@ -5,6 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from repotide.runtime import session_settings
+
+# No result waits for a watermark, so expired state can wait for the next batch with data.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
@@ -28,7 +33,8 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        with session_settings(self.spark, _QUERY_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last time, then stop."""

@@ -76,7 +76,8 @@ class CloneReportStream(TrafficHistoryStream):
             self.store.replace(_CLONE_REPORT, cumulative_clones(history))
         elif months:
             is_affected = F.col("date") >= F.to_date(F.lit(months[0]))
-            carried = history.where(~is_affected).groupBy("repo").agg(total("clones").alias("clones"))
+            settled = history.where(~is_affected)
+            carried = settled.groupBy("repo").agg(total("clones").alias("clones"))
             totals = cumulative_clones(stack([carried, history.where(is_affected)]))
             self.store.replace_periods(_CLONE_REPORT, totals.where(is_affected))
 

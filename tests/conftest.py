@@ -3,6 +3,7 @@ import os
 import pytest
 
 from repotide.runtime import build_session
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -2,11 +2,17 @@
 
 import datetime
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from repotide.datasets import Dataset
+from repotide.feeds import Feed
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -32,9 +38,28 @@ def at(n: int, hour: float = 12) -> datetime.datetime:
     return midnight + datetime.timedelta(hours=hour)
 
 
-def frame(spark: SparkSession, table, *rows: tuple) -> DataFrame:
-    """The rows in the schema of a feed or dataset."""
-    return spark.createDataFrame(list(rows), table.schema)
+def frame(spark: SparkSession, table: Feed | Dataset | StructType, *rows: tuple) -> DataFrame:
+    """The rows in a schema, or in that of a feed or dataset. Left-out last fields are null."""
+    schema = getattr(table, "schema", table)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def commit(instant: datetime.datetime | None, message: str = "") -> tuple:
+    """The ``commit`` field of a commit that was written long before it was committed."""
+    return (at(-300),), (instant,), message
+
+
+def labels(*names: str | None) -> list[tuple]:
+    """The ``labels`` field of an issue."""
+    return [(name,) for name in names]
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """Rows whose computation fails inside a task."""
+    return rows.repartition(2).withColumn(
+        column, F.when(F.rand() >= 0, F.raise_error("planned failure")).otherwise(F.col(column))
+    )
 
 
 def in_order(rows) -> list[tuple]:
@@ -67,12 +92,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Check for the same column names, types and rows, and return the number of rows."""
     described = run_sql(f"DESCRIBE {sql}", folder)
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
-    assert_same_rows(rows_of(result), run_sql(sql, folder))
+    expected = run_sql(sql, folder)
+    assert_same_rows(rows_of(result), expected)
+    return len(expected)
 
 
 def file_contents(folder) -> dict[Path, bytes]:
@@ -80,22 +107,6 @@ def file_contents(folder) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,5 +1,7 @@
 """Every ready-made query with an exact result returns what its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from repotide.plans import (
@@ -101,9 +103,26 @@ SQL_OF = {
     estimates.approx_heavy_referrers: estimates_sql.HEAVY_REFERRERS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because each is mostly latency."""
+
+    def compare(query, folder):
+        return assert_matches_sql(query(spark, folder), SQL_OF[query], folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    started = {}
+    for item in selected:
+        query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+        started[query, tables] = pool.submit(compare, query, request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, query, tables):
+    n_rows = comparisons[query, tables].result()
+    assert (n_rows == 0) == (tables == "empty_dir")
