@@ -7,7 +7,7 @@ from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import in_look_back, repo_days, utc_day, with_day_number
 from repotide.functions.fields import CLOSED, OPEN, committed_at, is_fork
 from repotide.functions.numbers import or_zero, total
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 
 _TRAFFIC_LISTS = ("views", "clones", "referrers")
 _DIGEST_LENGTH = 64
@@ -32,7 +32,7 @@ def feed_completeness(
     flags = [(F.count_if(name) > 0).alias(name) for name in ("listed", "expected", *feed_names)]
     expected, delivers = F.col("expected"), F.col("delivers")
     return (
-        stack(signs)
+        union_all(signs)
         .groupBy(*POLL_KEY)
         .agg(*flags)
         .unpivot(["fetched_at", "listed", "expected"], feed_names, "feed", "delivers")
@@ -51,7 +51,7 @@ def feed_quality(commits: DataFrame, issues: DataFrame, pulls: DataFrame) -> Dat
     short_commit = F.col("commit").withField("message", _digest(F.col("commit.message")))
     is_recent = in_look_back(committed_at(), F.col("fetched_at"))
     has_state = F.col("state").isin(OPEN, CLOSED)
-    return stack(
+    return union_all(
         [
             _quality("commits", commits.withColumn("commit", short_commit), "sha", is_recent),
             _quality("issues", issues, "number", has_state),
@@ -101,7 +101,7 @@ def reconcile_gauges(
         .otherwise("ok")
     )
     return (
-        with_day_number(stack([gauges, commits]))
+        with_day_number(union_all([gauges, commits]))
         .withColumns(bounds)
         .where("is_gauge")
         .select("date", "repo", "recent_activity", *bounds, status.alias("status"))

@@ -8,7 +8,7 @@ from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import month_of, utc_day
 from repotide.functions.fields import committed_at
 from repotide.operators.derive import referrer_snapshot
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -32,7 +32,7 @@ def distinct_commits_per_day(commits: DataFrame) -> DataFrame:
 
 def active_repo_sketches(commits: DataFrame, views: DataFrame, clones: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` per day of the repos that had any commit, view or clone."""
-    active = stack([commits, views, clones]).where(F.greatest(*ACTIVITY) > 0)
+    active = union_all([commits, views, clones]).where(F.greatest(*ACTIVITY) > 0)
     return active.groupBy("date").agg(_sketch("repo").alias("sketch"))
 
 

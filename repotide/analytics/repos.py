@@ -7,7 +7,7 @@ from repotide.feeds import POLL_KEY
 from repotide.functions.dates import month_of
 from repotide.functions.fields import owner_of
 from repotide.functions.numbers import percent, total
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 
 ACTIVITY = ("commits", "views", "clones")
 _NEGLIGIBLE = 1e-9
@@ -38,11 +38,11 @@ def daily_activity(
     commits: DataFrame, views: DataFrame, clones: DataFrame, general: DataFrame
 ) -> DataFrame:
     """Commits, views and clones side by side, with the stars last known on each day."""
-    activity = stack([commits, views, clones]).withColumn("is_activity", F.lit(True))
+    activity = union_all([commits, views, clones]).withColumn("is_activity", F.lit(True))
     stars = general.dropna(subset="stars").select("date", "repo", "stars")
     so_far = Window.partitionBy("repo").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        stack([activity, stars])
+        union_all([activity, stars])
         .repartition("repo")
         .groupBy("repo", "date")
         .agg(*_totals(), F.max("stars").alias("stars"), F.max("is_activity").alias("is_activity"))
@@ -64,7 +64,7 @@ def owner_rollup(commits: DataFrame, views: DataFrame, clones: DataFrame) -> Dat
     """
     first_month = F.min("month").over(Window.partitionBy("repo"))
     monthly = (
-        stack([commits, views, clones])
+        union_all([commits, views, clones])
         .groupBy("repo", month_of("date").alias("month"))
         .agg(*_totals())
         .withColumns({"owner": owner_of("repo"), "is_first": F.col("month") == first_month})
@@ -109,7 +109,7 @@ def views_against_commits(commits: DataFrame, views: DataFrame) -> DataFrame:
     """
     sides = [commits.withColumn("side", F.lit(0)), views.withColumn("side", F.lit(1))]
     days = (
-        stack(sides)
+        union_all(sides)
         .repartition("repo")
         .groupBy("repo", "date")
         .agg(

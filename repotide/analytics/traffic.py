@@ -9,7 +9,7 @@ from repotide.functions.numbers import or_zero, total
 from repotide.operators.derive import referrer_snapshot
 from repotide.operators.reports import TOP_SITES, top_sites
 from repotide.operators.spread import top_per_group
-from repotide.operators.upsert import keep_last, stack
+from repotide.operators.upsert import keep_last, union_all
 from repotide.runtime import materialize
 
 
@@ -20,7 +20,7 @@ def trailing_totals(views: DataFrame, clones: DataFrame, days: int = LOOK_BACK_D
         for name in ("views", "clones")
     }
     return (
-        stack([views, clones])
+        union_all([views, clones])
         .repartition("repo")
         .groupBy("date", "repo")
         .agg(F.sum("views").alias("views"), F.sum("clones").alias("clones"))
@@ -68,7 +68,7 @@ def spikes(
     zeros = F.array_repeat(F.lit(0).cast("long"), days - F.size("before"))
     lower, upper = (F.get("before", i).cast("double") for i in ((days - 1) // 2, days // 2))
     return (
-        with_day_number(stack(rows))
+        with_day_number(union_all(rows))
         .withColumns(context)
         .where((F.col("views") >= min_views) & (F.datediff("date", "since") >= days))
         .withColumn("before", F.sort_array(F.concat("before", zeros)))

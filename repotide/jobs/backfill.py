@@ -7,7 +7,7 @@ from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.operators.changes import INSERT, UNCHANGED, UPDATE, reading_effects
 from repotide.operators.derive import PollRules, derive_datasets
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.runtime import in_parallel
 from repotide.schemas import LONG, STRING, TIMESTAMP, record, single_row
 from repotide.sources.tables import Polls
@@ -77,7 +77,7 @@ class TrafficBackfill:
         return _newest(runs if max_runs is None else runs.orderBy("fetched_at").limit(max_runs))
 
     def _log_entries(self, batches: dict[Dataset, DataFrame]) -> DataFrame:
-        entries = stack(
+        entries = union_all(
             _effects_per_run(self.store.read(dataset), batch, dataset)
             for dataset, batch in batches.items()
         )
@@ -94,7 +94,7 @@ def _effects_per_run(history: DataFrame, batch: DataFrame, dataset: Dataset) ->
         F.count_if(F.col("change") == UNCHANGED).alias("unchanged"),
     )
     opening_balance = history.agg(F.count("*").alias("inserted"))
-    return stack([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name))
+    return union_all([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name))
 
 
 def _newest(rows: DataFrame) -> int | None:

@@ -11,7 +11,7 @@ from repotide.datasets import Dataset
 from repotide.functions.numbers import or_zero, total
 from repotide.operators.changes import DELETED, label_actions
 from repotide.operators.scope import TRACKED, scope_decisions, tracked_polls
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.runtime import in_parallel, materialize
 from repotide.schemas import DATE, LONG, STRING, record, single_row
 from repotide.sources.tables import Polls
@@ -62,7 +62,7 @@ def purge_untracked(
         return rows_per_repo.withColumn("dataset", F.lit(dataset.name))
 
     return (
-        stack(in_parallel(store.spark, purge, datasets.choose(chosen)))
+        union_all(in_parallel(store.spark, purge, datasets.choose(chosen)))
         .join(decisions, "repo", "left")
         .withColumn("reason", F.coalesce("decision", F.lit("unlisted")))
         .where(F.col("reason") != TRACKED)
@@ -84,7 +84,7 @@ def history_inventory(
             last_date.cast(DATE).alias("last_date"),
         )
 
-    return stack(in_parallel(store.spark, describe, datasets.choose(chosen)))
+    return union_all(in_parallel(store.spark, describe, datasets.choose(chosen)))
 
 
 def history_health(store: HistoryStore, dataset: Dataset) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.analytics.repos import ACTIVITY
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.runtime import materialize
 
 
@@ -18,7 +18,7 @@ def activity_profiles(
     Clusters are numbered from the quietest to the busiest. Counts below 0 are left out.
     """
     sums = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in ACTIVITY]
-    totals = materialize(stack([commits, views, clones]).groupBy("repo").agg(*sums), "profiles")
+    totals = materialize(union_all([commits, views, clones]).groupBy("repo").agg(*sums), "profiles")
     if totals.select(*ACTIVITY).distinct().limit(2).count() < 2:
         return totals.withColumn("cluster", F.lit(0))
     points = totals.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIVITY))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.spread import salted_join
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.runtime import materialize
 
 # A label under which more repos than this are looking for a match is thinned out by pivots.
@@ -41,7 +41,7 @@ def match_by_labels(
         searching = searching.join(found[-1], "repo", "left_anti")
     encounters = salted_join(_as_match(postings), searching, ["label"], ["match_repo"])
     found.append(_best_matches(encounters, sets, threshold))
-    return sets.select("repo", "n_labels").join(stack(found), "repo", "left")
+    return sets.select("repo", "n_labels").join(union_all(found), "repo", "left")
 
 
 def _label_sets(history: DataFrame, min_labels: int) -> DataFrame:

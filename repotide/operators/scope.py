@@ -34,9 +34,10 @@ def tracked_polls(catalog: DataFrame, excluded: Collection[str] = ()) -> DataFra
 def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
     """The activity that belongs to one of ``polls``.
 
-    A semi-join ignores repeated catalogue rows, and adaptive execution splits a hot poll.
+    Copies in ``polls`` are dropped by whole row, not by the join key. That keeps a shuffle
+    directly below the join, without which adaptive execution could not split a hot poll.
     """
-    scoped = activity.join(polls.select(*POLL_KEY), POLL_KEY, "left_semi")
+    scoped = activity.join(polls.distinct().select(*POLL_KEY), POLL_KEY, "left_semi")
     return scoped.select(*activity.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ARRIVAL = ("fetched_at", "position")
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns align by name, and absent ones are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
@@ -40,7 +40,7 @@ def latest_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 def append_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of both, told apart by ``is_new``."""
     sides = ((history, False), (batch, True))
-    return stack(rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in sides)
+    return union_all(rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in sides)
 
 
 def overlay(history: DataFrame, latest: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from repotide.jobs.ingest import ParsedFeeds
 from repotide.jobs.maintenance import history_inventory
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.derive import flatten_traffic
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.plans.workspace import working_histories
 from repotide.runtime import scratch_folder
 from repotide.sources.landed import ACCEPTED, read_landed_lines, scan_feed
@@ -23,7 +23,7 @@ def ingest_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         table.read().withColumns({"entity": F.lit(feed.name), "verdict": F.lit(ACCEPTED)})
         for feed, table in parsed.records.items()
     ]
-    stored = stack([parsed.quarantine.read(), *accepted])
+    stored = union_all([parsed.quarantine.read(), *accepted])
     return stored.select("line_id", "entity", "verdict", *POLL_KEY)
 
 

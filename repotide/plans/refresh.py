@@ -10,7 +10,7 @@ from repotide.jobs.maintenance import history_inventory, sync_labels
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.changes import change_feed
 from repotide.operators.derive import PollRules, derive_dataset, derive_datasets
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.plans.workspace import (
     EXCLUDED_REPOS,
     as_item_and_value,
@@ -34,7 +34,7 @@ def derive_poll_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             rows = as_item_and_value(rows.drop("position"), dataset).distinct()
         facts.append(rows.withColumn("dataset", F.lit(dataset.name)))
-    return stack(facts).to(_POLL_FACTS)
+    return union_all(facts).to(_POLL_FACTS)
 
 
 def refresh_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:

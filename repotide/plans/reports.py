@@ -8,7 +8,7 @@ from repotide.datasets import Dataset
 from repotide.jobs import main, report
 from repotide.jobs.report import build_reports, reports_of
 from repotide.operators import reports
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.plans.workspace import csv_histories, merged_history, saved_histories
 from repotide.runtime import scratch_folder
 from repotide.sources.tables import read_table
@@ -85,7 +85,7 @@ def repo_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three time-series reports as one record per repo with parallel arrays."""
     folder = scratch_folder(spark, "series")
     build_reports(saved_histories(spark, data_dir), folder, report.SERIES)
-    return stack(
+    return union_all(
         series.table(spark, folder).read().select(F.lit(series.name).alias("report"), "*")
         for series in report.SERIES
     )
@@ -101,7 +101,7 @@ def _export(
 
 
 def _chart_points(spark: SparkSession, folder: str) -> DataFrame:
-    return stack(
+    return union_all(
         exported.table(spark, folder)
         .read()
         .select(F.lit(exported.name), *map(F.expr, _POINTS[exported.name]))

@@ -9,7 +9,7 @@ from repotide.jobs.backfill import TRAFFIC_DATASETS, TrafficBackfill
 from repotide.jobs.maintenance import copy_histories, purge_untracked, stored_positions
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.derive import daily_traffic
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.plans.workspace import (
     EXCLUDED_REPOS,
     as_item_and_value,
@@ -17,18 +17,21 @@ from repotide.plans.workspace import (
     saved_histories,
     working_histories,
 )
-from repotide.runtime import in_parallel, scratch_folder
+from repotide.runtime import scratch_folder
 from repotide.schemas import LONG, extended
 from repotide.sources.tables import read_polls, read_table
 
 
 def history_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two histories that hold free text, after being written as CSV and read back."""
+    """The two histories with free text: written as CSV, rewritten from that copy, read back."""
     chosen = [datasets.REFERRERS, datasets.LABELS]
-    read_back = in_parallel(spark, csv_histories(spark, data_dir, chosen).read, chosen)
-    return stack(
-        as_item_and_value(rows, dataset).select(F.lit(dataset.name).alias("dataset"), "*")
-        for dataset, rows in zip(chosen, read_back)
+    store = csv_histories(spark, data_dir, chosen)
+    copy_histories(store, store, chosen)
+    return union_all(
+        as_item_and_value(store.read(dataset), dataset).select(
+            F.lit(dataset.name).alias("dataset"), "*"
+        )
+        for dataset in chosen
     )
 
 
@@ -37,7 +40,7 @@ def ordered_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = [datasets.VIEWS, datasets.LABELS]
     store = working_histories(spark, data_dir, period=None)
     copy_histories(saved_histories(spark, data_dir), store, chosen)
-    placed = stack(
+    placed = union_all(
         stored_positions(store, dataset).withColumn("dataset", F.lit(dataset.name))
         for dataset in chosen
     )

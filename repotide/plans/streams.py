@@ -5,9 +5,10 @@ that take polls in any order get the middle delivery last, as a slow poller woul
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
-from repotide.feeds import Feed
+from repotide.feeds import POLL_KEY
 from repotide.plans.workspace import saved_histories
 from repotide.runtime import scratch_folder
 from repotide.sources.landed import read_landed_lines
@@ -17,62 +18,61 @@ from repotide.streaming.issues import LabelCountsStream, PullTransitionsStream
 from repotide.streaming.landed import LandedLinesStream
 from repotide.streaming.replay import replay, slices
 from repotide.streaming.summary import RepoSummaryStream
-from repotide.streaming.traffic import CloneReportStream, TopReferrersStream, TrafficHistoryStream
+from repotide.streaming.traffic import (
+    CloneReportStream,
+    TopReferrersStream,
+    TrafficHistoryStream,
+    ViewHistoryStream,
+)
 
 
 def stream_view_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view history, with the time of the poll that wrote each row."""
-    catalog, saved = read_table(spark, data_dir, feeds.REPOS), saved_histories(spark, data_dir)
-    job = TrafficHistoryStream(datasets.VIEWS, catalog, scratch_folder(spark, "stream"), saved)
-    return replay(job, _one_late(spark, data_dir, feeds.TRAFFIC))
+    return _replay_traffic(spark, data_dir, ViewHistoryStream)
 
 
 def stream_cumulative_clones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative clone report, kept current while polls correct earlier days."""
-    catalog, saved = read_table(spark, data_dir, feeds.REPOS), saved_histories(spark, data_dir)
-    job = CloneReportStream(catalog, scratch_folder(spark, "stream"), saved)
-    return replay(job, _one_late(spark, data_dir, feeds.TRAFFIC))
+    return _replay_traffic(spark, data_dir, CloneReportStream)
 
 
 def stream_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading sites, kept current while polls replace earlier counts."""
-    catalog, saved = read_table(spark, data_dir, feeds.REPOS), saved_histories(spark, data_dir)
-    job = TopReferrersStream(catalog, scratch_folder(spark, "stream"), saved)
-    return replay(job, _one_late(spark, data_dir, feeds.TRAFFIC))
+    return _replay_traffic(spark, data_dir, TopReferrersStream)
 
 
 def stream_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per repo and day, each counted once over all polls."""
     job = DailyCommitsStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, _in_order(spark, data_dir, feeds.COMMITS))
+    return replay(job, slices(_commit_times(spark, data_dir)))
 
 
 def stream_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repo's sliding 14-day commit count."""
     job = RecentActivityStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, _in_order(spark, data_dir, feeds.COMMITS))
+    return replay(job, slices(_commit_times(spark, data_dir)))
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues per repo and label, and how many of them the saved history lacked."""
     saved = read_table(spark, data_dir, datasets.LABELS)
     job = LabelCountsStream(spark, scratch_folder(spark, "stream"), saved)
-    return replay(job, _one_late(spark, data_dir, feeds.ISSUES))
+    return replay(job, _one_late(read_table(spark, data_dir, feeds.ISSUES)))
 
 
 def stream_pull_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time a pull request was seen closed or reopened."""
     job = PullTransitionsStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, _in_order(spark, data_dir, feeds.PULLS))
+    return replay(job, slices(read_table(spark, data_dir, feeds.PULLS)))
 
 
 def stream_repo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repo's newest gauges. Its pulls and commits come before its catalogue entry."""
     return replay(
         RepoSummaryStream(spark, scratch_folder(spark, "stream")),
-        _in_order(spark, data_dir, feeds.REPOS),
-        _one_late(spark, data_dir, feeds.PULLS),
-        _one_late(spark, data_dir, feeds.COMMITS),
+        slices(read_table(spark, data_dir, feeds.REPOS)),
+        _one_late(read_table(spark, data_dir, feeds.PULLS)),
+        _one_late(_commit_times(spark, data_dir)),
     )
 
 
@@ -82,10 +82,20 @@ def stream_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, slices(read_landed_lines(spark, data_dir), "line_id"))
 
 
-def _in_order(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:
-    return slices(read_table(spark, data_dir, feed))
+def _replay_traffic(
+    spark: SparkSession, data_dir: str, kind: type[TrafficHistoryStream]
+) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), data_dir, saved_histories(spark, data_dir))
+    traffic = read_table(spark, data_dir, feeds.TRAFFIC).select(*POLL_KEY, job.dataset.name)
+    return replay(job, _one_late(traffic))
 
 
-def _one_late(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:
-    first, middle, last = _in_order(spark, data_dir, feed)
+def _commit_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commit feed without its messages, which no job reads and are costly to land again."""
+    commits = read_table(spark, data_dir, feeds.COMMITS)
+    return commits.withColumn("commit", F.struct("commit.committer"))
+
+
+def _one_late(archive: DataFrame) -> list[DataFrame]:
+    first, middle, last = slices(archive)
     return [first, last, middle]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from repotide.datasets import Dataset
 from repotide.functions.dates import month_of
-from repotide.operators.upsert import latest_rows, order_history, overlay, stack, stored_order
+from repotide.operators.upsert import latest_rows, order_history, overlay, stored_order, union_all
 from repotide.runtime import cached
 from repotide.schemas import STRING, empty_frame, record
 from repotide.sources import csv
@@ -182,7 +182,7 @@ class ParquetHistories(HistoryStore):
             self._publish(dataset, order_history(rows, dataset.key), _SOME_PERIODS)
         else:
             is_replaced = self._period(dataset).isin(self._periods_of(dataset, rows))
-            self.replace(dataset, stack([self.read(dataset).where(~is_replaced), rows]))
+            self.replace(dataset, union_all([self.read(dataset).where(~is_replaced), rows]))
 
     def period_folders(self, dataset: Dataset) -> dict[str, str]:
         """The folder of each period; none if the history is not yet split by this period."""
@@ -231,5 +231,5 @@ def _merged(dataset: Dataset, history: DataFrame, latest: DataFrame) -> DataFram
         # Saved rows that differ only in the absent key would be merged into one.
         raise UnreadableHistory(f"{dataset.table} lacks the columns {', '.join(absent)}")
     if absent:
-        history = stack([empty_frame(history.sparkSession, dataset.schema), history])
+        history = union_all([empty_frame(history.sparkSession, dataset.schema), history])
     return overlay(history, latest, dataset.key)

@@ -8,7 +8,7 @@ from repotide.datasets import GENERAL
 from repotide.feeds import LOOK_BACK_DAYS
 from repotide.operators.derive import repo_summary
 from repotide.operators.scope import drop_forks
-from repotide.operators.upsert import keep_last, stack
+from repotide.operators.upsert import keep_last, union_all
 from repotide.schemas import LONG, STRING, TIMESTAMP, extended, record
 from repotide.storage.tables import Table
 from repotide.streaming.job import StreamJob
@@ -35,17 +35,17 @@ class RepoSummaryStream(StreamJob):
 
     def transform(self, catalog: DataFrame, pulls: DataFrame, commits: DataFrame) -> DataFrame:
         commit_times = commits.withColumn("commit", F.struct("commit.committer"))
-        return stack([catalog.withColumn("is_entry", F.lit(True)), pulls, commit_times])
+        return union_all([catalog.withColumn("is_entry", F.lit(True)), pulls, commit_times])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = batch.where("is_entry").select(*self.catalog.schema.names)
-        newest = keep_last(stack([self.catalog.read(), entries]), ["repo"], ["fetched_at"])
+        newest = keep_last(union_all([self.catalog.read(), entries]), ["repo"], ["fetched_at"])
         self.catalog.replace(newest)
         catalog = self.catalog.read()
 
         arrived = batch.where("is_entry IS NULL").select(*self.activity.schema.names)
         self.activity.replace(
-            stack([self.activity.read(), arrived])
+            union_all([self.activity.read(), arrived])
             .join(catalog.select("repo", F.col("fetched_at").alias("newest")), "repo", "left")
             .where("newest IS NULL OR fetched_at >= newest")
             .drop("newest")

@@ -1,17 +1,19 @@
 """Traffic histories and their reports, kept current from a stream of traffic answers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
+from repotide.feeds import POLL_KEY
 from repotide.functions.dates import month_of
 from repotide.functions.numbers import total
 from repotide.jobs import report
 from repotide.operators.derive import PollRules, derive_dataset
 from repotide.operators.reports import cumulative_clones, top_referrers
-from repotide.operators.upsert import stack
+from repotide.operators.upsert import union_all
 from repotide.schemas import DATE, LONG, STRING, record
+from repotide.sources.tables import read_table
 from repotide.storage.histories import HistoryStore, ParquetHistories
 from repotide.streaming.job import StreamJob
 
@@ -22,32 +24,44 @@ _SITE_MONTHS = Dataset(
 
 
 class TrafficHistoryStream(StreamJob):
-    """Upserts arriving polls into the view, clone or referrer history.
+    """Upserts arriving polls into the history of ``dataset``: views, clones or referrers.
 
     Rows keep the ``fetched_at`` that wrote them, so a late or replayed poll never overwrites a
     newer one. The history is the only state; a day of any age can be corrected.
+
+    The catalogue in ``poll_folder`` is opened anew for each batch and read only for the batch's
+    span of time. A poll's entry must be there by the time its traffic arrives.
     """
 
+    dataset: Dataset
+
     def __init__(
         self,
-        dataset: Dataset,
-        catalog: DataFrame,
+        spark: SparkSession,
         folder: str,
+        poll_folder: str,
         seed: HistoryStore | None = None,
         rules: PollRules = PollRules(),
     ):
-        super().__init__(catalog.sparkSession, folder)
-        self.dataset = dataset.stamped()
-        self.catalog = catalog
+        super().__init__(spark, folder)
+        self.poll_folder = poll_folder
         self.rules = rules
-        self.store = ParquetHistories(self.spark, folder, seed)
+        self.store = ParquetHistories(spark, folder, seed)
 
     def transform(self, traffic: DataFrame) -> DataFrame:
-        polls = {feeds.REPOS: self.catalog, feeds.TRAFFIC: traffic}
-        return derive_dataset(polls, self.dataset, self.rules)
+        return traffic.select(*POLL_KEY, self.dataset.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.upsert(self.dataset, batch)
+        span = batch.agg(*[F.unix_micros(end("fetched_at")) for end in (F.min, F.max)]).first()
+        in_span = F.col("fetched_at").between(*[F.timestamp_micros(F.lit(end)) for end in span])
+        catalog = read_table(self.spark, self.poll_folder, feeds.REPOS).where(in_span)
+        polls = {feeds.REPOS: catalog, feeds.TRAFFIC: batch}
+        rows = derive_dataset(polls, self.dataset, self.rules)
+        if months := self.store.upsert_periods(self.dataset, rows):
+            self.update_report(months)
+
+    def update_report(self, months: list[str]) -> None:
+        """Bring whatever is built on the history up to date with these changed months."""
 
     def result(self) -> DataFrame:
         return self.history()
@@ -57,29 +71,27 @@ class TrafficHistoryStream(StreamJob):
         return self.store.read(self.dataset).to(self.dataset.schema)
 
 
+class ViewHistoryStream(TrafficHistoryStream):
+    """Keeps the view history current."""
+
+    dataset = datasets.VIEWS.stamped()
+
+
 class CloneReportStream(TrafficHistoryStream):
     """Keeps cumulative clones current, rewriting them from the first corrected month on."""
 
-    def __init__(
-        self,
-        catalog: DataFrame,
-        folder: str,
-        seed: HistoryStore | None = None,
-        rules: PollRules = PollRules(),
-    ):
-        super().__init__(datasets.CLONES, catalog, folder, seed, rules)
+    dataset = datasets.CLONES.stamped()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.store.upsert_periods(self.dataset, batch)
+    def update_report(self, months: list[str]) -> None:
         history = self.history()
-        if not self.store.has_written(_CLONE_REPORT):
-            self.store.replace(_CLONE_REPORT, cumulative_clones(history))
-        elif months:
+        if self.store.has_written(_CLONE_REPORT):
             is_affected = F.col("date") >= F.to_date(F.lit(months[0]))
             settled = history.where(~is_affected)
             carried = settled.groupBy("repo").agg(total("clones").alias("clones"))
-            totals = cumulative_clones(stack([carried, history.where(is_affected)]))
+            totals = cumulative_clones(union_all([carried, history.where(is_affected)]))
             self.store.replace_periods(_CLONE_REPORT, totals.where(is_affected))
+        else:
+            self.store.replace(_CLONE_REPORT, cumulative_clones(history))
 
     def result(self) -> DataFrame:
         if self.store.has_written(_CLONE_REPORT):
@@ -94,27 +106,20 @@ class TopReferrersStream(TrafficHistoryStream):
     back the counts that later polls replace.
     """
 
-    def __init__(
-        self,
-        catalog: DataFrame,
-        folder: str,
-        seed: HistoryStore | None = None,
-        rules: PollRules = PollRules(),
-    ):
-        super().__init__(datasets.REFERRERS, catalog, folder, seed, rules)
-        self.top = report.REFERRERS.table(self.spark, folder)
+    dataset = datasets.REFERRERS.stamped()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.store.upsert_periods(self.dataset, batch)
-        if not self.store.has_written(_SITE_MONTHS):
+    def update_report(self, months: list[str]) -> None:
+        if self.store.has_written(_SITE_MONTHS):
+            changed = self.store.read_periods(self.dataset, months)
+            self.store.replace_periods(_SITE_MONTHS, _site_months(changed))
+        else:
             self.store.replace(_SITE_MONTHS, _site_months(self.history()))
-        elif months:
-            touched = self.store.read_periods(self.dataset, months)
-            self.store.replace_periods(_SITE_MONTHS, _site_months(touched))
-        self.top.replace(top_referrers(self.store.read(_SITE_MONTHS)))
+        top = report.REFERRERS.table(self.spark, self.folder)
+        top.replace(top_referrers(self.store.read(_SITE_MONTHS)))
 
     def result(self) -> DataFrame:
-        return self.top.read() if self.top.exists() else top_referrers(self.history())
+        top = report.REFERRERS.table(self.spark, self.folder)
+        return top.read() if top.exists() else top_referrers(self.history())
 
 
 def _site_months(history: DataFrame) -> DataFrame:

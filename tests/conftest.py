@@ -10,7 +10,6 @@ from tests.awkward import awkward_tables, write_tables
 def spark(tmp_path_factory):
     """A session whose zone is far from UTC and changes its clocks during the sample polls."""
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",

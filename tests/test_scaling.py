@@ -64,13 +64,14 @@ def test_a_running_total_across_ranges_equals_a_plain_window(spark, skewed):
 
 def test_adaptive_execution_can_split_a_hot_poll(spark, skewed):
     activity = skewed.select("id", F.col("key").alias("repo"), F.col("key").alias("fetched_at"))
+    catalog = activity.select("repo", "fetched_at", (F.col("repo") < 0).alias("fork"))
     tiny_thresholds = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }
     with session_settings(spark, LIKE_A_CLUSTER | tiny_thresholds):
-        scoped = scope_to_repos(activity, spark.range(101).selectExpr("id repo", "id fetched_at"))
+        scoped = scope_to_repos(activity, catalog)
         assert len(scoped.collect()) == 20_000
         assert "skew=true" in plan_of(scoped)
 
@@ -155,10 +156,9 @@ def test_no_cross_join_and_no_python_in_tasks(spark, awkward_dir, query):
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "Python"))
 
 
-def test_scratch_space_is_shared_and_never_local_to_one_machine_of_a_cluster(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    unconfigured_cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+def test_scratch_space_is_shared_and_never_local_to_one_machine_of_a_cluster():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)
+    assert scratch_folder(configured, "x").startswith("/shared/repotide-x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(unconfigured_cluster, "x")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")

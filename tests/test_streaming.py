@@ -14,9 +14,15 @@ from repotide.streaming.job import StreamJob
 from repotide.streaming.replay import inbox, replay, slices
 from repotide.streaming.summary import RepoSummaryStream
 from repotide.streaming.traffic import CloneReportStream, TopReferrersStream
+from tests.awkward import write_tables
 from tests.support import assert_matches_sql, at, commit, day, frame, rows_of
 
 
+def polled(folder, *runs) -> str:
+    """A folder whose catalogue lists the repo ``a`` in these runs."""
+    return write_tables(folder, {"repo_polls": [{"repo": "a", "fetched_at": run} for run in runs]})
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
@@ -68,19 +74,18 @@ def test_correcting_an_old_day_moves_all_later_totals_and_a_late_poll_does_not(s
 
     saved = ParquetHistories(spark, str(tmp_path / "saved"))
     saved.replace(datasets.CLONES, frame(spark, datasets.CLONES, (day(1), "a", 100)))
-    catalog = frame(spark, feeds.REPOS, ("a", at(90)), ("a", at(91)))
     first, correction = poll(at(90), (40, 10), (80, 1)), poll(at(91), (40, 20))
-    job = CloneReportStream(catalog, str(tmp_path / "job"), saved)
+    job = CloneReportStream(spark, str(tmp_path / "job"), polled(tmp_path, at(90), at(91)), saved)
     report = replay(job, [first, correction, first])
     assert rows_of(report, "date", "cum_clones") == [(day(1), 100), (day(40), 120), (day(80), 121)]
 
 
-def test_a_replaced_site_leaves_the_top_ten(spark, tmp_path):
-    catalog = frame(spark, feeds.REPOS, ("a", at(1, 6)), ("a", at(1, 18)))
+def test_a_newly_catalogued_poll_takes_a_site_out_of_the_top_ten(spark, tmp_path):
     morning = frame(spark, feeds.TRAFFIC, ("a", at(1, 6), None, None, [("x.example", 5, 1)]))
     evening = frame(spark, feeds.TRAFFIC, ("a", at(1, 18), None, None, [(None, 2, 1)]))
-    job = TopReferrersStream(catalog, str(tmp_path))
+    job = TopReferrersStream(spark, str(tmp_path / "job"), polled(tmp_path, at(1, 6)))
     assert rows_of(replay(job, [morning])) == [(1, "x.example", 5, 100)]
+    polled(tmp_path, at(1, 6), at(1, 18))
     assert rows_of(replay(job, [evening])) == []
 
 
