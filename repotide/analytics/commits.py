@@ -21,7 +21,7 @@ def commit_log(commits: DataFrame) -> DataFrame:
         F.col("commit.message").alias("message"),
     )
     return (
-        commits.groupBy("repo", "sha")
+        commits.groupBy("sha", "repo")
         .agg(
             F.max("fetched_at").alias("fetched_at"),
             F.size(F.collect_set("fetched_at")).cast("long").alias("n_polls"),

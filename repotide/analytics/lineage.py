@@ -92,13 +92,8 @@ def _successors(lifetimes: DataFrame, commits: DataFrame) -> DataFrame:
     began = F.col("first_poll") > lifetimes.agg(F.min("last_poll")).scalar()
     ended = F.col("last_poll") < lifetimes.agg(F.max("first_poll")).scalar()
     transient = lifetimes.withColumns({"began": began, "ended": ended}).where("began OR ended")
-    holdings = (
-        commits.select("repo", "sha")
-        .join(transient, "repo")
-        .distinct()
-        .withColumn("owner", owner_of("repo"))
-    )
-    holdings = materialize(holdings, "holdings")
+    holdings = materialize(commits.select("repo", "sha").join(transient, "repo"), "holdings")
+    holdings = holdings.withColumn("owner", owner_of("repo"))
     newcomers = (
         holdings.where("began")
         .groupBy("owner", "sha", "first_poll")
@@ -108,7 +103,7 @@ def _successors(lifetimes: DataFrame, commits: DataFrame) -> DataFrame:
     )
     later = F.filter("newcomers", lambda newcomer: newcomer["first_poll"] > F.col("last_poll"))
     return (
-        salted_join(holdings.where("ended"), newcomers, ["owner", "sha"], ["repo"])
+        salted_join(holdings.where("ended").distinct(), newcomers, ["owner", "sha"], ["repo"])
         .groupBy("repo")
         .agg(F.min(F.array_min(later))["repo"].alias("successor"))
         .dropna(subset="successor")

@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide import datasets
@@ -26,7 +28,12 @@ from repotide.plans import (
 from repotide.runtime import build_session
 from repotide.sources.landed import read_landing_folder
 from repotide.storage import files
-from repotide.storage.histories import CsvHistories, HistoryStore, ParquetHistories
+from repotide.storage.histories import (
+    CsvHistories,
+    HistoryStore,
+    ParquetHistories,
+    UnreadableHistory,
+)
 from repotide.storage.versions import VersionedFolder
 
 _STORES = {"csv": CsvHistories, "parquet": ParquetHistories}
@@ -48,7 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("repotide").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except (UnreadableHistory, AnalysisException) as error:
+        sys.exit(f"repotide: error: {error}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -71,7 +81,7 @@ def _ingest(options: argparse.Namespace) -> None:
     store = _store(options)
     parsed = ParsedFeeds(store.spark, options.parsed)
     parsed.ingest(read_landing_folder(store.spark, options.landing), options.delivery)
-    refresh_histories(parsed.polls(), store, _chosen(options), _rules(options))
+    refresh_histories(parsed.polls(options.delivery), store, _chosen(options), _rules(options))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -98,7 +108,11 @@ def _superseded(options: argparse.Namespace) -> None:
 
 
 def _store(options: argparse.Namespace) -> HistoryStore:
-    return _STORES[options.format](build_session(), options.histories)
+    """The histories in the chosen format; a plain file in the other one is taken over too."""
+    spark = build_session()
+    (other_format,) = set(_STORES) - {options.format}
+    seed = _STORES[other_format](spark, options.histories)
+    return _STORES[options.format](spark, options.histories, seed)
 
 
 def _chosen(options: argparse.Namespace) -> list[str | datasets.Dataset]:
@@ -128,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="folder with JSON lines per entity")
     ingest.add_argument("--parsed", required=True, help="folder for typed tables and quarantine")
-    ingest.add_argument("--delivery", required=True, help="a name that is taken in only once")
+    ingest.add_argument("--delivery", required=True, help="a name for these runs, parsed only once")
     _add_history_options(ingest)
 
     query = command("query", _query)

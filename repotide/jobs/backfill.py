@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
-from repotide.operators.changes import INSERT, UNCHANGED, UPDATE, reading_effects
-from repotide.operators.derive import PollRules, derive_datasets
+from repotide.operators.changes import INSERT, UNCHANGED, UPDATE, reading_effects, traffic_readings
+from repotide.operators.derive import PollRules
 from repotide.operators.upsert import union_all
 from repotide.runtime import in_parallel
 from repotide.schemas import LONG, STRING, TIMESTAMP, record, single_row
@@ -62,7 +62,7 @@ class TrafficBackfill:
         if until is None:
             return False
         polls = {feed: _between(rows, applied, until) for feed, rows in self.polls.items()}
-        batches = derive_datasets(polls, TRAFFIC_DATASETS, self.rules)
+        batches = {d: traffic_readings(polls, d, self.rules) for d in TRAFFIC_DATASETS}
         if not interrupted:
             self.log.append(self._log_entries(batches), until)
         in_parallel(spark, lambda dataset: self.store.upsert(dataset, batches[dataset]), batches)

@@ -33,11 +33,14 @@ class ParsedFeeds:
         routes[self.quarantine] = rejected_lines(judged)
         in_parallel(self.spark, lambda table: table.append(routes[table], delivery), routes)
 
-    def polls(self) -> Polls:
-        """The accepted records as feeds. Where one answer is expected, the last line counts."""
+    def polls(self, delivery: str | int | None = None) -> Polls:
+        """The accepted records of one delivery, or of all, as feeds.
+
+        Where a poll should hold one answer per key, the last line counts.
+        """
         polls = {}
         for feed, table in self.records.items():
-            rows = table.read()
+            rows = table.read(delivery)
             if feed.repeats_agree:
                 rows = keep_last(rows, feed.key, ["line_id"])
             polls[feed] = rows.drop("line_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
-from repotide.functions.numbers import or_zero, total
+from repotide.functions.numbers import total
 from repotide.operators.changes import DELETED, label_actions
 from repotide.operators.scope import TRACKED, scope_decisions, tracked_polls
 from repotide.operators.upsert import union_all
@@ -98,21 +98,24 @@ def history_health(store: HistoryStore, dataset: Dataset) -> DataFrame:
     return history.agg(status, F.count("*"), _sum_of_counts(dataset)).toDF(*_HEALTH.names)
 
 
-def stored_positions(store: ParquetHistories, dataset: Dataset) -> DataFrame:
-    """A history with each row's ``position``, from 1, when its files are read in name order."""
-    history = store.read(dataset)
-    if not history.inputFiles():
-        return history.withColumn("position", F.lit(None).cast(LONG))
-    located = history.select("*", "_metadata.file_path", "_metadata.row_index")
-    # This window sees one row per file.
-    earlier_files = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        located.groupBy("file_path")
-        .count()
-        .select("file_path", or_zero(F.sum("count").over(earlier_files)).alias("offset"))
+def stored_positions(store: ParquetHistories, chosen: Iterable[str | Dataset]) -> DataFrame:
+    """The histories' rows with their ``dataset`` and ``position``, from 1, in its files."""
+
+    def locate(dataset: Dataset) -> DataFrame:
+        # The version is left out of a file's name, so that periods sort by date.
+        name = F.regexp_replace("_metadata.file_path", r".*/version=\d+/", "").alias("file")
+        located = store.read(dataset).select("*", name, "_metadata.row_index")
+        return located.withColumn("dataset", F.lit(dataset.name))
+
+    rows = union_all(map(locate, datasets.choose(chosen)))
+    by_name = Window.partitionBy("dataset").orderBy("file")
+    earlier_rows = F.sum("count").over(by_name) - F.col("count")
+    offsets = rows.groupBy("dataset", "file").count().withColumn("offset", earlier_rows)
+    return (
+        rows.join(offsets, ["dataset", "file"])
+        .withColumn("position", F.col("offset") + F.col("row_index") + 1)
+        .drop("file", "row_index", "count", "offset")
     )
-    position = F.col("offset") + F.col("row_index") + 1
-    return located.join(offsets, "file_path").select(*history.columns, position.alias("position"))
 
 
 def _sum_of_counts(dataset: Dataset) -> Column:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide import feeds
 from repotide.datasets import LABELS, Dataset
 from repotide.feeds import POLL_KEY
-from repotide.operators.derive import issue_labels
+from repotide.operators.derive import PollRules, derive_dataset, issue_labels
 from repotide.operators.scope import newest_polls, scope_to_repos
 from repotide.operators.spread import salted_join
 from repotide.operators.upsert import append_batch, latest_rows
+from repotide.sources.tables import Polls
 
 INSERT = "insert"
 UPDATE = "update"
@@ -16,14 +18,22 @@ UNCHANGED = "unchanged"
 DELETED = "deleted"
 
 
-def reading_effects(history: DataFrame, batch: DataFrame, dataset: Dataset) -> DataFrame:
+def traffic_readings(polls: Polls, dataset: Dataset, rules: PollRules = PollRules()) -> DataFrame:
+    """One reading of views or clones per day, repo and run: the one that was listed last.
+
+    Dropping repeated answers partitions them by poll, which the later steps then reuse.
+    """
+    answers = {**polls, feeds.TRAFFIC: polls[feeds.TRAFFIC].dropDuplicates(POLL_KEY)}
+    return latest_rows(derive_dataset(answers, dataset, rules), [*dataset.key, "fetched_at"])
+
+
+def reading_effects(history: DataFrame, readings: DataFrame, dataset: Dataset) -> DataFrame:
     """What each run's reading of a key does, if the runs are applied in order.
 
     Returns the key, ``fetched_at``, ``change`` and the ``old`` and ``new`` value of a dataset
     with one measure. All runs are handled at once; a key has at most one reading per run.
     """
     (measure,) = dataset.measures
-    readings = latest_rows(batch, [*dataset.key, "fetched_at"])
     in_order = Window.partitionBy(*dataset.key).orderBy("is_new", "fetched_at")
     old = F.lag(measure).over(in_order)
     change = (
@@ -39,10 +49,10 @@ def reading_effects(history: DataFrame, batch: DataFrame, dataset: Dataset) -> D
     )
 
 
-def change_feed(history: DataFrame, batch: DataFrame, dataset: Dataset) -> DataFrame:
+def change_feed(history: DataFrame, readings: DataFrame, dataset: Dataset) -> DataFrame:
     """Every insert and correction, from which any past state of a history can be rebuilt."""
     (measure,) = dataset.measures
-    changes = reading_effects(history, batch, dataset).where(F.col("change") != UNCHANGED)
+    changes = reading_effects(history, readings, dataset).where(F.col("change") != UNCHANGED)
     return changes.withColumnsRenamed({"old": f"old_{measure}", "new": f"new_{measure}"})
 
 

@@ -14,7 +14,7 @@ from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import in_look_back, utc_day
-from repotide.functions.fields import CLOSED, OPEN, committed_at, label_of
+from repotide.functions.fields import CLOSED, OPEN, UNLABELED, committed_at, label_of
 from repotide.operators.scope import scope_to_repos, tracked_polls
 from repotide.sources.tables import Polls
 
@@ -161,8 +161,9 @@ def attach_labels(issues: DataFrame, labels: DataFrame) -> DataFrame:
     names = labels.groupBy(*issue_key).agg(F.collect_set(F.lower("name")).alias("names"))
     return (
         open_issues.join(names, issue_key, "left")
-        .select(*issue_key, F.explode_outer("names").alias("name"))
-        .select(*POLL_KEY, F.col("number").alias("issue_nr"), label_of("name").alias("label"))
+        .select(*issue_key, F.explode_outer("names").alias("label"))
+        .fillna(UNLABELED, "label")
+        .withColumnRenamed("number", "issue_nr")
     )
 
 

@@ -106,11 +106,19 @@ def referrer_totals(history: DataFrame, latest_only: bool = False) -> DataFrame:
 
 def top_sites(totals: DataFrame, k: int = TOP_SITES) -> DataFrame:
     """The ``k`` sites with most views, and each one's percentage of those ``k``."""
-    order = [F.desc("views"), "site"]
-    top = totals.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.orderBy(*order))
-    share = percent(F.col("views"), F.sum("views").over(Window.partitionBy()))
-    return top.select(place.alias("place"), *totals.columns, share.alias("share_pct"))
+    sortable = F.struct(-F.col("views"), "site", F.struct(*totals.columns).alias("row"))
+    ranking = F.sort_array(F.collect_list(sortable))
+    return (
+        totals.orderBy(F.desc("views"), "site")
+        .limit(k)
+        .agg(ranking.alias("ranking"), F.sum("views").alias("all_views"))
+        .select(F.posexplode("ranking.row").alias("index", "row"), "all_views")
+        .select(
+            (F.col("index") + 1).alias("place"),
+            "row.*",
+            percent(F.col("row.views"), F.col("all_views")).alias("share_pct"),
+        )
+    )
 
 
 def top_referrers(history: DataFrame, k: int = TOP_SITES, latest_only: bool = False) -> DataFrame:

@@ -8,8 +8,8 @@ from repotide.datasets import Dataset
 from repotide.feeds import POLL_KEY
 from repotide.jobs.maintenance import history_inventory, sync_labels
 from repotide.jobs.refresh import refresh_histories
-from repotide.operators.changes import change_feed
-from repotide.operators.derive import PollRules, derive_dataset, derive_datasets
+from repotide.operators.changes import change_feed, traffic_readings
+from repotide.operators.derive import PollRules, derive_datasets
 from repotide.operators.upsert import union_all
 from repotide.plans.workspace import (
     EXCLUDED_REPOS,
@@ -97,8 +97,8 @@ def sync_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert and correction that the polls make to the view history."""
     views = datasets.VIEWS
-    batch = derive_dataset(read_polls(spark, data_dir, [views]), views)
-    return change_feed(read_table(spark, data_dir, views), batch, views)
+    readings = traffic_readings(read_polls(spark, data_dir, [views]), views)
+    return change_feed(read_table(spark, data_dir, views), readings, views)
 
 
 def _refreshed(

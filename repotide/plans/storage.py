@@ -40,10 +40,7 @@ def ordered_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = [datasets.VIEWS, datasets.LABELS]
     store = working_histories(spark, data_dir, period=None)
     copy_histories(saved_histories(spark, data_dir), store, chosen)
-    placed = union_all(
-        stored_positions(store, dataset).withColumn("dataset", F.lit(dataset.name))
-        for dataset in chosen
-    )
+    placed = stored_positions(store, chosen)
     value = F.coalesce("views", "issue_nr").alias("value")
     return placed.select("dataset", "position", "date", "repo", "label", value)
 

@@ -44,7 +44,7 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Scan text files that lie at ``<folder>/<entity>/<file>`` as landed lines."""
-    return spark.read.text(f"{folder}/*/").select(
+    return spark.read.text(folder, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.element_at(F.split("_metadata.file_path", "/"), -2).alias("entity"),
         F.col("value").alias("line"),
@@ -54,7 +54,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def judge_lines(lines: DataFrame, known: Iterable[Feed] = feeds.ALL) -> DataFrame:
     """Add ``verdict``, an error's ``status`` and one parsed column per feed to each line.
 
-    This is one pass without a shuffle, in which a good line is parsed once.
+    This is one pass without a shuffle, in which a good line is parsed once. Only rejected lines
+    keep their text.
     """
     by_entity = {feed: F.col("entity") == feed.name for feed in known}
     parsed = [
@@ -68,6 +69,7 @@ def judge_lines(lines: DataFrame, known: Iterable[Feed] = feeds.ALL) -> DataFram
         lines.select(*LINES.names, F.inline(F.array(F.struct(*parsed))))
         .withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_entity")))
         .withColumn("status", F.when(F.col("verdict") == API_ERROR, status))
+        .withColumn("line", F.when(F.col("verdict") != ACCEPTED, F.col("line")))
         .select(*REJECTS.names, *[_only_value(F.col(f.name)).alias(f.name) for f in by_entity])
     )
 

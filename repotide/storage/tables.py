@@ -30,13 +30,13 @@ class Table:
         """Whether the table was ever written."""
         return bool(self.versions.current())
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes do not change the returned frame."""
-        current = self.versions.current()
-        if not current:
+    def read(self, batch: str | int | None = None) -> DataFrame:
+        """The rows stored now, or those of one batch. Later writes do not change the frame."""
+        paths = self.versions.current() if batch is None else self.versions.tagged(_tag(batch))
+        if not paths:
             return empty_frame(self.spark, self.schema)
         options = _OPTIONS[self.file_format]
-        return self.spark.read.load(current, self.file_format, self.schema, **options)
+        return self.spark.read.load(paths, self.file_format, self.schema, **options)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -44,9 +44,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add ``rows``, unless a batch of this name was added before."""
-        tag = f"batch-{quote(str(batch), safe='')}"
-        if not self.versions.has(tag):
-            self.versions.publish(partial(self._write, rows), tag)
+        if not self.versions.tagged(_tag(batch)):
+            self.versions.publish(partial(self._write, rows), _tag(batch))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.select(*self.schema.names).write.options(**_OPTIONS[self.file_format])
@@ -58,3 +57,7 @@ def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Data
     table = Table(rows.sparkSession, path, rows.schema, file_format)
     table.replace(rows)
     return table.read()
+
+
+def _tag(batch: str | int) -> str:
+    return f"batch-{quote(str(batch), safe='')}"

@@ -41,9 +41,9 @@ class VersionedFolder:
         """By name, the folder in force for each partition."""
         return {posixpath.basename(path): path for path in self._partition_folders()}
 
-    def has(self, tag: str) -> bool:
-        """Whether a version with this tag was ever completed."""
-        return any(found == tag for _, found in self._complete())
+    def tagged(self, tag: str) -> list[str]:
+        """The complete versions with this tag."""
+        return [version for version, found in self._complete() if found == tag]
 
     def publish(self, write: Callable[[str], None], tag: str = WHOLE) -> str:
         """Let ``write`` fill the next version's folder, then mark and return that folder."""

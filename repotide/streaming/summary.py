@@ -46,10 +46,9 @@ class RepoSummaryStream(StreamJob):
         arrived = batch.where("is_entry IS NULL").select(*self.activity.schema.names)
         self.activity.replace(
             union_all([self.activity.read(), arrived])
+            .distinct()
             .join(catalog.select("repo", F.col("fetched_at").alias("newest")), "repo", "left")
             .where("newest IS NULL OR fetched_at >= newest")
-            .drop("newest")
-            .distinct()
         )
         activity = self.activity.read()
         self.summary.replace(repo_summary(drop_forks(catalog), activity, activity, self.days))

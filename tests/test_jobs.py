@@ -118,14 +118,20 @@ class TestCommandLine:
     def use_test_session(self, spark, monkeypatch):
         monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    def test_raw_answers_reach_the_report(self, tmp_path, capsys):
+    @pytest.mark.parametrize(
+        "file_format, replaced",
+        [("csv", "version=00000001"), ("parquet", "version=00000001/month=2024-01-01")],
+    )
+    def test_raw_answers_and_a_plain_csv_file_reach_the_report(
+        self, tmp_path, capsys, file_format, replaced
+    ):
         poll = {"repo": "a", "fetched_at": "2024-01-03T00:00:00Z"}
         views = [{"timestamp": "2024-01-02T00:00:00Z", "count": 5}]
         for entity, line in {"repos": poll, "traffic": {**poll, "views": views}}.items():
             (tmp_path / "landing" / entity).mkdir(parents=True)
             (tmp_path / "landing" / entity / "1.jsonl").write_text(json.dumps(line))
         (tmp_path / "hist_views.csv").write_text(VIEWS_CSV)
-        histories = [f"--histories={tmp_path}", "--datasets", "views"]
+        histories = [f"--histories={tmp_path}", f"--format={file_format}", "--datasets", "views"]
         folders = [f"--landing={tmp_path}/landing", f"--parsed={tmp_path}/parsed"]
 
         for _ in range(2):
@@ -140,9 +146,15 @@ class TestCommandLine:
         ]
         assert capsys.readouterr().out.splitlines() == [
             f"{tmp_path}/reports/views",
-            f"file:{tmp_path}/hist_views/version=00000001",
+            f"file:{tmp_path}/hist_views/{replaced}",
         ]
 
+    def test_a_damaged_history_ends_with_a_plain_message(self, awkward_dir, tmp_path):
+        (tmp_path / "hist_views.csv").write_text(DAMAGED_CSV)
+        folders = [f"--fetch={awkward_dir}", f"--histories={tmp_path}", f"--reports={tmp_path}"]
+        with pytest.raises(SystemExit, match="hist_views.csv has 1 damaged row"):
+            cli.main(["run", *folders, "--datasets", "views"])
+
     def test_a_ready_made_query_is_listed_and_written(self, spark, awkward_dir, tmp_path, capsys):
         name, output = "view_history_change_feed", str(tmp_path / "changes")
         cli.main(["queries"])

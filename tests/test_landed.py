@@ -60,8 +60,8 @@ CASES = {
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     cases = [(*case, verdict) for verdict, of_verdict in CASES.items() for case in of_verdict]
     lines = frame(spark, LINES, *[(i, entity, line) for i, (entity, line, _) in enumerate(cases)])
-    judged = rows_of(judge_lines(lines), "line_id", "entity", "line", "verdict")
-    assert [row[1:] for row in judged] == cases
+    judged = rows_of(judge_lines(lines), "line_id", "verdict")
+    assert [(*cases[line_id][:2], verdict) for line_id, verdict in judged] == cases
 
 
 def test_instants_are_equal_whatever_their_offset(spark):

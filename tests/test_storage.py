@@ -182,3 +182,4 @@ def test_a_table_takes_each_batch_once_even_after_a_failed_attempt(spark, tmp_pa
     for rows, batch in [(second, "2024/02"), (second, "2024/02"), (first, "2024/01")]:
         table.append(rows, batch)
     assert rows_of(table.read()) == SAVED
+    assert rows_of(table.read("2024/02")) == SAVED[1:]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from repotide.datasets import LABELS, VIEWS
 from repotide.operators.changes import change_feed
-from repotide.operators.upsert import keep_last, upsert_history
+from repotide.operators.upsert import keep_last, latest_rows, upsert_history
 from repotide.schemas import INT, extended
 from tests.support import at, day, frame, in_order, rows_of
 
@@ -30,7 +30,8 @@ def test_upsert_and_change_feed_equal_updating_a_dictionary(spark, saved, polled
     assert [tuple(row) for row in once.collect()] == expected_rows
     assert rows_of(upsert_history(once, batch, VIEWS.key)) == expected_rows
 
-    changes = rows_of(change_feed(history, batch, VIEWS), "fetched_at", *VIEWS.key, "new_views")
+    readings = latest_rows(batch, [*VIEWS.key, "fetched_at"])
+    changes = rows_of(change_feed(history, readings, VIEWS), "fetched_at", *VIEWS.key, "new_views")
     assert saved | {(date, repo): count for _, date, repo, count in changes} == expected
 
 
