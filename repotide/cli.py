@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,7 @@ def _run(options: argparse.Namespace) -> None:
         _chosen(options),
         fetch=options.fetch is not None,
         poll_folder=options.fetch,
+        since=options.since,
         rules=_rules(options),
         commit_mode=options.commit_mode,
     )
@@ -124,6 +126,11 @@ def _rules(options: argparse.Namespace) -> PollRules:
     return PollRules(excluded=options.exclude, whole_days=options.whole_days)
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="repotide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("--reports", required=True, help="folder for the JSON reports")
     run.add_argument("--fetch", metavar="POLLS", help="first fold in this folder's poll tables")
+    run.add_argument("--since", type=_instant, help="skip polls before this ISO time (UTC)")
     run.add_argument("--commit-mode", choices=["bar", "area"], default="bar")
     _add_history_options(run)
 

@@ -36,6 +36,8 @@ class Dataset:
 
     def stamped(self) -> "Dataset":
         """The same dataset with each row's ``fetched_at``, so that late polls cannot win."""
+        if "fetched_at" in self.schema.names:
+            return self
         return replace(self, schema=extended(self.schema, fetched_at=TIMESTAMP))
 
 

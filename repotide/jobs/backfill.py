@@ -1,5 +1,7 @@
 """Apply a long backlog of runs to the traffic histories, in steps that survive a stop."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.operators.changes import INSERT, UNCHANGED, UPDATE, reading_effects, traffic_readings
 from repotide.operators.derive import PollRules
+from repotide.operators.scope import runs_between, span_of_runs
 from repotide.operators.upsert import union_all
-from repotide.runtime import in_parallel
+from repotide.runtime import cached, in_parallel
 from repotide.schemas import LONG, STRING, TIMESTAMP, record, single_row
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
@@ -31,8 +34,7 @@ class TrafficBackfill:
 
     A step first logs its runs against the untouched histories, then upserts them, and then
     records its progress. A log that is ahead of the progress thus means an interrupted step,
-    whose upserts are safe to repeat. All state is in ``folder``; instants are handled as epoch
-    microseconds.
+    whose upserts are safe to repeat. All state is in ``folder``.
     """
 
     def __init__(
@@ -46,7 +48,7 @@ class TrafficBackfill:
 
     def pending_runs(self) -> int:
         """How many runs are still to be applied."""
-        return self._runs_after(_newest(self.progress.read())).count()
+        return _runs(self._polls_after(_newest(self.progress))).count()
 
     def run(self, runs_per_step: int | None = None) -> None:
         """Apply all pending runs, by default in one step."""
@@ -55,26 +57,27 @@ class TrafficBackfill:
 
     def step(self, max_runs: int | None = None) -> bool:
         """Finish an interrupted step or apply the next runs. False if there was nothing to do."""
-        spark = self.store.spark
-        applied, logged = _newest(self.progress.read()), _newest(self.log.read())
+        applied, logged = _newest(self.progress), _newest(self.log)
+        pending = self._polls_after(applied)
         interrupted = logged is not None and (applied is None or logged > applied)
-        until = logged if interrupted else self._end_of_step(applied, max_runs)
+        until = logged if interrupted else _last_of_next(_runs(pending), max_runs)
         if until is None:
             return False
-        polls = {feed: _between(rows, applied, until) for feed, rows in self.polls.items()}
+
+        polls = {feed: runs_between(rows, None, until) for feed, rows in pending.items()}
         batches = {d: traffic_readings(polls, d, self.rules) for d in TRAFFIC_DATASETS}
-        if not interrupted:
-            self.log.append(self._log_entries(batches), until)
-        in_parallel(spark, lambda dataset: self.store.upsert(dataset, batches[dataset]), batches)
-        self.progress.replace(single_row(spark, fetched_at=F.timestamp_micros(F.lit(until))))
+        with cached(*batches.values()):
+            if not interrupted:
+                self.log.append(self._log_entries(batches), until.isoformat())
+            in_parallel(self.store.spark, lambda d: self.store.upsert(d, batches[d]), batches)
+        self.progress.replace(single_row(self.store.spark, fetched_at=F.lit(until)))
         return True
 
-    def _runs_after(self, applied: int | None) -> DataFrame:
-        return _between(self.polls[feeds.TRAFFIC], applied, None).select("fetched_at").distinct()
-
-    def _end_of_step(self, applied: int | None, max_runs: int | None) -> int | None:
-        runs = self._runs_after(applied)
-        return _newest(runs if max_runs is None else runs.orderBy("fetched_at").limit(max_runs))
+    def _polls_after(self, applied: datetime | None) -> Polls:
+        if applied is None:
+            return self.polls
+        is_later = F.col("fetched_at") > applied
+        return {feed: rows.where(is_later) for feed, rows in self.polls.items()}
 
     def _log_entries(self, batches: dict[Dataset, DataFrame]) -> DataFrame:
         entries = union_all(
@@ -97,13 +100,13 @@ def _effects_per_run(history: DataFrame, batch: DataFrame, dataset: Dataset) ->
     return union_all([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name))
 
 
-def _newest(rows: DataFrame) -> int | None:
-    return rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+def _runs(polls: Polls) -> DataFrame:
+    return polls[feeds.TRAFFIC].select("fetched_at").distinct()
+
+
+def _last_of_next(runs: DataFrame, n: int | None) -> datetime | None:
+    return span_of_runs(runs if n is None else runs.orderBy("fetched_at").limit(n))[1]
 
 
-def _between(rows: DataFrame, after: int | None, until: int | None) -> DataFrame:
-    if after is not None:
-        rows = rows.where(F.col("fetched_at") > F.timestamp_micros(F.lit(after)))
-    if until is not None:
-        rows = rows.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(until)))
-    return rows
+def _newest(table: Table) -> datetime | None:
+    return span_of_runs(table.read())[1] if table.exists() else None

@@ -24,7 +24,8 @@ class ParsedFeeds:
 
     def ingest(self, lines: DataFrame, delivery: str | int) -> None:
         """Parse and store a named delivery. Repeating it only completes what is missing."""
-        with cached(judge_lines(lines)) as judged:
+        judged = judge_lines(lines)
+        with cached(judged):
             self.append(judged, delivery)
 
     def append(self, judged: DataFrame, delivery: str | int) -> None:

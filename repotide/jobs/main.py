@@ -1,6 +1,7 @@
 """The scheduled job: optionally fold in new polls, then rebuild the reports."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from repotide import datasets
 from repotide.datasets import Dataset
@@ -18,17 +19,20 @@ def run(
     *,
     fetch: bool = False,
     poll_folder: str | None = None,
+    since: datetime | None = None,
     rules: PollRules = PollRules(),
     commit_mode: str = "bar",
 ) -> list[str]:
     """Report on the chosen datasets and return the names of the reports written.
 
-    With ``fetch``, the polls in ``poll_folder`` are folded into those histories first, by
-    ``rules``. An unreadable history then stops the job and stays as it is.
+    With ``fetch``, the polls in ``poll_folder``, or those fetched ``since`` some time, are first
+    folded into those histories by ``rules``. An unreadable history then stops the job and stays
+    as it is.
     """
     chosen = datasets.choose(chosen)
     if fetch:
         if poll_folder is None:
             raise ValueError("fetching needs a folder of polls")
-        refresh_histories(read_polls(store.spark, poll_folder, chosen), store, chosen, rules)
+        polls = read_polls(store.spark, poll_folder, chosen, since)
+        refresh_histories(polls, store, chosen, rules)
     return build_reports(store, report_folder, reports_of(chosen, commit_mode))

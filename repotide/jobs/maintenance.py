@@ -100,21 +100,20 @@ def history_health(store: HistoryStore, dataset: Dataset) -> DataFrame:
 
 def stored_positions(store: ParquetHistories, chosen: Iterable[str | Dataset]) -> DataFrame:
     """The histories' rows with their ``dataset`` and ``position``, from 1, in its files."""
-
-    def locate(dataset: Dataset) -> DataFrame:
-        # The version is left out of a file's name, so that periods sort by date.
-        name = F.regexp_replace("_metadata.file_path", r".*/version=\d+/", "").alias("file")
-        located = store.read(dataset).select("*", name, "_metadata.row_index")
-        return located.withColumn("dataset", F.lit(dataset.name))
-
-    rows = union_all(map(locate, datasets.choose(chosen)))
-    by_name = Window.partitionBy("dataset").orderBy("file")
-    earlier_rows = F.sum("count").over(by_name) - F.col("count")
-    offsets = rows.groupBy("dataset", "file").count().withColumn("offset", earlier_rows)
+    rows = union_all(
+        store.read(dataset).select(
+            F.lit(dataset.name).alias("dataset"), "*", "_metadata.file_path", "_metadata.row_index"
+        )
+        for dataset in datasets.choose(chosen)
+    )
+    # The version is left out of a file's name, so that periods sort by date.
+    name = F.regexp_replace("file_path", r".*/version=\d+/", "")
+    earlier_rows = F.sum("count").over(Window.partitionBy("dataset").orderBy(name)) - F.col("count")
+    offsets = rows.groupBy("dataset", "file_path").count().withColumn("offset", earlier_rows)
     return (
-        rows.join(offsets, ["dataset", "file"])
+        rows.join(offsets, ["dataset", "file_path"])
         .withColumn("position", F.col("offset") + F.col("row_index") + 1)
-        .drop("file", "row_index", "count", "offset")
+        .drop("file_path", "row_index", "count", "offset")
     )
 
 

@@ -1,11 +1,10 @@
 """Fold polls into the stored histories."""
 
 from collections.abc import Iterable
-from contextlib import ExitStack
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
-from repotide.operators.derive import PollRules, daily_commits, derive_dataset
+from repotide.operators.derive import PollRules, commit_counts, derive_dataset
 from repotide.runtime import cached, in_parallel
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
@@ -27,8 +26,9 @@ def refresh_histories(
         store.upsert(dataset, derive_dataset(polls, dataset, rules))
 
     chosen = datasets.choose(chosen)
-    with ExitStack() as shared:
-        if datasets.COMMITS in chosen and datasets.GENERAL in chosen and not rules.whole_days:
-            # Both start from these counts, so the largest feed is read and shuffled only once.
-            shared.enter_context(cached(daily_commits(polls[feeds.COMMITS], rules.look_back_days)))
+    shared = []
+    if sum(feeds.COMMITS in dataset.sources for dataset in chosen) > 1:
+        # The largest feed is read and shuffled once for both datasets that need it.
+        shared.append(commit_counts(polls[feeds.COMMITS], rules.look_back_days))
+    with cached(*shared):
         in_parallel(store.spark, refresh, chosen)

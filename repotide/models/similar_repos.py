@@ -10,26 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.spread import salted_join
-from repotide.operators.upsert import union_all
+from repotide.operators.upsert import keep_last, union_all
 from repotide.runtime import materialize
 
 # A label under which more repos than this are looking for a match is thinned out by pivots.
 CROWD = 100
 MAX_PIVOT_PASSES = 4
+# Larger sets of labels are never gathered in one row.
+MAX_SET_SIZE = 20_000
 _EPSILON = 1e-9
 _POSTING = ("repo", "n_labels", "n_left", "fingerprint")
 
 
 def match_by_labels(
-    history: DataFrame, threshold: float = 0.5, min_labels: int = 5, crowd: int = CROWD
+    history: DataFrame,
+    threshold: float = 0.5,
+    min_labels: int = 5,
+    *,
+    crowd: int = CROWD,
+    max_set_size: int = MAX_SET_SIZE,
 ) -> DataFrame:
     """A ``match_repo`` of Jaccard ``similarity`` at least ``threshold``, where there is one.
 
-    Only repos with ``min_labels`` distinct labels take part. One match is enough, so a large
-    family of near-copies is first matched to a random member, its pivot, in linear time. Only
-    the repos left over are compared with all their candidates.
+    Only repos with ``min_labels`` distinct labels take part.
+    """
+    used = history.select("repo", "label").dropna().distinct()
+    sizes = used.groupBy("repo").agg(F.count("*").alias("n_labels"))
+    sizes = materialize(sizes.where(F.col("n_labels") >= min_labels), "set-sizes")
+    used = used.join(sizes, "repo")
+
+    sets = materialize(_label_sets(used.where(F.col("n_labels") <= max_set_size)), "label-sets")
+    found = _search(sets, threshold, crowd)
+    if not sizes.where(F.col("n_labels") > max_set_size).isEmpty():
+        found.append(_compare_row_by_row(used.where(F.col("n_labels") > max_set_size * threshold)))
+    return sizes.join(_best(union_all(found), threshold), "repo", "left")
+
+
+def _search(sets: DataFrame, threshold: float, crowd: int) -> list[DataFrame]:
+    """Similarities that include a match for every set that has one.
+
+    One match is enough, so a large family of near-copies is first matched to a random member,
+    its pivot, in linear time. Only the repos left over meet all their candidates.
     """
-    sets = materialize(_label_sets(history, min_labels), "label-sets")
     postings = _postings(sets, threshold)
     searching, found = postings, []
     for seed in range(MAX_PIVOT_PASSES):
@@ -37,26 +59,23 @@ def match_by_labels(
         if pivots.isEmpty():
             break
         encounters = salted_join(searching, _as_match(pivots), ["label"], ["repo"])
-        found.append(materialize(_best_matches(encounters, sets, threshold), "matches"))
+        matches = _best(_similarities(encounters, sets, threshold), threshold)
+        found.append(materialize(matches, "matches"))
         searching = searching.join(found[-1], "repo", "left_anti")
     encounters = salted_join(_as_match(postings), searching, ["label"], ["match_repo"])
-    found.append(_best_matches(encounters, sets, threshold))
-    return sets.select("repo", "n_labels").join(union_all(found), "repo", "left")
+    return [*found, _similarities(encounters, sets, threshold)]
 
 
-def _label_sets(history: DataFrame, min_labels: int) -> DataFrame:
-    """Each repo's distinct labels, rarest first."""
-    used = history.select("repo", "label").dropna().distinct()
+def _label_sets(used: DataFrame) -> DataFrame:
+    """Each repo's labels, rarest first."""
     spread = used.groupBy("label").agg(F.count("*").alias("n_repos"))
     return (
         salted_join(used, spread, ["label"], ["repo"])
-        .groupBy("repo")
+        .groupBy("repo", "n_labels")
         .agg(
-            F.count("*").alias("n_labels"),
             F.sort_array(F.collect_list(F.struct("n_repos", "label")))["label"].alias("labels"),
             F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(label) & 63))")).alias("fingerprint"),
         )
-        .where(F.col("n_labels") >= min_labels)
     )
 
 
@@ -81,7 +100,7 @@ def _as_match(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"match_{name}" for name in _POSTING})
 
 
-def _best_matches(encounters: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _similarities(encounters: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     both_sizes = F.col("n_labels") + F.col("match_n_labels")
     needed = both_sizes * threshold / (1 + threshold) - _EPSILON
     least_unshared = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match_fingerprint")))
@@ -94,8 +113,22 @@ def _best_matches(encounters: DataFrame, sets: DataFrame, threshold: float) -> D
         .join(sets.select("repo", "labels"), "repo")
         .join(sets.select("repo", "labels").toDF("match_repo", "match_labels"), "match_repo")
         .withColumn("similarity", shared / (F.size("labels") + F.size("match_labels") - shared))
-        .groupBy("repo")
-        .agg(F.max(F.struct("similarity", "match_repo")).alias("best"))
-        .where(F.col("best.similarity") >= threshold)
-        .select("repo", "best.match_repo", "best.similarity")
+        .select("repo", "match_repo", "similarity")
     )
+
+
+def _compare_row_by_row(used: DataFrame) -> DataFrame:
+    """Similarities among huge sets, of which there can be only few, by counting shared labels."""
+    either = F.col("n_labels") + F.col("match_n_labels") - F.col("count")
+    return (
+        used.join(_as_match(used), "label")
+        .where(F.col("repo") != F.col("match_repo"))
+        .groupBy("repo", "n_labels", "match_repo", "match_n_labels")
+        .count()
+        .select("repo", "match_repo", (F.col("count") / either).alias("similarity"))
+    )
+
+
+def _best(similarities: DataFrame, threshold: float) -> DataFrame:
+    best = keep_last(similarities, ["repo"], ["similarity"])
+    return best.where(F.col("similarity") >= threshold)

@@ -45,22 +45,34 @@ def trailing_window(
     return recent.select(*POLL_KEY, "sha", committed_at().alias("committed_at"))
 
 
+def commit_counts(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
+    """Each poll's distinct commits per day: in its look-back, and over the whole day.
+
+    Every commit figure starts from these counts, so caching them serves all.
+    """
+    is_recent = in_look_back(F.col("committed_at"), F.col("fetched_at"), days)
+    return (
+        trailing_window(commits, days, whole_days=True)
+        .select(utc_day("committed_at").alias("date"), *POLL_KEY, is_recent.alias("recent"), "sha")
+        .distinct()
+        .groupBy("date", *POLL_KEY)
+        .agg(F.count_if("recent").alias("in_look_back"), F.count("*").alias("in_whole_day"))
+    )
+
+
 def daily_commits(
     commits: DataFrame, days: int = LOOK_BACK_DAYS, whole_days: bool = False
 ) -> DataFrame:
     """Each poll's distinct commits per day. A day without commits has no row."""
-    return (
-        trailing_window(commits, days, whole_days)
-        .groupBy(utc_day("committed_at").alias("date"), *POLL_KEY)
-        .agg(F.count_distinct("sha").alias("commits"))
-        .select("date", "repo", "commits", "fetched_at")
-    )
+    count = F.col("in_whole_day" if whole_days else "in_look_back")
+    active_days = commit_counts(commits, days).where(count > 0)
+    return active_days.select("date", "repo", count.alias("commits"), "fetched_at")
 
 
 def recent_activity(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Each poll's distinct commits in its look-back."""
-    per_poll = daily_commits(commits, days).groupBy(*POLL_KEY)
-    return per_poll.agg(F.sum("commits").alias("recent_activity"))
+    per_poll = commit_counts(commits, days).groupBy(*POLL_KEY)
+    return per_poll.agg(F.sum("in_look_back").alias("recent_activity"))
 
 
 def pull_counts(pulls: DataFrame) -> DataFrame:

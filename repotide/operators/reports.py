@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.numbers import percent, total
-from repotide.operators.spread import with_running_total
+from repotide.operators.spread import cut_into_ranges, with_running_total
 
 TOP_SITES = 10
 ROOT = "Repositories"
@@ -41,9 +41,10 @@ def commit_stack(history: DataFrame) -> DataFrame:
 
     Repos stack in the same order on every day: by their first day, then by name.
     """
-    daily = commit_distribution(history.repartition("repo"))
-    daily = daily.withColumn("since", F.min("date").over(Window.partitionBy("repo")))
-    stacked = with_running_total(daily, "stack_high", "commits", ["date"], ["since", "repo"])
+    order = ["since", "repo"]
+    repos = cut_into_ranges(history.groupBy("repo").agg(F.min("date").alias("since")), order)
+    daily = commit_distribution(history.repartition("repo")).join(repos, "repo")
+    stacked = with_running_total(daily, "stack_high", "commits", ["date"], order)
     stack_low = F.col("stack_high") - F.col("commits")
     return stacked.select("date", "repo", "commits", stack_low.alias("stack_low"), "stack_high")
 

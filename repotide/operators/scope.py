@@ -1,6 +1,7 @@
-"""Which repos are tracked: never forks, and never excluded names."""
+"""Which polls count: never those of forks or of excluded names."""
 
 from collections.abc import Collection
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from repotide.feeds import POLL_KEY
 from repotide.functions.fields import is_fork
 
 TRACKED = "tracked"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def is_excluded(excluded: Collection[str]) -> Column:
@@ -41,6 +43,19 @@ def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
     return scoped.select(*activity.columns)
 
 
+def runs_between(rows: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    """The rows fetched from ``first`` to ``last``; either end may be open."""
+    if first is not None:
+        rows = rows.where(F.col("fetched_at") >= first)
+    return rows if last is None else rows.where(F.col("fetched_at") <= last)
+
+
+def span_of_runs(rows: DataFrame) -> tuple[datetime | None, datetime | None]:
+    """The first and last ``fetched_at`` in UTC, or twice ``None`` if there are no rows."""
+    ends = rows.agg(*[F.unix_micros(end("fetched_at")) for end in (F.min, F.max)]).first()
+    return tuple(None if end is None else _EPOCH + timedelta(microseconds=end) for end in ends)
+
+
 def newest_polls(rows: DataFrame) -> DataFrame:
     """Each repo's last poll among ``rows``."""
     return rows.groupBy("repo").agg(F.max("fetched_at").alias("fetched_at"))

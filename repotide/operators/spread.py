@@ -49,28 +49,33 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range``, which numbers task-sized stretches of the rows in ``order``.
+
+    The cut comes from a sample, so it is written down once for all later steps to agree on.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    return materialize(ranged, "ranges")
+
+
 def with_running_total(
     rows: DataFrame, name: str, value: str, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the running total of ``value`` within groups of any size.
 
-    The sorted rows are cut into ranges. Each range is summed on its own, and only one subtotal
-    per range and group is accumulated across ranges. The cut comes from a sample, so it is
-    written down once for both steps to agree on.
+    The rows need the ``range`` of their ``order``. Each range of a group is summed on its own,
+    and only one subtotal per range is accumulated across the group.
     """
-    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, "ranges")
-    piece = [*group, "_range"]
-    by_range = Window.partitionBy(*group).orderBy("_range")
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    piece = [*group, "range"]
+    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranges.groupBy(*piece)
+        rows.groupBy(*piece)
         .agg(F.sum(value).alias("_subtotal"))
         .select(*piece, or_zero(F.sum("_subtotal").over(earlier)).alias("_offset"))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = F.col("_offset") + or_zero(F.sum(value).over(so_far))
-    return ranges.join(offsets, piece).select(*rows.columns, running.alias(name))
+    return rows.join(offsets, piece).select(*rows.columns, running.alias(name))
 
 
 def top_per_group(

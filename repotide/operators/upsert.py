@@ -43,22 +43,21 @@ def append_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in sides)
 
 
-def overlay(history: DataFrame, latest: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Lay rows with distinct keys over a history, and return the result in stored order.
+def upsert_history(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The history after a batch: rows are replaced, never added up, and none is deleted.
 
     A history that has a ``fetched_at`` column keeps its rows that are newer than the batch's.
-    One range shuffle serves both the merge and the order.
     """
-    if "fetched_at" not in history.columns:
-        latest = latest.drop("fetched_at")
-    both = append_batch(history, latest).repartitionByRange(*stored_order(key))
-    merged = keep_last(both, key, ["fetched_at", "is_new"]).drop("is_new")
-    return merged.sortWithinPartitions(*stored_order(key))
+    return _last_writes(append_batch(history, batch), key, history.columns)
 
 
-def upsert_history(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The history after a batch: rows are replaced, never added up, and none is deleted."""
-    return overlay(history, latest_rows(batch, key), key)
+def upsert_in_order(history: DataFrame, latest: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``upsert_history`` in stored order, for a batch that is down to its ``latest_rows``.
+
+    One range shuffle serves both the merge and the order.
+    """
+    both = append_batch(history, latest).repartitionByRange(*stored_order(key))
+    return _last_writes(both, key, history.columns).sortWithinPartitions(*stored_order(key))
 
 
 def stored_order(key: Sequence[str]) -> list[Column]:
@@ -69,3 +68,8 @@ def stored_order(key: Sequence[str]) -> list[Column]:
 def order_history(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history in stored order, across and within its partitions."""
     return history.orderBy(*stored_order([name for name in key if name in history.columns]))
+
+
+def _last_writes(both: DataFrame, key: Sequence[str], stored: Sequence[str]) -> DataFrame:
+    order = ["fetched_at", "is_new", "position"]
+    return keep_last(both, key, order).drop(*[name for name in order if name not in stored])

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide import datasets
+from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.feeds import POLL_KEY
 from repotide.jobs.maintenance import history_inventory, sync_labels
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.changes import change_feed, traffic_readings
-from repotide.operators.derive import PollRules, derive_datasets
+from repotide.operators.derive import PollRules, commit_counts, derive_datasets
 from repotide.operators.upsert import union_all
 from repotide.plans.workspace import (
     EXCLUDED_REPOS,
@@ -17,6 +17,7 @@ from repotide.plans.workspace import (
     merged_history,
     working_histories,
 )
+from repotide.runtime import cached, materialize
 from repotide.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from repotide.sources.tables import read_polls, read_table
 
@@ -75,9 +76,10 @@ def referrer_history_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_history_whole_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit history with look-backs that start at midnight, beside the default's counts."""
     commits = datasets.COMMITS
-    corrected = _refreshed(spark, data_dir, commits, PollRules(whole_days=True))
-    default = merged_history(spark, data_dir, commits).toDF(*commits.key, "default_commits")
-    return corrected.join(default, list(commits.key), "left")
+    with cached(commit_counts(read_table(spark, data_dir, feeds.COMMITS))):
+        corrected = _refreshed(spark, data_dir, commits, PollRules(whole_days=True))
+        default = materialize(merged_history(spark, data_dir, commits), "default-commits")
+    return corrected.join(default.toDF(*commits.key, "default_commits"), list(commits.key), "left")
 
 
 def refresh_chosen_histories(spark: SparkSession, data_dir: str) -> DataFrame:

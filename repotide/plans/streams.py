@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.feeds import POLL_KEY
-from repotide.plans.workspace import saved_histories
+from repotide.plans.workspace import saved_histories, working_histories
 from repotide.runtime import scratch_folder
 from repotide.sources.landed import read_landed_lines
 from repotide.sources.tables import read_table
 from repotide.streaming.commits import DailyCommitsStream, RecentActivityStream
 from repotide.streaming.issues import LabelCountsStream, PullTransitionsStream
 from repotide.streaming.landed import LandedLinesStream
+from repotide.streaming.refresh import RefreshStream
 from repotide.streaming.replay import replay, slices
 from repotide.streaming.summary import RepoSummaryStream
 from repotide.streaming.traffic import (
@@ -26,6 +27,13 @@ from repotide.streaming.traffic import (
 )
 
 
+def stream_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six histories, refreshed whenever polls are complete; what they hold per repo."""
+    store = working_histories(spark, data_dir)
+    job = RefreshStream(store, scratch_folder(spark, "stream"), data_dir)
+    return replay(job, _one_late(read_table(spark, data_dir, feeds.REPOS)))
+
+
 def stream_view_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view history, with the time of the poll that wrote each row."""
     return _replay_traffic(spark, data_dir, ViewHistoryStream)

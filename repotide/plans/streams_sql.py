@@ -1,9 +1,10 @@
 """The final results of ``streams`` in DuckDB's SQL, for a session in UTC."""
 
 from repotide.plans.landing_sql import JUDGED
-from repotide.plans.refresh_sql import IN_LOOK_BACK, LABELS_OF_ROW, WITH_FOLDED
+from repotide.plans.refresh_sql import IN_LOOK_BACK, INVENTORY, LABELS_OF_ROW, WITH_FOLDED
 from repotide.plans.reports_sql import RUNNING_CLONES_OF, TOP_SITES_OF
 
+REFRESHED_INVENTORY = WITH_FOLDED + INVENTORY.format(commits="new_commits")
 STAMPED_VIEWS = f"{WITH_FOLDED} FROM new_views"
 REFRESHED_CUMULATIVE_CLONES = WITH_FOLDED + RUNNING_CLONES_OF.format("new_clones")
 REFRESHED_TOP_REFERRERS = WITH_FOLDED + TOP_SITES_OF.format("new_refs")

@@ -62,13 +62,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep the frames' rows while several actions use them. Lost blocks are recomputed."""
+    for frame in frames:
+        frame.persist()
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for frame in frames:
+            frame.unpersist()
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 """Typed tables that lie in a folder as ``<table>.parquet``, a file or a directory."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.datasets import Dataset
 from repotide.feeds import Feed
+from repotide.operators.scope import runs_between
 
 Polls = dict[Feed, DataFrame]
 
@@ -20,7 +22,16 @@ def read_tables(spark: SparkSession, folder: str, *tables: Feed | Dataset) -> li
     return [read_table(spark, folder, table) for table in tables]
 
 
-def read_polls(spark: SparkSession, folder: str, chosen: Iterable[Dataset]) -> Polls:
-    """Scan the feeds that the chosen datasets are derived from; others need not exist."""
+def read_polls(
+    spark: SparkSession,
+    folder: str,
+    chosen: Iterable[Dataset],
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> Polls:
+    """Scan the feeds that the chosen datasets are derived from; others need not exist.
+
+    ``since`` and ``until`` reach the Parquet scan, which skips the row groups of other runs.
+    """
     needed = {feed for dataset in chosen for feed in dataset.sources}
-    return {feed: read_table(spark, folder, feed) for feed in needed}
+    return {feed: runs_between(read_table(spark, folder, feed), since, until) for feed in needed}

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructField, StructType
 
 from repotide.datasets import Dataset
 from repotide.functions.dates import month_of
-from repotide.operators.upsert import latest_rows, order_history, overlay, stored_order, union_all
+from repotide.operators.upsert import (
+    latest_rows,
+    order_history,
+    stored_order,
+    union_all,
+    upsert_in_order,
+)
 from repotide.runtime import cached
 from repotide.schemas import STRING, empty_frame, record
 from repotide.sources import csv
@@ -59,7 +65,8 @@ class HistoryStore(ABC):
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
         """Merge a batch into the history; the last write wins. An empty one writes nothing."""
         history = self.read(dataset)
-        with cached(latest_rows(batch, dataset.key)) as latest:
+        latest = latest_rows(batch, dataset.key)
+        with cached(latest):
             if not latest.isEmpty():
                 self._publish(dataset, _merged(dataset, history, latest))
 
@@ -160,7 +167,8 @@ class ParquetHistories(HistoryStore):
 
     def upsert_periods(self, dataset: Dataset, batch: DataFrame) -> list[str]:
         """Upsert into a dated history and return the periods that the batch touched."""
-        with cached(latest_rows(batch, dataset.key)) as latest:
+        latest = latest_rows(batch, dataset.key)
+        with cached(latest):
             touched = self._periods_of(dataset, latest)
             if touched and self.period_folders(dataset):
                 merged = _merged(dataset, self.read_periods(dataset, touched), latest)
@@ -212,6 +220,8 @@ class ParquetHistories(HistoryStore):
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
         if self.period and dataset.date_column:
+            if self.period in ordered.columns:
+                raise ValueError(f"a history split by {self.period} cannot have such a column")
             with_period = ordered.withColumn(self.period, self._period(dataset))
             by_period = with_period.sortWithinPartitions(self.period, *stored_order(dataset.key))
             by_period.write.partitionBy(self.period).parquet(path)
@@ -221,7 +231,7 @@ class ParquetHistories(HistoryStore):
 
 def _typed(dataset: Dataset, stored: Iterable[StructField]) -> StructType:
     """The stored columns, with the declared type for each that has one."""
-    declared = {field.name: field.dataType for field in dataset.schema}
+    declared = {field.name: field.dataType for field in dataset.stamped().schema}
     return record(**{field.name: declared.get(field.name, field.dataType) for field in stored})
 
 
@@ -232,4 +242,4 @@ def _merged(dataset: Dataset, history: DataFrame, latest: DataFrame) -> DataFram
         raise UnreadableHistory(f"{dataset.table} lacks the columns {', '.join(absent)}")
     if absent:
         history = union_all([empty_frame(history.sparkSession, dataset.schema), history])
-    return overlay(history, latest, dataset.key)
+    return upsert_in_order(history, latest, dataset.key)

@@ -11,6 +11,7 @@ from repotide.functions.numbers import total
 from repotide.jobs import report
 from repotide.operators.derive import PollRules, derive_dataset
 from repotide.operators.reports import cumulative_clones, top_referrers
+from repotide.operators.scope import runs_between, span_of_runs
 from repotide.operators.upsert import union_all
 from repotide.schemas import DATE, LONG, STRING, record
 from repotide.sources.tables import read_table
@@ -52,10 +53,8 @@ class TrafficHistoryStream(StreamJob):
         return traffic.select(*POLL_KEY, self.dataset.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(*[F.unix_micros(end("fetched_at")) for end in (F.min, F.max)]).first()
-        in_span = F.col("fetched_at").between(*[F.timestamp_micros(F.lit(end)) for end in span])
-        catalog = read_table(self.spark, self.poll_folder, feeds.REPOS).where(in_span)
-        polls = {feeds.REPOS: catalog, feeds.TRAFFIC: batch}
+        catalog = read_table(self.spark, self.poll_folder, feeds.REPOS)
+        polls = {feeds.REPOS: runs_between(catalog, *span_of_runs(batch)), feeds.TRAFFIC: batch}
         rows = derive_dataset(polls, self.dataset, self.rules)
         if months := self.store.upsert_periods(self.dataset, rows):
             self.update_report(months)

@@ -13,7 +13,7 @@ from repotide.plans import refresh_sql, storage_sql
 from repotide.sources.tables import read_polls, read_table
 from repotide.storage import files
 from repotide.storage.histories import CsvHistories, ParquetHistories, UnreadableHistory
-from tests.support import assert_matches_sql, day, file_contents, rows_of
+from tests.support import assert_matches_sql, at, day, file_contents, rows_of
 
 VIEWS_CSV = "date,repo,views\n2024-01-01,a,3\n"
 # Corrupted on purpose.
@@ -40,6 +40,12 @@ def test_only_chosen_datasets_are_written_and_a_second_run_changes_nothing(
     assert {path.name for path in tmp_path.iterdir()} == {"hist_refs", "hist_general", "referrers"}
 
 
+def test_earlier_runs_can_be_skipped(store, awkward_dir, tmp_path):
+    main.run(store, str(tmp_path), ["general"], fetch=True, poll_folder=awkward_dir, since=at(86))
+    dates = {row.date for row in store.read(datasets.GENERAL).collect()}
+    assert {date for date in dates if date > day(50)} == {day(86), day(99)}
+
+
 def test_nothing_is_written_for_no_dataset_or_an_unknown_one(store, awkward_dir, tmp_path):
     assert main.run(store, str(tmp_path), [], fetch=True, poll_folder=awkward_dir) == []
     with pytest.raises(ValueError, match="unknown dataset 'stars'"):

@@ -152,7 +152,8 @@ class TestSimilarRepos:
     def test_every_repo_that_has_a_partner_gets_one(self, spark, sample_dir):
         self.check(estimates.similar_repo_by_labels(spark, sample_dir), sample_dir)
 
-    def test_a_large_family_of_near_copies_hides_no_other_match(self, spark, tmp_path):
+    @pytest.mark.parametrize("limit", [{"crowd": 60}, {"max_set_size": 9}], ids=str)
+    def test_pivots_and_the_path_for_huge_sets_miss_no_match(self, spark, tmp_path, limit):
         generator = random.Random(1)
         sets = [[*"abcde", f"own-{n}", None] for n in range(150)]
         sets += [generator.sample("abcdefghijklmnopqrstuvwxyzABCD", 4 + n % 9) for n in range(250)]
@@ -163,7 +164,7 @@ class TestSimilarRepos:
             for number in (1, 2)
         ]
         folder = write_tables(tmp_path, {"hist_labels": rows})
-        self.check(match_by_labels(read_table(spark, folder, datasets.LABELS), crowd=60), folder)
+        self.check(match_by_labels(read_table(spark, folder, datasets.LABELS), **limit), folder)
 
 
 class TestSynonyms:

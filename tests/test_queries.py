@@ -91,6 +91,7 @@ SQL_OF = {
     trends.view_spikes: trends_sql.VIEW_SPIKES,
     trends.referrer_monthly_ranks: trends_sql.MONTHLY_TOP_SITES,
     trends.top_referrers_latest_snapshot: trends_sql.CURRENT_TOP_SITES,
+    streams.stream_upsert_history: streams_sql.REFRESHED_INVENTORY,
     streams.stream_view_history: streams_sql.STAMPED_VIEWS,
     streams.stream_cumulative_clones: streams_sql.REFRESHED_CUMULATIVE_CLONES,
     streams.stream_top_referrers: streams_sql.REFRESHED_TOP_REFERRERS,

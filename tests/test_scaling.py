@@ -12,8 +12,8 @@ from repotide.analytics.lineage import lineage_groups, renames
 from repotide.operators.derive import derive_dataset
 from repotide.operators.graphs import connected_components, follow_chains
 from repotide.operators.scope import scope_to_repos
-from repotide.operators.spread import salted_join, with_running_total
-from repotide.operators.upsert import latest_rows, overlay
+from repotide.operators.spread import cut_into_ranges, salted_join, with_running_total
+from repotide.operators.upsert import latest_rows, upsert_in_order
 from repotide.plans import estimates, issues, landing, polls, refresh, reports, trends
 from repotide.runtime import scratch_folder, session_settings
 from repotide.schemas import LONG, record
@@ -57,9 +57,9 @@ def test_a_running_total_across_ranges_equals_a_plain_window(spark, skewed):
     rows = skewed.withColumn("value", F.col("id") % 7 - 2)
     plain = rows.withColumn("sum", F.sum("value").over(Window.partitionBy("key").orderBy("id")))
     with session_settings(spark, LIKE_A_CLUSTER):
-        ranged = with_running_total(rows, "sum", "value", ["key"], ["id"])
-        assert len(ranged.inputFiles()) == 8
-        assert rows_of(ranged) == rows_of(plain)
+        ranged = with_running_total(cut_into_ranges(rows, ["id"]), "sum", "value", ["key"], ["id"])
+        assert ranged.where("key = 0").select("range").distinct().count() == 8
+        assert rows_of(ranged.drop("range")) == rows_of(plain)
 
 
 def test_adaptive_execution_can_split_a_hot_poll(spark, skewed):
@@ -121,7 +121,7 @@ def test_an_upsert_reduces_its_batch_early_and_shuffles_the_history_once(spark,
     batch = derive_dataset(read_polls(spark, sample_dir, [views]), views)
     assert "row_number(), 1, Partial" in plan_of(latest_rows(batch, views.key))
     history = read_table(spark, sample_dir, views)
-    assert plan_of(overlay(history, history, views.key)).count("Exchange") == 1
+    assert plan_of(upsert_in_order(history, history, views.key)).count("Exchange") == 1
 
 
 def test_a_landed_line_is_parsed_once_with_its_schema(spark, sample_dir):

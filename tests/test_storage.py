@@ -76,6 +76,7 @@ def test_stored_poll_times_keep_late_polls_out(spark, open_store):
     newer, older = (day(1), "a", 2, at(9, 1e-6)), (day(1), "a", 1, at(9, 0))
     open_store().upsert(stamped, frame(spark, stamped, newer))
     open_store().upsert(stamped, frame(spark, stamped, older))
+    open_store().upsert(CLONES, frame(spark, stamped, older))
     assert rows_of(open_store().read(stamped)) == [newer]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from repotide.datasets import LABELS, VIEWS
 from repotide.operators.changes import change_feed
-from repotide.operators.upsert import keep_last, latest_rows, upsert_history
+from repotide.operators.upsert import keep_last, latest_rows, upsert_history, upsert_in_order
 from repotide.schemas import INT, extended
 from tests.support import at, day, frame, in_order, rows_of
 
@@ -27,7 +27,8 @@ def test_upsert_and_change_feed_equal_updating_a_dictionary(spark, saved, polled
     expected_rows = in_order((*key, count) for key, count in expected.items())
 
     once = upsert_history(history, batch, VIEWS.key)
-    assert [tuple(row) for row in once.collect()] == expected_rows
+    ordered = upsert_in_order(history, latest_rows(batch, VIEWS.key), VIEWS.key)
+    assert rows_of(once) == [tuple(row) for row in ordered.collect()] == expected_rows
     assert rows_of(upsert_history(once, batch, VIEWS.key)) == expected_rows
 
     readings = latest_rows(batch, [*VIEWS.key, "fetched_at"])
@@ -55,7 +56,7 @@ def test_columns_align_by_name_and_old_rows_get_null_in_new_ones(spark):
 
 def test_null_keys_are_equal_and_sort_last(spark):
     history = frame(spark, LABELS, ("a", None, 1), ("a", "bug", 1))
-    merged = upsert_history(history, history, LABELS.key)
+    merged = upsert_in_order(history, history, LABELS.key)
     assert [tuple(row) for row in merged.collect()] == [("a", "bug", 1), ("a", None, 1)]
 
 
