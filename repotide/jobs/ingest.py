@@ -43,6 +43,6 @@ class ParsedFeeds:
         for feed, table in self.records.items():
             rows = table.read(delivery)
             if feed.repeats_agree:
-                rows = keep_last(rows, feed.key, ["line_id"])
+                rows = keep_last(rows, feed.key, ["line_id"], break_ties=False)
             polls[feed] = rows.drop("line_id")
         return polls

@@ -13,6 +13,7 @@ TRAINING_WEEKS = 4
 # A repo's level is its mean log views over each of these spans, in days.
 LEVEL_SPANS = (3, 7, 28, 84)
 RIDGE = 1e-3
+_LARGEST_COUNT = 2.0**63
 
 
 def backtest_forecast(views: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def backtest_forecast(views: DataFrame) -> DataFrame:
     else:
         model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
         predicted = model.transform(last_week)
-    forecast = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 6)
+    plausible = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LARGEST_COUNT))
+    forecast = F.round(plausible, 6)
     return predicted.select("repo", "date", "actual", "baseline", forecast.alias("forecast"))
 
 

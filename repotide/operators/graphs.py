@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``, which is one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its
-    neighbour with the least hash, which shrinks any graph by a constant factor per pass.
+    neighbour with the least hash, which shrinks any graph by a constant factor per pass. The
+    first pass goes by name, which finishes stars around their least member at once.
     """
     merges = []
     for seed in count():
@@ -56,7 +57,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     return (
         edges.withColumn("least", F.least(ranked("a"), ranked("b")))

@@ -76,10 +76,15 @@ def commit_share_dense(history: DataFrame) -> DataFrame:
     return _with_day_share(dense, day_totals)
 
 
+def order_series(points: DataFrame) -> DataFrame:
+    """Each repo's points together and in date order, as a line is drawn."""
+    return points.repartition("repo").sortWithinPartitions("repo", "date")
+
+
 def view_lines(history: DataFrame) -> DataFrame:
     """Views as stored, with each point's place in its repo's line."""
     point_no = F.row_number().over(Window.partitionBy("repo").orderBy("date")).cast("long")
-    return history.select("date", "repo", "views", point_no.alias("point_no"))
+    return order_series(history).select("date", "repo", "views", point_no.alias("point_no"))
 
 
 def running_clones(series: str = "repo") -> Column:
@@ -90,7 +95,8 @@ def running_clones(series: str = "repo") -> Column:
 
 def cumulative_clones(history: DataFrame) -> DataFrame:
     """Each repo's running total of clones."""
-    return history.select("date", "repo", "clones", running_clones().alias("cum_clones"))
+    points = order_series(history.select("date", "repo", "clones"))
+    return points.withColumn("cum_clones", running_clones())
 
 
 def referrer_totals(history: DataFrame, latest_only: bool = False) -> DataFrame:

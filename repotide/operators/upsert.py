@@ -15,19 +15,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), break_ties: bool = True
+) -> DataFrame:
     """One whole row per key: the greatest by ``order``. Absent columns are ignored.
 
-    The other columns break ties, so the result never depends on partitioning. Each task keeps
-    only its own winner per key before the shuffle, so a hot key costs no more than another.
+    The other columns break ties, so the result never depends on partitioning. Where ``order``
+    has no ties, switching that off lets Spark prune unused columns. Each task keeps only its own
+    winner per key before the shuffle, so a hot key costs no more than another.
     """
     key = [name for name in key if name in rows.columns]
-    order = [name for name in order if name in rows.columns]
-    order += [name for name in rows.columns if name not in key + order]
-    if not order:
+    values = [name for name in rows.columns if name not in key]
+    if not values:
         return rows.distinct()
-    if len(order) == 1:
-        return rows.groupBy(*key).agg(F.max(order[0]).alias(order[0])).select(*rows.columns)
+    if len(values) == 1:
+        return rows.groupBy(*key).agg(F.max(values[0]).alias(values[0])).select(*rows.columns)
+    order = [name for name in order if name in values]
+    if break_ties:
+        order += [name for name in values if name not in order]
     last_first = Window.partitionBy(*key).orderBy(*[F.desc(f"`{name}`") for name in order])
     return rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1").drop("_age")
 

@@ -7,7 +7,6 @@ stores cannot do atomically. A folder has one writer at a time.
 
 import posixpath
 from collections.abc import Callable
-from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -58,11 +57,13 @@ class VersionedFolder:
 
         They are never deleted here, because only their owner knows when old readers are done.
         """
-        in_force = self.current()
-        newest = max(in_force, default="")
-        versions = {path for path in self._started() if path < newest} - set(in_force)
-        partitions = set(self._partition_folders()) - set(self.partitions().values())
-        return sorted(versions | partitions)
+        needed, partitions = self.current(), set(self.partitions().values())
+        if partitions:
+            # The first version stays even when emptied: its marker hides those before it.
+            needed = [needed[0], *map(posixpath.dirname, partitions)]
+        folders = [path for path in self._started() if path < max(needed, default="")]
+        folders += [p for p in self._partition_folders() if posixpath.dirname(p) in needed]
+        return sorted(set(folders) - set(needed) - partitions)
 
     def _started(self) -> list[str]:
         return files.glob(self.spark, self.path, "version=*")
@@ -72,5 +73,6 @@ class VersionedFolder:
         return [marker.rsplit(_MARKER, 1) for marker in markers]
 
     def _partition_folders(self) -> list[str]:
-        found = (files.glob(self.spark, version, "*=*") for version in self.current())
-        return list(chain.from_iterable(found))
+        in_force = set(self.current())
+        found = files.glob(self.spark, self.path, "version=*/*=*") if in_force else []
+        return [path for path in found if posixpath.dirname(path) in in_force]

@@ -1,5 +1,6 @@
 """Stored histories and tables: round trips, damage, failed writes and untouched files."""
 
+import shutil
 from functools import partial
 
 import pandas as pd
@@ -95,6 +96,21 @@ def test_an_upsert_neither_reads_nor_changes_untouched_days(spark, tmp_path):
     assert rows_of(store.read(CLONES)) == [SAVED[0], (day(40), "a", 7), SAVED[2]]
 
 
+def test_a_history_is_complete_without_its_superseded_folders(spark, open_store, tmp_path):
+    open_store().replace(CLONES, frame(spark, CLONES, (day(200), "replaced", 0)))
+    open_store().replace(CLONES, frame(spark, CLONES, SAVED[1]))
+    for row in (SAVED[1], SAVED[0], SAVED[2]):
+        open_store().upsert(CLONES, frame(spark, CLONES, row))
+    superseded = open_store().versions(CLONES).superseded()
+
+    def left_out(folder, names):
+        return [name for name in names if f"file:{folder}/{name}" in superseded]
+
+    shutil.copytree(tmp_path / CLONES.table, tmp_path / "kept" / CLONES.table, ignore=left_out)
+    assert rows_of(type(open_store())(spark, str(tmp_path / "kept")).read(CLONES)) == SAVED
+    assert not (tmp_path / "kept" / CLONES.table / "version=00000003").exists()
+
+
 def test_a_store_can_change_its_period(spark, tmp_path):
     for period, row in zip(("day", None, "month"), SAVED):
         store = ParquetHistories(spark, str(tmp_path), period=period)

@@ -1,10 +1,13 @@
 """Streaming jobs under replays, crashes and awkward arrival orders."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from repotide import datasets, feeds
-from repotide.plans import streams, streams_sql
+from repotide.plans import streams
+from repotide.runtime import in_parallel
 from repotide.sources.tables import read_table
 from repotide.storage.histories import ParquetHistories
 from repotide.storage.tables import Table
@@ -16,6 +19,7 @@ from repotide.streaming.summary import RepoSummaryStream
 from repotide.streaming.traffic import CloneReportStream, TopReferrersStream
 from tests.awkward import write_tables
 from tests.support import assert_matches_sql, at, commit, day, frame, rows_of
+from tests.test_queries import SQL_OF
 
 
 def polled(folder, *runs) -> str:
@@ -23,31 +27,14 @@ def polled(folder, *runs) -> str:
     return write_tables(folder, {"repo_polls": [{"repo": "a", "fetched_at": run} for run in runs]})
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        pytest.param(query, sql, id=query.__name__)
-        for query, sql in {
-            streams.stream_cumulative_clones: streams_sql.REFRESHED_CUMULATIVE_CLONES,
-            streams.stream_top_referrers: streams_sql.REFRESHED_TOP_REFERRERS,
-            streams.stream_recent_activity: streams_sql.SLIDING_COMMIT_COUNTS,
-            streams.stream_label_counts: streams_sql.LABEL_COUNTS_WITH_NEW,
-            streams.stream_pull_transitions: streams_sql.PULL_TRANSITIONS,
-            streams.stream_repo_summary: streams_sql.CURRENT_REPO_SUMMARIES,
-            streams.stream_landed_payloads: streams_sql.VERDICT_COUNTS,
-        }.items()
-    ],
-)
-def test_a_crash_between_a_batch_and_its_checkpoint_doubles_nothing(
-    spark, awkward_dir, monkeypatch, query, sql
-):
-    catch_up, applied = StreamJob.catch_up, []
+def test_a_crash_before_a_batch_is_checkpointed_doubles_nothing(spark, awkward_dir, monkeypatch):
+    catch_up, batches_of = StreamJob.catch_up, defaultdict(list)
 
     def catch_up_with_one_crash(job, *inputs):
         def apply_then_crash(batch, batch_id):
             type(job).apply(job, batch, batch_id)
-            applied.append(batch_id)
-            if applied == [0, 1]:
+            batches_of[job].append(batch_id)
+            if batches_of[job] == [0, 1]:
                 raise OSError("planned crash")
 
         job.apply = apply_then_crash
@@ -56,9 +43,13 @@ def test_a_crash_between_a_batch_and_its_checkpoint_doubles_nothing(
         except StreamingQueryException:
             catch_up(job, *inputs)
 
+    def check(query):
+        assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
+
     monkeypatch.setattr(StreamJob, "catch_up", catch_up_with_one_crash)
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-    assert applied == [0, 1, 1, 2]
+    queries = [query for query in SQL_OF if query.__module__ == streams.__name__]
+    in_parallel(spark, check, queries)
+    assert list(batches_of.values()) == [[0, 1, 1, 2]] * len(queries)
 
 
 def test_slices_hold_every_row_once_and_keep_runs_together(spark, awkward_dir):
