@@ -1,10 +1,13 @@
 """Fold polls into the stored histories."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.operators.derive import PollRules, commit_counts, derive_dataset
+from repotide.operators.scope import poll_keys, tracked_polls
 from repotide.runtime import cached, in_parallel
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
@@ -26,9 +29,13 @@ def refresh_histories(
         store.upsert(dataset, derive_dataset(polls, dataset, rules))
 
     chosen = datasets.choose(chosen)
-    shared = []
-    if sum(feeds.COMMITS in dataset.sources for dataset in chosen) > 1:
-        # The largest feed is read and shuffled once for both datasets that need it.
-        shared.append(commit_counts(polls[feeds.COMMITS], rules.look_back_days))
-    with cached(*shared):
+    with cached(*_shared_steps(polls, chosen, rules)):
         in_parallel(store.spark, refresh, chosen)
+
+
+def _shared_steps(polls: Polls, chosen: list[Dataset], rules: PollRules) -> Iterator[DataFrame]:
+    """Small results of large scans that several datasets start from."""
+    if len(chosen) > 1:
+        yield poll_keys(tracked_polls(polls[feeds.REPOS], rules.excluded))
+    if sum(feeds.COMMITS in dataset.sources for dataset in chosen) > 1:
+        yield commit_counts(polls[feeds.COMMITS], rules.look_back_days)

@@ -19,6 +19,10 @@ from repotide.runtime import materialize
 MIN_ISSUES = 10
 # The words of a title come in phrases, so their sum varies this much more than chance would.
 PHRASE_FACTOR = 1.25
+# With enough issues every faint tendency is beyond chance, so effects must also be large: a
+# label's words must be this much likelier than usual, and add this many per title between them.
+MIN_LIFT = 1.5
+MIN_EXCESS_WORDS = 0.4
 MIN_AFFINITY = 0.7
 MAX_SHARED_REPOS = 0.25
 
@@ -53,15 +57,19 @@ def _label_uses(issues: DataFrame) -> DataFrame:
         .dropna(subset="name")
         .groupBy("repo", "number", F.lower("name").alias("label"))
         .agg(F.max(F.struct("fetched_at", "title"))["title"].alias("title"))
-        .select("repo", "label", term.alias("term"), words_of("title").alias("words"))
+        .select("repo", "number", "label", term.alias("term"), words_of("title").alias("words"))
     )
 
 
 def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
     """Each term's best synonym among the more used terms, so that links form no cycle."""
-    counts = materialize(_word_counts(uses), "label-words")
+    # Mirrors and renamed repos repeat an issue, which is no further evidence.
+    originals = uses.select("term", "number", "words").distinct()
+    counts = materialize(_word_counts(originals), "label-words")
     telling = _beyond_chance(counts.select("term").distinct().count())
-    owned = keep_last(counts.where(_surprise() >= telling), ["word"], ["uses", "term"])
+    lift = F.col("hits") / F.col("uses") / F.col("chance")
+    claims = counts.where((_surprise() >= telling) & (lift >= MIN_LIFT))
+    owned = keep_last(claims, ["word"], ["uses", "term"])
     owners = owned.groupBy(F.col("term").alias("owner"), F.col("uses").alias("owner_uses")).agg(
         F.sum("chance").alias("chance"), F.sum(F.col("hits") / F.col("uses")).alias("owner_rate")
     )
@@ -72,9 +80,10 @@ def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
         .agg(F.sum("hits").alias("hits"))
     )
     excess = F.col("hits") / F.col("uses") - F.col("chance")
+    owner_excess = F.col("owner_rate") - F.col("chance")
     alike = (
-        salted_join(scores, owners, ["owner"], ["term"])
-        .withColumn("affinity", F.try_divide(excess, F.col("owner_rate") - F.col("chance")))
+        salted_join(scores, owners.where(owner_excess >= MIN_EXCESS_WORDS), ["owner"], ["term"])
+        .withColumn("affinity", F.try_divide(excess, owner_excess))
         .where(F.struct("uses", "term") < F.struct("owner_uses", "owner"))
         .where(_surprise() >= telling * PHRASE_FACTOR)
         .where(F.col("affinity") >= min_affinity)
@@ -84,13 +93,14 @@ def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
 
 
 def _word_counts(uses: DataFrame) -> DataFrame:
-    """Per term and word: ``hits`` among the term's ``uses``, and the word's overall ``chance``."""
-    hits = uses.select("term", F.explode("words").alias("word")).groupBy("term", "word")
-    hits = hits.agg(F.count("*").alias("hits"))
+    """Per term and word: ``hits`` among the term's ``uses``, and any issue's ``chance`` of it."""
+    word = F.explode("words").alias("word")
+    hits = uses.select("term", word).groupBy("term", "word").agg(F.count("*").alias("hits"))
     terms = uses.groupBy("term").agg(F.count("*").alias("uses")).where(F.col("uses") >= MIN_ISSUES)
-    words = hits.groupBy("word").agg(F.sum("hits").alias("word_hits"))
+    issues = uses.drop("term").distinct()
+    words = issues.select(word).groupBy("word").agg(F.count("*").alias("issues"))
     counts = salted_join(salted_join(hits, terms, ["term"], ["word"]), words, ["word"], ["term"])
-    chance = F.col("word_hits") / uses.agg(F.count("*")).scalar()
+    chance = F.col("issues") / issues.agg(F.count("*")).scalar()
     return counts.select("term", "word", "hits", "uses", chance.alias("chance"))
 
 

@@ -62,6 +62,8 @@ def _search(sets: DataFrame, threshold: float, crowd: int) -> list[DataFrame]:
         matches = _best(_similarities(encounters, sets, threshold), threshold)
         found.append(materialize(matches, "matches"))
         searching = searching.join(found[-1], "repo", "left_anti")
+        if found[-1].count() <= crowd:
+            break
     encounters = salted_join(_as_match(postings), searching, ["label"], ["match_repo"])
     return [*found, _similarities(encounters, sets, threshold)]
 

@@ -33,14 +33,18 @@ def tracked_polls(catalog: DataFrame, excluded: Collection[str] = ()) -> DataFra
     return exclude_repos(drop_forks(catalog), excluded)
 
 
-def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
-    """The activity that belongs to one of ``polls``.
+def poll_keys(polls: DataFrame) -> DataFrame:
+    """The repo and time of each poll.
 
-    Copies in ``polls`` are dropped by whole row, not by the join key. That keeps a shuffle
-    directly below the join, without which adaptive execution could not split a hot poll.
+    Copies are dropped by whole row, not by these two columns. That keeps a shuffle directly
+    below a join on them, without which adaptive execution could not split a hot poll.
     """
-    scoped = activity.join(polls.distinct().select(*POLL_KEY), POLL_KEY, "left_semi")
-    return scoped.select(*activity.columns)
+    return polls.distinct().select(*POLL_KEY)
+
+
+def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
+    """The activity that belongs to one of ``polls``."""
+    return activity.join(poll_keys(polls), POLL_KEY, "left_semi").select(*activity.columns)
 
 
 def runs_between(rows: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:

@@ -188,6 +188,14 @@ class TestSynonyms:
             ("wish", "enhancement"),
         ]
 
+    def test_mirrors_of_the_same_issues_create_no_further_groups(self, spark, sample_dir):
+        issues = read_table(spark, sample_dir, feeds.ISSUES)
+        mirrors = F.array(*[F.concat("repo", F.lit(f"-mirror-{n}")) for n in range(20)])
+        mirrored = synonym_groups(issues.withColumn("repo", F.explode(mirrors)))
+        groups = rows_of(synonym_groups(issues), "label", "canonical_label")
+        assert ("kind/defect", "bug") in groups
+        assert rows_of(mirrored, "label", "canonical_label") == groups
+
     def test_every_label_appears_once_under_one_that_stands_for_itself(self, spark, awkward_dir):
         sql = """SELECT lower(l.name) AS label, count(DISTINCT (repo, number))
                  FROM (SELECT *, unnest(labels) AS l FROM issue_polls)
