@@ -10,6 +10,7 @@ A line's verdict is the first of these that applies, and depends on no other lin
 ``accepted``        otherwise
 """
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
@@ -33,8 +34,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
+# The extended and the basic form of ISO 8601, with a point or a comma before a fraction.
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
+# A name that no line can know, and so cannot use to forge the envelope around it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,21 +119,21 @@ def _verdict(feed: Feed) -> Column:
 
 
 def _parse(schema: StructType) -> Column:
-    """Parse the line inside an envelope, since ``from_json`` ignores text after a value."""
-    envelope = record(values=ArrayType(schema), complete=BOOLEAN, unparsed=STRING)
-    text = F.concat(F.lit('{"values":['), "line", F.lit('],"complete":true}'))
+    """Parse the line and a seal as a list, since ``from_json`` ignores text after a value."""
+    values = ArrayType(extended(schema, **{_SEAL: BOOLEAN}))
+    envelope = record(**{_SEAL: values}, unparsed=STRING)
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(text, envelope, _STRICT_JSON)
 
 
 def _only_value(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)
+    return F.get(parsed[_SEAL], 0)
 
 
 def _is_one_object(parsed: Column) -> Column:
     return (
         _only_value(parsed).isNotNull()
-        & (F.size(parsed["values"]) == 1)
-        & parsed["complete"].isNotNull()
+        & F.get(parsed[_SEAL], 1)[_SEAL].isNotNull()
         & parsed["unparsed"].isNull()
     )
 
@@ -150,7 +156,8 @@ def _has_instants(kind: DataType) -> bool:
 
 
 def _instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$1:00")
+    spelled_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
+    with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
     return F.coalesce(text.try_cast(TIMESTAMP), with_seconds.try_cast(TIMESTAMP))
 
 

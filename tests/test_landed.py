@@ -1,8 +1,13 @@
 """Verdicts on raw answers. The broken lines are made up for these tests."""
 
+import json
+import random
+
 from repotide import feeds
 from repotide.jobs.ingest import ParsedFeeds
 from repotide.sources.landed import LINES, judge_lines, read_landing_folder, scan_feed
+from repotide.streaming.landed import LandedLinesStream
+from repotide.streaming.replay import replay
 from tests.support import at, file_contents, frame, rows_of
 
 
@@ -10,11 +15,18 @@ def answer(fields: str = "", fetched_at: str = '"2024-01-01T12:00:00Z"') -> str:
     return f'{{"repo": "a", "fetched_at": {fetched_at}{fields and ", "}{fields}}}'
 
 
+FORGED_ENVELOPES = [
+    answer() + '],"x":[1',
+    answer() + '],"complete":true} <html>',
+    '],"values":[' + answer(),
+    answer() + ',{"values":true}]}',
+]
 CASES = {
     "unknown_entity": [("Repos", answer()), ("releases", None)],
     "malformed": [
         *[("repos", line) for line in (None, "", " ", "null", "7", '"text"', "<html>")],
         *[("repos", answer() + tail) for tail in (" x", ",", "]}", "," + answer(), answer())],
+        *[("repos", line) for line in FORGED_ENVELOPES],
         ("repos", answer()[:-1]),
         ("repos", f"[{answer()}]"),
         ("repos", answer().replace('"', "'")),
@@ -64,6 +76,40 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     assert [(*cases[line_id][:2], verdict) for line_id, verdict in judged] == cases
 
 
+def test_forged_envelopes_are_malformed_in_a_stream_too(spark, tmp_path):
+    lines = frame(spark, LINES, *[(i, "repos", line) for i, line in enumerate(FORGED_ENVELOPES)])
+    counts = replay(LandedLinesStream(spark, str(tmp_path)), [lines])
+    assert rows_of(counts, "verdict", "n_lines") == [("malformed", len(FORGED_ENVELOPES))]
+
+
+def test_malformed_lines_are_those_that_a_strict_parser_refuses(spark):
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    generator = random.Random(1)
+    fragments = [*"[]{},: 1", "]}", ",{}", "null", '],"x":[', '"complete":true', '"values":[']
+    fragments += ['"unparsed":null', answer(), answer()[:-1], ',"fork":"maybe"', ',"x":[']
+    texts = [
+        generator.choice(["", answer(), answer()[:-1]])
+        + "".join(generator.choices(fragments, k=generator.randrange(5)))
+        for _ in range(20_000)
+    ]
+    lines = frame(spark, LINES, *[(i, "repos", text) for i, text in enumerate(texts)])
+    verdicts = rows_of(judge_lines(lines, [feeds.REPOS]), "line_id", "verdict")
+    refused = {texts[i] for i, verdict in verdicts if verdict == "malformed"}
+    assert refused == {text for text in texts if not is_object(text)}
+
+
+def test_the_basic_form_and_a_decimal_comma_are_instants(spark):
+    spellings = ["20240101T120000Z", "20240101T1730+0530", "2024-01-01T12:00:00,5Z"]
+    lines = [(i, "repos", answer(fetched_at=f'"{text}"')) for i, text in enumerate(spellings)]
+    records = scan_feed(frame(spark, LINES, *lines), feeds.REPOS)
+    assert rows_of(records, "fetched_at") == [(at(1),), (at(1),), (at(1, 12 + 0.5 / 3600),)]
+
+
 def test_instants_are_equal_whatever_their_offset(spark):
     spellings = ["12:00:00Z", "12:00:00.000Z", "12:00Z", "17:30:00+05:30", "04:00-08", "14:00+0200"]
     lines = [(i, "repos", answer(fetched_at=f'"2024-01-01T{s}"')) for i, s in enumerate(spellings)]
