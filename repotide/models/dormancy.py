@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from repotide.runtime import materialize
 
 QUIET_DAYS = 28
-# Training cuts lie this many days before the latest one whose outcome is known at the cut.
-TRAINING_LAGS = (0, 14, 28)
+DAYS_BETWEEN_CUTS = 14
 ACTIVITY_SPANS = (7, 28, 84)
 
 
-def backtest_dormancy(commits: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
+def backtest_dormancy(
+    commits: DataFrame, quiet_days: int = QUIET_DAYS, max_training_cuts: int = 12
+) -> DataFrame:
     """Each repo's ``risk``, as of ``quiet_days`` before the history ends, of no further commit.
 
     ``dormant`` says what really happened. The model is a logistic regression fitted at earlier
-    cuts, whose outcomes were all known by then.
+    cuts, whose outcomes were all known by then. They lie two weeks apart, and each gives one
+    labelled row per repo, so ``max_training_cuts`` bounds the rows fitted. The features of every
+    cut cover the whole history before it.
     """
-    lags = [0, *[quiet_days + lag for lag in TRAINING_LAGS]]
+    lags = [0, *[quiet_days + DAYS_BETWEEN_CUTS * cut for cut in range(max_training_cuts)]]
     examples = materialize(_examples(commits, quiet_days, lags), "dormancy")
     features = [name for name in examples.columns if name.startswith("x_")]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)

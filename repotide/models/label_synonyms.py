@@ -1,8 +1,15 @@
 """Learn which differently named labels mean the same, such as ``bug`` and ``kind/defect``.
 
-Two labels are synonyms if their issues have the same kind of title, while repos use one or the
-other but seldom both. Labels are never compared in pairs: each telling word belongs to the most
-used label that it points to, and all other labels are scored against the owners of their words.
+Labels are never compared in pairs. Each telling word belongs to the most used label that it points
+to, and a title's *topic* is the owner of its words. Every other label is then weighed against the
+topics of its own titles, by the log odds of three kinds of evidence:
+
+- its titles have that topic as often as the owner's own do;
+- it stands in place of the owners and their synonyms on an issue, not beside them;
+- its name has a word in common with the owner's.
+
+All issues with one title together count as one, so mirrored and renumbered issues add no
+evidence. A rare label has little of it, and so needs all of it to agree.
 """
 
 import math
@@ -11,31 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.fields import words_of
+from repotide.functions.numbers import total
 from repotide.operators.graphs import follow_chains
-from repotide.operators.spread import salted_join
 from repotide.operators.upsert import keep_last
 from repotide.runtime import materialize
 
-MIN_ISSUES = 10
-# The words of a title come in phrases, so their sum varies this much more than chance would.
-PHRASE_FACTOR = 1.25
 # With enough issues every faint tendency is beyond chance, so effects must also be large: a
 # label's words must be this much likelier than usual, and add this many per title between them.
 MIN_LIFT = 1.5
 MIN_EXCESS_WORDS = 0.4
-MIN_AFFINITY = 0.7
+# How often an issue has two labels of the kinds that titles tell apart.
+TWO_KINDS_RATE = 0.05
 MAX_SHARED_REPOS = 0.25
+_ISSUE = ["repo", "number"]
 
 
-def synonym_groups(issues: DataFrame, min_affinity: float = MIN_AFFINITY) -> DataFrame:
+def synonym_groups(issues: DataFrame) -> DataFrame:
     """Each lower-cased ``label`` with the ``canonical_label`` of its group, and its issues.
 
     Names that differ only in spaces, hyphens or underscores are one term. A term joins a more
-    used one if its titles show at least ``min_affinity`` of that one's excess of telling words.
-    ``affinity`` is null for labels that joined no other term.
+    used one if its ``affinity``, the estimated chance that they are synonyms, is above a half.
+    It is null for labels that joined no other term.
     """
     uses = materialize(_label_uses(issues), "label-uses")
-    links = materialize(_links(uses, min_affinity), "label-links")
+    links = materialize(_seldom_together(_links(uses), uses), "label-links")
     roots = follow_chains(links.select(F.col("term").alias("node"), F.col("owner").alias("next")))
     labels = uses.groupBy("term", "label").agg(F.count("*").alias("n_issues"))
     usual_name = F.min_by("label", F.struct(-F.col("n_issues"), "label"))
@@ -55,53 +61,92 @@ def _label_uses(issues: DataFrame) -> DataFrame:
     return (
         issues.select("*", F.explode("labels.name").alias("name"))
         .dropna(subset="name")
-        .groupBy("repo", "number", F.lower("name").alias("label"))
+        .groupBy(*_ISSUE, F.lower("name").alias("label"))
         .agg(F.max(F.struct("fetched_at", "title"))["title"].alias("title"))
-        .select("repo", "number", "label", term.alias("term"), words_of("title").alias("words"))
+        .select(*_ISSUE, "label", term.alias("term"), words_of("title").alias("words"))
     )
 
 
-def _links(uses: DataFrame, min_affinity: float) -> DataFrame:
-    """Each term's best synonym among the more used terms, so that links form no cycle."""
-    # Mirrors and renamed repos repeat an issue, which is no further evidence.
-    originals = uses.select("term", "number", "words").distinct()
-    counts = materialize(_word_counts(originals), "label-words")
-    telling = _beyond_chance(counts.select("term").distinct().count())
-    lift = F.col("hits") / F.col("uses") / F.col("chance")
-    claims = counts.where((_surprise() >= telling) & (lift >= MIN_LIFT))
-    owned = keep_last(claims, ["word"], ["uses", "term"])
-    owners = owned.groupBy(F.col("term").alias("owner"), F.col("uses").alias("owner_uses")).agg(
-        F.sum("chance").alias("chance"), F.sum(F.col("hits") / F.col("uses")).alias("owner_rate")
+def _links(uses: DataFrame) -> DataFrame:
+    """Each term's likeliest synonym among the more used terms, so that links form no cycle.
+
+    Every lookup table is written down, so that adaptive execution can split its hot keys.
+    """
+    same_title = uses.select(*_ISSUE, "words").distinct().groupBy("words")
+    titles = materialize(same_title.agg((1 / F.count("*")).alias("share")), "titles")
+    titled = uses.select(*_ISSUE, "term", "words").distinct().join(titles, "words")
+    terms = materialize(titled.groupBy("term").agg(_n_titles().alias("uses")), "terms")
+    titled = materialize(titled.join(terms, "term"), "term-uses")
+    n_titles = max(titles.count(), 1)
+    # The more terms there are, the more evidence luck gives some of them.
+    doubt = math.log(terms.count() + 2)
+    topical = materialize(_title_evidence(titled, n_titles, doubt), "label-topics")
+
+    # The synonyms found at first count as kinds too when all are weighed again.
+    owners = kinds = topical.select(F.col("owner").alias("term"))
+    for _ in range(2):
+        stand_ins = _stand_in_evidence(titled, kinds, n_titles)
+        # Standing alone is never enough by itself.
+        odds = F.col("evidence") + F.least("alone", F.lit(doubt)) - doubt - 1.5
+        weighed = topical.join(stand_ins, "term").select("term", "owner", odds.alias("odds"))
+        links = materialize(keep_last(weighed.where("odds > 0"), ["term"], ["odds"]), "label-links")
+        kinds = owners.union(links.select("term"))
+    return links.select("term", "owner", (1 / (1 + F.exp(-F.col("odds")))).alias("affinity"))
+
+
+def _title_evidence(titled: DataFrame, n_titles: int, doubt: float) -> DataFrame:
+    """Per term and more used ``owner`` of a topic of its titles: the log odds of title and name."""
+    pull = (
+        titled.select("words", F.explode("words").alias("word"))
+        .distinct()
+        .join(_owned_words(titled, n_titles), "word")
+        .groupBy("words", "owner")
+        .agg(F.round(F.sum("weight"), 6).alias("pull"))
     )
-    word_owners = owned.select("word", F.col("term").alias("owner"))
-    scores = (
-        salted_join(counts, word_owners, ["word"], ["term"])
-        .groupBy("term", "uses", "owner")
-        .agg(F.sum("hits").alias("hits"))
+    topics = materialize(keep_last(pull, ["words"], ["pull"]), "title-topics")
+    hits = titled.join(topics, "words").groupBy("term", "uses", "owner").agg(_n_titles())
+    own = hits.where("term = owner").selectExpr(
+        "owner", "uses AS owner_uses", "(count + 1) / (uses + 2) AS rate"
     )
-    excess = F.col("hits") / F.col("uses") - F.col("chance")
-    owner_excess = F.col("owner_rate") - F.col("chance")
-    alike = (
-        salted_join(scores, owners.where(owner_excess >= MIN_EXCESS_WORDS), ["owner"], ["term"])
-        .withColumn("affinity", F.try_divide(excess, owner_excess))
+    chances = topics.groupBy("owner").agg((F.count("*") / (n_titles + 1)).alias("chance"))
+    owners = materialize(own.join(chances, "owner").where("rate > chance"), "topic-owners")
+    by_title = _log_odds(F.col("count"), F.col("rate"), F.col("chance"))
+    by_name = F.when(F.arrays_overlap(_stems("term"), _stems("owner")), doubt).otherwise(0.0)
+    return (
+        hits.join(owners, "owner")
         .where(F.struct("uses", "term") < F.struct("owner_uses", "owner"))
-        .where(_surprise() >= telling * PHRASE_FACTOR)
-        .where(F.col("affinity") >= min_affinity)
-        .select("term", "owner", "affinity")
+        .select("term", "owner", (by_title + by_name).alias("evidence"))
     )
-    return _seldom_together(keep_last(alike, ["term"], ["affinity"]), uses)
 
 
-def _word_counts(uses: DataFrame) -> DataFrame:
-    """Per term and word: ``hits`` among the term's ``uses``, and any issue's ``chance`` of it."""
+def _owned_words(titled: DataFrame, n_titles: int) -> DataFrame:
+    """Each telling ``word`` with its ``owner``, and as ``weight`` the log of its lift."""
     word = F.explode("words").alias("word")
-    hits = uses.select("term", word).groupBy("term", "word").agg(F.count("*").alias("hits"))
-    terms = uses.groupBy("term").agg(F.count("*").alias("uses")).where(F.col("uses") >= MIN_ISSUES)
-    issues = uses.drop("term").distinct()
-    words = issues.select(word).groupBy("word").agg(F.count("*").alias("issues"))
-    counts = salted_join(salted_join(hits, terms, ["term"], ["word"]), words, ["word"], ["term"])
-    chance = F.col("issues") / issues.agg(F.count("*")).scalar()
-    return counts.select("term", "word", "hits", "uses", chance.alias("chance"))
+    in_titles = titled.select("words").distinct().select(word).groupBy("word")
+    chances = materialize(in_titles.agg((F.count("*") / n_titles).alias("chance")), "title-words")
+    counts = titled.select("*", word).groupBy("term", "uses", "word").agg(_n_titles())
+    rate, chance = F.col("count") / F.col("uses"), F.col("chance")
+    # The excess in standard deviations. Roots keep this fair for rare words.
+    surprise = 2 * (F.sqrt("count") - F.sqrt(F.col("uses") * chance))
+    # Rare terms can be many, so luck gives the luckiest of them a larger surprise.
+    by_luck = F.sqrt(2 * F.log(n_titles / F.col("uses")))
+    is_telling = (surprise >= F.greatest(by_luck, F.lit(2.0))) & (rate >= MIN_LIFT * chance)
+    owned = keep_last(counts.join(chances, "word").where(is_telling), ["word"], ["uses", "term"])
+    excess = owned.groupBy("term").agg(F.sum(rate - chance).alias("excess"))
+    strong = owned.join(excess.where(F.col("excess") >= MIN_EXCESS_WORDS), "term")
+    weight = F.log(rate / chance).alias("weight")
+    return materialize(strong.select("word", F.col("term").alias("owner"), weight), "owned-words")
+
+
+def _stand_in_evidence(titled: DataFrame, kinds: DataFrame, n_titles: int) -> DataFrame:
+    """Per term, as ``alone``: the log odds from how seldom a more used kind is on its issues."""
+    of_kinds = titled.join(kinds, "term", "left_semi")
+    usual = of_kinds.select(*_ISSUE, "share").distinct().agg(_n_titles()).first()[0] / n_titles
+    usual = min(max(usual, TWO_KINDS_RATE), 1 - TWO_KINDS_RATE)
+    leading = of_kinds.groupBy(*_ISSUE).agg(F.max(F.struct("uses", "term")).alias("leading"))
+    n_beside = _n_titles(F.struct("uses", "term") < F.col("leading"))
+    alone = _log_odds(n_beside, F.lit(TWO_KINDS_RATE), F.lit(usual)).alias("alone")
+    return titled.join(leading, _ISSUE, "left").groupBy("term", "uses").agg(alone)
 
 
 def _seldom_together(links: DataFrame, uses: DataFrame) -> DataFrame:
@@ -109,7 +154,7 @@ def _seldom_together(links: DataFrame, uses: DataFrame) -> DataFrame:
     users = uses.select("term", "repo").distinct()
     owner_users = users.toDF("owner", "repo").withColumn("uses_both", F.lit(True))
     return (
-        salted_join(users, links, ["term"], ["repo"])
+        users.join(links, "term")
         .join(owner_users, ["owner", "repo"], "left")
         .groupBy(*links.columns)
         .agg((F.count("uses_both") / F.count("*")).alias("shared_repos"))
@@ -118,11 +163,18 @@ def _seldom_together(links: DataFrame, uses: DataFrame) -> DataFrame:
     )
 
 
-def _surprise() -> Column:
-    """The excess of ``hits`` in standard deviations. Roots keep this fair for rare words."""
-    return 2 * (F.sqrt("hits") - F.sqrt(F.col("uses") * F.col("chance")))
+def _n_titles(where: Column | None = None) -> Column:
+    """A group's issues, counted in titles. Rounding keeps this free of the order of summing."""
+    share = F.col("share") if where is None else F.when(where, F.col("share"))
+    return F.round(total(share), 9).alias("count")
+
+
+def _log_odds(hits: Column, if_synonym: Column, if_not: Column) -> Column:
+    """How much likelier so many hits among a term's ``uses`` are at one rate than at the other."""
+    misses = F.col("uses") - hits
+    return hits * F.log(if_synonym / if_not) + misses * F.log((1 - if_synonym) / (1 - if_not))
 
 
-def _beyond_chance(n_terms: int) -> float:
-    """About the largest surprise that luck gives any of so many terms."""
-    return max(2.0, math.sqrt(2 * math.log(n_terms + 1)))
+def _stems(name: str) -> Column:
+    """The first three letters of the last word of a name. Earlier words only classify it."""
+    return F.regexp_extract_all(name, F.lit(r"(?<!\p{L})(\p{L}{3})\p{L}*+\P{L}*+$"), 1)

@@ -7,52 +7,118 @@ from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import utc_day
 from repotide.operators.upsert import keep_last
 
+# The service lists at most this many sites, so a shorter list is complete.
+MAX_LISTED = 10
+# A day without views gets visits only if the totals leave no other day for them.
+_LEAST_WEIGHT = 1e-12
 
-def estimate_daily_visits(traffic: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
+
+def estimate_daily_visits(
+    traffic: DataFrame, days: int = LOOK_BACK_DAYS, n_sweeps: int = 40
+) -> DataFrame:
     """Estimated ``visits`` per day, repo and site, which can be summed over any span.
 
-    Each snapshot's totals are spread over its days in proportion to the repo's views, or
-    evenly if it reports none. A day then takes the mean, not the sum, of the ``n_snapshots``
-    that cover it; one that does not list the site counts as 0. Subtracting successive totals
-    would need a poll every day and would magnify the service's later corrections.
+    A site's days start out as its usual share of the repo's views. Iterative proportional
+    fitting then scales the days of one snapshot after another to its total, ``n_sweeps`` times
+    over. A site that a complete list omits had no visits in those days, and one that a full list
+    omits had no more than its last entry. ``n_snapshots`` counts the snapshots that cover the day.
     """
-    snapshots = keep_last(_snapshots(traffic, days), ["repo", "poll_day"], ["fetched_at"])
-    day_share = F.coalesce(F.try_divide("views", "all_views"), F.lit(1 / days))
-    # Each snapshot gains an entry without a site, whose rows count the snapshots of a day.
-    entries = F.array_append("referrers", F.lit(None))
-    same_day = Window.partitionBy("repo", "date")
-    n_snapshots = F.max(F.when(F.isnull("site"), F.col("n"))).over(same_day)
+    newest = keep_last(_snapshots(traffic, days), ["repo", "poll_day"], ["fetched_at"])
+    # One snapshot per repo and day is left, so the calendar bounds every array below.
+    in_order = Window.partitionBy("repo").orderBy("poll_day")
+    new_days = F.least(F.datediff("poll_day", F.lag("poll_day").over(in_order)), F.lit(days))
+    snapshots = (
+        newest.withColumn("new_days", new_days)
+        .withColumn("first", (F.sum("new_days").over(in_order) - days).cast("int"))
+        .drop("new_days")
+    )
+    windows = F.sort_array(F.collect_list(F.struct("first", "most_unlisted")))
     return (
-        # One snapshot per repo and day is left, so all that follows needs no further shuffle.
-        snapshots.repartition("repo")
-        .select("*", entries.alias("entries"), F.posexplode("day_views").alias("age", "views"))
-        .withColumns({"date": F.date_sub("poll_day", "age"), "share": day_share})
-        .select("date", "repo", "share", F.inline("entries"))
-        .where(F.isnull("referrer") | (F.col("share") > 0))
-        .groupBy("date", "repo", F.col("referrer").alias("site"))
-        .agg(F.sum(F.col("count") * F.col("share")).alias("visits"), F.count("*").alias("n"))
-        .withColumns({"visits": F.col("visits") / n_snapshots, "n_snapshots": n_snapshots})
-        .dropna(subset="site")
-        .drop("n")
+        _site_totals(snapshots)
+        .join(snapshots.groupBy("repo").agg(windows.alias("windows")), "repo")
+        .join(_covered_days(snapshots), "repo")
+        .select("*", F.posexplode(_fitted(days, n_sweeps)).alias("place", "fitted"))
+        .withColumns({"day": F.col("days")[F.col("place")], "visits": F.round("fitted", 6)})
+        .where("visits > 0")
+        .select("day.date", "repo", "site", "visits", "day.n_snapshots")
+    )
+
+
+def _fitted(days: int, n_sweeps: int) -> Column:
+    """A site's visits on its repo's covered days. A window starts at the day numbered ``first``."""
+
+    def scale(visits: Column, window: Column) -> Column:
+        first = window["first"]
+        inside = F.slice(visits, first + 1, days)
+
+        def rescaled(now: Column) -> Column:
+            wanted = F.coalesce(F.col("totals")[first], F.least(now, window["most_unlisted"]))
+            scaled = F.transform(inside, lambda count: count / now * wanted)
+            after = F.slice(visits, first + days + 1, F.size(visits))
+            changed = F.concat(F.slice(visits, 1, first), scaled, after)
+            return F.when((now == 0) | (now == wanted), visits).otherwise(changed)
+
+        return F.aggregate(inside, F.lit(0.0), lambda a, b: a + b, rescaled)
+
+    views = F.col("days.weight")
+    listed_views = F.transform(F.map_keys("totals"), lambda first: F.slice(views, first + 1, days))
+    share = _sum(F.map_values("totals")) / _sum(F.flatten(listed_views))
+    start = F.zip_with(views, F.array_repeat(share, F.size(views)), lambda a, b: a * b)
+    return F.aggregate(F.flatten(F.array_repeat("windows", n_sweeps)), start, scale)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _site_totals(snapshots: DataFrame) -> DataFrame:
+    return (
+        snapshots.select("repo", "first", F.inline("referrers"))
+        .where("referrer IS NOT NULL AND count >= 0")
+        .groupBy("repo", F.col("referrer").alias("site"), "first")
+        .agg(F.sum(F.col("count").cast("double")).alias("total"))
+        .groupBy("repo", "site")
+        .agg(F.map_from_entries(F.collect_list(F.struct("first", "total"))).alias("totals"))
+    )
+
+
+def _covered_days(snapshots: DataFrame) -> DataFrame:
+    """Per repo, the days that its snapshots cover, weighted by their last reported views."""
+    views = F.max_by("views", F.when(F.col("views").isNotNull(), F.col("poll_day")))
+    return (
+        snapshots.select("repo", "poll_day", F.posexplode("day_views").alias("age", "views"))
+        .groupBy("repo", F.date_sub("poll_day", "age").alias("date"))
+        .agg(
+            F.greatest(F.coalesce(views, F.lit(1)), F.lit(_LEAST_WEIGHT)).alias("weight"),
+            F.count("*").alias("n_snapshots"),
+        )
+        .groupBy("repo")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "weight", "n_snapshots"))).alias("days"))
     )
 
 
 def _snapshots(traffic: DataFrame, days: int) -> DataFrame:
-    """Usable referrers, with the views of the poll day and of each day before it."""
+    """Referrer lists, with the views of the poll day and of each day before it, if known."""
 
-    def is_usable(entry: Column) -> Column:
-        return entry["referrer"].isNotNull() & (entry["count"] > 0)
+    def is_unclear(entry: Column) -> Column:
+        return entry["referrer"].isNull() | entry["count"].isNull() | (entry["count"] < 0)
 
     ages = F.transform("views.timestamp", lambda instant: F.datediff("poll_day", utc_day(instant)))
     # The lists are reversed, so that the last entry of a day is the one that is found.
     entry_of = [F.array_position("ages", age).cast("int") - 1 for age in range(days)]
-    day_views = [F.greatest(F.get("counts", index), F.lit(0)) for index in entry_of]
+    day_views = [
+        F.when(F.col("views").isNotNull(), F.greatest(F.get("counts", index), F.lit(0)))
+        for index in entry_of
+    ]
+    most_unlisted = (
+        F.when(F.exists("referrers", is_unclear), F.lit(float("inf")))
+        .when(F.size("referrers") >= MAX_LISTED, F.array_min("referrers.count"))
+        .otherwise(0.0)
+    )
     return (
         traffic.dropna(subset="referrers")
         .withColumn("poll_day", utc_day("fetched_at"))
         .withColumns({"ages": F.reverse(ages), "counts": F.reverse("views.count")})
-        .withColumn("day_views", F.array(*day_views))
-        .withColumn("all_views", F.aggregate("day_views", F.lit(0.0), lambda a, b: a + b))
-        .withColumn("referrers", F.filter("referrers", is_usable))
-        .select(*POLL_KEY, "poll_day", "referrers", "day_views", "all_views")
+        .withColumns({"day_views": F.array(*day_views), "most_unlisted": most_unlisted})
+        .select(*POLL_KEY, "poll_day", "referrers", "day_views", "most_unlisted")
     )

@@ -1,136 +1,80 @@
 """For each repo, find another whose set of labels is much the same.
 
-The search is exact, but it never compares all repos. With labels ordered from rare to common,
-two sets can only be similar if they share one of their first few labels (the prefix filter of
-Xiao et al., 2008), and most such encounters are ruled out by sizes and a 64-bit fingerprint
-(Sandes et al., 2020) without looking at the sets.
+Repos that agree in a band of MinHash values share a bucket (Broder, 1997). One partner is
+enough, so each bucket draws one hub and its members are compared with that hub alone. A repo thus
+has at most one candidate per band, however crowded its buckets are.
 """
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.spread import salted_join
-from repotide.operators.upsert import keep_last, union_all
+from repotide.operators.upsert import keep_last
 from repotide.runtime import materialize
 
-# A label under which more repos than this are looking for a match is thinned out by pivots.
-CROWD = 100
-MAX_PIVOT_PASSES = 4
-# Larger sets of labels are never gathered in one row.
-MAX_SET_SIZE = 20_000
+N_HASHES = 64
+# Narrow bands catch a lone partner. Wide ones keep buckets small where labels are common.
+BAND_WIDTHS = (2,) * 8 + (3,) * 32 + (4,) * 40 + (5,) * 16
 _EPSILON = 1e-9
-_POSTING = ("repo", "n_labels", "n_left", "fingerprint")
-
-
-def match_by_labels(
-    history: DataFrame,
-    threshold: float = 0.5,
-    min_labels: int = 5,
-    *,
-    crowd: int = CROWD,
-    max_set_size: int = MAX_SET_SIZE,
-) -> DataFrame:
-    """A ``match_repo`` of Jaccard ``similarity`` at least ``threshold``, where there is one.
-
-    Only repos with ``min_labels`` distinct labels take part.
-    """
-    used = history.select("repo", "label").dropna().distinct()
-    sizes = used.groupBy("repo").agg(F.count("*").alias("n_labels"))
-    sizes = materialize(sizes.where(F.col("n_labels") >= min_labels), "set-sizes")
-    used = used.join(sizes, "repo")
-
-    sets = materialize(_label_sets(used.where(F.col("n_labels") <= max_set_size)), "label-sets")
-    found = _search(sets, threshold, crowd)
-    if not sizes.where(F.col("n_labels") > max_set_size).isEmpty():
-        found.append(_compare_row_by_row(used.where(F.col("n_labels") > max_set_size * threshold)))
-    return sizes.join(_best(union_all(found), threshold), "repo", "left")
+_MEMBER = ("repo", "n_labels", "parities")
 
 
-def _search(sets: DataFrame, threshold: float, crowd: int) -> list[DataFrame]:
-    """Similarities that include a match for every set that has one.
+def match_by_labels(history: DataFrame, threshold: float = 0.5, min_labels: int = 5) -> DataFrame:
+    """A ``match_repo`` whose exact Jaccard ``similarity`` is at least ``threshold``, if found.
 
-    One match is enough, so a large family of near-copies is first matched to a random member,
-    its pivot, in linear time. Only the repos left over meet all their candidates.
+    Only repos with ``min_labels`` distinct labels take part. The bands suit thresholds from 0.5,
+    where a few in a hundred repos that have a partner are left without one. Shared labels are
+    counted row by row, so no set is ever gathered in one place.
     """
-    postings = _postings(sets, threshold)
-    searching, found = postings, []
-    for seed in range(MAX_PIVOT_PASSES):
-        pivots = _pivots(searching, crowd, seed)
-        if pivots.isEmpty():
-            break
-        encounters = salted_join(searching, _as_match(pivots), ["label"], ["repo"])
-        matches = _best(_similarities(encounters, sets, threshold), threshold)
-        found.append(materialize(matches, "matches"))
-        searching = searching.join(found[-1], "repo", "left_anti")
-        if found[-1].count() <= crowd:
-            break
-    encounters = salted_join(_as_match(postings), searching, ["label"], ["match_repo"])
-    return [*found, _similarities(encounters, sets, threshold)]
-
-
-def _label_sets(used: DataFrame) -> DataFrame:
-    """Each repo's labels, rarest first."""
-    spread = used.groupBy("label").agg(F.count("*").alias("n_repos"))
-    return (
-        salted_join(used, spread, ["label"], ["repo"])
-        .groupBy("repo", "n_labels")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("n_repos", "label")))["label"].alias("labels"),
-            F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(label) & 63))")).alias("fingerprint"),
-        )
+    used = materialize(history.select("repo", "label").dropna().distinct(), "labels-used")
+    signatures = materialize(sign(used).where(F.col("n_labels") >= min_labels), "signatures")
+    similarity = F.col("count") / (F.col("both_sizes") - F.col("count"))
+    both_ways = F.array(
+        F.struct("repo", F.col("hub").alias("match_repo")),
+        F.struct(F.col("hub").alias("repo"), F.col("repo").alias("match_repo")),
     )
-
-
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """The labels of which a similar set must have one, each with the number left from it on."""
-    least_shared = F.ceil(F.col("n_labels") * threshold - _EPSILON)
-    prefix = F.slice("labels", 1, (F.col("n_labels") - least_shared + 1).cast("int"))
-    return (
-        sets.select("*", F.posexplode(prefix).alias("index", "label"))
-        .withColumn("n_left", F.col("n_labels") - F.col("index"))
-        .select("label", *_POSTING)
+    matches = (
+        candidates(signatures, threshold)
+        .join(used, "repo")
+        .join(used.toDF("hub", "label"), ["hub", "label"], "left_semi")
+        .groupBy("repo", "hub", "both_sizes")
+        .count()
+        .where(similarity >= threshold)
+        .select(F.inline(both_ways), similarity.alias("similarity"))
+    )
+    best = keep_last(matches, ["repo"], ["similarity"])
+    return signatures.select("repo", "n_labels").join(best, "repo", "left")
+
+
+def sign(used: DataFrame) -> DataFrame:
+    """Per repo: its set's size, MinHash values, and the parities of 64 counts of its labels."""
+    least = ", ".join(f"min(xxhash64({seed}, code))" for seed in range(N_HASHES))
+    per_repo = used.select("repo", F.xxhash64("label").alias("code")).groupBy("repo")
+    return per_repo.agg(
+        F.count("*").alias("n_labels"),
+        F.expr(f"array({least})").alias("hashes"),
+        F.expr("bit_xor(shiftleft(1L, int(code & 63)))").alias("parities"),
     )
 
 
-def _pivots(searching: DataFrame, crowd: int, seed: int) -> DataFrame:
-    pivot = F.min_by(F.struct(*_POSTING), F.xxhash64(F.lit(seed), "label", "repo"))
-    per_label = searching.groupBy("label").agg(F.count("*").alias("n"), pivot.alias("pivot"))
-    return per_label.where(F.col("n") > crowd).select("label", "pivot.*")
-
-
-def _as_match(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"match_{name}" for name in _POSTING})
-
+def candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(repo, hub)`` that sizes and parities do not rule out, with ``both_sizes``."""
+    draw = random.Random(0)
+    bands = [sorted(draw.sample(range(N_HASHES), width)) for width in BAND_WIDTHS]
+    buckets = ", ".join(f"xxhash64({', '.join(f'hashes[{i}]' for i in band)})" for band in bands)
+    members = signatures.select(*_MEMBER, F.expr(f"explode(array({buckets}))").alias("bucket"))
+    hub = F.min_by(F.struct(*_MEMBER), F.xxhash64("bucket", "repo")).alias("hub")
+    shared = members.groupBy("bucket").agg(hub, F.count("*").alias("n")).where("n > 1")
 
-def _similarities(encounters: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    both_sizes = F.col("n_labels") + F.col("match_n_labels")
-    needed = both_sizes * threshold / (1 + threshold) - _EPSILON
-    least_unshared = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match_fingerprint")))
-    most_shared = F.least("n_left", "match_n_left", (both_sizes - least_unshared) / 2)
-    shared = F.size(F.array_intersect("labels", "match_labels"))
+    both_sizes = F.col("n_labels") + F.col("hub.n_labels")
+    least_unshared = F.bit_count(F.col("parities").bitwiseXOR(F.col("hub.parities")))
+    most_shared = F.least("n_labels", "hub.n_labels", (both_sizes - least_unshared) / 2)
     return (
-        encounters.where((F.col("repo") != F.col("match_repo")) & (most_shared >= needed))
-        .select("repo", "match_repo")
+        # With the hubs written down, adaptive execution can split a crowded bucket.
+        members.join(materialize(shared, "hubs"), "bucket")
+        .where(F.col("repo") != F.col("hub.repo"))
+        .where(most_shared >= both_sizes * threshold / (1 + threshold) - _EPSILON)
+        .select("repo", F.col("hub.repo").alias("hub"), both_sizes.alias("both_sizes"))
         .distinct()
-        .join(sets.select("repo", "labels"), "repo")
-        .join(sets.select("repo", "labels").toDF("match_repo", "match_labels"), "match_repo")
-        .withColumn("similarity", shared / (F.size("labels") + F.size("match_labels") - shared))
-        .select("repo", "match_repo", "similarity")
-    )
-
-
-def _compare_row_by_row(used: DataFrame) -> DataFrame:
-    """Similarities among huge sets, of which there can be only few, by counting shared labels."""
-    either = F.col("n_labels") + F.col("match_n_labels") - F.col("count")
-    return (
-        used.join(_as_match(used), "label")
-        .where(F.col("repo") != F.col("match_repo"))
-        .groupBy("repo", "n_labels", "match_repo", "match_n_labels")
-        .count()
-        .select("repo", "match_repo", (F.col("count") / either).alias("similarity"))
     )
-
-
-def _best(similarities: DataFrame, threshold: float) -> DataFrame:
-    best = keep_last(similarities, ["repo"], ["similarity"])
-    return best.where(F.col("similarity") >= threshold)

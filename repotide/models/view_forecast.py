@@ -2,14 +2,13 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.numbers import total
+from repotide.functions.numbers import or_zero, total
 from repotide.runtime import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 4
 # A repo's level is its mean log views over each of these spans, in days.
 LEVEL_SPANS = (3, 7, 28, 84)
 RIDGE = 1e-3
@@ -20,18 +19,18 @@ def backtest_forecast(views: DataFrame) -> DataFrame:
     """Forecast the history's last week from the days before it.
 
     The result sets each ``forecast`` beside the ``actual`` views and the ``baseline`` of the
-    same day a week earlier. The model is fitted to the same task in the preceding weeks. It
+    same day a week earlier. The model is fitted to the same task in all earlier weeks. It
     works on ``ln(1 + views)``, with missing, null and negative counts as 0.
     """
     examples = materialize(_examples(views), "forecast")
     features = [name for name in examples.columns if name.startswith("x_")]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    training = vectors.where(F.col("week") > 0).withColumn("label", F.log1p("actual"))
+    training = vectors.where(F.col("week") < 0).withColumn("label", F.log1p("actual"))
     last_week = vectors.where(F.col("week") == 0)
     if training.isEmpty():
         predicted = last_week.withColumn("prediction", F.col(f"x_level_{WEEK}"))
     else:
-        model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
+        model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="n_weeks").fit(training)
         predicted = model.transform(last_week)
     plausible = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LARGEST_COUNT))
     forecast = F.round(plausible, 6)
@@ -39,39 +38,67 @@ def backtest_forecast(views: DataFrame) -> DataFrame:
 
 
 def _examples(views: DataFrame) -> DataFrame:
-    """One row per repo and day of the last weeks, with what was known when that week began."""
+    """One row per repo and day after its first week, with what was known when that week began."""
     longest = max(LEVEL_SPANS)
-    day, hits = F.col("day"), F.col("hits")
+    by_week = Window.partitionBy("repo").orderBy("week")
+    days_known = F.col("week") * WEEK - F.min("first_day").over(by_week)
 
-    def log_sum(span: int, when: Column) -> Column:
-        return total(F.when(day.between(-span, -1) & when, F.log1p(hits)))
+    def mean_log(span: int, days: range) -> Column:
+        earlier = by_week.rangeBetween(-max(span // WEEK, 1), -1)
+        logs = F.sum(sum(F.log1p(F.col("hits")[n]) for n in days)).over(earlier)
+        return or_zero(logs) / F.greatest(F.least(F.lit(span), days_known), F.lit(1))
 
-    def known_days(span: int) -> Column:
-        return F.greatest(F.least(F.lit(span), -F.min(day)), F.lit(1))
-
-    levels = [(log_sum(n, F.lit(True)) / known_days(n)).alias(f"x_level_{n}") for n in LEVEL_SPANS]
+    levels = {f"x_level_{span}": mean_log(span, range(WEEK)[-span:]) for span in LEVEL_SPANS}
+    last_week = F.first("hits").over(by_week.rangeBetween(-1, -1))
     week_days = [
         F.struct(
             F.lit(n).alias("day"),
-            total(F.when(day == n, hits)).alias("actual"),
-            total(F.when(day == n - WEEK, hits)).alias("baseline"),
-            (log_sum(longest, F.pmod(day, WEEK) == n) / known_days(longest)).alias("x_weekday"),
+            or_zero(F.col("hits")[n]).alias("actual"),
+            or_zero(last_week[n]).alias("baseline"),
+            mean_log(longest, range(n, n + 1)).alias("x_weekday"),
         )
         for n in range(WEEK)
     ]
+    day = F.col("day")
     rhythm = {
         f"x_level_on_{n}": F.when(day == n, F.col(f"x_level_{longest}")).otherwise(0.0)
         for n in range(1, WEEK)
     }
+    date = F.date_add("last_date", (F.col("week") - 1) * WEEK + day + 1)
+    return (
+        _weeks(views)
+        .withColumns({**levels, "days": F.array(*week_days), "days_known": days_known})
+        .where("days_known > 0")
+        .select("repo", "last_date", "week", "n_weeks", *levels, F.inline("days"))
+        .withColumns({"date": date, **rhythm})
+        .drop("last_date", "day")
+    )
+
+
+def _weeks(views: DataFrame) -> DataFrame:
+    """Each repo's weeks up to the last, which is week 0, with the ``hits`` of their seven days.
+
+    Weeks without a row have null hits. Deep in a long pause they are all alike, so there one row
+    stands for ``n_weeks``.
+    """
+    day = F.datediff("date", "last_date") + WEEK - 1
+    count = F.greatest("views", F.lit(0))
+    hits = [total(F.when(F.pmod(day, WEEK) == n, count)) for n in range(WEEK)]
+    week, following, step = F.col("week"), F.col("following"), F.col("step")
+    memory = max(LEVEL_SPANS) // WEEK + 1
+    pause = F.greatest(or_zero(following) - week - 1, F.lit(0))
+    steps = F.sequence(F.lit(0), F.least(pause, F.lit(memory)))
+    steps = F.when(following.isNull(), F.array_union(steps, F.array(-week))).otherwise(steps)
+    filled = {
+        "week": week + step,
+        "hits": F.when(step == 0, F.col("hits")),
+        "n_weeks": F.when(step == memory, pause - memory + 1).otherwise(1),
+    }
     return (
         views.withColumn("last_date", views.agg(F.max("date")).scalar())
-        .withColumn("week", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
-        .withColumn("start", F.date_sub("last_date", (F.col("week") + 1) * WEEK - 1))
-        .withColumns({"day": F.datediff("date", "start"), "hits": F.greatest("views", F.lit(0))})
-        .groupBy("repo", "week", "start")
-        .agg(F.min(day).alias("first_day"), *levels, F.array(*week_days).alias("days"))
-        .where(F.col("first_day") < 0)
-        .select("*", F.inline("days"))
-        .withColumns({"date": F.date_add("start", day), **rhythm})
-        .drop("start", "first_day", "days", "day")
+        .groupBy("repo", "last_date", F.floor(day / WEEK).cast("int").alias("week"))
+        .agg(F.min(day).alias("first_day"), F.array(*hits).alias("hits"))
+        .withColumn("following", F.lead("week").over(Window.partitionBy("repo").orderBy("week")))
+        .withColumn("step", F.explode(steps))
+        .withColumns(filled)
     )

@@ -1,7 +1,7 @@
 """Learned results: held-out accuracy, no leaks from the future, and brute-force comparisons."""
 
-import datetime
 import math
+import os
 import random
 from collections import Counter
 
@@ -15,7 +15,7 @@ from repotide.models.issue_kinds import suggest_kinds
 from repotide.models.label_synonyms import synonym_groups
 from repotide.models.profiles import activity_profiles
 from repotide.models.referrer_visits import estimate_daily_visits
-from repotide.models.similar_repos import match_by_labels
+from repotide.models.similar_repos import BAND_WIDTHS, candidates, match_by_labels, sign
 from repotide.models.view_forecast import backtest_forecast
 from repotide.plans import estimates, estimates_sql
 from repotide.sources.tables import read_table
@@ -49,6 +49,11 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def each_sample(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def with_other_counts_in_last(days, history, measure):
     is_recent = F.datediff(F.lit(history.agg(F.max("date")).first()[0]), "date") < days
     return history.withColumn(measure, F.when(~is_recent, F.col(measure)).otherwise(0))
@@ -99,6 +104,16 @@ class TestViewForecast:
         assert [row[:4] for row in result] == sorted(expected)
         assert all(0 <= forecast < math.inf for *_, forecast in result)
 
+    def test_the_earliest_weeks_are_learned_from(self, spark):
+        def forecast(*early_counts):
+            early = [(day(n), "gone", count) for n, count in enumerate(early_counts)]
+            recent = [(day(n), "live", 5 + n % 3) for n in range(380, 400)]
+            result = backtest_forecast(frame(spark, datasets.VIEWS, *early, *recent))
+            assert result.count() == 14
+            return rows_of(result.where("repo = 'live'"), "forecast")
+
+        assert forecast(*[9] * 28) != forecast(*([9] * 7 + [0] * 7) * 2)
+
     @pytest.mark.parametrize("first_day", [1, 20])
     def test_a_history_with_next_to_nothing_to_learn_from(self, spark, first_day):
         views = frame(spark, datasets.VIEWS, (day(first_day), "old", None), (day(30), "new", 5))
@@ -117,6 +132,12 @@ class TestDormancy:
         blind = backtest_dormancy(with_other_counts_in_last(28, commits, "commits"))
         assert rows_of(blind.drop("dormant")) == rows_of(result.drop("dormant"))
 
+    def test_more_training_cuts_reach_earlier_outcomes(self, spark):
+        rows = [(day(n), "a", 1) for n in range(1, 60, 5)] + [(day(200), "b", 1)]
+        commits = frame(spark, datasets.COMMITS, *rows)
+        few, many = (backtest_dormancy(commits, max_training_cuts=n) for n in (3, 12))
+        assert rows_of(few, "risk") == [(0.8,)] != rows_of(many, "risk")
+
     def test_a_history_too_short_to_learn_from_gives_even_odds(self, spark):
         rows = [(day(1), "a", 1), (day(2), "b", 1), (day(3), "b", 1), (day(30), "a", None)]
         result = backtest_dormancy(frame(spark, datasets.COMMITS, *rows, (day(1), "c", 0)))
@@ -140,20 +161,30 @@ class TestProfiles:
 
 
 class TestSimilarRepos:
-    def check(self, result, folder):
+    def check(self, spark, folder):
         pairs = set(run_sql(estimates_sql.ALL_SIMILAR_REPOS, folder))
         has_partner = {repo for repo, _, other, _ in pairs if other != repo}
-        rows = rows_of(result)
+        rows = rows_of(match_by_labels(read_table(spark, folder, datasets.LABELS)))
         assert [row[:2] for row in rows] == sorted({pair[:2] for pair in pairs})
-        assert {row[0] for row in rows if row[2] not in (None, row[0])} == has_partner
-        assert all(row in pairs or row[2:] == (None, None) for row in rows)
+        assert all(row in pairs and row[0] != row[2] or row[2:] == (None, None) for row in rows)
         assert 0 < len(has_partner) < len(rows)
+        assert sum(row[2] is not None for row in rows) >= 0.95 * len(has_partner)
 
-    def test_every_repo_that_has_a_partner_gets_one(self, spark, sample_dir):
-        self.check(estimates.similar_repo_by_labels(spark, sample_dir), sample_dir)
+    def test_nearly_every_repo_that_has_a_partner_gets_one(self, spark, each_sample):
+        self.check(spark, each_sample)
 
-    @pytest.mark.parametrize("limit", [{"crowd": 60}, {"max_set_size": 9}], ids=str)
-    def test_pivots_and_the_path_for_huge_sets_miss_no_match(self, spark, tmp_path, limit):
+    def test_bucket_entries_and_pairs_grow_in_proportion_where_few_repos_match(self, spark):
+        def n_rows(n_repos):
+            label = F.pmod(F.xxhash64("id"), F.lit(500)).cast("string").alias("label")
+            used = spark.range(8 * n_repos).select((F.col("id") % n_repos).alias("repo"), label)
+            n_entries = n_repos * len(BAND_WIDTHS)
+            n_pairs = candidates(sign(used.distinct()), threshold=0.0).count()
+            assert n_pairs < n_entries / 10
+            return n_entries + n_pairs
+
+        assert n_rows(20_000) <= 4.5 * n_rows(5_000)
+
+    def test_a_crowd_of_near_copies_among_random_sets(self, spark, tmp_path):
         generator = random.Random(1)
         sets = [[*"abcde", f"own-{n}", None] for n in range(150)]
         sets += [generator.sample("abcdefghijklmnopqrstuvwxyzABCD", 4 + n % 9) for n in range(250)]
@@ -163,8 +194,7 @@ class TestSimilarRepos:
             for label in names
             for number in (1, 2)
         ]
-        folder = write_tables(tmp_path, {"hist_labels": rows})
-        self.check(match_by_labels(read_table(spark, folder, datasets.LABELS), **limit), folder)
+        self.check(spark, write_tables(tmp_path, {"hist_labels": rows}))
 
 
 class TestSynonyms:
@@ -188,13 +218,25 @@ class TestSynonyms:
             ("wish", "enhancement"),
         ]
 
-    def test_mirrors_of_the_same_issues_create_no_further_groups(self, spark, sample_dir):
+    def test_the_samples_naming_schemes_are_found_and_nothing_else(self, spark, each_sample):
+        truth = {
+            "bug": ["kind/defect", "type: bug"],
+            "enhancement": ["kind/feature", "type: feature"],
+            "documentation": ["kind/docs", "type: docs"],
+            "question": ["kind/support", "type: question"],
+        }
+        expected = {(label, kind) for kind, synonyms in truth.items() for label in synonyms}
+        groups = estimates.label_synonym_groups(spark, each_sample).dropna(subset="affinity")
+        found = set(rows_of(groups, "label", "canonical_label"))
+        assert found <= expected and len(found) >= 7
+
+    def test_renumbered_copies_of_the_issues_change_no_group(self, spark, sample_dir):
         issues = read_table(spark, sample_dir, feeds.ISSUES)
-        mirrors = F.array(*[F.concat("repo", F.lit(f"-mirror-{n}")) for n in range(20)])
-        mirrored = synonym_groups(issues.withColumn("repo", F.explode(mirrors)))
-        groups = rows_of(synonym_groups(issues), "label", "canonical_label")
-        assert ("kind/defect", "bug") in groups
-        assert rows_of(mirrored, "label", "canonical_label") == groups
+        copies = issues.withColumn("copy", F.explode(F.lit(list(range(10))))).withColumns(
+            {"repo": F.concat_ws("-", "repo", "copy"), "number": F.expr("number * 10 + copy")}
+        )
+        once, often = (synonym_groups(rows).drop("n_issues") for rows in (issues, copies))
+        assert rows_of(often) == rows_of(once)
 
     def test_every_label_appears_once_under_one_that_stands_for_itself(self, spark, awkward_dir):
         sql = """SELECT lower(l.name) AS label, count(DISTINCT (repo, number))
@@ -221,23 +263,42 @@ class TestReferrerVisits:
         truth = [(day(n), site, v * shares[site]) for n, v in views.items() if v for site in shares]
         assert_same_rows(rows_of(result, "date", "site", "visits"), truth)
 
-    def test_awkward_answers_against_a_plain_loop(self, spark, awkward_dir):
-        sql = """SELECT DISTINCT ON (1, 2) repo, fetched_at::DATE, views, referrers
-                 FROM traffic_polls WHERE referrers IS NOT NULL ORDER BY fetched_at DESC"""
-        covering, visits = Counter(), Counter()
-        for repo, poll_day, entries, sites in run_sql(sql, awkward_dir):
-            entries = [entry for entry in entries or [] if entry and entry["timestamp"]]
-            dated = {entry["timestamp"].date(): entry["count"] for entry in entries}
-            days = [poll_day - datetime.timedelta(days=age) for age in range(14)]
-            views = [max(dated.get(date) or 0, 0) for date in days]
-            for date, count in zip(days, views):
-                covering[date, repo] += 1
-                share = count / sum(views) if any(views) else 1 / 14
-                for site in filter(None, sites):
-                    visits[date, repo, site["referrer"]] += max(site["count"] or 0, 0) * share
-        expected = [
-            (*key, count / covering[key[:2]], covering[key[:2]])
-            for key, count in visits.items()
-            if count and key[2] is not None
+    def test_a_site_that_vanishes_from_a_short_list_had_all_visits_on_the_oldest_day(self, spark):
+        def poll(repo, last, *sites):
+            views = [(at(n, 0), 150, 1) for n in range(last - 13, last + 1)]
+            return repo, at(last), views, None, list(sites)
+
+        full_list = [(f"site-{n}", 200, 1) for n in range(10)]
+        polls = [poll(repo, 14, ("x", 140, 1)) for repo in "ab"]
+        polls += [poll("a", 15), poll("b", 15, *full_list)]
+        result = estimate_daily_visits(frame(spark, feeds.TRAFFIC, *polls)).where("site = 'x'")
+        crowded_out = [("b", day(n), 10) for n in range(1, 16)]
+        assert rows_of(result, "repo", "date", "visits") == [("a", day(1), 140), *crowded_out]
+
+    def test_every_total_is_reproduced_when_bursts_do_not_follow_views(self, spark):
+        generator = random.Random(2)
+        visits = {
+            (site, n): generator.choice([0] * 5 + [3] * 10 + [300])
+            for site in "uvwxyz"
+            for n in range(1, 61)
+        }
+        poll_days = (14, 15, 18, 21, 25, 26, 30, 33, 37, 40, 44, 60)
+        totals = {
+            (site, last): sum(visits[site, n] for n in range(last - 13, last + 1))
+            for site in "uvwxyz"
+            for last in poll_days
+        }
+        polls = [
+            ("a", at(last), None, None, [(site, totals[site, last], 1) for site in "uvwxyz"])
+            for last in poll_days
         ]
-        assert_same_rows(rows_of(estimates.daily_referrer_visits(spark, awkward_dir)), expected)
+        result = estimate_daily_visits(frame(spark, feeds.TRAFFIC, *polls))
+        found = Counter({row[:2]: row[2] for row in rows_of(result, "site", "date", "visits")})
+        for (site, last), total in totals.items():
+            window = [found[site, day(n)] for n in range(last - 13, last + 1)]
+            assert sum(window) == pytest.approx(total, rel=0.05)
+
+    def test_awkward_answers_give_each_day_and_site_once(self, spark, awkward_dir):
+        rows = rows_of(estimates.daily_referrer_visits(spark, awkward_dir))
+        assert 0 < len({row[:3] for row in rows}) == len(rows)
+        assert all(site is not None and 0 < visits < math.inf for _, _, site, visits, _ in rows)
