@@ -32,6 +32,7 @@ from repotide.storage import files
 from repotide.storage.histories import (
     CsvHistories,
     HistoryStore,
+    NarrowerKey,
     ParquetHistories,
     UnreadableHistory,
 )
@@ -58,14 +59,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (UnreadableHistory, AnalysisException) as error:
+    except (UnreadableHistory, NarrowerKey, files.UnusablePath, AnalysisException) as error:
         sys.exit(f"repotide: error: {error}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Rebuild the reports, after folding in new polls if asked to."""
+    """Rebuild the reports, after folding in new polls if asked to, and print where they are."""
+    store = _store(options)
     written = main_job.run(
-        _store(options),
+        store,
         options.reports,
         _chosen(options),
         fetch=options.fetch is not None,
@@ -75,7 +77,7 @@ def _run(options: argparse.Namespace) -> None:
         commit_mode=options.commit_mode,
     )
     for name in written:
-        print(f"{options.reports}/{name}")
+        print(*VersionedFolder(store.spark, f"{options.reports}/{name}").current())
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -101,6 +103,14 @@ def _queries(options: argparse.Namespace) -> None:
         print(f"{name:30} {query.__doc__}")
 
 
+def _current(options: argparse.Namespace) -> None:
+    """List the folders that hold the current rows of histories or reports."""
+    spark = build_session()
+    for table in files.glob(spark, options.folder, options.name):
+        for path in VersionedFolder(spark, table).locations():
+            print(path)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """List replaced versions of histories or reports, which are safe to delete."""
     spark = build_session()
@@ -117,9 +127,10 @@ def _store(options: argparse.Namespace) -> HistoryStore:
     return _STORES[options.format](spark, options.histories, seed)
 
 
-def _chosen(options: argparse.Namespace) -> list[str | datasets.Dataset]:
+def _chosen(options: argparse.Namespace) -> list[datasets.Dataset]:
     rekeyed = {"referrers": datasets.REFERRERS_BY_SITE} if options.all_sites else {}
-    return [rekeyed.get(name, name) for name in options.datasets]
+    chosen = datasets.choose(rekeyed.get(name, name) for name in options.datasets)
+    return [dataset.stamped() for dataset in chosen] if options.stamp else chosen
 
 
 def _rules(options: argparse.Namespace) -> PollRules:
@@ -158,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True, help="folder with the poll and history tables")
     query.add_argument("--output", help="a new folder for the result")
 
+    current = command("current", _current)
+    current.add_argument("folder")
+    current.add_argument("name", nargs="?", default="*", help="one report or table; default all")
+
     command("queries", _queries)
     command("superseded", _superseded).add_argument("folder")
     return parser
@@ -171,3 +186,4 @@ def _add_history_options(parser: argparse.ArgumentParser) -> None:
     add("--exclude", nargs="*", default=(), metavar="REPO", help="ignore these repos' polls")
     add("--whole-days", action="store_true", help="start the commit look-back at midnight")
     add("--all-sites", action="store_true", help="keep every referrer of a day, not the last")
+    add("--stamp", action="store_true", help="store poll times, so that a late poll cannot win")

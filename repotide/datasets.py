@@ -30,13 +30,21 @@ class Dataset:
         """The counts that the dataset records."""
         return [f.name for f in self.schema if f.dataType == LONG and f.name not in self.key]
 
+    @property
+    def is_all_key(self) -> bool:
+        """Whether a row is nothing but its key, so that an upsert can only add rows."""
+        return set(self.key) == set(self.schema.names)
+
     def keyed_by(self, *key: str) -> "Dataset":
         """The same dataset, upserted under another key."""
         return replace(self, key=key)
 
     def stamped(self) -> "Dataset":
-        """The same dataset with each row's ``fetched_at``, so that late polls cannot win."""
-        if "fetched_at" in self.schema.names:
+        """The same dataset with each row's ``fetched_at``, so that late polls cannot win.
+
+        Rows that are all key have no value to lose, and stay as they are.
+        """
+        if "fetched_at" in self.schema.names or self.is_all_key:
             return self
         return replace(self, schema=extended(self.schema, fetched_at=TIMESTAMP))
 

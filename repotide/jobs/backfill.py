@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
+from repotide.feeds import POLL_KEY
 from repotide.operators.changes import INSERT, UNCHANGED, UPDATE, reading_effects, traffic_readings
 from repotide.operators.derive import PollRules
-from repotide.operators.scope import runs_between, span_of_runs
+from repotide.operators.scope import runs_between, scope_to_repos, span_of_runs
 from repotide.operators.upsert import union_all
 from repotide.runtime import cached, in_parallel
-from repotide.schemas import LONG, STRING, TIMESTAMP, record, single_row
+from repotide.schemas import INT, LONG, STRING, TIMESTAMP, record, single_row
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
 from repotide.storage.tables import Table
 
-TRAFFIC_DATASETS = (datasets.VIEWS, datasets.CLONES)
+TRAFFIC_DATASETS = (datasets.VIEWS.stamped(), datasets.CLONES.stamped())
 
 _LOG = record(
     dataset=STRING,
@@ -27,14 +28,18 @@ _LOG = record(
     unchanged=LONG,
     history_rows=LONG,
 )
+_CLAIMS = record(repo=STRING, fetched_at=TIMESTAMP, step=INT)
 
 
 class TrafficBackfill:
     """Applies runs in order of time and logs, exactly once, what each of them changed.
 
-    A step first logs its runs against the untouched histories, then upserts them, and then
-    records its progress. A log that is ahead of the progress thus means an interrupted step,
-    whose upserts are safe to repeat. All state is in ``folder``.
+    A step claims its polls, logs them against the untouched histories, upserts them, and then
+    records its progress. Claims that are ahead of the progress thus mean an interrupted step,
+    which is safe to repeat. All state is in ``folder``.
+
+    A poll is due once its traffic and its catalogue entry have both landed. One that lands late
+    gets a further log entry under its run, and adds only what no newer poll has reported.
     """
 
     def __init__(
@@ -43,12 +48,13 @@ class TrafficBackfill:
         self.polls = polls
         self.store = store
         self.rules = rules
+        self.claims = Table(store.spark, f"{folder}/claims", _CLAIMS)
         self.log = Table(store.spark, f"{folder}/log", _LOG)
-        self.progress = Table(store.spark, f"{folder}/progress", record(fetched_at=TIMESTAMP))
+        self.progress = Table(store.spark, f"{folder}/progress", record(step=INT))
 
     def pending_runs(self) -> int:
-        """How many runs are still to be applied."""
-        return _runs(self._polls_after(_newest(self.progress))).count()
+        """How many runs have polls that are still to be applied."""
+        return _runs(self._pending(self._steps_done())).count()
 
     def run(self, runs_per_step: int | None = None) -> None:
         """Apply all pending runs, by default in one step."""
@@ -57,27 +63,33 @@ class TrafficBackfill:
 
     def step(self, max_runs: int | None = None) -> bool:
         """Finish an interrupted step or apply the next runs. False if there was nothing to do."""
-        applied, logged = _newest(self.progress), _newest(self.log)
-        pending = self._polls_after(applied)
-        interrupted = logged is not None and (applied is None or logged > applied)
-        until = logged if interrupted else _last_of_next(_runs(pending), max_runs)
-        if until is None:
-            return False
-
-        polls = {feed: runs_between(rows, None, until) for feed, rows in pending.items()}
+        step = self._steps_done() + 1
+        if not self.claims.has_batch(step):
+            pending = self._pending(step - 1)
+            until = _last_of_next(_runs(pending), max_runs)
+            if until is None:
+                return False
+            due = runs_between(pending, None, until)
+            self.claims.append(due.withColumn("step", F.lit(step)), step)
+
+        claimed = self.claims.read(step)
+        span = span_of_runs(claimed)
+        polls = {feed: runs_between(rows, *span) for feed, rows in self.polls.items()}
+        polls[feeds.REPOS] = scope_to_repos(polls[feeds.REPOS], claimed)
         batches = {d: traffic_readings(polls, d, self.rules) for d in TRAFFIC_DATASETS}
         with cached(*batches.values()):
-            if not interrupted:
-                self.log.append(self._log_entries(batches), until.isoformat())
+            self.log.append(self._log_entries(batches), step)
             in_parallel(self.store.spark, lambda d: self.store.upsert(d, batches[d]), batches)
-        self.progress.replace(single_row(self.store.spark, fetched_at=F.lit(until)))
+        self.progress.replace(single_row(self.store.spark, step=F.lit(step)))
         return True
 
-    def _polls_after(self, applied: datetime | None) -> Polls:
-        if applied is None:
-            return self.polls
-        is_later = F.col("fetched_at") > applied
-        return {feed: rows.where(is_later) for feed, rows in self.polls.items()}
+    def _steps_done(self) -> int:
+        return self.progress.read().first().step if self.progress.exists() else 0
+
+    def _pending(self, steps_done: int) -> DataFrame:
+        landed = self.polls[feeds.TRAFFIC].select(*POLL_KEY).distinct()
+        applied = self.claims.read().where(F.col("step") <= steps_done)
+        return scope_to_repos(landed, self.polls[feeds.REPOS]).join(applied, POLL_KEY, "left_anti")
 
     def _log_entries(self, batches: dict[Dataset, DataFrame]) -> DataFrame:
         entries = union_all(
@@ -100,13 +112,9 @@ def _effects_per_run(history: DataFrame, batch: DataFrame, dataset: Dataset) ->
     return union_all([per_run, opening_balance]).withColumn("dataset", F.lit(dataset.name))
 
 
-def _runs(polls: Polls) -> DataFrame:
-    return polls[feeds.TRAFFIC].select("fetched_at").distinct()
+def _runs(polls: DataFrame) -> DataFrame:
+    return polls.select("fetched_at").distinct()
 
 
 def _last_of_next(runs: DataFrame, n: int | None) -> datetime | None:
     return span_of_runs(runs if n is None else runs.orderBy("fetched_at").limit(n))[1]
-
-
-def _newest(table: Table) -> datetime | None:
-    return span_of_runs(table.read())[1] if table.exists() else None

@@ -34,6 +34,10 @@ class ParsedFeeds:
         routes[self.quarantine] = rejected_lines(judged)
         in_parallel(self.spark, lambda table: table.append(routes[table], delivery), routes)
 
+    def compact(self) -> None:
+        """Merge the small files of recent deliveries."""
+        in_parallel(self.spark, Table.compact, [*self.records.values(), self.quarantine])
+
     def polls(self, delivery: str | int | None = None) -> Polls:
         """The accepted records of one delivery, or of all, as feeds.
 

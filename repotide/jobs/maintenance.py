@@ -28,7 +28,7 @@ def copy_histories(
     """Copy histories to another store, for instance from CSV to Parquet or back."""
 
     def copy(dataset: Dataset) -> None:
-        target.replace(dataset, source.read(dataset))
+        target.replace(dataset.keyed_by(*source.key_of(dataset)), source.read(dataset))
 
     in_parallel(target.spark, copy, datasets.choose(chosen))
 

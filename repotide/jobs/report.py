@@ -12,7 +12,7 @@ from repotide.datasets import Dataset
 from repotide.operators import reports
 from repotide.runtime import in_parallel
 from repotide.schemas import DATE, DOUBLE, INT, LONG, STRING, extended, record
-from repotide.storage.histories import HistoryStore, UnreadableHistory
+from repotide.storage.histories import HistoryStore, UnreadableHistory, reading
 from repotide.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -111,25 +111,24 @@ def build_reports(store: HistoryStore, folder: str, wanted: Iterable[Report]) ->
     """
 
     def export(report: Report) -> str | None:
-        history = _usable_history(store, report)
-        if history is None:
-            return None
-        report.table(store.spark, folder).replace(report.build(history))
-        return report.name
+        try:
+            with reading(report.dataset):
+                history = store.read(report.dataset)
+                if _is_usable(history, report):
+                    report.table(store.spark, folder).replace(report.build(history))
+                    return report.name
+        except UnreadableHistory as error:
+            log.warning("skipping report %s: %s", report.name, error)
+        return None
 
     return [name for name in in_parallel(store.spark, export, wanted) if name]
 
 
-def _usable_history(store: HistoryStore, report: Report) -> DataFrame | None:
-    try:
-        history = store.read(report.dataset)
-    except UnreadableHistory as error:
-        log.warning("skipping report %s: %s", report.name, error)
-        return None
+def _is_usable(history: DataFrame, report: Report) -> bool:
     if absent := [name for name in report.needs if name not in history.columns]:
         log.warning("skipping report %s: its history lacks %s", report.name, ", ".join(absent))
-        return None
+        return False
     if history.isEmpty():
         log.info("skipping report %s: its history is empty", report.name)
-        return None
-    return history
+        return False
+    return True

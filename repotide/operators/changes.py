@@ -32,17 +32,22 @@ def reading_effects(history: DataFrame, readings: DataFrame, dataset: Dataset) -
 
     Returns the key, ``fetched_at``, ``change`` and the ``old`` and ``new`` value of a dataset
     with one measure. All runs are handled at once; a key has at most one reading per run.
+    A reading that is older than the stamp of the saved row leaves it unchanged.
     """
     (measure,) = dataset.measures
-    in_order = Window.partitionBy(*dataset.key).orderBy("is_new", "fetched_at")
+    saved = history.select(*[c for c in dataset.stamped().schema.names if c in history.columns])
+    same_key = Window.partitionBy(*dataset.key)
+    in_order = same_key.orderBy("fetched_at", "is_new")
+    stamp = F.max(F.when(~F.col("is_new"), F.col("fetched_at"))).over(same_key)
     old = F.lag(measure).over(in_order)
     change = (
-        F.when(F.lag("is_new").over(in_order).isNull(), INSERT)
+        F.when(F.col("fetched_at") < stamp, UNCHANGED)
+        .when(F.lag("is_new").over(in_order).isNull(), INSERT)
         .when(old.eqNullSafe(F.col(measure)), UNCHANGED)
         .otherwise(UPDATE)
     )
     return (
-        append_batch(history.select(*dataset.key, measure), readings)
+        append_batch(saved, readings)
         .withColumns({"change": change, "old": old, "new": F.col(measure)})
         .where("is_new")
         .select(*dataset.key, "fetched_at", "change", "old", "new")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.feeds import POLL_KEY
+from repotide.functions.dates import utc_day
 from repotide.functions.fields import is_fork
 
 TRACKED = "tracked"
@@ -60,6 +61,19 @@ def span_of_runs(rows: DataFrame) -> tuple[datetime | None, datetime | None]:
     return tuple(None if end is None else _EPOCH + timedelta(microseconds=end) for end in ends)
 
 
+def in_runs_of(polls: DataFrame) -> Column:
+    """A filter for the runs of ``polls`` that reaches a Parquet scan: one span per day with any."""
+    ends = [F.unix_micros(end("fetched_at")) for end in (F.min, F.max)]
+    spans = [
+        F.col("fetched_at").between(*[F.timestamp_micros(F.lit(end)) for end in span])
+        for _, *span in polls.groupBy(utc_day("fetched_at")).agg(*ends).collect()
+    ]
+    # Joining them in turns keeps the expression shallow.
+    while len(spans) > 1:
+        spans = [*spans[2:], spans[0] | spans[1]]
+    return spans[0] if spans else F.lit(False)
+
+
 def newest_polls(rows: DataFrame) -> DataFrame:
     """Each repo's last poll among ``rows``."""
     return rows.groupBy("repo").agg(F.max("fetched_at").alias("fetched_at"))

@@ -12,6 +12,7 @@ ROWS_PER_TASK = 250_000
 # Only this many keys are salted. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 2_000
+KEY_SLOTS = 1 << 20
 
 
 def salted_join(
@@ -49,6 +50,20 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose ``key`` occurs in a batch, and those of a few other keys, without a shuffle.
+
+    Only the hash slots of the batch's keys are broadcast, so ``KEY_SLOTS`` bounds that however
+    large the batch is. Null keys count like any other.
+    """
+
+    def slot() -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS))
+
+    wanted = F.broadcast(batch.select(slot().alias("_slot")).distinct())
+    return rows.join(wanted, slot() == F.col("_slot"), "left_semi")
+
+
 def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``range``, which numbers task-sized stretches of the rows in ``order``.
 

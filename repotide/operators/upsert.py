@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.operators.spread import narrowed_to
+
 # What makes one row of a batch later than another: its run, then its place in a list.
 ARRIVAL = ("fetched_at", "position")
 
@@ -52,6 +54,7 @@ def upsert_history(history: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     """The history after a batch: rows are replaced, never added up, and none is deleted.
 
     A history that has a ``fetched_at`` column keeps its rows that are newer than the batch's.
+    A new row without a time always wins.
     """
     return _last_writes(append_batch(history, batch), key, history.columns)
 
@@ -65,6 +68,11 @@ def upsert_in_order(history: DataFrame, latest: DataFrame, key: Sequence[str]) -
     return _last_writes(both, key, history.columns).sortWithinPartitions(*stored_order(key))
 
 
+def unseen_rows(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of a batch that the history lacks. Little else of the history is shuffled."""
+    return batch.select(*key).subtract(narrowed_to(history, batch, key).select(*key))
+
+
 def stored_order(key: Sequence[str]) -> list[Column]:
     """Ascending by the key columns, nulls last."""
     return [F.asc_nulls_last(name) for name in key]
@@ -76,5 +84,7 @@ def order_history(history: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _last_writes(both: DataFrame, key: Sequence[str], stored: Sequence[str]) -> DataFrame:
-    order = ["fetched_at", "is_new", "position"]
+    order = ["is_untimed", "fetched_at", "is_new", "position"]
+    if "fetched_at" in stored:
+        both = both.withColumn("is_untimed", F.col("is_new") & F.isnull("fetched_at"))
     return keep_last(both, key, order).drop(*[name for name in order if name not in stored])

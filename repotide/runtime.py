@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,8 +46,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="repotide-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_local_session()
     return f"{shared.rstrip('/')}/repotide-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -100,3 +100,8 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='repotide-')}"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from repotide.runtime import materialize
 from repotide.schemas import DATE, LONG, STRING, record
 
 # Fields may hold line breaks, so a reader cannot split a file; this keeps each one small.
@@ -39,18 +40,26 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan files whose header is that of ``schema``. Check them with ``count_bad_rows``."""
+    """Scan files whose header is that of ``schema``. They must be known to be sound."""
     text = _read_text(spark, path, schema)
-    return text.select(*[_value(text[i], f.dataType).alias(f.name) for i, f in enumerate(schema)])
+    return text.select(*_values(text, schema))
 
 
-def count_bad_rows(spark: SparkSession, path: str, schema: StructType) -> int:
-    """How many rows have too few or too many fields, or a value that is not of its type."""
+def load_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
+    """Parse the files once into shared scratch space; return the rows and how many are bad.
+
+    A bad row has too few or too many fields, or a value that is not of its type.
+    """
     text = _read_text(spark, path, schema)
-    is_bad = F.col(_RAGGED).isNotNull()
-    for i, field in enumerate(schema):
-        is_bad |= text[i].isNotNull() & _value(text[i], field.dataType).isNull()
-    return text.where(is_bad).count()
+    values, is_bad = _values(text, schema), F.col(_RAGGED).isNotNull()
+    for i, value in enumerate(values):
+        is_bad |= text[i].isNotNull() & value.isNull()
+    parsed = materialize(text.select(*values, is_bad.alias(_RAGGED)), "csv")
+    return parsed.drop(_RAGGED), parsed.where(_RAGGED).count()
+
+
+def _values(text: DataFrame, schema: StructType) -> list[Column]:
+    return [_value(text[i], field.dataType).alias(field.name) for i, field in enumerate(schema)]
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

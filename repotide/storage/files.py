@@ -1,12 +1,26 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
+
+class UnusablePath(ValueError):
+    """Spark would write to this path, but take it for a pattern when reading it."""
+
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The fully qualified paths below ``folder`` that match ``pattern``, in name order."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+    return sorted(glob_backwards(spark, folder, pattern))
+
+
+def glob_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The same paths from last to first, fetched only as far as they are asked for."""
+    file_system, location = _locate(spark, folder, pattern)
+    found = file_system.globStatus(location) or []
+    return (found[i].getPath().toString() for i in reversed(range(len(found))))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -15,12 +29,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _locate(spark: SparkSession, path: str, *below: str):
+    if set(path) & set(_PATTERN_CHARACTERS):
+        raise UnusablePath(f"{path} must hold none of the characters {_PATTERN_CHARACTERS}")
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")("/".join([path, *below]))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

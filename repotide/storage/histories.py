@@ -1,8 +1,9 @@
 """Where the histories live: as ordered CSV for exchange, or as Parquet split by period."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
-from functools import partial
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,25 +14,45 @@ from pyspark.sql.types import StructField, StructType
 from repotide.datasets import Dataset
 from repotide.functions.dates import month_of
 from repotide.operators.upsert import (
+    ARRIVAL,
     latest_rows,
     order_history,
     stored_order,
     union_all,
+    unseen_rows,
     upsert_in_order,
 )
 from repotide.runtime import cached
 from repotide.schemas import STRING, empty_frame, record
 from repotide.sources import csv
 from repotide.storage import files
-from repotide.storage.versions import WHOLE, VersionedFolder
+from repotide.storage.versions import COMPACT_FROM, WHOLE, Version, VersionedFolder
 
 _SOME_PERIODS = "periods"
+_MORE_ROWS = "rows"
+_KEY_MARKER = "_KEY."
 
 
 class UnreadableHistory(Exception):
     """A history exists but is damaged. It must not be taken for an empty one."""
 
 
+class NarrowerKey(ValueError):
+    """An upsert would merge rows that the history's own key tells apart."""
+
+
+@contextmanager
+def reading(dataset: Dataset) -> Iterator[None]:
+    """Raise ``UnreadableHistory`` where a task fails on a damaged file of this history."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        failure = rf"\[(?:FAILED|CANNOT)_READ_FILE[^\n]*?(\S+/{re.escape(dataset.table)}[/.]\S*\w)"
+        if found := re.search(failure, str(error)):
+            raise UnreadableHistory(f"{found[1]} is damaged") from error
+        raise
+
+
 class HistoryStore(ABC):
     """One history per dataset, each in the versioned folder ``<folder>/<table>``.
 
@@ -63,13 +84,25 @@ class HistoryStore(ABC):
         self._publish(dataset, order_history(rows, dataset.key))
 
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
-        """Merge a batch into the history; the last write wins. An empty one writes nothing."""
+        """Merge a batch into the history; the last write wins. An empty one writes nothing.
+
+        Raises ``NarrowerKey`` if the history was written under a key with further columns.
+        """
+        self._check_key(dataset)
         history = self.read(dataset)
         latest = latest_rows(batch, dataset.key)
         with cached(latest):
             if not latest.isEmpty():
                 self._publish(dataset, _merged(dataset, history, latest))
 
+    def key_of(self, dataset: Dataset) -> tuple[str, ...]:
+        """The dataset's key, and any further key columns that its history was written under."""
+        if current := self.versions(dataset).current():
+            markers = files.glob(self.spark, current[-1], f"{_KEY_MARKER}*")
+            stored = markers[0].rpartition(_KEY_MARKER)[2].split(".") if markers else []
+            return tuple(dict.fromkeys([*dataset.key, *stored]))
+        return self.seed.key_of(dataset) if self.seed else dataset.key
+
     def has_written(self, dataset: Dataset) -> bool:
         """Whether the history has a complete version in this store's folder."""
         return bool(self.versions(dataset).current())
@@ -79,39 +112,50 @@ class HistoryStore(ABC):
         return VersionedFolder(self.spark, f"{self.folder}/{dataset.table}")
 
     def _publish(self, dataset: Dataset, ordered: DataFrame, tag: str = WHOLE) -> None:
-        version = self.versions(dataset).publish(partial(self._write, dataset, ordered), tag)
+        version = self.versions(dataset).publish(lambda to: self._fill(dataset, ordered, to), tag)
         self._last_written[dataset.table] = (version, _typed(dataset, ordered.schema))
 
+    def _fill(self, dataset: Dataset, ordered: DataFrame, version: str) -> None:
+        with reading(dataset):
+            self._write(dataset, ordered, version)
+        files.create_marker(self.spark, f"{version}/{_KEY_MARKER}{'.'.join(self.key_of(dataset))}")
+
+    def _check_key(self, dataset: Dataset) -> None:
+        if further := self.key_of(dataset)[len(dataset.key) :]:
+            raise NarrowerKey(f"{dataset.table} is also keyed by {', '.join(further)}")
+
     def _stored_paths(self, dataset: Dataset) -> list[str]:
         return self.versions(dataset).current()
 
     def _open(self, dataset: Dataset, paths: list[str], newest: str | None) -> DataFrame:
         """Scan ``paths`` with the columns of the history's ``newest`` path, declared ones first."""
-        stored = self._stored_schema(dataset, newest) if newest else None
+        own_version, own_schema = self._last_written.get(dataset.table, (None, None))
+        is_own = bool(newest and own_version and newest.startswith(own_version))
+        try:
+            stored = own_schema if is_own else newest and self._inspect(dataset, newest)
+            return self._select(dataset, stored, paths, is_own)
+        except (PySparkException, Py4JJavaError) as error:
+            raise UnreadableHistory(f"{newest} cannot be read as {self.extension}") from error
+
+    def _select(
+        self, dataset: Dataset, stored: StructType | None, paths: list[str], is_own: bool
+    ) -> DataFrame:
         if not stored or not paths:
             return empty_frame(self.spark, stored or dataset.schema)
         declared = [field for field in dataset.schema if field.name in stored.names]
         if not declared:
-            raise UnreadableHistory(f"{newest} has none of the columns of {dataset.table}")
+            raise UnreadableHistory(f"{paths[-1]} has none of the columns of {dataset.table}")
         others = [field for field in stored if field.name not in dataset.schema.names]
-        return self._scan(stored, paths).select(*[f"`{f.name}`" for f in declared + others])
-
-    def _stored_schema(self, dataset: Dataset, path: str) -> StructType:
-        version, schema = self._last_written.get(dataset.table, (None, None))
-        if version and path.startswith(version):
-            return schema
-        try:
-            return self._inspect(dataset, path)
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableHistory(f"{path} cannot be read as {self.extension}") from error
+        rows = self._scan(stored, paths, is_own)
+        return rows.select(*[f"`{field.name}`" for field in declared + others])
 
     @abstractmethod
     def _inspect(self, dataset: Dataset, path: str) -> StructType:
-        """Check files that this store did not just write, and return their columns."""
+        """The columns of files that this store did not just write."""
 
     @abstractmethod
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        """Read files that have these columns."""
+    def _scan(self, schema: StructType, paths: list[str], is_own: bool) -> DataFrame:
+        """Read files that have these columns. Those that this store just wrote need no check."""
 
     @abstractmethod
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
@@ -125,14 +169,16 @@ class CsvHistories(HistoryStore):
 
     def _inspect(self, dataset: Dataset, path: str) -> StructType:
         header = csv.read_header(self.spark, path)
-        schema = _typed(dataset, [StructField(name, STRING) for name in header])
-        if header and (bad_rows := csv.count_bad_rows(self.spark, path, schema)):
-            raise UnreadableHistory(f"{path} has {bad_rows} damaged row(s)")
-        return schema
+        return _typed(dataset, [StructField(name, STRING) for name in header])
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, paths: list[str], is_own: bool) -> DataFrame:
         (path,) = paths
-        return csv.read_csv(self.spark, path, schema)
+        if is_own:
+            return csv.read_csv(self.spark, path, schema)
+        rows, n_bad = csv.load_csv(self.spark, path, schema)
+        if n_bad:
+            raise UnreadableHistory(f"{path} has {n_bad} damaged row(s)")
+        return rows
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
         csv.write_csv(ordered, path)
@@ -143,6 +189,7 @@ class ParquetHistories(HistoryStore):
 
     An upsert reads and rewrites only the periods that its batch touches, so its cost follows
     the size of the poll, not the length of the history. A period is named by its first day.
+    The label history has no periods; it gains a version with just the unseen rows.
     """
 
     extension = "parquet"
@@ -162,11 +209,14 @@ class ParquetHistories(HistoryStore):
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
         if self.period_folders(dataset):
             self.upsert_periods(dataset, batch)
+        elif self._only_grows(dataset, batch):
+            self._add_unseen(dataset, batch)
         else:
             super().upsert(dataset, batch)
 
     def upsert_periods(self, dataset: Dataset, batch: DataFrame) -> list[str]:
         """Upsert into a dated history and return the periods that the batch touched."""
+        self._check_key(dataset)
         latest = latest_rows(batch, dataset.key)
         with cached(latest):
             touched = self._periods_of(dataset, latest)
@@ -198,6 +248,24 @@ class ParquetHistories(HistoryStore):
         partitions = self.versions(dataset).partitions().items()
         return {name[len(prefix) :]: path for name, path in partitions if name.startswith(prefix)}
 
+    def _only_grows(self, dataset: Dataset, batch: DataFrame) -> bool:
+        if dataset.date_column or not self.has_written(dataset):
+            return False
+        key = set(dataset.key)
+        return set(self.read(dataset).columns) == key == set(batch.columns) - set(ARRIVAL)
+
+    def _add_unseen(self, dataset: Dataset, batch: DataFrame) -> None:
+        def merge(versions: list[Version], path: str) -> None:
+            rows = self._scan(dataset.schema, [version.path for version in versions], True)
+            self._fill(dataset, order_history(rows, dataset.key), path)
+
+        self.versions(dataset).merge_newest(merge, COMPACT_FROM)
+        keys = batch.select(*dataset.key).distinct()
+        unseen = unseen_rows(self.read(dataset), keys, dataset.key)
+        with cached(keys, unseen), reading(dataset):
+            if not unseen.isEmpty():
+                self._publish(dataset, order_history(unseen, dataset.key), _MORE_ROWS)
+
     def _period(self, dataset: Dataset) -> Column:
         date = F.col(dataset.date_column)
         first_day = month_of(date) if self.period == "month" else date
@@ -208,14 +276,12 @@ class ParquetHistories(HistoryStore):
         return sorted(row[0] for row in rows.select(self._period(dataset)).distinct().collect())
 
     def _stored_paths(self, dataset: Dataset) -> list[str]:
-        versions = self.versions(dataset)
-        unsplit = (path for path in versions.current() if files.glob(self.spark, path, "part-*"))
-        return list(versions.partitions().values() or unsplit)
+        return self.versions(dataset).locations()
 
     def _inspect(self, dataset: Dataset, path: str) -> StructType:
         return _typed(dataset, self.spark.read.parquet(path).schema)
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, paths: list[str], is_own: bool) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:

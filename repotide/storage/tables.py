@@ -1,5 +1,7 @@
 """Tables that jobs replace as a whole or append to exactly once."""
 
+import math
+from collections.abc import Callable
 from functools import partial
 from urllib.parse import quote
 
@@ -7,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repotide.schemas import empty_frame
-from repotide.storage.versions import VersionedFolder
+from repotide.storage import files
+from repotide.storage.versions import Version, VersionedFolder
 
+FILE_BYTES = 128 << 20
+# Holds a marker for each batch whose own version was compacted away.
+_COMPACTED = "_compacted"
 _OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
@@ -33,10 +39,7 @@ class Table:
     def read(self, batch: str | int | None = None) -> DataFrame:
         """The rows stored now, or those of one batch. Later writes do not change the frame."""
         paths = self.versions.current() if batch is None else self.versions.tagged(_tag(batch))
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        options = _OPTIONS[self.file_format]
-        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+        return self._load(paths)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -44,9 +47,45 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add ``rows``, unless a batch of this name was added before."""
-        if not self.versions.tagged(_tag(batch)):
+        if not self.has_batch(batch):
             self.versions.publish(partial(self._write, rows), _tag(batch))
 
+    def has_batch(self, batch: str | int) -> bool:
+        """Whether a batch of this name was added, even if it has been compacted since."""
+        tag = _tag(batch)
+        return any(v.tag == tag for v in self.versions.in_force()) or self._was_compacted(tag)
+
+    def compact(
+        self,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        file_bytes: int = FILE_BYTES,
+    ) -> None:
+        """Rewrite the recent appends as one version with files of about ``file_bytes``.
+
+        ``reduce`` may drop rows that others among them have made obsolete.
+        """
+
+        def write(merged: list[Version], path: str) -> None:
+            paths = [version.path for version in merged]
+            n_bytes = sum(files.size(self.spark, folder) for folder in paths)
+            n_files = max(1, math.ceil(n_bytes / file_bytes))
+            self._write(reduce(self._load(paths)).repartition(n_files), path)
+            for version in merged:
+                if version.is_addition and not self._was_compacted(version.tag):
+                    marker = f"{self.versions.path}/{_COMPACTED}/{version.tag}"
+                    files.create_marker(self.spark, marker)
+
+        self.versions.merge_newest(write, min_versions=2)
+
+    def _was_compacted(self, tag: str) -> bool:
+        return bool(files.glob(self.spark, f"{self.versions.path}/{_COMPACTED}", tag))
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        options = _OPTIONS[self.file_format]
+        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.select(*self.schema.names).write.options(**_OPTIONS[self.file_format])
         writer.save(path, self.file_format)

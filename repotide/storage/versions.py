@@ -7,51 +7,104 @@ stores cannot do atomically. A folder has one writer at a time.
 
 import posixpath
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from repotide.storage import files
 
 WHOLE = "whole"
-_MARKER = "/_COMPLETE."
+# Jobs that keep adding versions compact them once this many have piled up.
+COMPACT_FROM = 16
+_MERGED = "merged-from-"
+_MARKER = "_COMPLETE."
+
+
+class Version(NamedTuple):
+    """A complete version's folder and tag."""
+
+    path: str
+    tag: str
+
+    @property
+    def is_addition(self) -> bool:
+        """Whether it replaces no other version."""
+        return self.tag != WHOLE and not self.tag.startswith(_MERGED)
+
+    @property
+    def reaches_back_to(self) -> int:
+        """The number of the oldest version that it stands for."""
+        if self.is_addition:
+            return _number(self.path)
+        return 0 if self.tag == WHOLE else int(self.tag.removeprefix(_MERGED))
 
 
 class VersionedFolder:
     """The folders ``<path>/version=<n>``.
 
-    Each complete version has a tag. One tagged ``WHOLE`` replaces all before it; any other
-    adds to them, and replaces just the partitions (``<column>=<value>`` folders) that it holds.
+    Each complete version has a tag. One tagged ``WHOLE`` replaces all before it, and a merged one
+    the versions that it was made from. Any other adds to those before it, and replaces just the
+    partitions (``<column>=<value>`` folders) that it holds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def in_force(self) -> list[Version]:
+        """The versions in force, oldest first. Replaced folders are not opened."""
+        found: list[Version] = []
+        for path in files.glob_backwards(self.spark, self.path, "version=*"):
+            if found and _number(path) >= found[-1].reaches_back_to:
+                continue
+            for marker in files.glob(self.spark, path, f"{_MARKER}*"):
+                found.append(Version(path, posixpath.basename(marker).removeprefix(_MARKER)))
+            if found and found[-1].reaches_back_to <= 1:
+                break
+        return found[::-1]
+
     def current(self) -> list[str]:
-        """The versions in force, oldest first."""
-        in_force = []
-        for version, tag in self._complete():
-            if tag == WHOLE:
-                in_force.clear()
-            in_force.append(version)
-        return in_force
+        """The folders of the versions in force, oldest first."""
+        return [version.path for version in self.in_force()]
 
     def partitions(self) -> dict[str, str]:
         """By name, the folder in force for each partition."""
         return {posixpath.basename(path): path for path in self._partition_folders()}
 
+    def locations(self) -> list[str]:
+        """The folders whose files, read plainly by any tool, hold each current row once."""
+        unsplit = (path for path in self.current() if files.glob(self.spark, path, "part-*"))
+        return list(self.partitions().values() or unsplit)
+
     def tagged(self, tag: str) -> list[str]:
-        """The complete versions with this tag."""
-        return [version for version, found in self._complete() if found == tag]
+        """The complete versions with this tag, in force or not."""
+        markers = files.glob(self.spark, self.path, f"version=*/{_MARKER}{tag}")
+        return [posixpath.dirname(marker) for marker in markers]
 
     def publish(self, write: Callable[[str], None], tag: str = WHOLE) -> str:
         """Let ``write`` fill the next version's folder, then mark and return that folder."""
-        taken = [int(version.rpartition("=")[2]) for version in self._started()]
-        version = f"{self.path}/version={max(taken, default=0) + 1:08d}"
+        last = next(files.glob_backwards(self.spark, self.path, "version=*"), None)
+        version = f"{self.path}/version={_number(last) + 1 if last else 1:08d}"
         write(version)
-        files.create_marker(self.spark, f"{version}{_MARKER}{tag}")
+        files.create_marker(self.spark, f"{version}/{_MARKER}{tag}")
         return files.qualified(self.spark, version)
 
+    def merge_newest(self, write: Callable[[list[Version], str], None], min_versions: int) -> None:
+        """Let ``write`` merge the newest versions into one, if there are ``min_versions``.
+
+        An earlier merge takes part only once the versions after it have grown to its size. So a
+        row is rewritten a logarithmic number of times, and as few versions stay in force.
+        """
+        in_force, chosen, n_bytes = self.in_force(), [], 0
+        for version in reversed(in_force if len(in_force) >= min_versions else []):
+            size = files.size(self.spark, version.path)
+            if size > n_bytes and not version.is_addition:
+                break
+            chosen.insert(0, version)
+            n_bytes += size
+        if len(chosen) >= min_versions:
+            self.publish(lambda path: write(chosen, path), f"{_MERGED}{chosen[0].reaches_back_to}")
+
     def superseded(self) -> list[str]:
         """Replaced and abandoned folders, which no new reader will open.
 
@@ -61,18 +114,14 @@ class VersionedFolder:
         if partitions:
             # The first version stays even when emptied: its marker hides those before it.
             needed = [needed[0], *map(posixpath.dirname, partitions)]
-        folders = [path for path in self._started() if path < max(needed, default="")]
+        started = files.glob(self.spark, self.path, "version=*")
+        folders = [path for path in started if path < max(needed, default="")]
         folders += [p for p in self._partition_folders() if posixpath.dirname(p) in needed]
         return sorted(set(folders) - set(needed) - partitions)
 
-    def _started(self) -> list[str]:
-        return files.glob(self.spark, self.path, "version=*")
+    def _partition_folders(self) -> list[str]:
+        return [found for path in self.current() for found in files.glob(self.spark, path, "*=*")]
 
-    def _complete(self) -> list[list[str]]:
-        markers = files.glob(self.spark, self.path, f"version=*{_MARKER}*")
-        return [marker.rsplit(_MARKER, 1) for marker in markers]
 
-    def _partition_folders(self) -> list[str]:
-        in_force = set(self.current())
-        found = files.glob(self.spark, self.path, "version=*/*=*") if in_force else []
-        return [path for path in found if posixpath.dirname(path) in in_force]
+def _number(version: str) -> int:
+    return int(version.rpartition("=")[2])

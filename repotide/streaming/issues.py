@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from repotide.datasets import LABELS
 from repotide.functions.fields import CLOSED, OPEN
 from repotide.operators.derive import filter_state, issue_labels
-from repotide.operators.upsert import append_batch
+from repotide.operators.spread import narrowed_to
+from repotide.operators.upsert import append_batch, keep_last, unseen_rows
 from repotide.runtime import cached
 from repotide.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, extended, record
 from repotide.storage.tables import Table
 from repotide.streaming.job import StreamJob
 
 _SIGHTING = record(repo=STRING, number=LONG, fetched_at=TIMESTAMP)
+_PULL = ["repo", "number"]
 
 
 class LabelCountsStream(StreamJob):
@@ -32,9 +34,12 @@ class LabelCountsStream(StreamJob):
         return issue_labels(issues).select(*LABELS.key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().join(self.history.read(), list(LABELS.key), "left_anti")
+        unseen = unseen_rows(self.history.read(), batch.distinct(), LABELS.key)
         self.history.append(unseen.withColumn("is_new", F.lit(True)), batch_id)
 
+    def compact(self) -> None:
+        self.history.compact()
+
     def result(self) -> DataFrame:
         per_label = self.history.read().groupBy("repo", "label")
         return per_label.agg(F.count("*").alias("n_issues"), F.count_if("is_new").alias("n_new"))
@@ -44,6 +49,7 @@ class PullTransitionsStream(StreamJob):
     """Records when a pull is first seen ``closed`` after being open, or ``reopened``.
 
     Runs must arrive whole and in order. A pull listed in both states in one run is closed.
+    A batch looks up, and appends, the last sightings of its own pulls only.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,19 +65,24 @@ class PullTransitionsStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_closed = F.bool_or(F.col("state") == CLOSED)
         sightings = batch.groupBy(*_SIGHTING.names).agg(is_closed.alias("closed"))
-        by_time = Window.partitionBy("repo", "number").orderBy("fetched_at", "is_new")
+        by_time = Window.partitionBy(*_PULL).orderBy("fetched_at", "is_new")
         neighbours = {
             "previous_at": F.lag("fetched_at").over(by_time),
             "was_closed": F.lag("closed").over(by_time),
             "is_last": F.lead("fetched_at").over(by_time).isNull(),
         }
-        timeline = append_batch(self.last_seen.read(), sightings).withColumns(neighbours)
+        earlier = narrowed_to(self.last_seen.read(), batch, _PULL)
+        timeline = append_batch(earlier, sightings).withColumns(neighbours).where("is_new")
         event = F.when(F.col("closed"), "closed").otherwise("reopened")
         with cached(timeline):
             # Events go first: once the states have moved on, they cannot be found again.
             changes = timeline.where(F.col("closed") != F.col("was_closed"))
             self.events.append(changes.withColumn("event", event), batch_id)
-            self.last_seen.replace(timeline.where("is_last"))
+            self.last_seen.append(timeline.where("is_last"), batch_id)
+
+    def compact(self) -> None:
+        self.events.compact()
+        self.last_seen.compact(lambda sightings: keep_last(sightings, _PULL, ["fetched_at"]))
 
     def result(self) -> DataFrame:
         return self.events.read()

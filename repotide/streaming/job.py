@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.runtime import session_settings
+from repotide.storage.versions import COMPACT_FROM
 
 # No result waits for a watermark, so expired state can wait for the next batch with data.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -30,7 +31,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._compact_and_apply)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, _QUERY_SETTINGS):
@@ -40,6 +41,14 @@ class StreamJob(ABC):
         """Process all that has arrived since the last time, then stop."""
         self.start(*streams).awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the recent appends of the job's tables. A running job does so every few batches."""
+
+    def _compact_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % COMPACT_FROM == 0:
+            self.compact()
+        self.apply(batch, batch_id)
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan."""

@@ -33,6 +33,10 @@ class LandedLinesStream(StreamJob):
             self.parsed.append(batch, batch_id)
             self.counts.append(counts, batch_id)
 
+    def compact(self) -> None:
+        self.parsed.compact()
+        self.counts.compact()
+
     def result(self) -> DataFrame:
         per_outcome = self.counts.read().groupBy(*_OUTCOME)
         return per_outcome.agg(

@@ -9,7 +9,8 @@ from repotide.datasets import Dataset
 from repotide.jobs.maintenance import history_inventory
 from repotide.jobs.refresh import refresh_histories
 from repotide.operators.derive import PollRules
-from repotide.operators.scope import span_of_runs
+from repotide.operators.scope import in_runs_of
+from repotide.operators.spread import narrowed_to
 from repotide.sources.tables import read_polls
 from repotide.storage.histories import HistoryStore
 from repotide.streaming.job import StreamJob
@@ -20,6 +21,7 @@ class RefreshStream(StreamJob):
 
     The poller must land that entry last, so that the poll's other answers are in ``poll_folder``
     by then. Polls may come in any order, because rows keep the ``fetched_at`` that wrote them.
+    A batch scans only its own runs, and drops the answers of other polls before any shuffle.
     """
 
     def __init__(
@@ -40,10 +42,12 @@ class RefreshStream(StreamJob):
         return catalog
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = span_of_runs(batch)
-        if first is not None:
-            polls = read_polls(self.spark, self.poll_folder, self.chosen, first, last)
-            refresh_histories({**polls, feeds.REPOS: batch}, self.store, self.chosen, self.rules)
+        is_due = in_runs_of(batch)
+        polls = {
+            feed: narrowed_to(answers.where(is_due), batch, feeds.POLL_KEY)
+            for feed, answers in read_polls(self.spark, self.poll_folder, self.chosen).items()
+        }
+        refresh_histories({**polls, feeds.REPOS: batch}, self.store, self.chosen, self.rules)
 
     def result(self) -> DataFrame:
         return history_inventory(self.store, self.chosen)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from repotide import feeds
 from repotide.datasets import GENERAL
-from repotide.feeds import LOOK_BACK_DAYS
+from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.operators.derive import repo_summary
-from repotide.operators.scope import drop_forks
+from repotide.operators.scope import drop_forks, newest_polls
+from repotide.operators.spread import narrowed_to
 from repotide.operators.upsert import keep_last, union_all
-from repotide.schemas import LONG, STRING, TIMESTAMP, extended, record
+from repotide.runtime import cached
+from repotide.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, extended, record
 from repotide.storage.tables import Table
 from repotide.streaming.job import StreamJob
 
@@ -22,8 +24,9 @@ _SUMMARY = record(repo=STRING, fetched_at=TIMESTAMP, **dict.fromkeys(GENERAL.mea
 class RepoSummaryStream(StreamJob):
     """Keeps the gauges of each repo's newest poll.
 
-    Pulls and commits wait in a table for their catalogue entry, however late that is. They are
-    let go when a newer entry arrives, so the state stays at about one poll per repo.
+    A batch appends its own rows and a new summary of each repo that it names. Pulls and commits
+    wait for their catalogue entry, however late that is. Compaction lets go of those that a
+    newer entry has overtaken, so the state stays at a few polls per repo.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = LOOK_BACK_DAYS):
@@ -31,27 +34,40 @@ class RepoSummaryStream(StreamJob):
         self.days = days
         self.catalog = Table(spark, f"{folder}/catalog", feeds.REPOS.schema)
         self.activity = Table(spark, f"{folder}/activity", _PULLS_AND_COMMITS)
-        self.summary = Table(spark, f"{folder}/summary", _SUMMARY)
+        versioned = extended(_SUMMARY, fork=BOOLEAN, batch=LONG)
+        self.summaries = Table(spark, f"{folder}/summary", versioned)
 
     def transform(self, catalog: DataFrame, pulls: DataFrame, commits: DataFrame) -> DataFrame:
         commit_times = commits.withColumn("commit", F.struct("commit.committer"))
         return union_all([catalog.withColumn("is_entry", F.lit(True)), pulls, commit_times])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.where("is_entry").select(*self.catalog.schema.names)
-        newest = keep_last(union_all([self.catalog.read(), entries]), ["repo"], ["fetched_at"])
-        self.catalog.replace(newest)
-        catalog = self.catalog.read()
-
-        arrived = batch.where("is_entry IS NULL").select(*self.activity.schema.names)
-        self.activity.replace(
-            union_all([self.activity.read(), arrived])
-            .distinct()
-            .join(catalog.select("repo", F.col("fetched_at").alias("newest")), "repo", "left")
-            .where("newest IS NULL OR fetched_at >= newest")
-        )
-        activity = self.activity.read()
-        self.summary.replace(repo_summary(drop_forks(catalog), activity, activity, self.days))
+        self.catalog.append(batch.where("is_entry"), batch_id)
+        self.activity.append(batch.where("is_entry IS NULL"), batch_id)
+        entries = _newest_entries(narrowed_to(self.catalog.read(), batch, ["repo"]))
+        with cached(entries):
+            activity = narrowed_to(self.activity.read(), entries, POLL_KEY)
+            summaries = repo_summary(entries, activity, activity, self.days)
+            flagged = summaries.join(entries.select(*POLL_KEY, "fork"), POLL_KEY)
+            self.summaries.append(flagged.withColumn("batch", F.lit(batch_id).cast(LONG)), batch_id)
+
+    def compact(self) -> None:
+        def not_overtaken(activity: DataFrame) -> DataFrame:
+            newest = newest_polls(narrowed_to(self.catalog.read(), activity, ["repo"]))
+            dated = activity.distinct().join(newest.toDF("repo", "newest"), "repo", "left")
+            return dated.where("newest IS NULL OR fetched_at >= newest")
+
+        self.catalog.compact(_newest_entries)
+        self.activity.compact(not_overtaken)
+        self.summaries.compact(_last_summaries)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return drop_forks(_last_summaries(self.summaries.read())).select(*_SUMMARY.names)
+
+
+def _newest_entries(catalog: DataFrame) -> DataFrame:
+    return keep_last(catalog, ["repo"], ["fetched_at"])
+
+
+def _last_summaries(summaries: DataFrame) -> DataFrame:
+    return keep_last(summaries, ["repo"], ["batch"])

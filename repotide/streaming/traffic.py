@@ -1,6 +1,6 @@
 """Traffic histories and their reports, kept current from a stream of traffic answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
@@ -19,6 +19,7 @@ from repotide.storage.histories import HistoryStore, ParquetHistories
 from repotide.streaming.job import StreamJob
 
 _CLONE_REPORT = Dataset("clone_report", "clone_report", report.CLONES.schema, ("date", "repo"))
+_MONTH_ENDS = Dataset("month_ends", "month_ends", datasets.CLONES.schema, ("date", "repo"))
 _SITE_MONTHS = Dataset(
     "site_months", "site_months", record(date=DATE, site=STRING, views=LONG), ("date", "site")
 )
@@ -77,20 +78,22 @@ class ViewHistoryStream(TrafficHistoryStream):
 
 
 class CloneReportStream(TrafficHistoryStream):
-    """Keeps cumulative clones current, rewriting them from the first corrected month on."""
+    """Keeps cumulative clones current, rewriting them from the first corrected month on.
+
+    Each repo's total at the end of each month is stored, so earlier months are not read again.
+    """
 
     dataset = datasets.CLONES.stamped()
 
     def update_report(self, months: list[str]) -> None:
-        history = self.history()
-        if self.store.has_written(_CLONE_REPORT):
-            is_affected = F.col("date") >= F.to_date(F.lit(months[0]))
-            settled = history.where(~is_affected)
-            carried = settled.groupBy("repo").agg(total("clones").alias("clones"))
-            totals = cumulative_clones(union_all([carried, history.where(is_affected)]))
-            self.store.replace_periods(_CLONE_REPORT, totals.where(is_affected))
-        else:
-            self.store.replace(_CLONE_REPORT, cumulative_clones(history))
+        summed = self.store.period_folders(_MONTH_ENDS)
+        settled = max((month for month in summed if month < months[0]), default="")
+        affected = sorted(m for m in self.store.period_folders(self.dataset) if m > settled)
+        carried = self.store.read_periods(_MONTH_ENDS, [settled])
+        rows = union_all([carried, self.store.read_periods(self.dataset, affected)])
+        is_affected = F.col("date") >= F.to_date(F.lit(affected[0]))
+        self.store.replace_periods(_CLONE_REPORT, cumulative_clones(rows).where(is_affected))
+        self.store.replace_periods(_MONTH_ENDS, _month_ends(rows, affected))
 
     def result(self) -> DataFrame:
         if self.store.has_written(_CLONE_REPORT):
@@ -121,6 +124,22 @@ class TopReferrersStream(TrafficHistoryStream):
         return top.read() if top.exists() else top_referrers(self.history())
 
 
+def _month_ends(clones: DataFrame, months: list[str]) -> DataFrame:
+    """Each repo's total up to the end of each of ``months``, also of those without a clone."""
+    in_order = Window.partitionBy("repo").orderBy("month")
+    until_next = F.filter(
+        F.lit(months).cast("array<date>"),
+        lambda month: (month >= F.col("month")) & (F.isnull("next") | (month < F.col("next"))),
+    )
+    running = {"clones": F.sum("clones").over(in_order), "next": F.lead("month").over(in_order)}
+    return (
+        clones.groupBy("repo", month_of("date").alias("month"))
+        .agg(total("clones").alias("clones"))
+        .withColumns(running)
+        .select(F.explode(until_next).alias("date"), "repo", "clones")
+    )
+
+
 def _site_months(history: DataFrame) -> DataFrame:
     """Null sites stay, so that a month left with no other site is still replaced."""
     by_month = history.groupBy(month_of("date").alias("date"), "site")

@@ -13,7 +13,7 @@ from repotide.plans import refresh_sql, storage_sql
 from repotide.sources.tables import read_polls, read_table
 from repotide.storage import files
 from repotide.storage.histories import CsvHistories, ParquetHistories, UnreadableHistory
-from tests.support import assert_matches_sql, at, day, file_contents, rows_of
+from tests.support import assert_matches_sql, at, day, file_contents, frame, rows_of
 
 VIEWS_CSV = "date,repo,views\n2024-01-01,a,3\n"
 # Corrupted on purpose.
@@ -78,18 +78,50 @@ def test_a_skipped_report_leaves_its_older_export(spark, tmp_path, content):
     assert file_contents(tmp_path / "reports") == before
 
 
-# A step completes four writes: its log, two histories and its progress.
-@pytest.mark.parametrize("writes_before_stop", [4, 5, 6, 7])
+def test_a_damaged_older_month_skips_only_its_own_report(spark, tmp_path):
+    store = ParquetHistories(spark, str(tmp_path))
+    for dataset in (datasets.VIEWS, datasets.CLONES):
+        store.replace(dataset, frame(spark, dataset, (day(1), "a", 1), (day(40), "a", 2)))
+    (january,) = tmp_path.glob("hist_views/*/month=2024-01-01/*.parquet")
+    january.write_bytes(b"corrupted on purpose")
+
+    assert main.run(ParquetHistories(spark, str(tmp_path)), str(tmp_path)) == ["clones"]
+    with pytest.raises(UnreadableHistory):
+        store.upsert(datasets.VIEWS, frame(spark, datasets.VIEWS, (day(2), "a", 1)))
+
+
+def test_a_poll_that_lands_between_two_sittings_is_applied_exactly_once(spark, tmp_path):
+    def sitting(catalogued, *answers):
+        catalog = frame(spark, feeds.REPOS, *[answer[:2] for answer in answers[:catalogued]])
+        polls = {feeds.REPOS: catalog, feeds.TRAFFIC: frame(spark, feeds.TRAFFIC, *answers)}
+        return TrafficBackfill(polls, store, str(tmp_path))
+
+    store = ParquetHistories(spark, str(tmp_path))
+    newer = ("a", at(9), [(at(2), 50, 1)])
+    late = ("a", at(3), [(at(1), 7, 1), (at(2), 3, 1)])
+    sitting(1, newer).run()
+    assert sitting(1, newer, late).pending_runs() == 0
+    second = sitting(2, newer, late)
+    assert second.pending_runs() == 1
+    second.run()
+    assert not sitting(2, newer, late).step()
+
+    assert rows_of(store.read(datasets.VIEWS), "date", "views") == [(day(1), 7), (day(2), 50)]
+    assert rows_of(second.log.read()) == [("views", at(3), 1, 0, 1, 2), ("views", at(9), 1, 0, 0, 1)]
+
+
+# A step completes five writes: its claims, its log, two histories and its progress.
+@pytest.mark.parametrize("writes_before_stop", [5, 6, 7, 8, 9])
 def test_a_backfill_ends_the_same_wherever_it_was_stopped(
     spark, store, awkward_dir, tmp_path, monkeypatch, writes_before_stop
 ):
     polls = read_polls(spark, awkward_dir, TRAFFIC_DATASETS)
     create_marker, writes = files.create_marker, count()
 
-    def mark_or_die(*arguments):
-        if next(writes) >= writes_before_stop:
+    def mark_or_die(session, path):
+        if "_COMPLETE" in path and next(writes) >= writes_before_stop:
             raise OSError("planned stop")
-        create_marker(*arguments)
+        create_marker(session, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "create_marker", mark_or_die)
@@ -99,8 +131,9 @@ def test_a_backfill_ends_the_same_wherever_it_was_stopped(
     resumed.run()
 
     assert_matches_sql(resumed.log.read(), storage_sql.BACKFILL_LOG, awkward_dir)
-    assert_matches_sql(store.read(datasets.VIEWS), refresh_sql.REFRESHED_VIEWS, awkward_dir)
-    assert_matches_sql(store.read(datasets.CLONES), refresh_sql.REFRESHED_CLONES, awkward_dir)
+    views, clones = (store.read(dataset).drop("fetched_at") for dataset in TRAFFIC_DATASETS)
+    assert_matches_sql(views, refresh_sql.REFRESHED_VIEWS, awkward_dir)
+    assert_matches_sql(clones, refresh_sql.REFRESHED_CLONES, awkward_dir)
 
 
 def test_a_second_label_sync_finds_nothing_to_do(spark, store, awkward_dir):
@@ -151,10 +184,40 @@ class TestCommandLine:
             {"date": str(day(2)), "repo": "a", "views": 5, "point_no": 2},
         ]
         assert capsys.readouterr().out.splitlines() == [
-            f"{tmp_path}/reports/views",
+            f"file:{tmp_path}/reports/views/version=00000001",
             f"file:{tmp_path}/hist_views/{replaced}",
         ]
 
+    def test_printed_folders_hold_each_current_row_once(self, spark, tmp_path, capsys):
+        (tmp_path / "hist_views.csv").write_text(VIEWS_CSV)
+        for _ in range(2):
+            cli.main(["run", f"--histories={tmp_path}", f"--reports={tmp_path}/reports"])
+        unfinished = tmp_path / "reports/views/version=00000003"
+        unfinished.mkdir()
+        (unfinished / "part-0.json").write_text("{}")
+        cli.main(["current", f"{tmp_path}/reports"])
+        cli.main(["current", f"{tmp_path}/reports", "views"])
+        _, printed, *looked_up = capsys.readouterr().out.splitlines()
+        assert looked_up == [printed] * 2
+        assert rows_of(spark.read.json(printed), "views") == [(3,)]
+
+    def test_stamped_deliveries_give_one_history_in_either_order(self, spark, tmp_path):
+        for delivery, count in [("2024-01-03", 3), ("2024-01-09", 50)]:
+            poll = {"repo": "a", "fetched_at": f"{delivery}T00:00:00Z"}
+            views = [{"timestamp": "2024-01-02T00:00:00Z", "count": count}]
+            for entity, line in {"repos": poll, "traffic": {**poll, "views": views}}.items():
+                (tmp_path / delivery / entity).mkdir(parents=True)
+                (tmp_path / delivery / entity / "1.jsonl").write_text(json.dumps(line))
+
+        for order in (["2024-01-03", "2024-01-09"], ["2024-01-09", "2024-01-03"]):
+            histories = f"{tmp_path}/from-{order[0]}"
+            options = [f"--histories={histories}", f"--parsed={tmp_path}", "--datasets", "views"]
+            for name in order:
+                landed = [f"--landing={tmp_path}/{name}", f"--delivery={name}"]
+                cli.main(["ingest", "--stamp", *landed, *options])
+            stored = CsvHistories(spark, histories).read(datasets.VIEWS)
+            assert rows_of(stored) == [(day(2), "a", 50, at(9, 0))]
+
     def test_a_damaged_history_ends_with_a_plain_message(self, awkward_dir, tmp_path):
         (tmp_path / "hist_views.csv").write_text(DAMAGED_CSV)
         folders = [f"--fetch={awkward_dir}", f"--histories={tmp_path}", f"--reports={tmp_path}"]

@@ -9,9 +9,16 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repotide.datasets import CLONES, LABELS, REFERRERS
+from repotide.datasets import CLONES, LABELS, REFERRERS, REFERRERS_BY_SITE
+from repotide.jobs.maintenance import copy_histories
 from repotide.runtime import session_settings
-from repotide.storage.histories import CsvHistories, ParquetHistories, UnreadableHistory
+from repotide.storage.files import UnusablePath
+from repotide.storage.histories import (
+    CsvHistories,
+    NarrowerKey,
+    ParquetHistories,
+    UnreadableHistory,
+)
 from repotide.storage.tables import Table
 from tests.awkward import TEXTS
 from tests.support import at, day, failing, file_contents, frame, in_order, rows_of
@@ -81,6 +88,54 @@ def test_stored_poll_times_keep_late_polls_out(spark, open_store):
     assert rows_of(open_store().read(stamped)) == [newer]
 
 
+def test_a_batch_without_poll_times_wins_over_stamped_rows(spark, open_store):
+    stamped = CLONES.stamped()
+    open_store().upsert(stamped, frame(spark, stamped, (day(1), "a", 5, at(9))))
+    open_store().upsert(CLONES, frame(spark, CLONES, (day(1), "a", 99)))
+    assert rows_of(open_store().read(CLONES), "clones") == [(99,)]
+
+
+def test_a_narrower_key_is_refused_even_after_a_rewrite_or_a_copy(spark, open_store, tmp_path):
+    sites = [(day(1), "a", site, 1) for site in "xyz"]
+    open_store().upsert(REFERRERS_BY_SITE, frame(spark, REFERRERS, *sites))
+    open_store().replace(REFERRERS, open_store().read(REFERRERS))
+    copy = CsvHistories(spark, str(tmp_path / "copy"))
+    copy_histories(open_store(), copy, [REFERRERS])
+    for store in (open_store(), copy, CsvHistories(spark, str(tmp_path / "new"), seed=copy)):
+        with pytest.raises(NarrowerKey, match="site"):
+            store.upsert(REFERRERS, frame(spark, REFERRERS, (day(2), "b", "x", 1)))
+    assert rows_of(open_store().read(REFERRERS)) == sites
+
+
+def test_a_folder_that_readers_would_take_for_a_pattern_is_refused(spark, tmp_path):
+    folder = tmp_path / "h[prod]"
+    folder.mkdir()
+    (folder / "hist_clones.csv").write_text("date,repo,clones\n2024-01-01,a,1\n")
+    with pytest.raises(UnusablePath):
+        CsvHistories(spark, str(folder)).read(CLONES)
+    with pytest.raises(UnusablePath):
+        Table(spark, str(folder), CLONES.schema).replace(frame(spark, CLONES, *SAVED))
+    assert len(file_contents(tmp_path)) == 1
+
+
+def test_a_csv_history_is_not_parsed_again_after_it_was_opened(spark, tmp_path):
+    (tmp_path / "hist_clones.csv").write_text("date,repo,clones\n2024-01-01,a,1\n")
+    history = CsvHistories(spark, str(tmp_path)).read(CLONES)
+    (tmp_path / "hist_clones.csv").write_text("damaged on purpose, so that any read would fail")
+    assert rows_of(history) == SAVED[:1]
+
+
+def test_the_label_history_gains_only_unseen_rows_and_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("repotide.storage.histories.COMPACT_FROM", 3)
+    store, rows = ParquetHistories(spark, str(tmp_path)), [("a", None, n) for n in range(5)]
+    for n in range(1, 6):
+        store.upsert(LABELS, frame(spark, LABELS, *rows[:n]))
+        versions = store.versions(LABELS).current()
+        assert rows_of(spark.read.parquet(versions[-1])) == [rows[n - 1]]
+        assert len(versions) <= 3
+    assert rows_of(ParquetHistories(spark, str(tmp_path)).read(LABELS)) == rows
+
+
 def test_an_upsert_neither_reads_nor_changes_untouched_days(spark, tmp_path):
     store = ParquetHistories(spark, str(tmp_path), period="day")
     store.replace(CLONES, frame(spark, CLONES, *SAVED))
@@ -200,3 +255,37 @@ def test_a_table_takes_each_batch_once_even_after_a_failed_attempt(spark, tmp_pa
         table.append(rows, batch)
     assert rows_of(table.read()) == SAVED
     assert rows_of(table.read("2024/02")) == SAVED[1:]
+
+
+def test_compaction_keeps_every_row_and_remembers_every_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), CLONES.schema)
+    for batch, row in enumerate([*SAVED, SAVED[0]]):
+        table.append(frame(spark, CLONES, row), batch)
+    before = rows_of(table.read())
+    with pytest.raises(Exception, match="planned failure"):
+        table.compact(lambda rows: failing(rows, "clones"))
+    assert rows_of(table.read()) == before
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+
+    superseded = [path.rpartition("/")[2] for path in table.versions.superseded()]
+    assert superseded[:4] == [f"version=0000000{n}" for n in range(1, 5)]
+    shutil.copytree(tmp_path / "table", tmp_path / "kept", ignore=lambda *_: superseded)
+    kept = Table(spark, str(tmp_path / "kept"), CLONES.schema)
+    kept.append(frame(spark, CLONES, SAVED[1]), 1)
+    assert rows_of(kept.read()) == before
+
+
+def test_compaction_leaves_a_large_version_alone_until_the_rest_has_grown(spark, tmp_path):
+    numbers = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    table = Table(spark, str(tmp_path), numbers.schema)
+    table.replace(numbers)
+    (large,) = table.versions.current()
+    for batch in range(2):
+        table.append(spark.range(1), batch)
+    table.compact()
+    assert table.versions.current()[:-1] == [large]
+    table.append(numbers, "as large")
+    table.compact()
+    assert len(table.versions.current()) == 1
+    assert table.read().count() == 100_002

@@ -4,21 +4,22 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
 from repotide.plans import streams
-from repotide.runtime import in_parallel
+from repotide.runtime import in_parallel, session_settings
 from repotide.sources.tables import read_table
 from repotide.storage.histories import ParquetHistories
-from repotide.storage.tables import Table
 from repotide.streaming.commits import DailyCommitsStream
-from repotide.streaming.issues import PullTransitionsStream
+from repotide.streaming.issues import LabelCountsStream, PullTransitionsStream
 from repotide.streaming.job import StreamJob
+from repotide.streaming.refresh import RefreshStream
 from repotide.streaming.replay import inbox, replay, slices
 from repotide.streaming.summary import RepoSummaryStream
 from repotide.streaming.traffic import CloneReportStream, TopReferrersStream
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql, at, commit, day, frame, rows_of
+from tests.support import assert_matches_sql, at, commit, day, frame, rows_moved, rows_of
 from tests.test_queries import SQL_OF
 
 
@@ -47,6 +48,7 @@ def test_a_crash_before_a_batch_is_checkpointed_doubles_nothing(spark, awkward_d
         assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
 
     monkeypatch.setattr(StreamJob, "catch_up", catch_up_with_one_crash)
+    monkeypatch.setattr("repotide.streaming.job.COMPACT_FROM", 1)
     queries = [query for query in SQL_OF if query.__module__ == streams.__name__]
     in_parallel(spark, check, queries)
     assert list(batches_of.values()) == [[0, 1, 1, 2]] * len(queries)
@@ -106,7 +108,7 @@ def test_a_crash_between_events_and_states_loses_and_doubles_no_event(spark, tmp
     job = PullTransitionsStream(spark, str(tmp_path))
     replay(job, [poll(1, "open")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace", die)
+        patch.setattr(job.last_seen, "append", die)
         replay(job, [poll(2, "closed")])
     events = replay(job, [poll(300, "open")])
     assert rows_of(events) == [
@@ -126,5 +128,69 @@ def test_pulls_wait_for_their_catalogue_entry_and_older_polls_are_let_go(spark,
     old, new = ("a", at(1), 7, "open"), ("a", at(2), 7, "closed")
     assert deliver(("a", at(1)), old, new) == [(at(1), 1, 0)]
     assert deliver(("a", at(2)), new) == [(at(2), 0, 1)]
+    job.compact()
     assert job.activity.read().count() == 1
     assert deliver(("a", at(3), True)) == []
+
+
+class TestCostOfOneRow:
+    """A one-row batch after a large one must shuffle and write a small part of what that did."""
+
+    @pytest.fixture
+    def polls(self, spark, tmp_path):
+        """A poll of 400 repos with 30 pulls and issues each, and clones in each of 30 months."""
+        repo = F.sha1((F.col("id") % 400).cast("string")).alias("repo")
+        keys = spark.range(12_000, numPartitions=1).select(repo, F.lit(at(900)).alias("fetched_at"))
+        items = keys.withColumns({"number": (F.rand(1) * 1e12).cast("long"), "state": F.lit("open")})
+        days = [F.struct(F.lit(at(30 * n)).alias("timestamp")) for n in range(1, 31)]
+        clones = F.transform(F.array(*days), lambda entry: entry.withField("count", F.lit(1)))
+        catalog = keys.distinct().to(feeds.REPOS.schema)
+        tables = {
+            feeds.REPOS: catalog,
+            feeds.PULLS: items,
+            feeds.ISSUES: items,
+            feeds.TRAFFIC: catalog.withColumn("clones", clones),
+        }
+        for feed, rows in tables.items():
+            rows.to(feed.schema).write.parquet(f"{tmp_path}/{feed.table}.parquet")
+        return {feed: read_table(spark, str(tmp_path), feed) for feed in tables}
+
+    def check(self, spark, job, large, small):
+        def cost(batch_id, inputs):
+            with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                return rows_moved(spark, lambda: job.apply(job.transform(*inputs), batch_id))
+
+        first, second = cost(0, large), cost(1, small)
+        assert all(0 < later < earlier / 10 for earlier, later in zip(first, second))
+
+    def test_label_counts(self, spark, polls, tmp_path):
+        one = frame(spark, feeds.ISSUES, ("a", at(901), 1, "open"))
+        self.check(spark, LabelCountsStream(spark, f"{tmp_path}/job"), [polls[feeds.ISSUES]], [one])
+
+    def test_pull_transitions(self, spark, polls, tmp_path):
+        repo, _, number, _ = polls[feeds.PULLS].first()
+        job = PullTransitionsStream(spark, f"{tmp_path}/job")
+        one = frame(spark, feeds.PULLS, (repo, at(901), number, "closed"))
+        self.check(spark, job, [polls[feeds.PULLS]], [one])
+        assert rows_of(job.result(), "event") == [("closed",)]
+
+    def test_repo_summary(self, spark, polls, tmp_path):
+        job, no_commits = RepoSummaryStream(spark, f"{tmp_path}/job"), frame(spark, feeds.COMMITS)
+        one = frame(spark, feeds.PULLS, (polls[feeds.REPOS].first().repo, at(900), 1, "closed"))
+        large = [polls[feeds.REPOS], polls[feeds.PULLS], no_commits]
+        self.check(spark, job, large, [frame(spark, feeds.REPOS), one, no_commits])
+        assert rows_of(job.result(), "open_prs", "closed_prs") == [(30, 0)] * 399 + [(30, 1)]
+
+    def test_cumulative_clones(self, spark, polls, tmp_path):
+        job = CloneReportStream(spark, f"{tmp_path}/job", str(tmp_path))
+        repo = polls[feeds.REPOS].first().repo
+        one = frame(spark, feeds.TRAFFIC, (repo, at(900), None, [(at(899), 5, 1)]))
+        self.check(spark, job, [polls[feeds.TRAFFIC]], [one])
+        assert job.result().agg(F.max("cum_clones")).first()[0] == 35
+
+    def test_refresh(self, spark, polls, tmp_path):
+        store = ParquetHistories(spark, f"{tmp_path}/job")
+        job = RefreshStream(store, store.folder, str(tmp_path), ["labels"])
+        is_late = F.col("repo") == polls[feeds.REPOS].first().repo
+        self.check(spark, job, *[[polls[feeds.REPOS].where(part)] for part in (~is_late, is_late)])
+        assert store.read(datasets.LABELS).count() == 12_000
