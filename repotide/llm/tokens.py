@@ -1,11 +1,13 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -15,12 +17,12 @@ from repotide.llm import arrays
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 500_000
-_REMEMBERED_CHUNK_BYTES = 64
-_CHUNKS_PER_CALL = 1_000
-_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
-# First bytes, in UTF-8, of characters beyond ASCII that are never white space.
-_VISIBLE_LEADS = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_REMEMBERED_BYTES = 32 << 20
+_BYTES_PER_CALL = 4 << 10
+_ALPHANUMERIC = arrays.byte_table((string.ascii_letters + string.digits).encode())
+_WORD_ENDINGS = b"\n.,;:!?"
+# First bytes, in UTF-8, of characters that are never white space.
+_VISIBLE_LEADS = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def token_pieces(
@@ -38,6 +40,8 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives each task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
@@ -53,63 +57,64 @@ def token_pieces(
 class Encoder:
     """Gives a tokenizer's own ids, but encodes a word only the first time that it sees it.
 
-    A byte-level tokenizer never merges across the space before a word, so texts are cut into
-    chunks there. For any other tokenizer a chunk is a whole text.
+    A byte-level tokenizer never merges across the space before a word or the punctuation after
+    it, so texts are cut into chunks there. For any other tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = _is_plain_byte_level(self._tokenizer) and not any(
-            token.lstrip or token.rstrip or token.content.split() != [token.content]
-            for token in added
-        )
-        self._starts_word = arrays.byte_table(_VISIBLE_ASCII + _VISIBLE_LEADS)
-        self._starts_word[[token.content.encode()[0] for token in added]] = False
+        self._cuts_words = _respects_words(self._tokenizer)
+        self._starts_word = arrays.byte_table(_VISIBLE_LEADS)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            self._starts_word[token.content.encode()[0]] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds."""
         data, bounds = arrays.flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
+        if self._cuts_words:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces] = self._starts_word[data[spaces + 1]]
-            breaks = np.flatnonzero(data[1:] == ord("\n")) + 1
-            is_cut[breaks] = arrays.byte_table(_VISIBLE_ASCII)[data[breaks - 1]]
+            endings = np.flatnonzero(arrays.byte_table(_WORD_ENDINGS)[data[1:]]) + 1
+            is_cut[endings] = _ALPHANUMERIC[data[endings - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = arrays.binary_column(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
-        ids, chunk_bounds = arrays.flatten(encoded, ID_TYPE)
-        return ids, chunk_bounds[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        found = list(map(self._known.get, chunks))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            some = missing[start : start + _CHUNKS_PER_CALL]
-            texts = [chunk.decode(errors="replace") for chunk in chunks[some]]
+        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        parts = [self._ids]
+        for some in arrays.slices(pa.record_batch({"chunk": new}), "chunk", _BYTES_PER_CALL):
+            texts = [chunk.decode(errors="replace") for chunk in np.asarray(some["chunk"])]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for i, encoding in zip(some, encodings):
-                found[i] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(chunks[i]) <= _REMEMBERED_CHUNK_BYTES:
-                    self._known[chunks[i]] = found[i]
-        return found
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays(parts)
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+def _respects_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and not any(
+            token.lstrip or token.rstrip or set(token.content.encode()) & set(b" " + _WORD_ENDINGS)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
 
 
