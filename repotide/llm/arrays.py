@@ -11,6 +11,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
@@ -25,6 +26,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word in turn."""
+        distinct = map(xxhash.xxh3_64_intdigest, np.asarray(self.vocabulary))
+        return np.fromiter(distinct, np.uint64)[self.codes]
+
 
 def slices(rows: Rows, column: str, n_bytes: int = BLOCK_BYTES) -> Iterator[Rows]:
     """Consecutive runs of whole rows that hold about ``n_bytes`` in ``column``."""

@@ -55,10 +55,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
 def distinct_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles, and each text's bounds."""
     words = arrays.split_words(*arrays.flatten(pc.ascii_lower(texts)), _WORD_BYTES)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
     # Zeros after each text fill up the one shingle of a text that is too short.
-    padded = np.insert(hashes, np.repeat(words.bounds[1:], width), 0)
+    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width), 0)
     shingles = np.zeros(len(padded) - width + 1, np.uint64)
     for shift in range(width):
         shingles = arrays.scramble(shingles + padded[shift : shift + len(shingles)])

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm import arrays
@@ -23,6 +23,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 32)
 _WORD_BYTES = arrays.byte_table(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 # Punctuation and spaces beyond ASCII, which separate words as well.
 _WIDE_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_WEIGHT_DECAY = 1e-4
+_LEARNING_RATE = 0.2
 
 
 @dataclass(frozen=True)
@@ -148,38 +150,52 @@ def _telling_stems(sample: DataFrame, prior: float, max_stems: int) -> list[str]
     """The stems whose documents are, with confidence, toxic far more often than others.
 
     By Bayes' rule that share is the prior times how much more frequent the stem is among
-    confirmed documents than among unlabelled ones.
+    confirmed documents than among unlabelled ones. Copies of one text are no evidence, so a stem
+    counts at most once for each context in which confirmed documents use it.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.slices(batch, "text"):
-                words, is_confirmed = _words(rows["text"]), np.asarray(rows["is_confirmed"])
-                for stems in map(pc.dictionary_encode, _stems(words)):
-                    texts, columns, _ = _occurrences(words, stems.indices)
-                    counts = [
-                        np.bincount(columns[side[texts]], minlength=len(stems.dictionary))
-                        for side in (is_confirmed, ~is_confirmed)
-                    ]
-                    yield pa.record_batch([stems.dictionary, *counts], ["stem", "toxic", "any"])
-
     sizes = dict(sample.groupBy("is_confirmed").count().collect())
     if len(sizes) < 2:
         return []
+    # Each context sets one of 64 bits, and the share left unset tells how many there were.
+    n_contexts = -64 * F.log(1 - F.bit_count(F.bit_or("contexts")) / 64)
     counts = (
-        sample.mapInArrow(count, "stem string, toxic long, any long")
+        sample.mapInArrow(_count_stems, "stem string, toxic long, any long, contexts long")
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any"))
+        .agg(F.least(F.sum("toxic"), n_contexts).alias("toxic"), F.sum("any").alias("any"))
     )
-    lift = _surely_at_least(F.col("toxic")) / sizes[True] / ((F.col("any") + 1) / sizes[False])
+    two_deviations_lower = F.pow(F.greatest(F.sqrt("toxic") - 1, F.lit(0.0)), 2)
+    lift = two_deviations_lower / sizes[True] / ((F.col("any") + 1) / sizes[False])
     telling = counts.where(prior * lift >= prior + (1 - prior) / 8)
-    best = telling.orderBy(F.desc("toxic"), "stem").limit(max_stems)
-    return [row.stem for row in best.collect()]
-
-
-def _surely_at_least(count: Column) -> Column:
-    """A Poisson mean three standard deviations below an observed count."""
-    return F.pow(F.greatest(F.sqrt(count) - 1.5, F.lit(0.0)), 2)
+    return [row.stem for row in telling.orderBy(F.desc("toxic"), "stem").take(max_stems)]
+
+
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (some for batch in batches for some in arrays.slices(batch, "text")):
+        words, is_confirmed = _words(rows["text"]), np.asarray(rows["is_confirmed"])
+        in_confirmed = np.repeat(is_confirmed, np.diff(words.bounds))
+        confirmed_words, bits = words.codes[in_confirmed], _context_bits(words)[in_confirmed]
+        for stems in map(pc.dictionary_encode, _stems(words)):
+            texts, columns, _ = _occurrences(words, stems.indices)
+            n_stems = len(stems.dictionary)
+            contexts = np.zeros(n_stems + 1, np.int64)
+            stem_of_word = stems.indices.fill_null(-1).to_numpy()
+            np.bitwise_or.at(contexts, stem_of_word[confirmed_words], bits)
+            yield pa.record_batch(
+                {
+                    "stem": stems.dictionary,
+                    "toxic": np.bincount(columns[is_confirmed[texts]], minlength=n_stems),
+                    "any": np.bincount(columns[~is_confirmed[texts]], minlength=n_stems),
+                    "contexts": contexts[:-1],
+                }
+            )
+
+
+def _context_bits(words: arrays.Words) -> np.ndarray:
+    """For each word, one bit chosen by the words before and after it in its text."""
+    spaced = np.insert(words.hashes(), words.bounds, 0)
+    starts = words.bounds[:-1] + np.arange(1, len(words.bounds))
+    places = arrays.ranges(starts, np.diff(words.bounds))
+    return 1 << ((arrays.scramble(spaced[places - 1]) + spaced[places + 1]) % 64).astype(np.int64)
 
 
 def _collect_features(sample: DataFrame, stems: list[str]) -> tuple[_Features, np.ndarray]:
@@ -206,29 +222,25 @@ def _collect_features(sample: DataFrame, stems: list[str]) -> tuple[_Features, n
 def _minimise_risk(
     features: _Features, is_confirmed: np.ndarray, n_stems: int, prior: float, n_steps: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
+    """Weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
 
     The risk of calling clean text toxic is that of the unlabelled text less the toxic text's
-    part in it. It cannot truly be negative, so where its estimate is, the step goes back.
+    part in it. It cannot truly be negative, so its estimate counts only above zero.
     """
     as_toxic = prior * is_confirmed / is_confirmed.sum()
     as_clean = ~is_confirmed / (~is_confirmed).sum() - as_toxic
-    decay = 0.1 / features.n_rows
     parameters, mean, spread = np.zeros((3, n_stems + 2))
     for step in range(1, n_steps + 1):
-        margins = features.times(parameters) + parameters[-1]
-        scores = _sigmoid(margins)
-        slopes = as_clean * scores
-        if as_clean @ np.logaddexp(0, margins) < 0:
-            slopes = -slopes
-        else:
-            slopes -= as_toxic * (1 - scores)
+        scores = _sigmoid(features.times(parameters) + parameters[-1])
+        risks = as_clean - as_toxic if (as_clean * scores).sum() >= 0 else -as_toxic
+        slopes = risks * scores * (1 - scores)
         gradient = np.bincount(features.columns, features.values * slopes[features.rows])
-        gradient = np.append(gradient + decay * parameters[:-1], slopes.sum())
+        gradient = np.append(gradient + _WEIGHT_DECAY * parameters[:-1], slopes.sum())
         mean += 0.1 * (gradient - mean)
         spread += 0.01 * (gradient**2 - spread)
-        rate = 0.2 * (1 - step / (n_steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        parameters -= rate * mean / (np.sqrt(spread) + 1e-9)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
+        parameters -= _LEARNING_RATE * (1 - step / (n_steps + 1)) * direction
+        # No word may make a text seem cleaner.
         parameters[:n_stems] = np.maximum(parameters[:n_stems], 0)
     return parameters[:-1], float(parameters[-1])
 
