@@ -21,6 +21,7 @@ from repotide.llm.scratch import Scratch
 from repotide.llm.shingles import shingle_sets
 from repotide.llm.signature_tree import Links, Signatures
 from repotide.operators.graphs import connected_components
+from repotide.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,10 @@ class JaccardJoin:
             .distinct()
         )
 
+    def release(self) -> None:
+        """Free the intermediate tables. Results that were not stored cannot be read afterwards."""
+        self._scratch.release_all()
+
     def _docs(self) -> DataFrame:
         return self._sets.select("doc_id", "n_shingles", "node")
 
@@ -187,8 +192,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows with one id are one document, of which one row stays. Rows without an id go.
     """
-    components = JaccardJoin(docs, width, threshold).components()
-    keepers = components.where("doc_id = component_id").select("doc_id")
+    join = JaccardJoin(docs, width, threshold)
+    least = join.components().where("doc_id = component_id")
+    keepers = materialize(least.select("doc_id"), "keepers")
+    join.release()
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
     one_row = F.min_by("row", F.xxhash64("row.text")).alias("row")
     return rows.groupBy("doc_id").agg(one_row).select("row.*")

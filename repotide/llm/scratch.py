@@ -36,3 +36,7 @@ class Scratch:
         for table in tables:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
             path.getFileSystem(settings).delete(path, True)
+
+    def release_all(self) -> None:
+        """``release`` every table that is left."""
+        self.release(*self._paths)
