@@ -107,7 +107,8 @@ def test_a_poll_that_lands_between_two_sittings_is_applied_exactly_once(spark, t
     assert not sitting(2, newer, late).step()
 
     assert rows_of(store.read(datasets.VIEWS), "date", "views") == [(day(1), 7), (day(2), 50)]
-    assert rows_of(second.log.read()) == [("views", at(3), 1, 0, 1, 2), ("views", at(9), 1, 0, 0, 1)]
+    log = [("views", at(3), 1, 0, 1, 2), ("views", at(9), 1, 0, 0, 1)]
+    assert rows_of(second.log.read()) == log
 
 
 # A step completes five writes: its claims, its log, two histories and its progress.

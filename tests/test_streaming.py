@@ -141,7 +141,7 @@ class TestCostOfOneRow:
         """A poll of 400 repos with 30 pulls and issues each, and clones in each of 30 months."""
         repo = F.sha1((F.col("id") % 400).cast("string")).alias("repo")
         keys = spark.range(12_000, numPartitions=1).select(repo, F.lit(at(900)).alias("fetched_at"))
-        items = keys.withColumns({"number": (F.rand(1) * 1e12).cast("long"), "state": F.lit("open")})
+        items = keys.selectExpr("*", "monotonically_increasing_id() AS number", "'open' AS state")
         days = [F.struct(F.lit(at(30 * n)).alias("timestamp")) for n in range(1, 31)]
         clones = F.transform(F.array(*days), lambda entry: entry.withField("count", F.lit(1)))
         catalog = keys.distinct().to(feeds.REPOS.schema)
