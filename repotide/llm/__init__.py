@@ -1,8 +1,14 @@
 """Operators that turn raw documents into training data for language models.
 
-Documents have a ``doc_id`` and a ``text``. An operator that adds columns keeps all others, and
-replaces one that already has the name of an added column. Nothing else in the library depends
-on this package.
+Documents have a ``doc_id`` and a ``text``. These rules hold for every operator, and its own
+docstring says what becomes of nulls, ties and repeated rows:
+
+- A text is read whole, however long it is.
+- An empty table gives an empty result with the usual columns.
+- An operator that adds columns keeps all others, whatever their names. It replaces only one that
+  already has the name of an added column.
+
+Nothing else in the library depends on this package.
 """
 
 import sys

@@ -101,6 +101,16 @@ class JaccardJoin:
             .distinct()
         )
 
+    def link_counts(self) -> DataFrame:
+        """The rows of ``classes`` with ``n_links``, the number of rows that each is linked with."""
+        classes = self._scratch.write(self.classes())
+        sizes = self._scratch.write(classes.where("n_shingles > 0").groupBy("class_id").count())
+        both_ways = "stack(2, class_a, class_b, class_b, class_a) AS (class_id, other)"
+        others = self.pairs().selectExpr(both_ways).join(sizes.toDF("other", "count"), "other")
+        reached = sizes.unionByName(others.drop("other")).groupBy("class_id")
+        counts = self._scratch.write(reached.agg((F.sum("count") - 1).alias("n_links")))
+        return classes.join(counts, "class_id", "left").fillna(0, "n_links")
+
     def release(self) -> None:
         """Free the intermediate tables. Results that were not stored cannot be read afterwards."""
         self._scratch.release_all()
@@ -114,7 +124,8 @@ class JaccardJoin:
     def _with_least_id(self, grouped: DataFrame, name: str) -> DataFrame:
         alone = self._docs().where("node IS NULL").withColumn("least", F.col("doc_id"))
         together = grouped.join(self._least_ids(grouped), "node")
-        return together.unionByName(alone).select("doc_id", "n_shingles", F.col("least").alias(name))
+        rows = together.unionByName(alone)
+        return rows.select("doc_id", "n_shingles", F.col("least").alias(name))
 
     def _hub_members(self) -> DataFrame:
         postings = self._sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
@@ -128,7 +139,7 @@ class JaccardJoin:
         return postings.join(hubs, "shingle").select("hub", "node", "n_shingles").distinct()
 
     def _with_tiles(self, members: DataFrame) -> DataFrame:
-        """Deal each hub's members into ``n_tiles`` tiles, the open ones into the first ``n_open``."""
+        """Deal each hub's members into ``n_tiles``, the open ones into the first ``n_open``."""
         load = F.greatest(
             F.col("n_shingles") / self._sizes.tile_shingles, F.lit(1 / self._sizes.tile_nodes)
         )

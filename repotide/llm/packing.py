@@ -60,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         pieces["doc_id"].alias("doc_ids"),

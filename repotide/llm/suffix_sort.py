@@ -141,10 +141,9 @@ class SuffixSort:
             positions = order.sample(string, rate, np.random.default_rng(number))
             return pa.table({"records": [order.records(string, positions).tobytes()]})
 
-        _, example = next(read_strings(strings.limit(1).toArrow()), (0, _EMPTY))
-        dtype = order.records(example, np.empty(0, np.int64)).dtype
-        sampled = _per_string(strings, sample, "records binary").toArrow()
-        records = flatten(sampled["records"], dtype)[0]
+        dtype = order.records(_empty_like(strings), np.empty(0, np.int64)).dtype
+        sampled = _per_string(strings, sample, "records binary").where("length(records) > 0")
+        records, _ = flatten(sampled.toArrow()["records"], dtype)
         step = round(rate * self._range_size)
         splitters = records[sort_order(*order.splitter_key(records))][step::step]
         return splitters[_differs_from_previous(order.splitter_key(splitters))]
@@ -299,7 +298,6 @@ class _Prefixes(_Suffixes):
 
 
 _Order = _Triples | _Suffixes
-_EMPTY = String.of_bytes(np.empty(0, np.uint8), np.empty(0, bool))
 
 
 def _in_ranges(
@@ -330,6 +328,14 @@ def _per_string(
     return strings.mapInArrow(each, schema)
 
 
+def _empty_like(strings: DataFrame) -> String:
+    """A string without symbols whose arrays have the types of these strings."""
+    types = [F.substring(name, -1, 1).alias(name) for name in String._fields]
+    for _, string in read_strings(strings.select("string", *types).limit(1).toArrow()):
+        return string
+    return String.of_bytes(np.empty(0, np.uint8), np.empty(0, bool))
+
+
 def _sampled(string: String) -> np.ndarray:
     """The positions of residue 1, then those of residue 2. Both runs reach past the end."""
     end = len(string.symbols) + 1

@@ -90,9 +90,9 @@ def train_url_model(
     order = [F.xxhash64("url"), "url", "label"]
     sample = known.distinct().orderBy(*order).limit(max_examples)
     n_tasks = min(n_seen // len(_suffix_slots()), max_examples) // _EXAMPLES_PER_TASK + 1
-    examples = materialize(sample.repartition(n_tasks).select("label", _features(statistics)), "urls")
+    examples = sample.repartition(n_tasks).select("label", _features(statistics))
     learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-    return UrlModel(learner.fit(examples), blocked_share, statistics)
+    return UrlModel(learner.fit(materialize(examples, "urls")), blocked_share, statistics)
 
 
 def filter_urls(

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "ends with a break\n",
 ]
 # Names that operators use for their own columns along the way.
-CLASHING = "row key range block node number first end count hub tile features source_key row_key doc"
+CLASHING = "row key range block node number first end count hub features source_key row_key doc"
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -77,6 +78,13 @@ def test_pairs_and_classes_lose_no_link(join, texts):
     assert any(similarity == 0.85 for *_, similarity in expected)
 
 
+def test_links_are_counted_with_copies(join, texts):
+    ends = Counter(sum(links([shingles(text, 4) for text in texts], Fraction(85, 100)), ()))
+    assert [row.n_links for row in corpus.by_id(join.link_counts())] == [
+        ends[i] for i in range(len(texts))
+    ]
+
+
 def test_the_traversal_finds_all_pairs_and_prunes_most_leaves():
     rng = random.Random(1)
     families = [rng.sample(range(10**6), rng.randrange(20, 200)) for _ in range(40)]

@@ -48,7 +48,8 @@ def test_an_easy_query_scores_few_vectors():
     rng = np.random.default_rng(1)
     points = np.repeat(rng.standard_normal((200, 32)), 50, 0) + rng.normal(0, 0.2, (10_000, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    members, _ = Forest(np.arange(10_000), points, ForestSettings()).candidates(points[0], 0, 20, 20)
+    forest = Forest(np.arange(10_000), points, ForestSettings())
+    members, _ = forest.candidates(points[0], own_id=0, k=20, n_sure=20)
     assert 20 <= len(members) < 100
 
 

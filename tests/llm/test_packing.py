@@ -55,7 +55,8 @@ def test_each_bin_is_the_fullest_around_the_longest_piece(lengths):
     for filling, n_bins in plan_bins(Counter(lengths), 30):
         for _ in range(n_bins):
             *others, longest = sorted(left.elements())
-            sums = {sum(c) + longest for n in range(len(others) + 1) for c in combinations(others, n)}
+            subsets = [c for n in range(len(others) + 1) for c in combinations(others, n)]
+            sums = {longest + sum(subset) for subset in subsets}
             assert sum(filling.elements()) == max(s for s in sums if s <= 30)
             assert filling <= left
             left -= filling

@@ -18,7 +18,8 @@ def brute_force(text: str | None) -> list[int]:
     seen = Counter(windows)
     repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return [len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)]
+    n_dup_lines = len(lines) - len(set(lines))
+    return [len(words), sum(map(len, words)), n_symbols, n_dup_lines, len(repeated)]
 
 
 def test_counts_match_brute_force(spark):
@@ -54,7 +55,8 @@ def test_without_both_labels_only_the_base_checks_apply(spark):
     for labels in ([], [(3, 1), (3, 1), (None, 0), (2, None)], [(3, 0)] * 9):
         assert quality.learn_quality_rules(measured, corpus.table(spark, LABELS, labels)) == []
     rows = corpus.by_id(quality.judge(measured.union(measured), []))
-    assert [(row.base_failed, row.kept) for row in rows] == [(True, False)] * 6 + [(False, True)] * 2
+    assert [row.base_failed for row in rows] == [True] * 6 + [False] * 2
+    assert all(row.kept != row.base_failed for row in rows)
     assert quality.judge(measured.limit(0), []).count() == 0
 
 

@@ -41,8 +41,10 @@ SECRET = {
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
     "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 16),
 }
-PERSONAL_PARTS = [*"0145.. -+@_(é😀\n", "a", "a@b.c", "255.", "256", "007.", "+1 ", "4242 4242", "test "]
-SECRET_PARTS = [*" =:\"'é😀\n\u212a\u017f", "Token", "api_key", "ecret", "AKIA", "Q7Q7Q7Q", "0a1b2c3d"]
+PERSONAL_PARTS = [*"0145.. -+@_(é😀\n", "a", "a@b.c", "255.", "256", "007.", "+1 "]
+PERSONAL_PARTS += ["4242 4242", "test "]
+SECRET_PARTS = [*" =:\"'é😀\n\u212a\u017f", "Token", "api_key", "ecret", "AKIA"]
+SECRET_PARTS += ["Q7Q7Q7Q", "0a1b2c3d"]
 
 
 def plain_search(text: str | None, kinds: dict) -> list[tuple[str, int, int]]:
@@ -107,7 +109,8 @@ def test_checksums_and_context_decide(spark):
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "1." * 50_000]
     texts = [*runs, "a@" + "b." * 150_000 + "c", "é 10.0.0.1; " * 30_000]
-    assert list(map(len, found_in(spark, find_personal_data, texts))) == [0] * 4 + [12_500, 1, 30_000]
+    personal = found_in(spark, find_personal_data, texts)
+    assert list(map(len, personal)) == [0] * 4 + [12_500, 1, 30_000]
     assert list(map(len, found_in(spark, find_secrets, texts))) == [1, 1, 0, 0, 0, 0, 0]
 
 
@@ -115,7 +118,8 @@ def test_masking_touches_only_the_spans(spark):
     texts = ["😀 a@b.example é 10.0.0.1", "+1 212 555 0142@10.0.0.1 token=a1b2c3d4e5f6a7b8 é"]
     docs = corpus.documents(spark, [*texts, *corpus.ODD_TEXTS])
     rows = corpus.by_id(mask_secrets(mask_personal_data(docs)))
-    assert [row.text for row in rows] == ["😀 [PII] é [PII]", "[PII] [SECRET] é", *corpus.ODD_TEXTS]
+    masked = ["😀 [PII] é [PII]", "[PII] [SECRET] é"]
+    assert [row.text for row in rows] == [*masked, *corpus.ODD_TEXTS]
     assert mask_secrets(find_personal_data(docs.limit(0))).collect() == []
 
 
