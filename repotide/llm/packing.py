@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from repotide.functions.numbers import or_zero
 from repotide.llm.scratch import Scratch
 
-# A slot is ``copies`` places for one length, side by side from ``offset``, in each of a run of
-# sequences. It takes that length's pieces from number ``first`` up to, but without, ``end``.
-_SLOT_FIELDS = ("length", "first", "end", "copies", "sequence", "offset")
+# A slot deals one length's pieces from number ``first`` up to ``end`` in turn to ``n_bins``
+# sequences from ``sequence`` on, where they lie side by side from ``offset``.
+_SLOT_FIELDS = ("length", "first", "end", "n_bins", "sequence", "offset")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -43,12 +43,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slot_schema = pa.schema([(name, pa.int64()) for name in _SLOT_FIELDS])
     slots = pa.Table.from_pylist(list(_slots(counts, capacity)), slot_schema)
 
-    number = F.col("number")
+    number, n_bins = F.col("number"), F.col("n_bins")
     turn = number - F.col("first")
+    lap = F.call_function("div", turn, n_bins)
     placed = (
         F.col("row")
-        .withField("sequence_id", F.col("sequence") + F.call_function("div", turn, F.col("copies")))
-        .withField("offset", F.col("offset") + turn % F.col("copies") * F.col("length"))
+        .withField("sequence_id", F.col("sequence") + turn % n_bins)
+        .withField("offset", F.col("offset") + lap * F.col("length"))
     )
     return (
         _numbered(stored)
@@ -118,7 +119,7 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]
         for length, copies in sorted(filling.items(), reverse=True):
             first = used[length]
             used[length] += n_bins * copies
-            yield dict(zip(_SLOT_FIELDS, (length, first, used[length], copies, sequence, offset)))
+            yield dict(zip(_SLOT_FIELDS, (length, first, used[length], n_bins, sequence, offset)))
             offset += length * copies
         sequence += n_bins
 
