@@ -86,6 +86,8 @@ def _ingest(options: argparse.Namespace) -> None:
     parsed = ParsedFeeds(store.spark, options.parsed)
     parsed.ingest(read_landing_folder(store.spark, options.landing), options.delivery)
     refresh_histories(parsed.polls(options.delivery), store, _chosen(options), _rules(options))
+    if options.compact:
+        parsed.compact()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -162,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--landing", required=True, help="folder with JSON lines per entity")
     ingest.add_argument("--parsed", required=True, help="folder for typed tables and quarantine")
     ingest.add_argument("--delivery", required=True, help="a name for these runs, parsed only once")
+    ingest.add_argument("--compact", action="store_true", help="merge recent deliveries' files")
     _add_history_options(ingest)
 
     query = command("query", _query)

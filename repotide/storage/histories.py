@@ -189,7 +189,8 @@ class ParquetHistories(HistoryStore):
 
     An upsert reads and rewrites only the periods that its batch touches, so its cost follows
     the size of the poll, not the length of the history. A period is named by its first day.
-    The label history has no periods; it gains a version with just the unseen rows.
+    The label history has no periods; it gains a version with just the unseen rows. Such partial
+    versions are merged as they pile up, so that few stay in force.
     """
 
     extension = "parquet"
@@ -248,6 +249,18 @@ class ParquetHistories(HistoryStore):
         partitions = self.versions(dataset).partitions().items()
         return {name[len(prefix) :]: path for name, path in partitions if name.startswith(prefix)}
 
+    def _publish(self, dataset: Dataset, ordered: DataFrame, tag: str = WHOLE) -> None:
+        def merge(versions: list[Version], path: str) -> None:
+            merged = tuple(version.path for version in versions)
+            stored = self._stored_paths(dataset)
+            paths = [folder for folder in stored if folder.startswith(merged)]
+            rows = self._open(dataset, paths, max(stored, default=None))
+            self._fill(dataset, order_history(rows, dataset.key), path)
+
+        if tag != WHOLE:
+            self.versions(dataset).merge_newest(merge, COMPACT_FROM)
+        super()._publish(dataset, ordered, tag)
+
     def _only_grows(self, dataset: Dataset, batch: DataFrame) -> bool:
         if dataset.date_column or not self.has_written(dataset):
             return False
@@ -255,11 +268,6 @@ class ParquetHistories(HistoryStore):
         return set(self.read(dataset).columns) == key == set(batch.columns) - set(ARRIVAL)
 
     def _add_unseen(self, dataset: Dataset, batch: DataFrame) -> None:
-        def merge(versions: list[Version], path: str) -> None:
-            rows = self._scan(dataset.schema, [version.path for version in versions], True)
-            self._fill(dataset, order_history(rows, dataset.key), path)
-
-        self.versions(dataset).merge_newest(merge, COMPACT_FROM)
         keys = batch.select(*dataset.key).distinct()
         unseen = unseen_rows(self.read(dataset), keys, dataset.key)
         with cached(keys, unseen), reading(dataset):

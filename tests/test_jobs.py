@@ -215,7 +215,7 @@ class TestCommandLine:
             options = [f"--histories={histories}", f"--parsed={tmp_path}", "--datasets", "views"]
             for name in order:
                 landed = [f"--landing={tmp_path}/{name}", f"--delivery={name}"]
-                cli.main(["ingest", "--stamp", *landed, *options])
+                cli.main(["ingest", "--stamp", "--compact", *landed, *options])
             stored = CsvHistories(spark, histories).read(datasets.VIEWS)
             assert rows_of(stored) == [(day(2), "a", 50, at(9, 0))]
 

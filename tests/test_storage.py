@@ -136,6 +136,16 @@ def test_the_label_history_gains_only_unseen_rows_and_is_compacted(spark, tmp_pa
     assert rows_of(ParquetHistories(spark, str(tmp_path)).read(LABELS)) == rows
 
 
+def test_versions_of_single_periods_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("repotide.storage.histories.COMPACT_FROM", 3)
+    store, expected = ParquetHistories(spark, str(tmp_path)), {}
+    for count, n in enumerate([1, 40, 1, 80, 40, 120, 1]):
+        expected[n] = (day(n), "a", count)
+        store.upsert(CLONES, frame(spark, CLONES, expected[n]))
+    assert len(store.versions(CLONES).current()) <= 4
+    assert rows_of(ParquetHistories(spark, str(tmp_path)).read(CLONES)) == sorted(expected.values())
+
+
 def test_an_upsert_neither_reads_nor_changes_untouched_days(spark, tmp_path):
     store = ParquetHistories(spark, str(tmp_path), period="day")
     store.replace(CLONES, frame(spark, CLONES, *SAVED))
