@@ -17,7 +17,7 @@ in any order.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,28 @@ def read_strings(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, String]
         yield rows["string"][i].as_py(), String(*arrays)
 
 
+class _Order(Protocol):
+    """What a sample sort needs to know about the records that it orders."""
+
+    def positions(self, string: String) -> np.ndarray:
+        """The positions of a string that have a record."""
+
+    def sample(self, string: String, rate: float, random: np.random.Generator) -> np.ndarray:
+        """The positions whose records may become splitters."""
+
+    def records(self, string: String, positions: np.ndarray) -> np.ndarray:
+        """The records at these positions."""
+
+    def splitter_key(self, records: np.ndarray) -> list[np.ndarray]:
+        """The columns that order splitters."""
+
+    def route(self, number: int, records: np.ndarray, splitters: np.ndarray) -> tuple:
+        """For the records of string ``number``: the ranges to send to, and what to send there."""
+
+    def places(self, number: int, records: np.ndarray, splitters: np.ndarray) -> tuple:
+        """For the records that met in range ``number``: their range, and their places in it."""
+
+
 class SuffixSort:
     """Sorts the wanted suffixes of byte strings together, by their first ``depth`` bytes."""
 
@@ -118,7 +140,7 @@ class SuffixSort:
         self._scratch.release(ranked)
         return result
 
-    def _rank(self, strings: DataFrame, order: "_Order") -> tuple[DataFrame, np.dtype]:
+    def _rank(self, strings: DataFrame, order: _Order) -> tuple[DataFrame, np.dtype]:
         """Parcels of positions and their ranks to each string, and the type of a rank."""
         splitters = self._splitters(strings, order)
         stride = 16 * max(self._range_size, RANGE_SIZE)
@@ -133,7 +155,7 @@ class SuffixSort:
 
         return _in_ranges(strings, order, splitters, answer), rank_type
 
-    def _splitters(self, strings: DataFrame, order: "_Order") -> np.ndarray:
+    def _splitters(self, strings: DataFrame, order: _Order) -> np.ndarray:
         """Distinct records, in order, that cut all records into ranges of about equal size."""
         rate = min(1.0, _SAMPLES_PER_RANGE / self._range_size)
 
@@ -297,9 +319,6 @@ class _Prefixes(_Suffixes):
         return {**super()._columns(string, positions), "prefix": prefixes[positions]}
 
 
-_Order = _Triples | _Suffixes
-
-
 def _in_ranges(
     strings: DataFrame, order: _Order, splitters: np.ndarray, answer: Callable
 ) -> DataFrame:
