@@ -4,7 +4,7 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 All but the last return the columns of the documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.llm import jaccard, mixing, packing, pii, tokens, toxicity
@@ -15,7 +15,7 @@ from repotide.llm.scratch import Scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model learned from ``labels`` finds toxic. Null text stays."""
     model = toxicity.train_from_labels(docs, read(spark, sf_dir, "labels"))
-    scored = model.score(docs.select("text", F.struct("*").alias("row")))
+    scored = model.score(docs.select("text", _row().alias("row")))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
@@ -32,7 +32,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to reach the source weights. Texts without words go."""
     weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
-    return _recounted(mixing.take_mix(mixing.mix(docs, weights)))
+    rows = docs.select("doc_id", "source", "text", _row().withField("text", F.lit("")).alias("row"))
+    copies = mixing.take_mix(mixing.mix(rows, weights))
+    restored = copies.select(F.col("row").withField("text", F.col("text")).alias("row"))
+    return _recounted(restored.select("row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _row() -> Column:
+    """All columns in one, where those that an operator adds cannot replace them."""
+    return F.struct("*")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
