@@ -32,13 +32,14 @@ def find_spans(text: Column, detectors: Sequence[Detector]) -> Column:
     """The accepted spans of a text, by start and then in the order of the detectors.
 
     A span has ``kind`` and ``score``, ``start`` and ``end`` in code points, and the same two
-    offsets in ``bytes``. Ends are exclusive. Spans of different kinds may overlap.
+    offsets in ``bytes``. Ends are exclusive. Spans of different kinds may overlap. Bytes that
+    are not UTF-8 count as replacement characters.
     """
 
     def search(whole: Column) -> Column:
         return F.concat(*[_detect(whole, d, place) for place, d in enumerate(detectors)])
 
-    return F.sort_array(let(text, search))["span"]
+    return F.sort_array(let(F.make_valid_utf8(text), search))["span"]
 
 
 def merge_spans(spans: Column) -> Column:
@@ -72,7 +73,7 @@ def replace_spans(text: Column, runs: Column, placeholder: str) -> Column:
 
 def redact(text: Column, spans: Column, placeholder: str) -> Column:
     """The text with a placeholder for each run that spans of ``find_spans`` cover."""
-    redacted = replace_spans(text, merge_spans(spans["bytes"]), placeholder)
+    redacted = replace_spans(F.make_valid_utf8(text), merge_spans(spans["bytes"]), placeholder)
     return F.when(text.isNotNull(), redacted)
 
 

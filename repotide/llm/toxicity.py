@@ -68,7 +68,7 @@ class ToxicityModel:
             ]
             return pa.array(_sigmoid(np.concatenate([[], *margins])))
 
-        return docs.withColumn("toxicity", toxicity("text"))
+        return docs.withColumn("toxicity", toxicity(F.make_valid_utf8("text")))
 
 
 def train_toxicity_model(
@@ -87,7 +87,7 @@ def train_toxicity_model(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "is_confirmed")
-        .agg(F.max("text").alias("text"))
+        .agg(F.make_valid_utf8(F.max("text")).alias("text"))
     )
     stems = _telling_stems(sample, prior, training.max_stems)
     model = ToxicityModel([], np.zeros(1), -10.0)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from repotide.llm import queries
@@ -43,6 +44,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     assert count_sequences(packed, 2048) <= n_tokens / 2048 + 2
 
 
+def test_clashing_columns_and_broken_bytes_pass_through(spark, sample_dir, tmp_path):
+    # The text is made up, and not UTF-8 on purpose.
+    own = {"text": F.lit(b"\xff\xc3 to a@b.example \xe2\x82").cast("string")}
+    own |= dict.fromkeys(["toxicity", "size", "taken", "component_id"], F.lit("mine"))
+    docs = corpus.with_clashes(corpus.table(spark, DOCS, [(1,)])).withColumns(own)
+    columns = docs.dtypes
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, sample_dir).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        assert docs.dtypes == columns
+    assert docs.first().text == "\ufffd\ufffd to [PII] \ufffd"
+
+
 @pytest.mark.parametrize("texts", [[], [*corpus.ODD_TEXTS * 2, "long " * 50_000]], ids=len)
 def test_odd_documents_and_none(spark, tmp_path, texts):
     rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
