@@ -105,7 +105,7 @@ def _row_key() -> Column:
 def _pieces(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
     """Overlapping pieces of bounded size, which hold each window of a text exactly once."""
     last_window = F.octet_length("text") - width
-    offsets = F.sequence(F.lit(0), last_window, F.lit(_WINDOWS_PER_PIECE))
+    offsets = F.sequence(F.lit(0), F.greatest(last_window, F.lit(0)), F.lit(_WINDOWS_PER_PIECE))
     return (
         docs.where(last_window >= 0)
         .select(_row_key(), F.col("text").cast("binary").alias("data"), offsets.alias("offsets"))

@@ -11,6 +11,7 @@ from repotide.llm import queries
 from repotide.llm.repeats import remove_repeats
 from repotide.llm.scratch import Scratch
 from repotide.llm.suffix_sort import String, SuffixSort, read_strings
+from repotide.runtime import session_settings
 from tests.llm import corpus
 
 
@@ -54,7 +55,9 @@ def test_short_repeats_in_two_letters_match_brute_force(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab", k=rng.randrange(150))) for _ in range(120)]
     docs = corpus.documents(spark, texts)
-    rows = corpus.by_id(remove_repeats(docs, 18, block_bytes=2000, range_size=150))
+    # Without generated code, Spark may compute an expression before the filter that guards it.
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+        rows = corpus.by_id(remove_repeats(docs, 18, block_bytes=2000, range_size=150))
     assert [(list(map(tuple, row.removed)), row.kept) for row in rows] == brute_force(texts, 18)
     assert sum(len(row.removed) for row in rows) > 50
     corpus.assert_keeps_clashes(rows)
