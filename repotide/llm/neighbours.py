@@ -20,9 +20,12 @@ from repotide.llm import arrays
 from repotide.operators.spread import top_per_group
 
 _HASH_BITS = 32
-_MIN_SHARDS = 8
+_MIN_SHARDS = 3
+_MIN_QUERY_BLOCKS = 2
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
+_Scored = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -50,7 +53,7 @@ def nearest_neighbours(
     """
     queries, vectors = _usable(queries), _usable(vectors)
     n_shards = max(_MIN_SHARDS, math.ceil(vectors.count() / settings.block_rows))
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_rows))
+    n_blocks = max(_MIN_QUERY_BLOCKS, math.ceil(queries.count() / settings.block_rows))
     n_sure = _share_of_one_shard(k, n_shards)
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -76,70 +79,79 @@ def nearest_neighbours(
 
 
 class Forest:
-    """Each tree is a sorted array of the vectors' hash strings, in which a prefix is a range."""
+    """Each tree is a sorted array of the vectors' hash strings, in which a prefix is a range.
+
+    Candidates are screened in single precision, with the query and the longest vector scaled to
+    length 1. All that rounding could put among the best are then scored exactly.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, settings: ForestSettings) -> None:
         self._ids, self._points, self._settings = ids, points, settings
-        self._longest = np.linalg.norm(points, axis=1).max()
-        shape = (settings.n_trees, _HASH_BITS, points.shape[1])
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
+        self._scaled = _scaled(points)
+        shape = (settings.n_trees * _HASH_BITS, points.shape[1])
+        self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         self._tree_prefixes = np.arange(settings.n_trees, dtype=np.int64) << _HASH_BITS
         self._keys = np.empty(settings.n_trees * len(ids), np.int64)
         self._members = np.empty(len(self._keys), np.int32)
-        for tree, planes in enumerate(self._planes):
-            hashes = _hash_strings(points @ planes.T)
+        for tree, planes in enumerate(np.split(self._planes, settings.n_trees)):
+            hashes = _hash_strings(self._scaled @ planes.T)
             stretch = slice(tree * len(ids), (tree + 1) * len(ids))
             self._members[stretch] = order = arrays.sort_order(hashes)
             self._keys[stretch] = self._tree_prefixes[tree] | hashes[order]
 
-    def search(self, point: np.ndarray, own_id: int, k: int, n_sure: int):
+    def search(self, point: np.ndarray, own_id: int, k: int, n_sure: int) -> _Scored:
         """The ids and scores of the ``k`` best found. The recall holds for the first ``n_sure``."""
-        members, scores = self.candidates(point, own_id, k, n_sure)
-        if len(scores) > k:
-            good = ~(scores < np.partition(scores, -k)[-k])
-            members, scores = members[good], scores[good]
-        best = np.lexsort((self._ids[members], -scores))[:k]
-        return self._ids[members[best]], scores[best]
-
-    def candidates(self, point: np.ndarray, own_id: int, k: int, n_sure: int):
-        """Ascend all trees in step from the longest match, and score each vector met once."""
-        keys = self._tree_prefixes | _hash_strings(self._planes @ point)
+        members, rough = self.candidates(point, own_id, k, n_sure)
+        if len(members) > k:
+            rounding = 2 * (len(point) + 2) * np.finfo(np.float32).eps
+            members = members[rough >= np.partition(rough, -k)[-k] - rounding]
+        ids, scores = self._ids[members], np.einsum("ij,j->i", self._points[members], point)
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
+
+    def candidates(self, point: np.ndarray, own_id: int, k: int, n_sure: int) -> _Scored:
+        """Ascend all trees in step from the longest match, and screen each vector met once."""
+        direction = _scaled(point)
+        keys = self._tree_prefixes | _hash_strings(self._planes @ direction)
         low = high = np.searchsorted(self._keys, keys)
-        is_unseen = self._ids != own_id
-        members, scores = np.empty(0, np.int64), np.empty(0)
+        is_seen = self._ids == own_id
+        members, scores = np.empty(0, np.int64), np.empty(0, np.float32)
         for depth in range(self._longest_match(keys, low), -1, -1):
             width = 1 << _HASH_BITS - depth
             first = keys & -width
-            new_low, new_high = np.searchsorted(self._keys, [first, first + width])
+            new_low, new_high = map(self._keys.searchsorted, (first, first + width))
+            if depth and (new_high - new_low).sum() < k + len(keys):
+                continue
             starts, ends = np.concatenate([new_low, high]), np.concatenate([low, new_high])
-            low, high = new_low, new_high
-            is_met = np.zeros(len(is_unseen), bool)
-            is_met[self._members[arrays.ranges(starts, ends - starts)]] = True
-            new = np.flatnonzero(is_met & is_unseen)
-            is_unseen[new] = False
-            members = np.append(members, new)
-            scores = np.append(scores, np.einsum("ij,j->i", self._points.take(new, 0), point))
-            if len(scores) >= k:
-                bar = np.partition(scores, -n_sure)[-n_sure]
-                if self._chance_of_meeting(point, bar, depth) >= self._settings.recall:
-                    break
+            low, high, was_seen = new_low, new_high, is_seen.copy()
+            is_seen[self._members.take(arrays.ranges(starts, ends - starts))] = True
+            new = np.flatnonzero(is_seen != was_seen)
+            members = np.concatenate([members, new])
+            scores = np.concatenate([scores, self._scaled.take(new, 0) @ direction])
+            if len(scores) >= k and self._has_met(np.partition(scores, -n_sure)[-n_sure], depth):
+                break
         return members, scores
 
     def _longest_match(self, keys: np.ndarray, places: np.ndarray) -> int:
         beside = self._keys.take([places - 1, places], mode="clip")
         return max(0, _HASH_BITS - int((beside ^ keys).min()).bit_length())
 
-    def _chance_of_meeting(self, point: np.ndarray, score: float, depth: int) -> float:
-        """The least chance that a vector with this score shares ``depth`` bits in some tree."""
-        cosine = score / (np.linalg.norm(point) * self._longest)
-        if not cosine > 0:
-            return 0.0
-        same_bit = 1 - math.acos(min(cosine, 1.0)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._settings.n_trees
+    def _has_met(self, score: float, depth: int) -> bool:
+        """Whether a vector with this scaled score shares ``depth`` bits in some tree surely enough.
+
+        A positive scaled score is at most the cosine. A negative one says nothing of the angle.
+        """
+        same_bit = 1 - math.acos(min(score, 1.0)) / math.pi if score > 0 else 0.0
+        return 1 - (1 - same_bit**depth) ** self._settings.n_trees >= self._settings.recall
+
+
+def _scaled(points: np.ndarray) -> np.ndarray:
+    points = points / np.abs(points).max()
+    return (points / np.linalg.norm(points, axis=-1).max()).astype(np.float32)
 
 
 def _hash_strings(projections: np.ndarray) -> np.ndarray:
-    return np.packbits(projections > 0, axis=1).view(">u4")[:, 0].astype(np.int64)
+    return np.packbits(projections > 0).view(">u4").astype(np.int64)
 
 
 def _share_of_one_shard(k: int, n_shards: int) -> int:
