@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repotide.llm.arrays import binary_column, flatten, run_bounds, sort_order
 
 PARCELS = "sender long, receiver long, records binary"
+MAX_BLOCK_COUNT = 255
 
 
 def count_blocks(docs: DataFrame, block_bytes: int) -> int:
@@ -71,7 +72,7 @@ class Tally:
             keys = np.sort(self._shorten(keys_of(rows)))
             bounds = run_bounds(keys)
             rest, buckets = np.divmod(keys[bounds[:-1]], self.n_buckets)
-            counts = np.minimum(np.diff(bounds), 255).astype(np.uint8)
+            counts = np.minimum(np.diff(bounds), MAX_BLOCK_COUNT).astype(np.uint8)
             reports = records_of(key=rest.astype(self.key_type), count=counts)
             return send(block[0].as_py(), buckets, reports)
 
@@ -94,7 +95,7 @@ class Tally:
     def look_up(self, parcels: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's count, and whether no earlier block holds it.
 
-        All blocks get the same count for a key. One block adds at most 255 to it.
+        All blocks get the same count for a key. One block adds at most ``MAX_BLOCK_COUNT``.
         """
         dtype = [("key", self.key_type), ("total", np.uint32), ("first", bool)]
         buckets, answers = receive(parcels, dtype)

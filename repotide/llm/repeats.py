@@ -4,11 +4,12 @@ A *window* is a run of ``min_bytes`` bytes of one text. Sorting a suffix costs m
 size in shuffles, so one counting pass first shrinks the text without losing a repeat:
 
 - Equal windows have the same *anchor*, the least hash among their substrings of a fixed length
-  (Schleimer, Wilkerson and Aiken, 2003). A window whose anchor occurs once is unique.
-- Consecutive windows with one anchor form a *stretch*. Identical stretches are sorted once for
-  all their copies, so a large group of copies weighs no more than one document.
+  (Schleimer, Wilkerson and Aiken, 2003). Consecutive windows with one anchor form a *stretch*.
+- Identical stretches collapse into one with a count, so that a large group of copies weighs no
+  more than one document.
+- A stretch whose anchor no different stretch has can match nothing but its own copies.
 
-All other windows go through the distributed suffix sort.
+The windows of all other stretches go through the distributed suffix sort.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm import arrays
 from repotide.llm.expressions import whole_text
-from repotide.llm.parcels import Tally, count_blocks, receive
+from repotide.llm.parcels import MAX_BLOCK_COUNT, Tally, count_blocks, receive
 from repotide.llm.scratch import Scratch
 from repotide.llm.spans import merge_spans, replace_spans
 from repotide.llm.suffix_sort import RANGE_SIZE, STRINGS, STRINGS_PER_FILE, String, SuffixSort
@@ -86,8 +87,8 @@ def remove_repeats(
         .groupBy("row_key")
         .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
-    cuts = scratch.write(runs)
-    scratch.release(strings)
+    cuts = Scratch(docs.sparkSession, "cuts").write(runs)
+    scratch.release_all()
     return (
         docs.select(F.struct("*").alias("doc"), _row_key())
         .join(cuts, "row_key", "left")
@@ -104,13 +105,14 @@ def _row_key() -> Column:
 
 def _pieces(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
     """Overlapping pieces of bounded size, which hold each window of a text exactly once."""
+    piece_bytes = _WINDOWS_PER_PIECE + width - 1
     last_window = F.octet_length("text") - width
     offsets = F.sequence(F.lit(0), F.greatest(last_window, F.lit(0)), F.lit(_WINDOWS_PER_PIECE))
     return (
         docs.where(last_window >= 0)
         .select(_row_key(), F.col("text").cast("binary").alias("data"), offsets.alias("offsets"))
         .select("row_key", "data", F.explode("offsets").alias("offset"))
-        .withColumn("data", F.substring("data", F.col("offset") + 1, _WINDOWS_PER_PIECE + width - 1))
+        .withColumn("data", F.substring("data", F.col("offset") + 1, piece_bytes))
         .withColumn("block", F.pmod(F.xxhash64("row_key", "offset"), F.lit(n_blocks)))
     )
 
@@ -158,10 +160,10 @@ def _shrinker(tally: Tally, width: int) -> Callable:
         data, bounds = arrays.flatten(pieces["data"])
         starts, n_windows, anchors, digests = _stretches(pieces, width)
         totals, in_first_block = tally.look_up(counts, np.r_[digests, anchors])
-        has_copies, may_repeat = np.split(totals > 1, 2)
-        ours = np.flatnonzero(has_copies & in_first_block[: len(digests)])
-        to_sort = may_repeat & ~has_copies
-        to_sort[ours[np.unique(digests[ours], return_index=True)[1]]] = True
+        n_copies, n_anchored = np.split(totals, 2)
+        has_rival = (n_anchored > n_copies) | (n_copies >= MAX_BLOCK_COUNT)
+        ours = np.flatnonzero(has_rival & in_first_block[: len(digests)])
+        to_sort = ours[np.unique(digests[ours], return_index=True)[1]]
 
         def covered(chosen: np.ndarray, overhang: int = 0) -> np.ndarray:
             steps = np.zeros(len(data) + 1, np.int32)
@@ -175,7 +177,7 @@ def _shrinker(tally: Tally, width: int) -> Callable:
             pieces["row_key"].to_pylist(),
             pieces["offset"].to_numpy(),
             bounds,
-            np.packbits(covered(has_copies)).tobytes(),
+            np.packbits(covered(n_copies > 1)).tobytes(),
             np.packbits(is_sorted).tobytes(),
         ]
         for name, value in zip(_LAYOUT, layout):
