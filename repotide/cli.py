@@ -36,7 +36,7 @@ from repotide.storage.histories import (
     ParquetHistories,
     UnreadableHistory,
 )
-from repotide.storage.versions import VersionedFolder
+from repotide.storage.versions import VersionedFolder, current_locations
 
 _STORES = {"csv": CsvHistories, "parquet": ParquetHistories}
 _QUERY_MODULES = (estimates, issues, landing, polls, refresh, reports, storage, streams, trends)
@@ -107,10 +107,8 @@ def _queries(options: argparse.Namespace) -> None:
 
 def _current(options: argparse.Namespace) -> None:
     """List the folders that hold the current rows of histories or reports."""
-    spark = build_session()
-    for table in files.glob(spark, options.folder, options.name):
-        for path in VersionedFolder(spark, table).locations():
-            print(path)
+    for path in current_locations(build_session(), options.folder, options.name):
+        print(path)
 
 
 def _superseded(options: argparse.Namespace) -> None:

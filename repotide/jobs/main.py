@@ -1,8 +1,11 @@
 """The scheduled job: optionally fold in new polls, then rebuild the reports."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from repotide import datasets
 from repotide.datasets import Dataset
 from repotide.jobs.refresh import refresh_histories
@@ -10,6 +13,9 @@ from repotide.jobs.report import build_reports, reports_of
 from repotide.operators.derive import PollRules
 from repotide.sources.tables import read_polls
 from repotide.storage.histories import HistoryStore
+from repotide.storage.versions import current_locations
+
+log = logging.getLogger(__name__)
 
 
 def run(
@@ -20,19 +26,29 @@ def run(
     fetch: bool = False,
     poll_folder: str | None = None,
     since: datetime | None = None,
+    until: datetime | None = None,
     rules: PollRules = PollRules(),
     commit_mode: str = "bar",
 ) -> list[str]:
     """Report on the chosen datasets and return the names of the reports written.
 
-    With ``fetch``, the polls in ``poll_folder``, or those fetched ``since`` some time, are first
-    folded into those histories by ``rules``. An unreadable history then stops the job and stays
-    as it is.
+    With ``fetch``, the polls in ``poll_folder``, or those fetched from ``since`` to ``until``, are
+    first folded into those histories by ``rules``. An unreadable history then stops the job and
+    stays as it is. The log tells where each output lies now, as does ``current_locations``.
     """
     chosen = datasets.choose(chosen)
     if fetch:
         if poll_folder is None:
             raise ValueError("fetching needs a folder of polls")
-        polls = read_polls(store.spark, poll_folder, chosen, since)
+        polls = read_polls(store.spark, poll_folder, chosen, since, until)
         refresh_histories(polls, store, chosen, rules)
-    return build_reports(store, report_folder, reports_of(chosen, commit_mode))
+        _announce(store.spark, store.folder, [dataset.table for dataset in chosen])
+    written = build_reports(store, report_folder, reports_of(chosen, commit_mode))
+    _announce(store.spark, report_folder, written)
+    return written
+
+
+def _announce(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    for name in names:
+        for path in current_locations(spark, folder, name):
+            log.info("%s is in %s", name, path)

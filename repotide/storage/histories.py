@@ -257,8 +257,8 @@ class ParquetHistories(HistoryStore):
             rows = self._open(dataset, paths, max(stored, default=None))
             self._fill(dataset, order_history(rows, dataset.key), path)
 
-        if tag != WHOLE:
-            self.versions(dataset).merge_newest(merge, COMPACT_FROM)
+        if tag != WHOLE and (staged := self.versions(dataset).stage_merge(merge, COMPACT_FROM)):
+            self.versions(dataset).commit(staged)
         super()._publish(dataset, ordered, tag)
 
     def _only_grows(self, dataset: Dataset, batch: DataFrame) -> bool:

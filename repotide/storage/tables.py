@@ -62,8 +62,18 @@ class Table:
     ) -> None:
         """Rewrite the recent appends as one version with files of about ``file_bytes``.
 
-        ``reduce`` may drop rows that others among them have made obsolete.
+        ``reduce`` may drop rows that others among them have made obsolete. The table's writer
+        may go on meanwhile, and what it writes stays.
         """
+        if staged := self.stage_compaction(reduce, file_bytes):
+            self.versions.commit(staged)
+
+    def stage_compaction(
+        self,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        file_bytes: int = FILE_BYTES,
+    ) -> Version | None:
+        """Write the files of ``compact``, if any are due. ``versions.commit`` gives them effect."""
 
         def write(merged: list[Version], path: str) -> None:
             paths = [version.path for version in merged]
@@ -75,7 +85,7 @@ class Table:
                     marker = f"{self.versions.path}/{_COMPACTED}/{version.tag}"
                     files.create_marker(self.spark, marker)
 
-        self.versions.merge_newest(write, min_versions=2)
+        return self.versions.stage_merge(write, min_versions=2)
 
     def _was_compacted(self, tag: str) -> bool:
         return bool(files.glob(self.spark, f"{self.versions.path}/{_COMPACTED}", tag))

@@ -2,7 +2,7 @@
 
 Readers see only marked folders. A failed write therefore leaves the earlier data in force, a
 job may replace the very data that it reads, and nothing depends on renames, which object
-stores cannot do atomically. A folder has one writer at a time.
+stores cannot do atomically. A folder has one writer at a time, and beside it at most one merge.
 """
 
 import posixpath
@@ -21,7 +21,7 @@ _MARKER = "_COMPLETE."
 
 
 class Version(NamedTuple):
-    """A complete version's folder and tag."""
+    """A version's folder and tag."""
 
     path: str
     tag: str
@@ -45,6 +45,9 @@ class VersionedFolder:
     Each complete version has a tag. One tagged ``WHOLE`` replaces all before it, and a merged one
     the versions that it was made from. Any other adds to those before it, and replaces just the
     partitions (``<column>=<value>`` folders) that it holds.
+
+    A merge of the versions up to ``n`` is named ``version=<n>.<attempt>``. It sorts before all
+    that the writer adds meanwhile, so it needs no lock and hides none of that.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,14 +86,24 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], tag: str = WHOLE) -> str:
         """Let ``write`` fill the next version's folder, then mark and return that folder."""
+        return self.commit(self.stage(write, tag))
+
+    def stage(self, write: Callable[[str], None], tag: str = WHOLE) -> Version:
+        """Let ``write`` fill the next version's folder, which no reader sees until ``commit``."""
         last = next(files.glob_backwards(self.spark, self.path, "version=*"), None)
-        version = f"{self.path}/version={_number(last) + 1 if last else 1:08d}"
-        write(version)
-        files.create_marker(self.spark, f"{version}/{_MARKER}{tag}")
-        return files.qualified(self.spark, version)
+        path = f"{self.path}/version={_number(last) + 1 if last else 1:08d}"
+        write(path)
+        return Version(path, tag)
+
+    def commit(self, staged: Version) -> str:
+        """Mark a staged version as complete, and return its folder."""
+        files.create_marker(self.spark, f"{staged.path}/{_MARKER}{staged.tag}")
+        return files.qualified(self.spark, staged.path)
 
-    def merge_newest(self, write: Callable[[list[Version], str], None], min_versions: int) -> None:
-        """Let ``write`` merge the newest versions into one, if there are ``min_versions``.
+    def stage_merge(
+        self, write: Callable[[list[Version], str], None], min_versions: int
+    ) -> Version | None:
+        """Let ``write`` stage the newest versions as one, if there are ``min_versions``.
 
         An earlier merge takes part only once the versions after it have grown to its size. So a
         row is rewritten a logarithmic number of times, and as few versions stay in force.
@@ -102,8 +115,12 @@ class VersionedFolder:
                 break
             chosen.insert(0, version)
             n_bytes += size
-        if len(chosen) >= min_versions:
-            self.publish(lambda path: write(chosen, path), f"{_MERGED}{chosen[0].reaches_back_to}")
+        if len(chosen) < min_versions:
+            return None
+        attempts = [int(path.rpartition(".")[2]) for path in self._merges_up_to(chosen[-1].path)]
+        name = f"version={_number(chosen[-1].path):08d}.{max(attempts, default=0) + 1:04d}"
+        write(chosen, f"{self.path}/{name}")
+        return Version(f"{self.path}/{name}", f"{_MERGED}{chosen[0].reaches_back_to}")
 
     def superseded(self) -> list[str]:
         """Replaced and abandoned folders, which no new reader will open.
@@ -111,17 +128,27 @@ class VersionedFolder:
         They are never deleted here, because only their owner knows when old readers are done.
         """
         needed, partitions = self.current(), set(self.partitions().values())
+        under_way = {path for last in needed for path in self._merges_up_to(last) if path > last}
         if partitions:
             # The first version stays even when emptied: its marker hides those before it.
             needed = [needed[0], *map(posixpath.dirname, partitions)]
         started = files.glob(self.spark, self.path, "version=*")
         folders = [path for path in started if path < max(needed, default="")]
         folders += [p for p in self._partition_folders() if posixpath.dirname(p) in needed]
-        return sorted(set(folders) - set(needed) - partitions)
+        return sorted(set(folders) - set(needed) - partitions - under_way)
+
+    def _merges_up_to(self, version: str) -> list[str]:
+        return files.glob(self.spark, self.path, f"version={_number(version):08d}.*")
 
     def _partition_folders(self) -> list[str]:
         return [found for path in self.current() for found in files.glob(self.spark, path, "*=*")]
 
 
+def current_locations(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where any tool can read the current rows of the outputs in ``folder`` that match ``name``."""
+    tables = files.glob(spark, folder, name)
+    return [path for table in tables for path in VersionedFolder(spark, table).locations()]
+
+
 def _number(version: str) -> int:
-    return int(version.rpartition("=")[2])
+    return int(version.rpartition("=")[2].partition(".")[0])

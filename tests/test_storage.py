@@ -299,3 +299,43 @@ def test_compaction_leaves_a_large_version_alone_until_the_rest_has_grown(spark,
     table.compact()
     assert len(table.versions.current()) == 1
     assert table.read().count() == 100_002
+
+
+@pytest.fixture
+def appended(spark, tmp_path):
+    """A table that holds the first two saved rows, one per append."""
+    table = Table(spark, str(tmp_path), CLONES.schema)
+    for batch in range(2):
+        table.append(frame(spark, CLONES, SAVED[batch]), batch)
+    return table
+
+
+def test_an_append_may_land_while_a_compaction_runs(spark, appended):
+    def append_meanwhile(rows):
+        appended.append(frame(spark, CLONES, SAVED[2]), "late")
+        return rows
+
+    staged = appended.stage_compaction(append_meanwhile)
+    assert rows_of(appended.read()) == SAVED
+    assert appended.versions.superseded() == []
+    appended.versions.commit(staged)
+    assert rows_of(appended.read()) == SAVED
+    assert len(appended.versions.current()) == len(appended.versions.superseded()) == 2
+    appended.compact()
+    assert rows_of(appended.read()) == SAVED
+
+
+def test_a_compaction_may_run_while_an_append_is_written(spark, appended):
+    def write_and_compact(path):
+        frame(spark, CLONES, SAVED[2]).write.parquet(path)
+        appended.compact()
+
+    appended.versions.publish(write_and_compact, "batch-slow")
+    assert rows_of(appended.read()) == SAVED
+
+
+def test_a_compaction_does_not_undo_a_replacement_that_overtook_it(spark, appended):
+    staged = appended.stage_compaction()
+    appended.replace(frame(spark, CLONES, SAVED[2]))
+    appended.versions.commit(staged)
+    assert rows_of(appended.read()) == SAVED[2:]
