@@ -1,15 +1,16 @@
 """Issues, pull requests and their labels over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.feeds import POLL_KEY
-from repotide.functions.fields import OPEN, UNLABELED
+from repotide.functions.dates import utc_day
+from repotide.functions.fields import CLOSED, OPEN, UNLABELED
 from repotide.functions.numbers import percent, total
 from repotide.operators.derive import filter_state, issue_labels
 from repotide.operators.scope import newest_polls, scope_to_repos
 from repotide.operators.spread import salted_join
-from repotide.operators.upsert import keep_last
+from repotide.operators.upsert import keep_last, union_all
 from repotide.runtime import materialize
 
 
@@ -85,6 +86,42 @@ def backlog_flow(issues: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
+def time_to_close(issues: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves: the share of a repo's issues, and of its pulls, open after ``days``.
+
+    An item lasts from its first sighting as open to its first as closed from then on. One that
+    was never seen closed is censored: it counts as open until its last sighting. Items are
+    followed one by one, so a repo's window holds only a row per number of days.
+    """
+
+    def seen_as(state: str) -> Column:
+        return F.when(F.col("state") == state, F.col("fetched_at"))
+
+    sightings = issues.where(F.col("state").isin(OPEN, CLOSED)).select(*POLL_KEY, "number", "state")
+    items = (
+        union_all([sightings, pulls.select("repo", "number", F.lit(True).alias("is_pull"))])
+        .groupBy("repo", "number")
+        .agg(
+            F.when(F.bool_or("is_pull"), "pull").otherwise("issue").alias("kind"),
+            F.min(seen_as(OPEN)).alias("opened"),
+            F.collect_set(seen_as(CLOSED)).alias("closings"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+        .where(F.col("opened").isNotNull())
+        .withColumn("closed", F.array_min(F.filter("closings", lambda at: at >= F.col("opened"))))
+    )
+    days = F.datediff(utc_day(F.coalesce("closed", "last_seen")), utc_day("opened"))
+    ends = items.groupBy("repo", "kind", days.alias("days")).agg(
+        F.count("closed").alias("n_closed"), F.count_if(F.isnull("closed")).alias("n_censored")
+    )
+    curve = Window.partitionBy("repo", "kind")
+    at_risk = F.sum(F.col("n_closed") + F.col("n_censored")).over(curve.orderBy(F.desc("days")))
+    open_share = F.product(1 - F.col("n_closed") / F.col("at_risk")).over(curve.orderBy("days"))
+    return ends.select(
+        "repo", "kind", "days", at_risk.alias("at_risk"), "n_closed", "n_censored"
+    ).withColumn("open_share", open_share)
+
+
 def label_affinities(history: DataFrame) -> DataFrame:
     """Labels that share issues, with their ``lift`` over what chance would give.
 

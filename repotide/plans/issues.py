@@ -28,6 +28,11 @@ def issue_backlog_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.backlog_flow(*read_tables(spark, data_dir, feeds.ISSUES, feeds.PULLS))
 
 
+def issue_time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each repo's issues and pulls stay open, counting those that still are."""
+    return issues.time_to_close(*read_tables(spark, data_dir, feeds.ISSUES, feeds.PULLS))
+
+
 def issue_pull_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repo's plain issues and open and closed pulls, from its newest saved gauges."""
     return issues.issue_pull_breakdown(read_table(spark, data_dir, datasets.GENERAL))

@@ -74,3 +74,31 @@ FROM labelled a JOIN labelled b USING (repo, issue_nr)
 WHERE a.label < b.label
 GROUP BY a.label, b.label
 """
+
+SURVIVAL_CURVES = """
+WITH sightings AS (
+    SELECT *, min(fetched_at) FILTER (state = 'open') OVER (PARTITION BY repo, number) AS opened
+    FROM issue_polls WHERE state IN ('open', 'closed')
+),
+items AS (
+    SELECT repo, number, opened, max(fetched_at) AS last_seen,
+        min(fetched_at) FILTER (state = 'closed' AND fetched_at >= opened) AS closed
+    FROM sightings WHERE opened IS NOT NULL
+    GROUP BY repo, number, opened
+),
+ends AS (
+    SELECT repo, if(p.number IS NULL, 'issue', 'pull') AS kind,
+        (coalesce(closed, last_seen)::DATE - opened::DATE)::INT AS days,
+        count(closed) AS n_closed, count(*) - count(closed) AS n_censored
+    FROM items LEFT JOIN (SELECT DISTINCT repo, number FROM pull_polls) p USING (repo, number)
+    GROUP BY ALL
+)
+SELECT *, product(1 - n_closed / at_risk) OVER (PARTITION BY repo, kind ORDER BY days) AS open_share
+FROM (
+    SELECT repo, kind, days,
+        (sum(n_closed + n_censored) OVER (PARTITION BY repo, kind ORDER BY days DESC))::BIGINT
+            AS at_risk,
+        n_closed, n_censored
+    FROM ends
+)
+"""

@@ -1,13 +1,18 @@
-"""Queries that lay out, convert, widen, purge and backfill stored histories."""
+"""Queries that lay out, convert, widen, purge, backfill, repair and compact stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide import datasets, feeds
+from repotide.functions.dates import utc_day, week_of
 from repotide.functions.numbers import or_zero, total
 from repotide.jobs.backfill import TRAFFIC_DATASETS, TrafficBackfill
 from repotide.jobs.maintenance import copy_histories, purge_untracked, stored_positions
 from repotide.jobs.refresh import refresh_histories
+from repotide.jobs.retract import retract_runs
+from repotide.operators.changes import DELETED
 from repotide.operators.derive import daily_traffic
 from repotide.operators.upsert import union_all
 from repotide.plans.workspace import (
@@ -20,6 +25,17 @@ from repotide.plans.workspace import (
 from repotide.runtime import scratch_folder
 from repotide.schemas import LONG, extended
 from repotide.sources.tables import read_polls, read_table
+from repotide.storage.tables import Table
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# The count that stands for a row of each dataset that has one.
+_MAIN_COUNT = {
+    "commits": "commits",
+    "views": "views",
+    "clones": "clones",
+    "referrers": "views",
+    "general": "stars",
+}
 
 
 def history_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +110,52 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     second_sitting = TrafficBackfill(polls, store, folder)
     second_sitting.run()
     return second_sitting.log.read()
+
+
+def retract_bad_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the last and the third-last run back out of all histories; each row that changes."""
+    polls, store = read_polls(spark, data_dir, datasets.ALL), working_histories(spark, data_dir)
+    refresh_histories(polls, store)
+    runs = polls[feeds.REPOS].select(F.unix_micros("fetched_at").alias("micros")).distinct()
+    newest = runs.orderBy(F.desc("micros")).take(3)
+    faulty = [_EPOCH + timedelta(microseconds=run.micros) for run in newest[::2]]
+    changed = retract_runs(faulty, polls, saved_histories(spark, data_dir), store)
+
+    def count(name: str, row: str) -> Column:
+        value = F.col(row)[_MAIN_COUNT[name]] if name in _MAIN_COUNT else F.lit(None)
+        return value.cast(LONG).alias(f"{row}_value")
+
+    action = F.when(F.isnull("new"), DELETED).otherwise("restored").alias("action")
+    return union_all(
+        changes.select(
+            F.lit(name).alias("dataset"), "key.*", action, count(name, "old"), count(name, "new")
+        )
+        for name, changes in changed.items()
+    ).select("dataset", "date", "repo", "label", "issue_nr", "action", "old_value", "new_value")
+
+
+def compact_appended_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the commit feed by weeks, the last during a compaction; what each poll holds then."""
+    commits = read_table(spark, data_dir, feeds.COMMITS)
+    table = Table(spark, scratch_folder(spark, "commits"), feeds.COMMITS.schema)
+
+    def deliver(mondays: list[int]) -> None:
+        for monday in mondays:
+            start, end = _EPOCH + timedelta(monday), _EPOCH + timedelta(monday + 7)
+            in_week = (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
+            table.append(commits.where(in_week), start.date().isoformat())
+
+    weeks = commits.select(F.unix_date(week_of(utc_day("fetched_at")))).distinct()
+    mondays = sorted(monday for (monday,) in weeks.collect())
+    deliver(mondays[:-1])
+    staged = table.stage_compaction()
+    deliver(mondays[-1:])
+    if staged:
+        table.versions.commit(staged)
+    per_poll = table.read().groupBy("repo", "fetched_at")
+    return per_poll.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("sha").alias("n_commits"),
+        F.max("commit.committer.date").alias("last_committed_at"),
+        total(F.octet_length("commit.message")).alias("message_bytes"),
+    )

@@ -1,7 +1,7 @@
 """The results of ``storage`` in DuckDB's SQL, for a session in UTC."""
 
 from repotide.plans.polls_sql import SCOPE_DECISIONS
-from repotide.plans.refresh_sql import WITH_FOLDED
+from repotide.plans.refresh_sql import FOLDED, WITH_FOLDED
 
 FREE_TEXT_HISTORIES = """
 SELECT 'referrers' AS dataset, date, repo, site AS item, views AS value FROM hist_refs
@@ -77,3 +77,43 @@ FROM effects
 GROUP BY dataset, fetched_at
 QUALIFY fetched_at IS NOT NULL
 """
+
+_FOLDED_ROWS = """
+SELECT 'commits' AS dataset, date, repo, NULL::VARCHAR AS label, NULL::BIGINT AS issue_nr,
+    commits AS n, NULL::VARCHAR AS rest
+FROM new_commits
+UNION ALL SELECT 'views', date, repo, NULL, NULL, views, NULL FROM new_views
+UNION ALL SELECT 'clones', date, repo, NULL, NULL, clones, NULL FROM new_clones
+UNION ALL SELECT 'referrers', date, repo, NULL, NULL, views, site FROM new_refs
+UNION ALL SELECT 'labels', NULL, repo, label, issue_nr, NULL, NULL FROM new_labels
+UNION ALL SELECT 'general', date, repo, NULL, NULL, stars,
+    [open_issues, open_prs, closed_prs, recent_activity]::VARCHAR FROM new_general
+"""
+
+RETRACTED_ROWS = f"""
+WITH faulty AS (
+    SELECT fetched_at FROM repo_polls GROUP BY fetched_at
+    QUALIFY row_number() OVER (ORDER BY fetched_at DESC) IN (1, 3)
+),
+tainted AS ({WITH_FOLDED} {_FOLDED_ROWS}),
+repaired AS (
+    WITH tracked AS (
+        SELECT DISTINCT * FROM repo_polls ANTI JOIN faulty USING (fetched_at) WHERE fork IS NOT TRUE
+    ),
+    {FOLDED} {_FOLDED_ROWS}
+)
+SELECT t.dataset, t.date, t.repo, t.label, t.issue_nr,
+    if(r.dataset IS NULL, 'deleted', 'restored') AS action, t.n AS old_value, r.n AS new_value
+FROM tainted t LEFT JOIN repaired r
+    ON t.dataset = r.dataset AND t.repo = r.repo AND t.date IS NOT DISTINCT FROM r.date
+    AND t.label IS NOT DISTINCT FROM r.label AND t.issue_nr IS NOT DISTINCT FROM r.issue_nr
+WHERE r.dataset IS NULL OR t.n IS DISTINCT FROM r.n OR t.rest IS DISTINCT FROM r.rest
+"""
+
+COMMITS_PER_POLL = """
+SELECT repo, fetched_at, count(*) AS n_rows, count(DISTINCT sha) AS n_commits,
+    max(commit.committer.date) AS last_committed_at,
+    coalesce(sum(strlen(commit.message)), 0)::BIGINT AS message_bytes
+FROM commit_polls
+GROUP BY repo, fetched_at
+"""

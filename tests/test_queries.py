@@ -63,6 +63,8 @@ SQL_OF = {
     storage.upsert_touched_dates: storage_sql.REWRITTEN_DATES,
     storage.purge_untracked_repos: storage_sql.PURGED_ROWS,
     storage.resume_stopped_refresh: storage_sql.BACKFILL_LOG,
+    storage.retract_bad_runs: storage_sql.RETRACTED_ROWS,
+    storage.compact_appended_table: storage_sql.COMMITS_PER_POLL,
     polls.repo_scope_decisions: polls_sql.SCOPE_DECISIONS,
     polls.repo_catalog_versions: polls_sql.CATALOG_VERSIONS,
     polls.compact_commit_log: polls_sql.COMMIT_LOG,
@@ -78,6 +80,7 @@ SQL_OF = {
     issues.current_label_treemap: issues_sql.CURRENT_LABEL_TREEMAP,
     issues.issue_label_spells: issues_sql.LABEL_SPELLS,
     issues.issue_backlog_flow: issues_sql.BACKLOG_FLOW,
+    issues.issue_time_to_close: issues_sql.SURVIVAL_CURVES,
     issues.issue_pull_distribution: issues_sql.ISSUE_PULL_BREAKDOWN,
     issues.label_pairs: issues_sql.LABEL_PAIRS,
     trends.repo_daily_activity: trends_sql.DAILY_ACTIVITY,
