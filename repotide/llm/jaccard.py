@@ -2,7 +2,8 @@
 
 1. Documents with the same set of shingles become one *node*.
 2. Each prefix shingle names a *hub*, the least node that has it. Similar nodes share a prefix
-   shingle and so a hub, and a node travels once per hub rather than once per shingle.
+   shingle and so a hub, and a node travels once per hub rather than once per shingle. It stays
+   away if the shingle comes too late in its order for any link, as with pages of one template.
 3. A hub's nodes are cut into *tiles* of bounded size, and a task joins two tiles by traversing
    their signature trees together.
 """
@@ -128,15 +129,30 @@ class JaccardJoin:
         return rows.select("doc_id", "n_shingles", F.col("least").alias(name))
 
     def _hub_members(self) -> DataFrame:
-        postings = self._sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-        short_node = F.xxhash64("node")
+        """The nodes at each hub, after a positional filter (Xiao, Wang, Lin and Yu, 2008).
+
+        Two sets need only meet at their first common shingle, and share nothing before it. That
+        bounds a set's overlap by what it has left there, and the union from below by its own
+        size and what the other has passed.
+        """
+        postings = self._sets.select(
+            "node", "n_shingles", "n_unique", F.posexplode("prefix").alias("index", "shingle")
+        )
+        short_node, passed = F.xxhash64("node"), F.col("n_unique") + F.col("index")
         hubs = self._scratch.write(
             postings.groupBy("shingle")
-            .agg(F.min(short_node).alias("hub"), F.max(short_node).alias("other"))
+            .agg(
+                F.min(short_node).alias("hub"),
+                F.max(short_node).alias("other"),
+                F.min(passed).alias("least_passed"),
+            )
             .where("hub != other")
             .drop("other")
         )
-        return postings.join(hubs, "shingle").select("hub", "node", "n_shingles").distinct()
+        overlap, union = F.col("n_shingles") - passed, F.col("n_shingles") + F.col("least_passed")
+        may_link = overlap * self._threshold.denominator >= union * self._threshold.numerator
+        members = postings.join(hubs, "shingle").where(may_link)
+        return members.select("hub", "node", "n_shingles").distinct()
 
     def _with_tiles(self, members: DataFrame) -> DataFrame:
         """Deal each hub's members into ``n_tiles``, the open ones into the first ``n_open``."""

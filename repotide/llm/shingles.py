@@ -15,16 +15,19 @@ from repotide.llm import arrays
 from repotide.llm.parcels import Tally, count_blocks
 
 _WORD_BYTES = ~arrays.byte_table(b" \t\n\v\f\r")
-_SETS = "doc_id long, n_shingles long, node binary, prefix array<long>, shared binary"
+_SETS = (
+    "doc_id long, n_shingles long, n_unique long, node binary, prefix array<long>, shared binary"
+)
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """One row per document with ``doc_id``, ``n_shingles`` and what a join needs of its set.
 
     With shingles ordered from rare to frequent over the whole corpus, two similar sets share
-    one of their first few, their ``prefix`` (Chaudhuri, Ganti and Kaushik, 2006). Shingles that
-    occur once are left out of it and of ``shared``, which holds the set. ``node`` is a digest of
-    the set. All three are null if no prefix remains: that document is similar to no other.
+    one of their first few, their ``prefix`` (Chaudhuri, Ganti and Kaushik, 2006). The ``n_unique``
+    shingles that occur once are left out of it and of ``shared``, which holds the set. ``node`` is
+    a digest of the set. All three are null if no prefix remains: that document is similar to no
+    other.
     """
     n_blocks = count_blocks(docs, block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
@@ -42,6 +45,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
             {
                 "doc_id": rows["doc_id"],
                 "n_shingles": np.diff(bounds),
+                "n_unique": np.diff(arrays.bounds_of(frequencies == 1)[bounds]),
                 "node": pa.array(nodes, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 "shared": pa.array(shared, pa.binary()),

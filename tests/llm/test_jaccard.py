@@ -11,6 +11,7 @@ from repotide.llm.arrays import bounds_of
 from repotide.llm.jaccard import JaccardJoin, TaskSizes, drop_near_duplicates
 from repotide.llm.signature_tree import LEAF_SIZE, Signatures
 from tests.llm import corpus
+from tests.support import rows_moved
 
 TINY_TASKS = TaskSizes(block_bytes=20_000, tile_nodes=8)
 
@@ -99,6 +100,31 @@ def test_the_traversal_finds_all_pairs_and_prunes_most_leaves():
     assert len(batches) < (len(sets) / LEAF_SIZE) ** 2 / 4
 
 
+def templated_page(number: int, n_own_words: int) -> str:
+    own = [f"page{number}word{i}" for i in range(n_own_words)]
+    return " ".join(own + [f"template{i}" for i in range(84)])
+
+
+def test_dissimilar_pages_of_one_template_cost_in_proportion_to_their_number(spark):
+    def n_shuffled(n_pages: int) -> int:
+        pages = [templated_page(number, 15) for number in range(n_pages)]
+        docs, found = corpus.documents(spark, [*pages, pages[0]]), []
+        join = JaccardJoin(docs, sizes=TaskSizes(tile_nodes=8))
+        n_rows, _ = rows_moved(spark, lambda: found.extend(corpus.by_id(join.components())))
+        assert [row.component_id for row in found] == [*range(n_pages), 0]
+        return n_rows
+
+    assert n_shuffled(800) <= 5 * n_shuffled(200)
+
+
+def test_pages_of_one_template_are_linked_right_up_to_the_threshold(spark):
+    pages = [templated_page(number, number) for number in range(3, 23)]
+    expected = links([shingles(page, 5) for page in pages], Fraction(4, 5))
+    found = JaccardJoin(corpus.documents(spark, pages), sizes=TINY_TASKS).pairs().collect()
+    assert {(a, b): similarity for a, b, similarity in found} == expected
+    assert expected[0, 14] == 0.8
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(2)
     base, other = corpus.prose(rng, 200), corpus.prose(rng, 200)
