@@ -39,8 +39,8 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text with fewer words is one
     shingle. A null or blank text has none and is linked with nothing. Every row takes part, also
-    one with a null or repeated ``doc_id``; other columns are ignored. Shingles are compared by
-    64-bit hashes.
+    one with a null or repeated ``doc_id``, which may be of any ordered type. Other columns are
+    ignored. Shingles are compared by 64-bit hashes.
     """
 
     def __init__(
@@ -217,15 +217,20 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, of each component of ``JaccardJoin``, the document with the least ``doc_id``.
 
-    Rows with one id are one document, of which one row stays. Rows without an id go.
+    Only its text can make a document go, never a null or shared id. Null ids rank last, and ties
+    go by a hash of the text. Rows equal in id and text are one document, of which one row stays.
     """
-    join = JaccardJoin(docs, width, threshold)
+    identity = F.struct(
+        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("digest")
+    ).alias("doc_id")
+    join = JaccardJoin(docs.select(identity, "text"), width, threshold)
     least = join.components().where("doc_id = component_id")
     keepers = materialize(least.select("doc_id"), "keepers")
     join.release()
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    one_row = F.min_by("row", F.xxhash64("row.text")).alias("row")
-    return rows.groupBy("doc_id").agg(one_row).select("row.*")
+    # Repeated rows are merged before the shuffle, whose partitions and order the join then uses.
+    one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("doc_id").agg(one_row)
+    return rows.join(keepers.hint("merge"), "doc_id", "left_semi").select("row.*")
 
 
 def _open_partners() -> Column:

@@ -10,14 +10,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repotide.llm import arrays
 from repotide.llm.parcels import Tally, count_blocks
 
 _WORD_BYTES = ~arrays.byte_table(b" \t\n\v\f\r")
-_SETS = (
-    "doc_id long, n_shingles long, n_unique long, node binary, prefix array<long>, shared binary"
-)
+_SET = "n_shingles long, n_unique long, node binary, prefix array<long>, shared binary"
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
@@ -31,7 +30,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     n_blocks = count_blocks(docs, block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
-    blocks = docs.select(F.col("doc_id").cast("long"), "text", block).groupBy("block")
+    blocks = docs.select("doc_id", "text", block).groupBy("block")
     # Shingles that are counted together only seem more frequent, which loses no pair.
     tally = Tally(n_blocks, np.uint32)
 
@@ -53,7 +52,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
         )
 
     counts = tally.count(blocks, lambda rows: distinct_shingles(rows["text"], width)[0])
-    return blocks.cogroup(counts).applyInArrow(describe, _SETS)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_SET)])
+    return blocks.cogroup(counts).applyInArrow(describe, schema)
 
 
 def distinct_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -138,6 +138,15 @@ def test_one_document_of_each_group_stays(spark):
     corpus.assert_keeps_clashes(kept)
 
 
+def test_a_null_or_shared_id_costs_no_text(spark):
+    rng = random.Random(3)
+    texts = [corpus.prose(rng, 100) for _ in range(5)]
+    staying = [(doc_id, text, "a") for doc_id, text in zip([1, 1, None, None, 2], texts)]
+    copies = [(2, texts[0], "a"), (None, texts[4], "a"), (1, texts[1], "b"), (None, texts[2], "b")]
+    docs = corpus.table(spark, "doc_id long, text string, source string", copies + staying)
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(staying)
+
+
 def test_no_documents(spark):
     assert JaccardJoin(corpus.documents(spark, [])).components().count() == 0
 
