@@ -21,6 +21,14 @@ from repotide.llm.spans import Detector, find_spans, redact
 _DOUBTING_WORDS = "build|example|invoice|isbn|order|sample|serial|sku|test|tracking|version"
 _SUPPORT = 0.3
 _DOUBT = 0.2
+# Countries whose account numbers end with a full group of four, by their length (ISO 13616).
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -80,6 +88,17 @@ def _is_issued_ssn(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|^....00|0000$")
 
 
+def _iban_pattern() -> str:
+    """A short last group ends a number. After a full one, only its country's length can."""
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    bodies = [
+        f"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}"
+        for length, countries in _FULL_GROUP_IBANS.items()
+    ]
+    body = "|".join([*bodies, group + r"{2,7}(?:\x20?[A-Z0-9]{1,3})?"])
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{body})\b"
+
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -111,11 +130,19 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         lambda match: (F.length(match) >= 15) & passes_mod_97(match),
         0.7,
         "account|bank|iban|transfer",
     ),
+    # An expiry date or security code right after a card number spoils the check of the whole run.
+    Recognizer(
+        "leading_card",
+        r"[2-6](?<![\w-].)[0-9]{3}(?:[\x20-]?[0-9]{4}){3}(?=[\x20-][0-9])",
+        passes_luhn,
+        0.35,
+        "card|credit|debit|mastercard|payment|visa",
+    ),
     Recognizer(
         "ssn",
         r"[0-9](?<![\w-].)[0-9]{2}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![\w-])",

@@ -106,6 +106,18 @@ def test_checksums_and_context_decide(spark):
     assert found_in(spark, find_personal_data, list(cases)) == list(cases.values())
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    cases = {
+        "AT61 1904 3002 3457 3201 BIC ABCDATWW": [("iban", "AT61 1904 3002 3457 3201")],
+        "BE68539007547034 2501 EUR": [("iban", "BE68539007547034")],
+        "BE69539007547034 2500 EUR": [],
+        "card 4242 4242 4242 4242 12/29": [("leading_card", "4242 4242 4242 4242")],
+        "card 4242 4242 4242 4243 12/29": [],
+        "rows 4242 4242 4242 4242 12": [],
+    }
+    assert found_in(spark, find_personal_data, list(cases)) == list(cases.values())
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "1." * 50_000]
     texts = [*runs, "a@" + "b." * 150_000 + "c", "é 10.0.0.1; " * 30_000]
