@@ -49,7 +49,8 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact inner product in double
     precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
     another length. Rows with a null id, and vectors that are null, zero or hold a null or
-    non-finite number, take no part. A repeated row counts once.
+    non-finite number, take no part. A repeated row counts once, and of equally long vectors with
+    one id only the least does, compared component by component.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     n_shards = max(_MIN_SHARDS, math.ceil(vectors.count() / settings.block_rows))
@@ -182,10 +183,14 @@ def _every(n: int) -> Column:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return ids, values.reshape(len(rows), -1)[firsts].astype(np.float64)
+    """The distinct ids in order, and the least vector of each, however the rows arrived."""
+    all_ids = rows["vec_id"].to_numpy()
+    points = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    ids, chosen, counts = np.unique(all_ids, return_index=True, return_counts=True)
+    rivals = np.flatnonzero(np.isin(all_ids, ids[counts > 1]))
+    rivals = rivals[np.lexsort(points[rivals].T[::-1])]
+    chosen[counts > 1] = rivals[np.unique(all_ids[rivals], return_index=True)[1]]
+    return ids, points[chosen].astype(np.float64)
 
 
 def _without_spare_copies(ids: np.ndarray, points: np.ndarray, n_copies: int):

@@ -64,6 +64,15 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     assert sorted(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_the_order_of_vectors_that_share_an_id_does_not_matter(spark, descending):
+    rows = [(0, [1.0, 1.0]), (0, [1.0, 2.0]), (1, [3.0, 4.0]), (1, [5.0, 0.0]), (2, [1.0, 0.0])]
+    vectors = corpus.table(spark, VECTORS, rows).orderBy("embedding", ascending=not descending)
+    vectors = vectors.limit(len(rows))
+    found = nearest_neighbours(vectors.where("vec_id = 0"), vectors).collect()
+    assert sorted(found) == [(0, 1, 1, 7.0), (0, 2, 2, 1.0)]
+
+
 def test_no_vectors(spark):
     nothing = corpus.table(spark, VECTORS, [])
     assert nearest_neighbours(nothing, nothing).count() == 0
