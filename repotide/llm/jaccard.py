@@ -228,8 +228,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     keepers = materialize(least.select("doc_id"), "keepers")
     join.release()
     # Repeated rows are merged before the shuffle, whose partitions and order the join then uses.
+    # It can only if both keys have exactly one type, and stored fields are all nullable.
+    key = identity.cast(keepers.schema["doc_id"].dataType).alias("doc_id")
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
-    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("doc_id").agg(one_row)
+    rows = docs.select(key, F.struct("*").alias("row")).groupBy("doc_id").agg(one_row)
     return rows.join(keepers.hint("merge"), "doc_id", "left_semi").select("row.*")
 
 

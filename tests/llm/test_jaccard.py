@@ -144,7 +144,9 @@ def test_a_null_or_shared_id_costs_no_text(spark):
     staying = [(doc_id, text, "a") for doc_id, text in zip([1, 1, None, None, 2], texts)]
     copies = [(2, texts[0], "a"), (None, texts[4], "a"), (1, texts[1], "b"), (None, texts[2], "b")]
     docs = corpus.table(spark, "doc_id long, text string, source string", copies + staying)
-    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(staying)
+    result = drop_near_duplicates(docs)
+    assert corpus.plan_of(result).count("Exchange hashpartitioning") == 2, "rows and ids, once each"
+    assert Counter(map(tuple, result.collect())) == Counter(staying)
 
 
 def test_no_documents(spark):
