@@ -3,6 +3,9 @@
 Repos that agree in a band of MinHash values share a bucket (Broder, 1997). One partner is
 enough, so each bucket draws one hub and its members are compared with that hub alone. A repo thus
 has at most one candidate per band, however crowded its buckets are.
+
+Every join is a merge join. The tables in between grow with the repos, but compress so well that
+Spark would take them for small and build them in memory for a broadcast.
 """
 
 import random
@@ -36,15 +39,15 @@ def match_by_labels(history: DataFrame, threshold: float = 0.5, min_labels: int
     )
     matches = (
         candidates(signatures, threshold)
-        .join(used, "repo")
-        .join(used.toDF("hub", "label"), ["hub", "label"], "left_semi")
+        .join(used.hint("merge"), "repo")
+        .join(used.toDF("hub", "label").hint("merge"), ["hub", "label"], "left_semi")
         .groupBy("repo", "hub", "both_sizes")
         .count()
         .where(similarity >= threshold)
         .select(F.inline(both_ways), similarity.alias("similarity"))
     )
     best = keep_last(matches, ["repo"], ["similarity"])
-    return signatures.select("repo", "n_labels").join(best, "repo", "left")
+    return signatures.select("repo", "n_labels").join(best.hint("merge"), "repo", "left")
 
 
 def sign(used: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     most_shared = F.least("n_labels", "hub.n_labels", (both_sizes - least_unshared) / 2)
     return (
         # With the hubs written down, adaptive execution can split a crowded bucket.
-        members.join(materialize(shared, "hubs"), "bucket")
+        members.join(materialize(shared, "hubs").hint("merge"), "bucket")
         .where(F.col("repo") != F.col("hub.repo"))
         .where(most_shared >= both_sizes * threshold / (1 + threshold) - _EPSILON)
         .select("repo", F.col("hub.repo").alias("hub"), both_sizes.alias("both_sizes"))

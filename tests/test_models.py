@@ -30,6 +30,7 @@ from tests.support import (
     rows_of,
     run_sql,
 )
+from tests.test_scaling import plan_of
 
 
 @pytest.mark.parametrize(
@@ -184,6 +185,12 @@ class TestSimilarRepos:
 
         assert n_rows(20_000) <= 4.5 * n_rows(5_000)
 
+    def test_no_table_is_broadcast_however_small_its_files_are(self, spark):
+        rows = [(repo, label, 1) for repo in "ab" for label in "vwxyz"]
+        matches = match_by_labels(frame(spark, datasets.LABELS, *rows))
+        assert rows_of(matches) == [("a", 5, "b", 1.0), ("b", 5, "a", 1.0)]
+        assert "Broadcast" not in plan_of(matches)
+
     def test_a_crowd_of_near_copies_among_random_sets(self, spark, tmp_path):
         generator = random.Random(1)
         sets = [[*"abcde", f"own-{n}", None] for n in range(150)]
