@@ -1,6 +1,6 @@
 """Daily visits per site, recovered from overlapping 14-day totals."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
@@ -24,47 +24,83 @@ def estimate_daily_visits(
     omits had no more than its last entry. ``n_snapshots`` counts the snapshots that cover the day.
     """
     newest = keep_last(_snapshots(traffic, days), ["repo", "poll_day"], ["fetched_at"])
-    # One snapshot per repo and day is left, so the calendar bounds every array below.
-    in_order = Window.partitionBy("repo").orderBy("poll_day")
-    new_days = F.least(F.datediff("poll_day", F.lag("poll_day").over(in_order)), F.lit(days))
-    snapshots = (
-        newest.withColumn("new_days", new_days)
-        .withColumn("first", (F.sum("new_days").over(in_order) - days).cast("int"))
-        .drop("new_days")
+    # One snapshot per repo and day is left, so the calendar bounds every array below. The fit
+    # costs far more than its few bytes suggest, so its tasks must not be merged.
+    snapshots = newest.repartition(_n_tasks(traffic), "repo")
+    windows = F.sort_array(F.collect_list(F.struct("poll_day", "most_unlisted")))
+    sites = (
+        _site_totals(snapshots)
+        .join(snapshots.groupBy("repo").agg(windows.alias("windows")).hint("merge"), "repo")
+        .join(_stretches(snapshots).hint("merge"), "repo")
+        .withColumn("stretches", _at_usual_share())
+        # Most stretches that end up empty do so at once, and the other sweeps can go without them.
+        .withColumn("stretches", _swept(min(n_sweeps, 1)))
     )
-    windows = F.sort_array(F.collect_list(F.struct("first", "most_unlisted")))
+    visits = F.col("day.weight") / F.col("weight") * F.col("visits")
     return (
-        _site_totals(snapshots)
-        .join(snapshots.groupBy("repo").agg(windows.alias("windows")), "repo")
-        .join(_covered_days(snapshots), "repo")
-        .select("*", F.posexplode(_fitted(days, n_sweeps)).alias("place", "fitted"))
-        .withColumns({"day": F.col("days")[F.col("place")], "visits": F.round("fitted", 6)})
+        sites.select("repo", "site", F.inline(_swept(n_sweeps - 1)))
+        .withColumn("day", F.explode("days"))
+        .select("day.date", "repo", "site", F.round(visits, 6).alias("visits"), "day.n_snapshots")
         .where("visits > 0")
-        .select("day.date", "repo", "site", "visits", "day.n_snapshots")
     )
 
 
-def _fitted(days: int, n_sweeps: int) -> Column:
-    """A site's visits on its repo's covered days. A window starts at the day numbered ``first``."""
+def _n_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _at_usual_share() -> Column:
+    """The ``stretches``, with a site's usual share of their views as ``visits``."""
+
+    def views_in(poll_day: Column) -> Column:
+        return F.filter("stretches", lambda stretch: _covers(poll_day, stretch))["weight"]
+
+    listed_views = F.flatten(F.transform(F.map_keys("totals"), views_in))
+    share = _sum(F.map_values("totals")) / _sum(listed_views)
+    return F.zip_with(
+        "stretches",
+        F.array_repeat(share, F.size("stretches")),
+        lambda stretch, usual: stretch.withField("visits", stretch["weight"] * usual),
+    )
+
+
+def _swept(n_sweeps: int) -> Column:
+    """The ``stretches`` that still have visits after ``n_sweeps`` passes over the ``windows``."""
 
-    def scale(visits: Column, window: Column) -> Column:
-        first = window["first"]
-        inside = F.slice(visits, first + 1, days)
+    def step_of(window: Column) -> Column:
+        poll_day = window["poll_day"]
+        places = F.transform("stretches", lambda stretch, i: F.when(_covers(poll_day, stretch), i))
+        return F.struct(
+            F.array_compact(places).alias("places"),
+            F.transform("stretches", lambda stretch: _covers(poll_day, stretch)).alias("covers"),
+            F.col("totals")[poll_day].alias("total"),
+            window["most_unlisted"].alias("most_unlisted"),
+        )
 
-        def rescaled(now: Column) -> Column:
-            wanted = F.coalesce(F.col("totals")[first], F.least(now, window["most_unlisted"]))
-            scaled = F.transform(inside, lambda count: count / now * wanted)
-            after = F.slice(visits, first + days + 1, F.size(visits))
-            changed = F.concat(F.slice(visits, 1, first), scaled, after)
-            return F.when((now == 0) | (now == wanted), visits).otherwise(changed)
+    steps = F.filter(F.transform("windows", step_of), lambda step: F.size(step["places"]) > 0)
+    fitted = F.aggregate(F.flatten(F.array_repeat(steps, n_sweeps)), "stretches.visits", _scaled)
+    swept = F.zip_with("stretches", fitted, lambda stretch, n: stretch.withField("visits", n))
+    return F.filter(swept, lambda stretch: stretch["visits"] > 0)
 
-        return F.aggregate(inside, F.lit(0.0), lambda a, b: a + b, rescaled)
 
-    views = F.col("days.weight")
-    listed_views = F.transform(F.map_keys("totals"), lambda first: F.slice(views, first + 1, days))
-    share = _sum(F.map_values("totals")) / _sum(F.flatten(listed_views))
-    start = F.zip_with(views, F.array_repeat(share, F.size(views)), lambda a, b: a * b)
-    return F.aggregate(F.flatten(F.array_repeat("windows", n_sweeps)), start, scale)
+def _scaled(visits: Column, step: Column) -> Column:
+    """``visits`` with those in one window brought to its total, or down to its upper bound."""
+
+    def times(factor: Column) -> Column:
+        return F.zip_with(visits, step["covers"], lambda n, on: F.when(on, n * factor).otherwise(n))
+
+    def rescaled(now: Column) -> Column:
+        wanted = F.coalesce(step["total"], F.least(now, step["most_unlisted"]))
+        # As the one element of an array, the factor is computed once and not per stretch.
+        return F.when(now > 0, F.transform(F.array(wanted / now), times)[0]).otherwise(visits)
+
+    return F.aggregate(step["places"], F.lit(0.0), lambda now, i: now + visits[i], rescaled)
+
+
+def _covers(poll_day: Column, stretch: Column) -> Column:
+    return poll_day.between(stretch["first_poll"], stretch["last_poll"])
 
 
 def _sum(values: Column) -> Column:
@@ -73,27 +109,36 @@ def _sum(values: Column) -> Column:
 
 def _site_totals(snapshots: DataFrame) -> DataFrame:
     return (
-        snapshots.select("repo", "first", F.inline("referrers"))
+        snapshots.select("repo", "poll_day", F.inline("referrers"))
         .where("referrer IS NOT NULL AND count >= 0")
-        .groupBy("repo", F.col("referrer").alias("site"), "first")
+        .groupBy("repo", F.col("referrer").alias("site"), "poll_day")
         .agg(F.sum(F.col("count").cast("double")).alias("total"))
         .groupBy("repo", "site")
-        .agg(F.map_from_entries(F.collect_list(F.struct("first", "total"))).alias("totals"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("poll_day", "total"))).alias("totals"))
     )
 
 
-def _covered_days(snapshots: DataFrame) -> DataFrame:
-    """Per repo, the days that its snapshots cover, weighted by their last reported views."""
+def _stretches(snapshots: DataFrame) -> DataFrame:
+    """Per repo, the days that its snapshots cover, weighted by their last reported views.
+
+    Days under the same snapshots are always scaled alike, so they are fitted as one stretch.
+    """
     views = F.max_by("views", F.when(F.col("views").isNotNull(), F.col("poll_day")))
+    weight = _sum(F.col("days.weight")).alias("weight")
+    stretch = F.struct("first_poll", "last_poll", weight, "days")
     return (
         snapshots.select("repo", "poll_day", F.posexplode("day_views").alias("age", "views"))
         .groupBy("repo", F.date_sub("poll_day", "age").alias("date"))
         .agg(
             F.greatest(F.coalesce(views, F.lit(1)), F.lit(_LEAST_WEIGHT)).alias("weight"),
             F.count("*").alias("n_snapshots"),
+            F.min("poll_day").alias("first_poll"),
+            F.max("poll_day").alias("last_poll"),
         )
-        .groupBy("repo")
+        .groupBy("repo", "first_poll", "last_poll")
         .agg(F.sort_array(F.collect_list(F.struct("date", "weight", "n_snapshots"))).alias("days"))
+        .groupBy("repo")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
     )
 
 

@@ -30,7 +30,7 @@ from tests.support import (
     rows_of,
     run_sql,
 )
-from tests.test_scaling import plan_of
+from tests.test_scaling import largest_share, plan_of
 
 
 @pytest.mark.parametrize(
@@ -305,6 +305,29 @@ class TestReferrerVisits:
             window = [found[site, day(n)] for n in range(last - 13, last + 1)]
             assert sum(window) == pytest.approx(total, rel=0.05)
 
+    @pytest.mark.parametrize("n_sweeps", [0, 1, 40])
+    def test_totals_that_disagree_are_fitted_as_if_day_by_day(self, spark, n_sweeps):
+        views = {n: 1 + n * n % 7 for n in range(1, 41)}
+        totals = {14: 90, 15: 20, 19: 70, 26: 5, 33: 0, 40: 30}
+        windows = {last: range(last - 13, last + 1) for last in totals}
+        share = sum(totals.values()) / sum(views[n] for window in windows.values() for n in window)
+        visits = {n: count * share for n, count in views.items()}
+        for last in list(totals) * n_sweeps:
+            if now := sum(visits[n] for n in windows[last]):
+                visits |= {n: visits[n] / now * totals[last] for n in windows[last]}
+
+        polls = [
+            ("a", at(last), [(at(n), views[n], 1) for n in windows[last]], None, [("x", total, 1)])
+            for last, total in totals.items()
+        ]
+        result = estimate_daily_visits(frame(spark, feeds.TRAFFIC, *polls), n_sweeps=n_sweeps)
+        expected = [(day(n), round(count, 6)) for n, count in visits.items() if round(count, 6)]
+        assert_same_rows(rows_of(result, "date", "visits"), expected)
+
+    def test_the_fit_is_spread_over_tasks_however_few_bytes_it_starts_from(self, spark):
+        polls = [(f"r{n}", at(14), None, None, [("x", 14, 1)]) for n in range(200)]
+        assert largest_share(estimate_daily_visits(frame(spark, feeds.TRAFFIC, *polls))) < 0.3
+
     def test_awkward_answers_give_each_day_and_site_once(self, spark, awkward_dir):
         rows = rows_of(estimates.daily_referrer_visits(spark, awkward_dir))
         assert 0 < len({row[:3] for row in rows}) == len(rows)
