@@ -29,6 +29,7 @@ def run(
     until: datetime | None = None,
     rules: PollRules = PollRules(),
     commit_mode: str = "bar",
+    gzip_reports: bool = False,
 ) -> list[str]:
     """Report on the chosen datasets and return the names of the reports written.
 
@@ -43,7 +44,7 @@ def run(
         polls = read_polls(store.spark, poll_folder, chosen, since, until)
         refresh_histories(polls, store, chosen, rules)
         _announce(store.spark, store.folder, [dataset.table for dataset in chosen])
-    written = build_reports(store, report_folder, reports_of(chosen, commit_mode))
+    written = build_reports(store, report_folder, reports_of(chosen, commit_mode), gzip_reports)
     _announce(store.spark, report_folder, written)
     return written
 

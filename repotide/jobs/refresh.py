@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from repotide import datasets, feeds
 from repotide.datasets import Dataset
 from repotide.operators.derive import PollRules, commit_counts, derive_dataset
-from repotide.operators.scope import poll_keys, tracked_polls
+from repotide.operators.scope import runs_per_repo, tracked_polls
 from repotide.runtime import cached, in_parallel
 from repotide.sources.tables import Polls
 from repotide.storage.histories import HistoryStore
@@ -36,6 +36,6 @@ def refresh_histories(
 def _shared_steps(polls: Polls, chosen: list[Dataset], rules: PollRules) -> Iterator[DataFrame]:
     """Small results of large scans that several datasets start from."""
     if len(chosen) > 1:
-        yield poll_keys(tracked_polls(polls[feeds.REPOS], rules.excluded))
+        yield runs_per_repo(tracked_polls(polls[feeds.REPOS], rules.excluded))
     if sum(feeds.COMMITS in dataset.sources for dataset in chosen) > 1:
         yield commit_counts(polls[feeds.COMMITS], rules.look_back_days)

@@ -28,9 +28,9 @@ class Report:
     build: Callable[[DataFrame], DataFrame]
     schema: StructType
 
-    def table(self, spark: SparkSession, folder: str) -> Table:
+    def table(self, spark: SparkSession, folder: str, gzip: bool = False) -> Table:
         """The report's export in ``folder``."""
-        return Table(spark, f"{folder}/{self.name}", self.schema, "json")
+        return Table(spark, f"{folder}/{self.name}", self.schema, "json", gzip)
 
 
 COMMIT_STACK = Report(
@@ -103,7 +103,9 @@ def reports_of(chosen: Iterable[str | Dataset], commit_mode: str = "bar") -> lis
     return [r for r in (commits, VIEWS, CLONES, REFERRERS, LABELS) if r.dataset.name in names]
 
 
-def build_reports(store: HistoryStore, folder: str, wanted: Iterable[Report]) -> list[str]:
+def build_reports(
+    store: HistoryStore, folder: str, wanted: Iterable[Report], gzip: bool = False
+) -> list[str]:
     """Export the reports and return the names of those written.
 
     A report is skipped, and its older export stays, if its history is missing, empty or
@@ -115,7 +117,7 @@ def build_reports(store: HistoryStore, folder: str, wanted: Iterable[Report]) ->
             with reading(report.dataset):
                 history = store.read(report.dataset)
                 if _is_usable(history, report):
-                    report.table(store.spark, folder).replace(report.build(history))
+                    report.table(store.spark, folder, gzip).replace(report.build(history))
                     return report.name
         except UnreadableHistory as error:
             log.warning("skipping report %s: %s", report.name, error)

@@ -15,9 +15,12 @@ from repotide.datasets import Dataset
 from repotide.feeds import LOOK_BACK_DAYS, POLL_KEY
 from repotide.functions.dates import in_look_back, utc_day
 from repotide.functions.fields import CLOSED, OPEN, UNLABELED, committed_at, label_of
-from repotide.operators.scope import scope_to_repos, tracked_polls
+from repotide.operators.scope import scope_by_repo, scope_to_repos, tracked_polls
 from repotide.sources.tables import Polls
 
+# Pulls are dealt to tasks in blocks of 1,024 numbers. That spreads a huge repo and no small one.
+_PULL_BLOCK_BITS = 10
+
 
 @dataclass(frozen=True)
 class PollRules:
@@ -48,15 +51,21 @@ def trailing_window(
 def commit_counts(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Each poll's distinct commits per day: in its look-back, and over the whole day.
 
-    Every commit figure starts from these counts, so caching them serves all.
+    Every commit figure starts from these counts, so caching them serves all. A busy repo is
+    counted by one task per poll and day, and only the counts are brought together by repo.
     """
     is_recent = in_look_back(F.col("committed_at"), F.col("fetched_at"), days)
+    # A hash travels as its 20 bytes, and any other id as the text that it is.
+    is_hash = F.col("sha").rlike(r"\A[0-9a-f]{40}\z")
+    ids = F.when(is_hash, F.unhex("sha")).alias("hash"), F.when(~is_hash, F.col("sha")).alias("sha")
     return (
         trailing_window(commits, days, whole_days=True)
-        .select(utc_day("committed_at").alias("date"), *POLL_KEY, is_recent.alias("recent"), "sha")
+        .select(utc_day("committed_at").alias("date"), *POLL_KEY, is_recent.alias("recent"), *ids)
+        .repartition("date", *POLL_KEY)
         .distinct()
         .groupBy("date", *POLL_KEY)
         .agg(F.count_if("recent").alias("in_look_back"), F.count("*").alias("in_whole_day"))
+        .repartition("repo")
     )
 
 
@@ -77,8 +86,10 @@ def recent_activity(commits: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame
 
 def pull_counts(pulls: DataFrame) -> DataFrame:
     """Each poll's distinct open and closed pulls. One listed as both counts in both."""
-    listed = filter_state(pulls, OPEN, CLOSED).select(*POLL_KEY, "number", "state").distinct()
-    return listed.groupBy(*POLL_KEY).agg(
+    listed = filter_state(pulls, OPEN, CLOSED).select(*POLL_KEY, "number", "state")
+    in_blocks = listed.withColumn("block", F.shiftright("number", _PULL_BLOCK_BITS))
+    once = in_blocks.repartition(*POLL_KEY, "block").distinct()
+    return once.groupBy(*POLL_KEY).agg(
         F.count_if(F.col("state") == OPEN).alias("open_prs"),
         F.count_if(F.col("state") == CLOSED).alias("closed_prs"),
     )
@@ -187,11 +198,11 @@ def derive_dataset(polls: Polls, dataset: Dataset, rules: PollRules = PollRules(
         case "commits":
             # Counting first leaves at most a row per day for the join, however busy a repo is.
             counts = daily_commits(polls[feeds.COMMITS], days, rules.whole_days)
-            return scope_to_repos(counts, tracked)
+            return scope_by_repo(counts, tracked)
         case "views" | "clones":
             return daily_traffic(scope_to_repos(polls[feeds.TRAFFIC], tracked), dataset.name)
         case "referrers":
-            return referrer_snapshot(scope_to_repos(polls[feeds.TRAFFIC], tracked))
+            return referrer_snapshot(scope_by_repo(polls[feeds.TRAFFIC], tracked))
         case "general":
             return repo_summary(tracked, polls[feeds.PULLS], polls[feeds.COMMITS], days)
         case "labels":

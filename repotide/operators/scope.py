@@ -48,6 +48,22 @@ def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
     return activity.join(poll_keys(polls), POLL_KEY, "left_semi").select(*activity.columns)
 
 
+def runs_per_repo(polls: DataFrame) -> DataFrame:
+    """Each repo with the times of its polls, as ``_runs``."""
+    by_repo = polls.select(*POLL_KEY).repartition("repo").groupBy("repo")
+    return by_repo.agg(F.collect_set("fetched_at").alias("_runs"))
+
+
+def scope_by_repo(activity: DataFrame, polls: DataFrame) -> DataFrame:
+    """``scope_to_repos`` for activity with a few rows per poll. Each repo's rows end up together.
+
+    Whatever is then done per repo and day needs no further shuffle.
+    """
+    runs = runs_per_repo(polls).withColumnRenamed("repo", "_repo").hint("shuffle_hash")
+    is_polled = (F.col("repo") == F.col("_repo")) & F.array_contains("_runs", F.col("fetched_at"))
+    return activity.join(runs, is_polled, "left_semi")
+
+
 def runs_between(rows: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
     """The rows fetched from ``first`` to ``last``; either end may be open."""
     if first is not None:

@@ -30,11 +30,13 @@ def working_histories(
     return ParquetHistories(spark, folder, saved_histories(spark, data_dir), period)
 
 
-def csv_histories(spark: SparkSession, data_dir: str, chosen: Iterable[Dataset]) -> CsvHistories:
+def csv_histories(
+    spark: SparkSession, data_dir: str, chosen: Iterable[Dataset], gzip: bool = False
+) -> CsvHistories:
     """A CSV copy of the chosen saved histories, opened as a later job would find it."""
     folder = scratch_folder(spark, "histories")
-    copy_histories(saved_histories(spark, data_dir), CsvHistories(spark, folder), chosen)
-    return CsvHistories(spark, folder)
+    copy_histories(saved_histories(spark, data_dir), CsvHistories(spark, folder, gzip=gzip), chosen)
+    return CsvHistories(spark, folder, gzip=gzip)
 
 
 def merged_history(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Writer options for text files. Even the fastest level takes most of the bytes away.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from repotide.runtime import materialize
+from repotide.runtime import GZIP, materialize
 from repotide.schemas import DATE, LONG, STRING, record
 
 # Fields may hold line breaks, so a reader cannot split a file; this keeps each one small.
@@ -29,9 +29,10 @@ _RAGGED = "_ragged_row"
 _ISO_DAY = r"\A[+-]?\d{4,}-\d\d-\d\d(\z|[ T]\d\d:)"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Write ``rows`` to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
+    writer = rows.write.options(**_DIALECT, **(GZIP if gzip else {}))
+    writer.options(lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -163,10 +163,19 @@ class HistoryStore(ABC):
 
 
 class CsvHistories(HistoryStore):
-    """Histories as CSV. Columns are matched by name, and every change rewrites the whole."""
+    """Histories as CSV. Columns are matched by name, and every change rewrites the whole.
+
+    With ``gzip``, new files are compressed. Files of either kind are read.
+    """
 
     extension = "csv"
 
+    def __init__(
+        self, spark: SparkSession, folder: str, seed: HistoryStore | None = None, gzip: bool = False
+    ):
+        super().__init__(spark, folder, seed)
+        self.gzip = gzip
+
     def _inspect(self, dataset: Dataset, path: str) -> StructType:
         header = csv.read_header(self.spark, path)
         return _typed(dataset, [StructField(name, STRING) for name in header])
@@ -181,7 +190,7 @@ class CsvHistories(HistoryStore):
         return rows
 
     def _write(self, dataset: Dataset, ordered: DataFrame, path: str) -> None:
-        csv.write_csv(ordered, path)
+        csv.write_csv(ordered, path, self.gzip)
 
 
 class ParquetHistories(HistoryStore):

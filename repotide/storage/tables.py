@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from repotide.runtime import GZIP
 from repotide.schemas import empty_frame
 from repotide.storage import files
 from repotide.storage.versions import Version, VersionedFolder
@@ -25,11 +26,17 @@ class Table:
     """Parquet or JSON-lines files with a declared schema. An unwritten table is empty."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        gzip: bool = False,
     ):
         self.spark = spark
         self.schema = schema
         self.file_format = file_format
+        self.gzip = gzip
         self.versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -98,7 +105,7 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.select(*self.schema.names).write.options(**_OPTIONS[self.file_format])
-        writer.save(path, self.file_format)
+        writer.options(**(GZIP if self.gzip else {})).save(path, self.file_format)
 
 
 def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

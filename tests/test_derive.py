@@ -41,6 +41,13 @@ def test_the_look_back_is_336_hours_with_both_ends_even_when_clocks_change(spark
     assert rows_of(counts, "date", "commits") == [(day(61), 1), (day(75), 2)]
 
 
+def test_commit_ids_are_compared_as_text_whether_they_are_hashes_or_not(spark):
+    # These ids are made up for the test.
+    ids = ["ab" * 20, "AB" * 20, "ab" * 20 + "\n", "0" + "a" * 39, "a" * 39, "r17", "", None]
+    listed = [("a", at(2), sha, commit(at(1))) for sha in ids * 2]
+    assert rows_of(derive.daily_commits(frame(spark, feeds.COMMITS, *listed)), "commits") == [(8,)]
+
+
 @pytest.mark.parametrize("whole_days, expected", [(False, 1), (True, 2)])
 def test_a_cut_day_overwrites_its_full_count_unless_days_are_whole(spark, whole_days, expected):
     runs = [at(2), at(15)]

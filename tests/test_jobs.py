@@ -13,6 +13,7 @@ from repotide.plans import refresh_sql, storage_sql
 from repotide.sources.tables import read_polls, read_table
 from repotide.storage import files
 from repotide.storage.histories import CsvHistories, ParquetHistories, UnreadableHistory
+from repotide.storage.versions import current_locations
 from tests.support import assert_matches_sql, at, day, file_contents, frame, rows_of
 
 VIEWS_CSV = "date,repo,views\n2024-01-01,a,3\n"
@@ -231,3 +232,15 @@ class TestCommandLine:
         assert name in capsys.readouterr().out
         cli.main(["query", name, "--tables", awkward_dir, "--output", output])
         assert_matches_sql(spark.read.parquet(output), refresh_sql.VIEW_CHANGES, awkward_dir)
+
+
+def test_compressed_outputs_are_read_plainly_and_by_a_later_job(spark, tmp_path):
+    store, reports = CsvHistories(spark, str(tmp_path), gzip=True), str(tmp_path / "reports")
+    rows = [(day(1), "a", 3), (day(2), "two\nlines", None)]
+    store.replace(datasets.VIEWS, frame(spark, datasets.VIEWS, *rows))
+    assert main.run(store, reports, ["views"], gzip_reports=True) == ["views"]
+
+    assert {"".join(part.suffixes) for part in tmp_path.rglob("part-*")} == {".csv.gz", ".json.gz"}
+    assert rows_of(CsvHistories(spark, str(tmp_path)).read(datasets.VIEWS)) == rows
+    lines = spark.read.json(current_locations(spark, reports, "views"), report.VIEWS.schema)
+    assert rows_of(lines.drop("point_no")) == rows

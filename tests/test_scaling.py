@@ -124,6 +124,13 @@ def test_an_upsert_reduces_its_batch_early_and_shuffles_the_history_once(spark,
     assert plan_of(upsert_in_order(history, history, views.key)).count("Exchange") == 1
 
 
+def test_referrers_are_shuffled_as_whole_lists_and_not_again_entry_by_entry(spark, awkward_dir):
+    dataset = datasets.REFERRERS
+    batch = derive_dataset(read_polls(spark, awkward_dir, [dataset]), dataset)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        assert plan_of(latest_rows(batch, dataset.key)).count("Exchange") == 2
+
+
 def test_a_landed_line_is_parsed_once_with_its_schema(spark, sample_dir):
     plan = plan_of(landing.scan_pulls(spark, sample_dir))
     assert plan.count("StructField(number,LongType") == 1
