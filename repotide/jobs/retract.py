@@ -43,16 +43,19 @@ def retract_runs(
         history, key = store.read(dataset), dataset.key
         suspects = materialize(given(dataset, is_faulty).select(*key).distinct(), "suspects")
         saved = union_all([history.limit(0), base.read(dataset)])
+        in_doubt = _on_days_of(suspects, dataset)
         stored, saved, sound = (
-            narrowed_to(rows, suspects, key)
+            narrowed_to(rows.where(in_doubt), suspects, key)
             for rows in (history, saved, given(dataset, ~is_faulty))
         )
         changes = _changes(suspects, stored, upsert_history(saved, sound, key), key)
         changes = materialize(changes, "retracted")
         if not changes.isEmpty():
-            unchanged = history.join(changes, F.struct(*key) == changes["key"], "left_anti")
+            is_changed = F.struct(*key) == changes["key"]
+            cleared = history.where(in_doubt).join(changes.hint("merge"), is_changed, "left_anti")
             restored = changes.where("new IS NOT NULL").select("new.*")
-            store.replace(dataset, unchanged.unionByName(restored))
+            repaired = union_all([history.where(~in_doubt), cleared, restored])
+            store.amend(dataset, repaired, changes.select("key.*"))
         return changes
 
     chosen = [dataset.keyed_by(*store.key_of(dataset)) for dataset in datasets.choose(chosen)]
@@ -60,6 +63,19 @@ def retract_runs(
     return {dataset.name: changes for dataset, changes in zip(chosen, changed)}
 
 
+def _on_days_of(keys: DataFrame, dataset: Dataset) -> Column:
+    """A filter for the dates of ``keys``, never null. The calendar bounds their number.
+
+    Spark applies it before polls are counted, so most of them are never shuffled.
+    """
+    if not dataset.date_column:
+        return F.lit(True)
+    date = F.col(dataset.date_column)
+    days = {day for (day,) in keys.select(F.unix_date(date)).distinct().collect()}
+    listed = date.isin([F.date_from_unix_date(F.lit(day)) for day in sorted(days - {None})])
+    return date.isNull() | listed if None in days else date.isNotNull() & listed
+
+
 def _changes(
     suspects: DataFrame, stored: DataFrame, rightful: DataFrame, key: Sequence[str]
 ) -> DataFrame:
@@ -67,7 +83,7 @@ def _changes(
     whole_key, row = F.struct(*key).alias("key"), F.struct(*[f"`{c}`" for c in stored.columns])
     return (
         stored.select(whole_key, row.alias("old"))
-        .join(suspects.select(whole_key), "key", "left_semi")
-        .join(rightful.select(whole_key, row.alias("new")), "key", "left")
+        .join(suspects.select(whole_key).hint("merge"), "key", "left_semi")
+        .join(rightful.select(whole_key, row.alias("new")).hint("merge"), "key", "left")
         .where(~F.col("old").eqNullSafe(F.col("new")))
     )

@@ -83,6 +83,10 @@ class HistoryStore(ABC):
         """Make ``rows`` the whole history. Its files, in name order, are in key order."""
         self._publish(dataset, order_history(rows, dataset.key))
 
+    def amend(self, dataset: Dataset, rows: DataFrame, changed: DataFrame) -> None:
+        """``replace``, for ``rows`` that differ from the history only at the keys ``changed``."""
+        self.replace(dataset, rows)
+
     def upsert(self, dataset: Dataset, batch: DataFrame) -> None:
         """Merge a batch into the history; the last write wins. An empty one writes nothing.
 
@@ -224,6 +228,17 @@ class ParquetHistories(HistoryStore):
         else:
             super().upsert(dataset, batch)
 
+    def amend(self, dataset: Dataset, rows: DataFrame, changed: DataFrame) -> None:
+        if self.period_folders(dataset):
+            touched = self._periods_of(dataset, changed)
+            amended = rows.where(self._period(dataset).isin(touched))
+            with cached(amended):
+                # Only a whole new version can take away a period that has lost its last row.
+                if self._periods_of(dataset, amended) == touched:
+                    self.replace_periods(dataset, amended)
+                    return
+        self.replace(dataset, rows)
+
     def upsert_periods(self, dataset: Dataset, batch: DataFrame) -> list[str]:
         """Upsert into a dated history and return the periods that the batch touched."""
         self._check_key(dataset)

@@ -7,7 +7,7 @@ from repotide.datasets import CLONES, REFERRERS, REFERRERS_BY_SITE, VIEWS
 from repotide.jobs.refresh import refresh_histories
 from repotide.jobs.retract import retract_runs
 from repotide.storage.histories import CsvHistories, ParquetHistories
-from tests.support import at, day, file_contents, frame, rows_of
+from tests.support import at, day, file_contents, frame, rows_moved, rows_of
 
 SOUND, FAULTY = at(5), at(5, 18)
 
@@ -57,3 +57,22 @@ def test_a_history_is_repaired_under_the_key_that_it_was_written_with(spark, tmp
     refresh_histories(polls, store, [REFERRERS_BY_SITE])
     retract_runs([FAULTY], polls, base, store, [REFERRERS])
     assert rows_of(store.read(REFERRERS), "site", "views") == [("x", 2), ("y", 1)]
+
+
+def test_months_that_a_faulty_run_did_not_touch_are_not_moved(spark, tmp_path, polls, base):
+    earlier = [(day(-n), f"r{repo}", n) for n in range(1, 101) for repo in range(30)]
+    base.replace(VIEWS, frame(spark, VIEWS, *earlier, (None, "undated", 1)))
+    store = ParquetHistories(spark, str(tmp_path / "store"), base)
+    refresh_histories(polls, store, [VIEWS])
+
+    moved = rows_moved(spark, lambda: retract_runs([FAULTY], polls, base, store, [VIEWS]))
+    assert max(moved) < len(earlier) / 10
+    assert rows_of(store.read(VIEWS)) == [*sorted(earlier), (day(2), "a", 20), (None, "undated", 1)]
+
+
+def test_a_period_that_only_a_faulty_run_filled_is_gone(spark, tmp_path, polls, base):
+    base.upsert(VIEWS, frame(spark, VIEWS, (None, "a", 1)))
+    store = ParquetHistories(spark, str(tmp_path / "store"), base, period="day")
+    refresh_histories(polls, store, [VIEWS])
+    retract_runs([FAULTY], polls, base, store, [VIEWS])
+    assert rows_of(store.read(VIEWS)) == [(day(1), "a", None), (day(2), "a", 20), (None, "a", 1)]
