@@ -102,10 +102,10 @@ def repo_summary(
     entries = catalog.groupBy(*POLL_KEY).agg(
         F.max("open_issues_count").alias("open_issues"), F.max("stargazers_count").alias("stars")
     )
-    # All three sides are already partitioned by poll, so the joins add no shuffle.
+    # All three sides have a row per poll, so none is fit for a broadcast.
     return (
-        entries.join(pull_counts(pulls), POLL_KEY, "left")
-        .join(recent_activity(commits, days), POLL_KEY, "left")
+        entries.join(pull_counts(pulls).hint("merge"), POLL_KEY, "left")
+        .join(recent_activity(commits, days).hint("merge"), POLL_KEY, "left")
         .fillna(0, ["open_prs", "closed_prs", "recent_activity"])
         .withColumn("date", utc_day("fetched_at"))
         .select(*datasets.GENERAL.schema.names, "fetched_at")

@@ -44,8 +44,12 @@ def poll_keys(polls: DataFrame) -> DataFrame:
 
 
 def scope_to_repos(activity: DataFrame, polls: DataFrame) -> DataFrame:
-    """The activity that belongs to one of ``polls``."""
-    return activity.join(poll_keys(polls), POLL_KEY, "left_semi").select(*activity.columns)
+    """The activity that belongs to one of ``polls``.
+
+    The polls grow with the repos, so they are not broadcast, however small their files are.
+    """
+    keys = poll_keys(polls).hint("shuffle_hash")
+    return activity.join(keys, POLL_KEY, "left_semi").select(*activity.columns)
 
 
 def runs_per_repo(polls: DataFrame) -> DataFrame:

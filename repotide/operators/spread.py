@@ -53,15 +53,22 @@ def salted_join(
 def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose ``key`` occurs in a batch, and those of a few other keys, without a shuffle.
 
-    Only the hash slots of the batch's keys are broadcast, so ``KEY_SLOTS`` bounds that however
+    Only one bit per hash slot is broadcast, in words of 64, so ``KEY_SLOTS`` bounds that however
     large the batch is. Null keys count like any other.
     """
 
     def slot() -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS))
 
-    wanted = F.broadcast(batch.select(slot().alias("_slot")).distinct())
-    return rows.join(wanted, slot() == F.col("_slot"), "left_semi")
+    def word() -> Column:
+        return F.shiftright(slot(), 6)
+
+    def bit() -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (slot() % 64).cast("int"))
+
+    wanted = batch.groupBy(word().alias("_word")).agg(F.bit_or(bit()).alias("_bits"))
+    is_wanted = (word() == F.col("_word")) & (bit().bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(wanted), is_wanted, "left_semi")
 
 
 def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

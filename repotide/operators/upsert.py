@@ -70,7 +70,9 @@ def upsert_in_order(history: DataFrame, latest: DataFrame, key: Sequence[str]) -
 
 def unseen_rows(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of a batch that the history lacks. Little else of the history is shuffled."""
-    return batch.select(*key).subtract(narrowed_to(history, batch, key).select(*key))
+    seen = narrowed_to(history, batch, key).select(F.struct(*key).alias("key"))
+    keys = batch.select(F.struct(*key).alias("key"))
+    return keys.join(seen.hint("merge"), "key", "left_anti").distinct().select("key.*")
 
 
 def stored_order(key: Sequence[str]) -> list[Column]:

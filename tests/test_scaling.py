@@ -12,13 +12,13 @@ from repotide.analytics.lineage import lineage_groups, renames
 from repotide.operators.derive import derive_dataset
 from repotide.operators.graphs import connected_components, follow_chains
 from repotide.operators.scope import scope_to_repos
-from repotide.operators.spread import cut_into_ranges, salted_join, with_running_total
-from repotide.operators.upsert import latest_rows, upsert_in_order
+from repotide.operators.spread import cut_into_ranges, narrowed_to, salted_join, with_running_total
+from repotide.operators.upsert import latest_rows, unseen_rows, upsert_in_order
 from repotide.plans import estimates, issues, landing, polls, refresh, reports, trends
 from repotide.runtime import scratch_folder, session_settings
 from repotide.schemas import LONG, record
 from repotide.sources.tables import read_polls, read_table
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_moved, rows_of
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -76,6 +76,31 @@ def test_adaptive_execution_can_split_a_hot_poll(spark, skewed):
         assert "skew=true" in plan_of(scoped)
 
 
+def test_narrowing_to_a_large_batch_moves_a_small_bitmap_and_loses_no_key(spark):
+    key = F.nullif("id", F.lit(0)).alias("key")
+    batch, rows = (spark.range(n, numPartitions=1).select(key) for n in (200_000, 400_000))
+    kept = narrowed_to(rows, batch, ["key"])
+    shuffled, _ = rows_moved(spark, kept.count)
+    assert shuffled < 20_000
+    assert kept.where("key IS NULL OR key < 200000").count() == 200_000
+    assert kept.count() < 240_000
+
+
+@pytest.mark.parametrize("dataset", datasets.ALL, ids=datasets.NAMES)
+def test_polls_are_not_broadcast_however_small_their_files_are(spark, awkward_dir, dataset):
+    batch = derive_dataset(read_polls(spark, awkward_dir, [dataset]), dataset)
+    assert "Broadcast" not in plan_of(batch)
+
+
+def test_unseen_keys_are_found_without_a_broadcast_of_the_history(spark):
+    old, new = ("a", None, 1), ("a", None, 2)
+    history = frame(spark, datasets.LABELS, old)
+    batch = frame(spark, datasets.LABELS, old, new, new)
+    unseen = unseen_rows(history, batch, datasets.LABELS.key)
+    assert rows_of(unseen) == [new]
+    assert "LeftAnti, BuildRight" not in plan_of(unseen)
+
+
 def test_components_of_a_long_path_a_star_and_random_edges(spark):
     generator = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)]
